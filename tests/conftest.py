@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from shelfmark.session import SHARED_DIR, build_session
-from tests.helpers import AS_IF_HUGE, configured
+from tests.awkward_catalog import awkward_tables
+from tests.helpers import AS_IF_HUGE, configured, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +31,21 @@ def sample_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward():
+    return awkward_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(awkward, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Make a few rows take the paths that are meant for very large, skewed tables."""

@@ -109,11 +109,12 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_sql(rows, data_dir, sql):
-    """Check a DataFrame's columns, types and rows against DuckDB's result."""
+    """Check a DataFrame's columns, types and rows against DuckDB's. Returns the row count."""
     expected = run_duckdb(data_dir, sql)
     assert rows.columns == expected.column_names
     assert [_ARROW_TYPES[kind] for _, kind in rows.dtypes] == expected.schema.types
     assert_same_rows(arrow_tuples(rows.toArrow()), arrow_tuples(expected))
+    return expected.num_rows
 
 
 def _order(row):

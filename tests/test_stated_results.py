@@ -11,3 +11,14 @@ every_job = pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__nam
 @every_job
 def test_on_the_sample_catalog(spark, sample_dir, job):
     assert_matches_sql(job(spark, sample_dir), sample_dir, SQL_OF_JOB[job])
+
+
+@every_job
+def test_on_awkward_rows(spark, awkward_dir, at_any_scale, job):
+    rows = job(spark, awkward_dir)
+    assert assert_matches_sql(rows, awkward_dir, SQL_OF_JOB[job]) > 0
+
+
+@every_job
+def test_on_empty_tables(spark, empty_dir, job):
+    assert_matches_sql(job(spark, empty_dir), empty_dir, SQL_OF_JOB[job])
