@@ -26,9 +26,11 @@ from shelfmark.sources.tables import DataDir
 
 Job = Callable[..., DataFrame]
 
+_MODULES = (loading, cleaning, editing, querying, quality, reports, network, learning, streams)
+
 JOBS: dict[str, Job] = {
     name: job
-    for module in (loading, cleaning, editing, querying, quality, reports, network, learning, streams)
+    for module in _MODULES
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -54,12 +56,13 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter)
         result = command.add_argument_group("result")
         result.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
-        result.add_argument("--save", metavar="FOLDER", help="write all rows to a new folder instead")
+        result.add_argument("--save", metavar="FOLDER", help="write all rows to a new folder")
         result.add_argument("--format", choices=["parquet", "json"], default="parquet")
     return parser
 

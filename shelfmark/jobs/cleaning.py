@@ -1,4 +1,4 @@
-"""The single steps of cleaning and unpacking, each run over a whole export to inspect its effect."""
+"""The single steps of cleaning and unpacking, each run over a whole export to show its effect."""
 
 from pyspark.sql import DataFrame, SparkSession
 

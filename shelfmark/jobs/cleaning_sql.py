@@ -57,7 +57,7 @@ REVIEW_FIELDS = f"""
 _SCORE = f"CAST(list_position(['1.0', '2.0', '3.0', '4.0', '5.0'], {trimmed('note')}) AS DOUBLE)"
 
 _MONTH = f"""list_position(
-    ['Jan.', 'Feb.', 'Mar.', 'April', 'May', 'Jun.', 'July', 'Aug.', 'Sept.', 'Oct.', 'Nov.', 'Dec.'],
+    string_split('Jan. Feb. Mar. April May Jun. July Aug. Sept. Oct. Nov. Dec.', ' '),
     {token("date", 2)})"""
 
 _DATE = f"""

@@ -12,7 +12,9 @@ from shelfmark.sources.snapshots import write_snapshot
 from shelfmark.sources.tables import DataDir, read_table
 
 
-def conform_products(spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None) -> DataFrame:
+def conform_products(
+    spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
+) -> DataFrame:
     """Validate the JSON records of add and update calls, and coerce them to the product fields."""
     out_dir = output_folder(spark, out_dir)
     bodies = _edits(spark, data_dir, ADD, UPDATE).select("edit_id", "body").distinct()
@@ -25,7 +27,9 @@ def conform_products(spark: SparkSession, data_dir: DataDir, *, out_dir: str | N
     return typed.select("edit_id", valid, "invalid_fields", *PRODUCT_FIELDS)
 
 
-def append_products(spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None) -> DataFrame:
+def append_products(
+    spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
+) -> DataFrame:
     """Append the records of all valid add calls under fresh ids, without a duplicate check."""
     out_dir = output_folder(spark, out_dir)
     adds = accepted_calls(_screen_calls(spark, data_dir, out_dir, ADD), ADD)
@@ -44,14 +48,18 @@ def patch_products(
     return write_snapshot(patched, f"{out_dir}/produits")
 
 
-def delete_products(spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None) -> DataFrame:
+def delete_products(
+    spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
+) -> DataFrame:
     """Remove the products named by delete calls, leaving their reviews, questions and offers."""
     products = read_table(spark, data_dir, "produits")
     remaining = maintenance.delete_products(products, _edits(spark, data_dir, DELETE))
     return write_snapshot(remaining, f"{output_folder(spark, out_dir)}/produits")
 
 
-def apply_edit_log(spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None) -> DataFrame:
+def apply_edit_log(
+    spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
+) -> DataFrame:
     """Merge all logged adds, updates and deletes into a new snapshot of the product table.
 
     The snapshot is computed from the input table alone, so a rerun applies no call twice.
@@ -76,7 +84,7 @@ def lookup_products_as_of(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def edit_outcomes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Say of every call whether it created, updated, deleted, did nothing, missed or was rejected."""
+    """Tell which calls created, updated, deleted, changed nothing, missed or were rejected."""
     products = read_table(spark, data_dir, "produits")
     return edit_history.edit_outcomes(products, _checked_calls(spark, data_dir))
 

@@ -66,7 +66,8 @@ def _with_added(stored: str) -> str:
 
 
 CONFORMED_RECORDS = f"""
-    SELECT edit_id, valid, invalid_fields, {FIELDS} FROM {_CALLS} WHERE route IN ('add', 'update')"""
+    SELECT edit_id, valid, invalid_fields, {FIELDS}
+    FROM {_CALLS} WHERE route IN ('add', 'update')"""
 
 PRODUCTS_AFTER_APPEND = _LOG + _with_added("produits")
 
@@ -76,7 +77,9 @@ PRODUCTS_AFTER_DELETE = """
     SELECT * FROM produits
     ANTI JOIN (SELECT * FROM product_edits WHERE route = 'delete') USING (id_prod)"""
 
-PRODUCTS_AFTER_EDITS = _LOG + _with_added(f"{_patched('patches')} ANTI JOIN deletes USING (id_prod)")
+PRODUCTS_AFTER_EDITS = _LOG + _with_added(
+    f"{_patched('patches')} ANTI JOIN deletes USING (id_prod)"
+)
 
 REQUESTED_PRODUCTS = """
     SELECT * FROM produits

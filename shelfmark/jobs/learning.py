@@ -37,7 +37,7 @@ def predict_categories(
 def estimate_missing_prices(
     spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Learn prices from product attributes, to estimate those that are missing or were discarded."""
+    """Learn prices from product attributes, to estimate the missing and the discarded ones."""
     estimates = prices.estimate_missing_prices(read_table(spark, data_dir, "produits"))
     return _store(estimates, prices.evaluate_prices, out_dir, "estimated_prices")
 
@@ -69,7 +69,10 @@ def question_topics(
 
 
 def _store(
-    predictions: DataFrame, evaluate: Callable[[DataFrame], DataFrame], out_dir: str | None, name: str
+    predictions: DataFrame,
+    evaluate: Callable[[DataFrame], DataFrame],
+    out_dir: str | None,
+    name: str,
 ) -> DataFrame:
     table = f"{output_folder(predictions.sparkSession, out_dir)}/{name}"
     stored = write_snapshot(predictions, table)

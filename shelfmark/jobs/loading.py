@@ -13,7 +13,9 @@ from shelfmark.sources.snapshots import next_version, write_snapshot
 from shelfmark.sources.tables import DataDir, read_store, read_table
 
 
-def load_csv_folder(spark: SparkSession, csv_dir: str, out_dir: str, *, commits: int = 1) -> DataFrame:
+def load_csv_folder(
+    spark: SparkSession, csv_dir: str, out_dir: str, *, commits: int = 1
+) -> DataFrame:
     """Load a folder of CSV exports into the four tables, and report the rows written to each.
 
     Running again loads only what is missing: new files, or the rest of a load that stopped.
@@ -23,7 +25,9 @@ def load_csv_folder(spark: SparkSession, csv_dir: str, out_dir: str, *, commits:
     return spark.createDataFrame(counts, "table_name string, n_written bigint, n_skipped bigint")
 
 
-def load_catalog(spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None) -> DataFrame:
+def load_catalog(
+    spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
+) -> DataFrame:
     """Load the CSV exports held in a table of files, and return control totals per product id."""
     records = csv_exports.parse_files(read_table(spark, data_dir, "catalog_files"))
     report = store.load_records(records, output_folder(spark, out_dir))
@@ -33,7 +37,7 @@ def load_catalog(spark: SparkSession, data_dir: DataDir, *, out_dir: str | None
 def load_raw_export(
     spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None, commits: int = 1
 ) -> DataFrame:
-    """Load the raw table into the four tables, or resume such a load, and count each record's rows."""
+    """Load the raw table into the four tables, or resume that, and count each record's rows."""
     raw = read_table(spark, data_dir, "catalog_raw")
     report = store.load_tables(raw, output_folder(spark, out_dir), commits=commits)
     tables = {name: result.table for name, result in report.items()}
@@ -41,12 +45,14 @@ def load_raw_export(
 
 
 def publish_catalog(spark: SparkSession, loaded_dir: str, out_dir: str) -> DataFrame:
-    """Give the rows of a finished load their ids, and store them as the tables that reports read."""
+    """Give the rows of a finished load their ids, and store them for the other jobs to read."""
     loaded = {name: spark.read.parquet(f"{loaded_dir}/{name}") for name in TABLE_IDS}
     return load_totals(store.publish_tables(loaded, out_dir))
 
 
-def read_catalog(spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None) -> DataFrame:
+def read_catalog(
+    spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
+) -> DataFrame:
     """Parse CSV exports into one raw text table, and set their malformed records aside."""
     out_dir = output_folder(spark, out_dir)
     records = csv_exports.parse_files(read_table(spark, data_dir, "catalog_files"))
@@ -56,27 +62,37 @@ def read_catalog(spark: SparkSession, data_dir: DataDir, *, out_dir: str | None
     return raw.drop("record_no")
 
 
-def build_products(spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None) -> DataFrame:
+def build_products(
+    spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
+) -> DataFrame:
     """Clean an export's prices, stock, ratings, counts and categories into the product table."""
     return _build_table(spark, data_dir, out_dir, "produits")
 
 
-def build_reviews(spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None) -> DataFrame:
+def build_reviews(
+    spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
+) -> DataFrame:
     """Unpack an export's reviews into one typed row each."""
     return _build_table(spark, data_dir, out_dir, "reviews")
 
 
-def build_questions(spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None) -> DataFrame:
+def build_questions(
+    spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
+) -> DataFrame:
     """Unpack an export's questions and answers into one row per exchange."""
     return _build_table(spark, data_dir, out_dir, "questions")
 
 
-def build_offers(spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None) -> DataFrame:
+def build_offers(
+    spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
+) -> DataFrame:
     """Unpack an export's seller lists into one row per offer."""
     return _build_table(spark, data_dir, out_dir, "vendeurs")
 
 
-def insert_if_absent(spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None) -> DataFrame:
+def insert_if_absent(
+    spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
+) -> DataFrame:
     """Add an export's products under their record numbers, never overwriting a stored id."""
     out_dir = output_folder(spark, out_dir)
     offered = cleaning.build_products(read_table(spark, data_dir, "catalog_raw"))
@@ -89,15 +105,19 @@ def insert_if_absent(spark: SparkSession, data_dir: DataDir, *, out_dir: str | N
     return products
 
 
-def upsert_products(spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None) -> DataFrame:
-    """Refresh the products from an export: insert new ones, replace re-scraped ones, keep the rest."""
+def upsert_products(
+    spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
+) -> DataFrame:
+    """Refresh products from an export: insert new ones, replace re-scraped ones, keep the rest."""
     out_dir = output_folder(spark, out_dir)
     sides = read_table(spark, data_dir, "produits"), read_table(spark, data_dir, "catalog_raw")
     write_snapshot(refresh.products_without_id(*sides), f"{out_dir}/products_without_id")
     return write_snapshot(refresh.upsert_products(*sides), f"{out_dir}/refreshed_products")
 
 
-def replace_offers(spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None) -> DataFrame:
+def replace_offers(
+    spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
+) -> DataFrame:
     """Replace the stored offers of every re-scraped product with those in the export."""
     offers = refresh.replace_offers(
         read_table(spark, data_dir, "vendeurs"), read_table(spark, data_dir, "catalog_raw")
@@ -105,8 +125,10 @@ def replace_offers(spark: SparkSession, data_dir: DataDir, *, out_dir: str | Non
     return write_snapshot(offers, f"{output_folder(spark, out_dir)}/refreshed_offers")
 
 
-def export_documents(spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None) -> DataFrame:
-    """Write the four tables as sparse JSON documents, ready for bulk loading into a search index."""
+def export_documents(
+    spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
+) -> DataFrame:
+    """Write the four tables as sparse JSON documents, for bulk loading into a search index."""
     out_dir = output_folder(spark, out_dir)
     exports = []
     for name, table in read_store(spark, data_dir).items():
@@ -122,6 +144,8 @@ def assign_row_ids(spark: SparkSession, data_dir: DataDir, *, start: int = 0) ->
     return maintenance.assign_row_ids(offers, order, start)
 
 
-def _build_table(spark: SparkSession, data_dir: DataDir, out_dir: str | None, name: str) -> DataFrame:
+def _build_table(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None, name: str
+) -> DataFrame:
     rows = store.TABLE_BUILDERS[name](read_table(spark, data_dir, "catalog_raw"))
     return write_snapshot(rows, f"{output_folder(spark, out_dir)}/unpacked/{name}")

@@ -15,7 +15,8 @@ _NETWORK = f"""
     links AS (
         SELECT kind, uniq_id, {trimmed("string_split(entry, '/')[-1]")} AS target_id,
                CAST(min(place) - 1 AS INTEGER) AS position
-        FROM (SELECT *, unnest(entries) AS entry, generate_subscripts(entries, 1) AS place FROM lists)
+        FROM (SELECT *, unnest(entries) AS entry, generate_subscripts(entries, 1) AS place
+              FROM lists)
         WHERE target_id NOT IN ('', uniq_id) GROUP BY ALL),
     edges AS (
         SELECT uniq_id, target_id FROM links

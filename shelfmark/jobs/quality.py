@@ -37,7 +37,9 @@ def deduplicate_products(
     return write_snapshot(compacted, f"{output_folder(spark, out_dir)}/produits")
 
 
-def purge_orphans(spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None) -> DataFrame:
+def purge_orphans(
+    spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
+) -> DataFrame:
     """Set aside the reviews, questions and offers that belong to no product after the deletes."""
     out_dir = output_folder(spark, out_dir)
     deletes = read_table(spark, data_dir, "product_edits").where(F.col("route") == DELETE)
@@ -75,7 +77,9 @@ def unify_manufacturers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return quality.unify_manufacturers(read_table(spark, data_dir, "produits"))
 
 
-def offer_price_outliers(spark: SparkSession, data_dir: DataDir, *, factor: float = 3.0) -> DataFrame:
+def offer_price_outliers(
+    spark: SparkSession, data_dir: DataDir, *, factor: float = 3.0
+) -> DataFrame:
     """Flag offers priced far from the other offers for the same product, which are likely slips."""
     return quality.offer_price_outliers(read_table(spark, data_dir, "vendeurs"), factor)
 

@@ -154,6 +154,12 @@ def answer_offer_requests(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return requests.answer_offer_requests(_reads(spark, data_dir), offers)
 
 
+def answer_manufacturer_requests(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Answer all logged calls for the largest manufacturers, each with its own limit."""
+    products = read_table(spark, data_dir, "produits")
+    return requests.answer_manufacturer_requests(_reads(spark, data_dir), products)
+
+
 def extract_requested_review_days(
     spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
 ) -> DataFrame:

@@ -12,10 +12,12 @@ PRODUCTS_PER_CATEGORY = f"""
     SELECT {position("count(*) DESC, categorie_1 NULLS LAST")}, count(*) AS nombre, categorie_1
     FROM produits GROUP BY categorie_1"""
 
-TOP_MANUFACTURERS = f"""
+_MANUFACTURERS = f"""(
     SELECT {position("count(*) DESC, manufacturer NULLS LAST")}, manufacturer,
            count(*) AS nb_produits, avg(price) AS prix_moyen
-    FROM produits GROUP BY manufacturer QUALIFY position <= 10"""
+    FROM produits GROUP BY manufacturer)"""
+
+TOP_MANUFACTURERS = f"SELECT * FROM {_MANUFACTURERS} WHERE position <= 10"
 
 PRODUCTS_IN_PRICE_RANGE = f"""
     SELECT {position(_BY_PRICE)}, product_name, {tenth("price")} AS prix, stock
@@ -99,6 +101,10 @@ OFFER_ANSWERS = f"""
     SELECT request_id, {position(_BY_PRIX, "request_id")}, offer_id, uniq_id, revendeur, prix
     FROM {_requests("offers")} JOIN vendeurs ON uniq_id = product_id"""
 
+MANUFACTURER_ANSWERS = f"""
+    SELECT request_id, m.*
+    FROM {_requests("manufacturers")} JOIN {_MANUFACTURERS} m ON m.position <= nb"""
+
 REVIEWS_OF_REQUESTED_DAYS = f"""
     SELECT review_id, date_clean, resume, note, commentaire, count(*) AS n_requests
     FROM reviews JOIN {_requests("reviews")} ON date_clean = day GROUP BY ALL"""

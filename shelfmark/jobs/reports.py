@@ -8,13 +8,17 @@ from shelfmark.sources.snapshots import write_snapshot
 from shelfmark.sources.tables import DataDir, read_store, read_table
 
 
-def catalog_dashboard(spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None) -> DataFrame:
+def catalog_dashboard(
+    spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
+) -> DataFrame:
     """Refresh the dashboard's tables: one snapshot, with a folder per panel."""
     panels = dashboard.dashboard_panels(read_store(spark, data_dir))
     return write_snapshot(panels, f"{output_folder(spark, out_dir)}/dashboard", "panel")
 
 
-def product_overview(spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None) -> DataFrame:
+def product_overview(
+    spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
+) -> DataFrame:
     """Build one wide row per product that sums up its reviews, questions and offers."""
     overview = assortment.product_overview(read_store(spark, data_dir))
     return write_snapshot(overview, f"{output_folder(spark, out_dir)}/product_overview")

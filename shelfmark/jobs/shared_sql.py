@@ -45,7 +45,7 @@ def words(text: str) -> str:
 def number(text: str) -> str:
     """The finite double that the text spells, else null."""
     value = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{_NUMBER}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({text}, '{_NUMBER}') AND isfinite({value}), {value}, NULL)"
 
 
 def whole_number(text: str) -> str:

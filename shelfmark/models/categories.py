@@ -38,7 +38,8 @@ def predict_categories(products: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("votes", "category"))["category"].alias("winner"))
     )
     predicted = F.coalesce("winner", _commonest_category(current)).alias("predicted_category")
-    return current.join(winners, "id_prod", "left").select("uniq_id", "held_out", "category", predicted)
+    with_winners = current.join(winners, "id_prod", "left")
+    return with_winners.select("uniq_id", "held_out", "category", predicted)
 
 
 def evaluate_categories(predictions: DataFrame) -> DataFrame:

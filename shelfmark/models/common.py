@@ -6,12 +6,15 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.plans.lineage import cached, materialize_and_measure
+
 # One row in this many is kept out of training, to measure the model on.
 HOLD_OUT_EVERY = 5
 
 # Hashing fixes the size of a model, however large the vocabulary grows.
 HASHED_FEATURES = 1 << 16
 
+_MAX_ITERATIONS = 30
 _POINTS_PER_PARTITION = 500_000
 _MIN_PARTITIONS = 4
 
@@ -21,41 +24,50 @@ def is_held_out(row_id: str) -> Column:
     return (F.col(row_id) % HOLD_OUT_EVERY == 0).alias("held_out")
 
 
-def with_features(rows: DataFrame, terms: Column) -> DataFrame:
-    """Add ``features``: the hashed counts of an array of terms, scaled to unit length."""
-    hasher = HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=HASHED_FEATURES)
-    counts = hasher.transform(rows.withColumn("_terms", terms))
-    scaled = Normalizer(inputCol="_counts", outputCol="features").transform(counts)
-    return scaled.drop("_terms", "_counts")
-
-
-def ridge_estimates(rows: DataFrame, terms: Column, label: Column, penalty: float) -> DataFrame:
-    """Fit a ridge regression on the rows with a ``label`` and add its ``estimate`` to all rows.
+def ridge_estimates(rows: DataFrame, penalty: float) -> DataFrame:
+    """Regress ``label``, where it is not null, on an array of ``terms``, and add an ``estimate``.
 
     Estimates stay within the range of the labels, and are null if there are no labels. The
     ``penalty`` is set against the summed error, so it matters less the more rows there are.
     """
-    labelled = with_features(rows, terms).withColumn("label", label)
-    training = labelled.where(F.isnotnull("label"))
-    n_rows, lowest, highest, deviation = training.agg(
-        F.count("*"), F.min("label"), F.max("label"), F.stddev_pop("label")
-    ).first()
-    if lowest == highest:
-        return rows.withColumn("estimate", F.lit(lowest).cast("double"))
+    hasher = HashingTF(inputCol="terms", outputCol="counts", numFeatures=HASHED_FEATURES)
+    featured = Normalizer(inputCol="counts", outputCol="features").transform(hasher.transform(rows))
+    # Fitting and applying take several passes, and none of them should tokenise the text again.
+    points, labels = materialize_and_measure(
+        featured.drop("terms", "counts"),
+        count=F.count("label"),
+        lowest=F.min("label"),
+        highest=F.max("label"),
+        deviation=F.stddev_pop("label"),
+    )
+    lowest, highest = (F.lit(labels[end]).cast("double") for end in ("lowest", "highest"))
+    if labels["lowest"] == labels["highest"]:
+        return points.withColumn("estimate", lowest)
     # MLlib divides the penalty by the deviation of the labels, which is undone here.
+    strength = penalty * labels["deviation"] / labels["count"]
     regression = LinearRegression(
-        regParam=penalty * deviation / n_rows, standardization=False, solver="l-bfgs", maxIter=30
+        regParam=strength, standardization=False, solver="l-bfgs", maxIter=_MAX_ITERATIONS
     )
-    estimate = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
-    return regression.fit(training).transform(labelled).select(*rows.columns, estimate.alias("estimate"))
+    model = regression.fit(points.where(F.isnotnull("label")))
+    return model.transform(points).withColumn(
+        "estimate", F.least(F.greatest("prediction", lowest), highest)
+    )
+
 
+def fit_k_means(
+    points: DataFrame, k: int, row_id: str, n_points: int, starts: int = 1
+) -> KMeansModel:
+    """Cluster about ``n_points`` rows by their ``features``, with the same result every time.
 
-def fit_k_means(points: DataFrame, k: int, row_id: str, n_points: int) -> KMeansModel:
-    """Cluster about ``n_points`` rows by their ``features``, with the same result every time."""
-    # The seeded start draws from each partition in turn, so the layout must depend on the data only.
+    Of several ``starts``, the first with the tightest clusters wins.
+    """
+    # A seeded start draws from each partition in turn, so the layout may depend on the data only.
     partitions = max(_MIN_PARTITIONS, n_points // _POINTS_PER_PARTITION)
-    arranged = points.repartition(partitions, row_id).sortWithinPartitions(row_id)
-    return KMeans(k=k, seed=0).fit(arranged)
+    narrow = points.select(row_id, "features")
+    arranged = narrow.repartition(partitions, row_id).sortWithinPartitions(row_id)
+    with cached(arranged):
+        models = [KMeans(k=k, seed=seed).fit(arranged) for seed in range(starts)]
+    return min(models, key=lambda model: float(f"{model.summary.trainingCost:.6g}"))
 
 
 def evaluation(held_out: DataFrame, metric: str, model: Column, baseline: Column) -> DataFrame:

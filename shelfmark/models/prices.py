@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from shelfmark.functions.text import distinct_words, fold
 from shelfmark.models.common import evaluation, is_held_out, ridge_estimates
 from shelfmark.operators.products import current_products
-from shelfmark.plans.lineage import materialize
 from shelfmark.schemas import CATEGORY_LEVELS
 
 _ATTRIBUTES = ("manufacturer", *CATEGORY_LEVELS)
@@ -18,16 +17,14 @@ def estimate_missing_prices(products: DataFrame) -> DataFrame:
 
     The model is linear in the logarithm of the price, so each word or attribute acts as a factor.
     """
-    current = materialize(
-        current_products(products, is_held_out("id_prod"), "price", "product_name", *_ATTRIBUTES)
-    )
     attributes = F.array(*(F.concat(F.lit(f"{name}="), fold(name)) for name in _ATTRIBUTES))
     terms = F.concat(distinct_words("product_name"), F.array_compact(attributes))
+    current = current_products(products, is_held_out("id_prod"), "price", terms.alias("terms"))
     label = F.when(~F.col("held_out") & (F.col("price") > 0), F.log("price"))
-    estimate = F.greatest(F.round(F.exp("estimate"), 2), F.lit(_PENNY))
-    return ridge_estimates(current, terms, label, penalty=0.5).select(
-        "uniq_id", "held_out", "price", F.when(F.isnotnull("estimate"), estimate).alias("estimated_price")
-    )
+    estimated = ridge_estimates(current.withColumn("label", label), penalty=0.5)
+    rounded = F.greatest(F.round(F.exp("estimate"), 2), F.lit(_PENNY))
+    price = F.when(F.isnotnull("estimate"), rounded)
+    return estimated.select("uniq_id", "held_out", "price", price.alias("estimated_price"))
 
 
 def evaluate_prices(estimates: DataFrame) -> DataFrame:
@@ -39,4 +36,5 @@ def evaluate_prices(estimates: DataFrame) -> DataFrame:
         return F.avg(F.abs(F.log(guess) - F.log("price")))
 
     held_out = priced.where("held_out").withColumn("median", training_median.scalar())
-    return evaluation(held_out, "mean absolute log error", error("estimated_price"), error("median"))
+    errors = error("estimated_price"), error("median")
+    return evaluation(held_out, "mean absolute log error", *errors)

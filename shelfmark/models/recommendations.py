@@ -27,7 +27,10 @@ _PAIR = ["reviewer", "uniq_id"]
 
 
 def review_history(reviews: DataFrame) -> DataFrame:
-    """One stored row per ``reviewer`` and ``uniq_id``, and whether it is ``held_out``."""
+    """One stored row per ``reviewer`` and ``uniq_id``.
+
+    ``held_out`` marks a row that is hidden from the model, ``is_tested`` all rows of its author.
+    """
     signed = signed_reviews(reviews)
     pairs = signed.groupBy(*_PAIR).agg(F.max("review_id").alias("review_id"))
     hidden = pairs.groupBy("reviewer").agg(
@@ -36,7 +39,8 @@ def review_history(reviews: DataFrame) -> DataFrame:
     hot = find_hot_keys(signed, ["reviewer"])
     history = lookup_join(pairs, hidden, ["reviewer"], row_id="uniq_id", hot=hot)
     held_out = F.col("review_id").eqNullSafe(F.col("hidden_id"))
-    return materialize(history.select(*_PAIR, held_out.alias("held_out")))
+    is_tested = F.isnotnull("hidden_id").alias("is_tested")
+    return materialize(history.select(*_PAIR, held_out.alias("held_out"), is_tested))
 
 
 def recommend_products(history: DataFrame, limit: int = 10) -> DataFrame:
@@ -47,15 +51,18 @@ def recommend_products(history: DataFrame, limit: int = 10) -> DataFrame:
     in_groups = _heads_of_lists(interests, products, limit).withColumn(
         "score", F.col("n_known") * F.col("share")
     )
-    return _best_new(stack([in_groups, _popular(training, limit)]), training, limit)
+    popular = _popular(training, _audiences(training), limit)
+    return _best_new(stack([in_groups, popular]), training, limit)
 
 
-def evaluate_recommendations(history: DataFrame, recommended: DataFrame, limit: int = 10) -> DataFrame:
+def evaluate_recommendations(
+    history: DataFrame, recommended: DataFrame, limit: int = 10
+) -> DataFrame:
     """The share of held-out products that were recommended, against listing the most popular."""
-    training = _training(history)
-    lists = {"model": recommended, "popular": _best_new(_popular(training, limit), training, limit)}
-    held_out = history.where("held_out")
-    for name, listed in lists.items():
+    training, held_out = _training(history), history.where("held_out")
+    tested = _training(history.where("is_tested"))
+    popular = _best_new(_popular(tested, _audiences(training), limit), tested, limit)
+    for name, listed in {"model": recommended, "popular": popular}.items():
         held_out = held_out.join(listed.select(*_PAIR, F.lit(1).alias(name)), _PAIR, "left")
 
     def hit_rate(name: str) -> Column:
@@ -83,7 +90,8 @@ def _interest_groups(training: DataFrame) -> DataFrame:
         .select(F.col("uniq_id").alias("source"), "target", F.lit(1).alias("weight"))
         .where(F.col("source") != F.col("target"))
     )
-    groups = modularity_communities(edges, _CLUSTERING_PASSES).withColumnRenamed("vertex", "uniq_id")
+    communities = modularity_communities(edges, _CLUSTERING_PASSES)
+    groups = communities.withColumnRenamed("vertex", "uniq_id")
     grouped = _audiences(training).join(groups, "uniq_id", "left")
     products = materialize(grouped.withColumn("group", F.coalesce("group", "uniq_id")))
     totals = products.groupBy("group").agg(F.sum("audience").alias("total"))
@@ -92,13 +100,11 @@ def _interest_groups(training: DataFrame) -> DataFrame:
     )
 
 
-def _popular(training: DataFrame, limit: int) -> DataFrame:
+def _popular(known: DataFrame, audiences: DataFrame, limit: int) -> DataFrame:
     """Candidates from the list of all products, which rank below any from an interest group."""
     everything = F.lit("")
     candidates = _heads_of_lists(
-        training.withColumn("group", everything),
-        _audiences(training).withColumn("group", everything),
-        limit,
+        known.withColumn("group", everything), audiences.withColumn("group", everything), limit
     )
     return candidates.withColumn("score", F.lit(0.0))
 
@@ -123,4 +129,5 @@ def _best_new(candidates: DataFrame, training: DataFrame, limit: int) -> DataFra
         .join(training, _PAIR, "left_anti")
     )
     order = [F.desc("score"), F.desc("audience"), "uniq_id"]
-    return first_per_group(new, ["reviewer"], order, limit).select("reviewer", "position", "uniq_id")
+    best = first_per_group(new, ["reviewer"], order, limit)
+    return best.select("reviewer", "position", "uniq_id")

@@ -37,12 +37,14 @@ def question_topics(questions: DataFrame, n_topics: int = 8) -> DataFrame:
     vocabulary = [row.word for row in commonest]
     if not vocabulary:
         no_topic = F.lit(None).cast("int")
-        return exchanges.select(*columns, no_topic.alias("topic"), no_topic.cast("string").alias("label"))
+        topic, label = (F.lit(None).cast(kind) for kind in ("int", "string"))
+        return exchanges.select(*columns, topic.alias("topic"), label.alias("label"))
 
-    counts = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts").transform(exchanges)
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts")
+    counts = vectorizer.transform(exchanges)
     points = Normalizer(inputCol="counts", outputCol="features").transform(counts)
     has_words = F.size("terms") > 0
-    model = fit_k_means(points.where(has_words), n_topics, "question_id", n_exchanges)
+    model = fit_k_means(points.where(has_words), n_topics, "question_id", n_exchanges, starts=3)
     topic = F.when(has_words, F.col("prediction"))
     label = F.get(F.lit(_labels(model, vocabulary)), topic)
     return model.transform(points).select(*columns, topic.alias("topic"), label.alias("label"))

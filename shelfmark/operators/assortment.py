@@ -46,7 +46,8 @@ def category_rollup(products: DataFrame) -> DataFrame:
     """
     price, stock = F.col("price"), F.col("stock")
     levels = [trim_to_null(name) for name in CATEGORY_LEVELS]
-    first_gap = F.coalesce(*(F.when(F.isnull(F.get("levels", n)), n) for n in range(len(levels) + 1)))
+    gaps = (F.when(F.get("levels", index).isNull(), index) for index in range(len(levels) + 1))
+    first_gap = F.coalesce(*gaps)
     nodes = (
         products.withColumn("levels", F.array(*levels))
         .withColumn("depth", F.explode(F.sequence(F.lit(0), first_gap)))
@@ -103,7 +104,8 @@ def manufacturer_share(products: DataFrame) -> DataFrame:
             F.sum(n_makers * F.col("share") ** 2).over(in_category).alias("concentration"),
         )
     )
-    return lookup_join(counts.select("*", tier), tiers, ["tier"], row_id="manufacturer").drop("tier")
+    placed = lookup_join(counts.select("*", tier), tiers, ["tier"], row_id="manufacturer")
+    return placed.drop("tier")
 
 
 def top_rated_per_category(

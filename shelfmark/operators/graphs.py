@@ -6,6 +6,7 @@ short and a lost executor costs one pass at most. Joins on a vertex are salted w
 
 import itertools
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +15,10 @@ from shelfmark.operators.summaries import stack
 from shelfmark.plans.lineage import materialize, materialize_and_count, materialize_and_measure
 from shelfmark.plans.skew import HotKeys, find_hot_keys, lookup_join
 
-_RANK_STEPS_PER_PASS = 8
+_RANK_STEPS_PER_PASS = 6
 _HOPS_PER_PRUNING = 16
 # Merging communities stops once a pass adds less modularity than this.
-_MIN_MODULARITY_GAIN = 0.02
+_MIN_MODULARITY_GAIN = 0.05
 
 
 def page_rank(
@@ -26,29 +27,27 @@ def page_rank(
     """Add to each ``vertex`` its PageRank ``score``, with a relative error below ``tolerance``.
 
     Vertices without edges pass their score on evenly, which only scales the solution. So this
-    solves ``mass = 1 + damping * inflow`` and scales once at the end. Mass only grows, and a vertex
-    can never gain a greater part of its final mass than the largest gain of the last step.
+    solves ``mass = 1 + damping * inflow`` and scales once at the end. Mass only grows, and what it
+    gained in the last step bounds what is still to come.
     """
     hot = find_hot_keys(edges, ["source"])
     shares = edges.groupBy("source").agg((damping / F.count("*")).alias("share"))
     weighted = materialize(lookup_join(edges, shares, ["source"], row_id="target", hot=hot))
-    share, receiver = F.col("share"), F.col("target").alias("source")
+    share, gain, receiver = F.col("share"), F.col("gain"), F.col("target").alias("source")
+    inflows = [
+        (1 + F.sum(share * F.coalesce("mass", F.lit(1.0)))).alias("mass"),
+        F.sum(share * gain).alias("gain"),
+    ]
 
-    def step(state: DataFrame) -> DataFrame:
-        flows = lookup_join(weighted, state, ["source"], "left", row_id="target", hot=hot)
-        return flows.groupBy(receiver).agg(
-            (1 + F.sum(share * F.coalesce("mass", F.lit(1.0)))).alias("mass"),
-            F.sum(share * F.col("gain")).alias("gain"),
-        )
-
-    state = weighted.groupBy(receiver).agg(
-        (1 + F.sum(share)).alias("mass"), F.sum(share).alias("gain")
-    )
+    state = weighted.groupBy(receiver).agg(F.sum(share).alias("gain")).withColumn("mass", 1 + gain)
     while True:
         for _ in range(_RANK_STEPS_PER_PASS):
-            state = step(state)
-        state, measured = materialize_and_measure(state, gain=F.max("gain"))
-        if (measured["gain"] or 0.0) < tolerance / (1 + tolerance):
+            flows = lookup_join(weighted, state, ["source"], "left", row_id="target", hot=hot)
+            state = flows.groupBy(receiver).agg(*inflows)
+        state, gains = materialize_and_measure(
+            state, largest=F.max(gain), relative=F.max(gain / F.col("mass")), total=F.sum(gain)
+        )
+        if not gains["total"] or _missing_part(damping, **gains) < tolerance / (1 + tolerance):
             break
     masses = state.select(F.col("source").alias("vertex"), "mass")
     scored = vertices.join(masses, "vertex", "left").fillna(1.0, "mass")
@@ -61,26 +60,26 @@ def shortest_paths_to(goals: DataFrame, edges: DataFrame) -> DataFrame:
 
     This is a breadth-first search against the direction of the edges, one pass per hop.
     """
-    no_vertex = F.lit(None).cast(goals.schema["vertex"].dataType)
+    nowhere = F.lit(None).cast(goals.schema["vertex"].dataType).alias("next")
     frontier, size = materialize_and_count(
-        goals.select(F.col("vertex").alias("source"), F.lit(0).alias("hops"), no_vertex.alias("next"))
+        goals.select(F.col("vertex").alias("source"), F.lit(0).alias("hops"), nowhere)
     )
     hot = find_hot_keys(edges, ["target"])
     settled, recent = [], [frontier]
-    for hops in itertools.count(1):
-        if not size:
-            break
+    while size:
         if len(recent) == _HOPS_PER_PRUNING:
-            # Edges out of reached vertices are of no more use, and without them neither is the
-            # check against those vertices.
+            # Dropping the edges out of reached vertices spares later passes the check for them.
             settled.append(materialize(stack(recent)))
             edges = materialize(
                 lookup_join(edges, settled[-1], ["source"], "left_anti", row_id="target")
             )
             recent = []
-        targets = frontier.select(F.col("source").alias("target"))
-        steps = lookup_join(edges, targets, ["target"], "left_semi", row_id="source", hot=hot)
-        reached = steps.groupBy("source").agg(F.lit(hops).alias("hops"), F.min("target").alias("next"))
+        targets = frontier.select(F.col("source").alias("target"), "hops")
+        reached = (
+            lookup_join(edges, targets, ["target"], row_id="source", hot=hot)
+            .groupBy("source")
+            .agg((F.min("hops") + 1).alias("hops"), F.min("target").alias("next"))
+        )
         unseen = reached.join(stack(recent), "source", "left_anti") if recent else reached
         frontier, size = materialize_and_count(unseen)
         recent.append(frontier)
@@ -90,21 +89,25 @@ def shortest_paths_to(goals: DataFrame, edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``group`` for each ``vertex`` with an edge, equal exactly where a path joins two vertices.
 
-    Each pass names every vertex after the smallest hash in its neighbourhood and merges namesakes.
-    That removes a constant part of the vertices in expectation, even of a long chain, so the number
-    of passes is logarithmic (Bögeholz, Brand and Todor, ICDE 2020).
+    Each pass names every vertex after the smallest hash within two steps of it, and merges
+    namesakes. That removes a constant part of the vertices in expectation, even of a long chain, so
+    the number of passes is logarithmic (after Bögeholz, Brand and Todor, ICDE 2020).
     """
-    graph, size = materialize_and_count(_both_ways(edges).distinct())
+    graph = original = _Undirected.of(edges.withColumn("weight", F.lit(1)))
     renamings = []
-    while size or not renamings:
-        closest = F.least(*(_shuffled(end, len(renamings)) for end in ("source", "target")))
-        renaming = materialize(
-            graph.groupBy(F.col("source").alias("vertex")).agg(F.min(closest)["id"].alias("group"))
+    for seed in itertools.count():
+        nearby = graph.edges.groupBy("target").agg(
+            F.min(F.least(_shuffled("source", seed), _shuffled("target", seed))).alias("least")
+        )
+        renaming = (
+            graph.look_up("target", nearby)
+            .groupBy(F.col("source").alias("vertex"))
+            .agg(F.min("least")["id"].alias("group"))
         )
-        renamings.append(renaming)
-        merged = _rename_ends(graph, renaming, find_hot_keys(graph, ["source"]))
-        graph, size = materialize_and_count(merged.where(~_is_loop()).distinct())
-    return _compose(renamings)
+        renamings.append(materialize(renaming))
+        graph = _Undirected.store(graph.renamed(renamings[-1]).where(~_is_loop()))
+        if not graph.n_edges:
+            return _compose(renamings, original)
 
 
 def modularity_communities(edges: DataFrame, max_passes: int | None = None) -> DataFrame:
@@ -113,73 +116,133 @@ def modularity_communities(edges: DataFrame, max_passes: int | None = None) -> D
     Edges are undirected and carry a whole-number ``weight``. Each pass merges communities with
     their best neighbours and contracts them into single vertices, so the graph keeps shrinking.
     """
-    graph, total = _contract(_both_ways(edges, "weight"))
-    renamings, modularity = [], -1.0
-    for _ in itertools.count() if max_passes is None else range(max_passes):
-        degree, inside = F.col("degree"), F.col("inside")
-        degrees, measured = materialize_and_measure(
-            graph.groupBy(F.col("source").alias("vertex")).agg(
-                (F.sum("weight") / total).alias("degree"),
-                (F.sum(F.when(_is_loop(), F.col("weight")).otherwise(0)) / total).alias("inside"),
-            ),
-            modularity=F.coalesce(F.sum(inside - degree * degree), F.lit(0.0)),
-        )
-        gain, modularity = measured["modularity"] - modularity, measured["modularity"]
-        if gain < 0 and len(renamings) > 1:
+    graph = original = _Undirected.of(edges)
+    degrees, modularity = _degrees_and_modularity(graph)
+    renamings = [_merge_with_best_neighbours(graph, degrees)]
+    while len(renamings) != max_passes:
+        graph, before = _Undirected.store(graph.renamed(renamings[-1])), modularity
+        degrees, modularity = _degrees_and_modularity(graph)
+        if modularity < before and len(renamings) > 1:
             renamings.pop()
-        if gain < _MIN_MODULARITY_GAIN and renamings:
+        if modularity < before + _MIN_MODULARITY_GAIN:
             break
-        hubs = find_hot_keys(graph, ["source"])
-        renamings.append(_merge_with_best_neighbours(graph, degrees, total, hubs))
-        if len(renamings) != max_passes:
-            graph, _ = _contract(_rename_ends(graph, renamings[-1], hubs))
-    return _compose(renamings)
+        renamings.append(_merge_with_best_neighbours(graph, degrees))
+    return _compose(renamings, original)
+
+
+@dataclass(frozen=True)
+class _Undirected:
+    """A stored graph that lists every edge in both directions, so both ends have the same hubs."""
+
+    edges: DataFrame
+    n_edges: int
+    total_weight: int
+    hubs: HotKeys
+
+    @classmethod
+    def of(cls, edges: DataFrame) -> "_Undirected":
+        forward = F.struct("source", "target")
+        backward = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
+        return cls.store(edges.select(F.inline(F.array(forward, backward)), "weight"))
+
+    @classmethod
+    def store(cls, both_ways: DataFrame) -> "_Undirected":
+        edges, measured = materialize_and_measure(
+            both_ways.groupBy("source", "target").agg(F.sum("weight").alias("weight")),
+            n_edges=F.count("*"),
+            total_weight=F.sum("weight"),
+        )
+        hubs = find_hot_keys(edges, ["source"], max_rows=measured["n_edges"])
+        return cls(edges, hubs=hubs, **measured)
+
+    def look_up(self, end: str, lookup: DataFrame, edges: DataFrame | None = None) -> DataFrame:
+        """Join the edges to a table that has one row per vertex, in a column named like ``end``."""
+        other = "target" if end == "source" else "source"
+        rows = self.edges if edges is None else edges
+        return lookup_join(rows, lookup, [end], row_id=other, hot=self.hubs.on(end))
+
+    def with_ends(self, values: DataFrame, name: str) -> DataFrame:
+        """The edges with a value of each ``vertex`` as ``source_<name>`` and ``target_<name>``."""
+        edges = self.edges
+        for end in ("source", "target"):
+            lookup = values.select(F.col("vertex").alias(end), F.col(name).alias(f"{end}_{name}"))
+            edges = self.look_up(end, lookup, edges)
+        return edges
+
+    def renamed(self, renaming: DataFrame) -> DataFrame:
+        """The edges with each ``vertex`` replaced by its ``group``."""
+        return self.with_ends(renaming, "group").select(
+            F.col("source_group").alias("source"), F.col("target_group").alias("target"), "weight"
+        )
 
 
-def _merge_with_best_neighbours(
-    graph: DataFrame, degrees: DataFrame, total: int, hubs: HotKeys
-) -> DataFrame:
+def _missing_part(damping: float, largest: float, relative: float, total: float) -> float:
+    """An upper bound on the part of its final mass that any vertex still lacks.
+
+    Gains never add more than ``largest`` times the final mass, since a gain of 1 everywhere yields
+    exactly that mass. Around hubs a split is tighter: some further steps that add at most
+    ``relative`` each, and then the first bound on what is left of the ``total`` gain.
+    """
+    return min(largest, *(n * relative + total * damping ** (n + 1) for n in range(500)))
+
+
+def _degrees_and_modularity(graph: _Undirected) -> tuple[DataFrame, float]:
+    """Each vertex's share of all edge ends, and the modularity of the vertices as communities."""
+    degree, total = F.col("degree"), F.lit(graph.total_weight)
+    degrees, measured = materialize_and_measure(
+        graph.edges.groupBy(F.col("source").alias("vertex")).agg(
+            (F.sum("weight") / total).alias("degree"),
+            (F.sum(F.when(_is_loop(), F.col("weight")).otherwise(0)) / total).alias("inside"),
+        ),
+        modularity=F.sum(F.col("inside") - degree * degree),
+    )
+    return degrees, measured["modularity"] or 0.0
+
+
+def _merge_with_best_neighbours(graph: _Undirected, degrees: DataFrame) -> DataFrame:
     """One pass of merging, as a renaming of all the graph's vertices.
 
-    Two vertices that prefer each other merge. A vertex that nobody prefers joins the one that it
-    prefers. All others wait for the next pass, which keeps chains from collapsing into one group.
+    A vertex prefers the neighbour that adds the most modularity, or itself if none adds any. Two
+    that prefer each other merge, and one that nobody prefers joins its choice. All others wait for
+    the next pass, which keeps chains from collapsing into one group.
     """
-    sized = _look_up_ends(graph, degrees.select("vertex", "degree"), "degree", hubs)
-    gain = F.col("weight") / total - F.col("source_degree") * F.col("target_degree")
+    expected = F.col("source_degree") * F.col("target_degree")
+    gain = F.col("weight") / F.lit(graph.total_weight) - expected
     # Both ends of an edge break ties alike, so the best edge around is always preferred by both.
     tie_breaker = F.xxhash64(F.least("source", "target"), F.greatest("source", "target"))
     preference = F.when(~_is_loop() & (gain > 0), F.struct(gain, tie_breaker, "target"))
     choices = materialize(
-        sized.groupBy(F.col("source").alias("vertex")).agg(F.max(preference)["target"].alias("best"))
+        graph.with_ends(degrees, "degree")
+        .groupBy(F.col("source").alias("vertex"))
+        .agg(F.max(preference)["target"].alias("best"))
+        .withColumn("best", F.coalesce("best", "vertex"))
     )
-
     vertex, best = F.col("vertex"), F.col("best")
-    replies = choices.select(vertex.alias("best"), best.alias("reply"))
-    hot = HotKeys(["best"], hubs.parts)
-    answered = lookup_join(choices, replies, ["best"], "left", row_id="vertex", hot=hot)
-    # One row for each vertex that somebody prefers, with the name it has after this pass.
-    centres = answered.where(best.isNotNull()).groupBy("best").agg(
-        F.least(best, F.min(F.when(F.col("reply") == vertex, vertex))).alias("centre")
-    )
-    joined = lookup_join(choices, centres, ["best"], "left", row_id="vertex", hot=hot).join(
-        centres.select(best.alias("vertex"), F.col("centre").alias("own")), "vertex", "left"
-    )
-    return materialize(joined.select(vertex, F.coalesce("own", "centre", vertex).alias("group")))
 
+    def about_best(lookup: DataFrame) -> DataFrame:
+        return lookup_join(choices, lookup, ["best"], row_id="vertex", hot=graph.hubs.on("best"))
 
-def _contract(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Merge parallel edges, and give the total weight."""
-    graph, measured = materialize_and_measure(
-        edges.groupBy("source", "target").agg(F.sum("weight").alias("weight")),
-        total=F.sum("weight"),
+    # One row for each vertex that somebody prefers, with the name that it has after this pass.
+    centres = (
+        about_best(choices.select(vertex.alias("best"), best.alias("reply")))
+        .groupBy("best")
+        .agg(F.least(best, F.min(F.when(F.col("reply") == vertex, vertex))).alias("centre"))
     )
-    return graph, measured["total"] or 1
+    own = centres.select(best.alias("vertex"), F.col("centre").alias("own"))
+    joined = about_best(centres).join(own, "vertex", "left")
+    return materialize(joined.select(vertex, F.coalesce("own", "centre").alias("group")))
 
 
-def _both_ways(edges: DataFrame, *others: str) -> DataFrame:
-    forward = F.struct("source", "target")
-    backward = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
-    return edges.select(F.inline(F.array(forward, backward)), *others)
+def _compose(renamings: Sequence[DataFrame], graph: _Undirected) -> DataFrame:
+    """Follow successive renamings of a graph to the end, starting from the last and smallest."""
+    final = renamings[-1]
+    for renaming in reversed(renamings[:-1]):
+        later = final.select(F.col("vertex").alias("group"), F.col("group").alias("later"))
+        hot = find_hot_keys(renaming, ["group"], max_rows=graph.n_edges)
+        final = lookup_join(renaming, later, ["group"], "left", row_id="vertex", hot=hot).select(
+            "vertex", F.coalesce("later", "group").alias("group")
+        )
+    return final
 
 
 def _is_loop() -> Column:
@@ -189,27 +252,3 @@ def _is_loop() -> Column:
 def _shuffled(vertex: str, seed: int) -> Column:
     """A vertex in a pseudo-random order that differs for each seed."""
     return F.struct(F.xxhash64(vertex, F.lit(seed)).alias("hash"), F.col(vertex).alias("id"))
-
-
-def _look_up_ends(graph: DataFrame, values: DataFrame, name: str, hubs: HotKeys) -> DataFrame:
-    """Add a value of both ends to each edge. Edges run both ways, so both ends have the same hubs."""
-    for end, other in (("source", "target"), ("target", "source")):
-        lookup = values.withColumnsRenamed({"vertex": end, name: f"{end}_{name}"})
-        graph = lookup_join(graph, lookup, [end], row_id=other, hot=HotKeys([end], hubs.parts))
-    return graph
-
-
-def _rename_ends(graph: DataFrame, renaming: DataFrame, hubs: HotKeys) -> DataFrame:
-    renamed = _look_up_ends(graph, renaming, "group", hubs).drop("source", "target")
-    return renamed.withColumnsRenamed({"source_group": "source", "target_group": "target"})
-
-
-def _compose(renamings: Sequence[DataFrame]) -> DataFrame:
-    """Follow successive renamings to the end, starting from the last and smallest."""
-    final = renamings[-1]
-    for renaming in reversed(renamings[:-1]):
-        later = final.select(F.col("vertex").alias("group"), F.col("group").alias("later"))
-        final = lookup_join(renaming, later, ["group"], "left", row_id="vertex").select(
-            "vertex", F.coalesce("later", "group").alias("group")
-        )
-    return final

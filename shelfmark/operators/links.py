@@ -9,7 +9,7 @@ from shelfmark.functions.text import trim_space
 from shelfmark.operators import graphs
 from shelfmark.operators.products import current_products, top_category
 from shelfmark.operators.unnesting import ITEM_SEPARATOR, split_at
-from shelfmark.plans.lineage import materialize
+from shelfmark.plans.lineage import materialize, materialize_and_count
 from shelfmark.plans.skew import find_hot_keys, lookup_join
 
 # The kinds of link and the product column that lists each.
@@ -38,7 +38,10 @@ def related_product_links(products: DataFrame) -> DataFrame:
     links = materialize(_unpack(current.select("uniq_id", F.inline(F.array(*lists)))))
     known = products.select(F.col("uniq_id").alias("target_id"), _flag("known")).distinct()
     backward = links.select(
-        "kind", F.col("target_id").alias("uniq_id"), F.col("uniq_id").alias("target_id"), _flag("mutual")
+        "kind",
+        F.col("target_id").alias("uniq_id"),
+        F.col("uniq_id").alias("target_id"),
+        _flag("mutual"),
     )
     return (
         lookup_join(links, known, ["target_id"], "left", row_id="uniq_id")
@@ -53,7 +56,8 @@ def also_bought_network(products: DataFrame) -> Network:
     vertices = current.select(F.col("id_prod").alias("vertex"), "uniq_id")
     links = _unpack(current.withColumnRenamed("id_prod", "source"))
     targets = vertices.withColumnsRenamed({"vertex": "target", "uniq_id": "target_id"})
-    return Network(vertices, materialize(lookup_join(links, targets, ["target_id"], row_id="source")))
+    edges = lookup_join(links, targets, ["target_id"], row_id="source").drop("position")
+    return Network(vertices, materialize(edges))
 
 
 def category_cross_sell(products: DataFrame) -> DataFrame:
@@ -63,7 +67,7 @@ def category_cross_sell(products: DataFrame) -> DataFrame:
         current_products(products, _also_bought(), F.struct(top_category()).alias("origin"))
     )
     targets = current.select(F.col("uniq_id").alias("target_id"), F.col("origin").alias("goal"))
-    flows = materialize(
+    flows, n_flows = materialize_and_count(
         lookup_join(_unpack(current), targets, ["target_id"], row_id="id_prod")
         .groupBy("origin", "goal")
         .agg(F.count("*").alias("n_links"))
@@ -71,7 +75,8 @@ def category_cross_sell(products: DataFrame) -> DataFrame:
     measured = flows
     for end, other in (("origin", "goal"), ("goal", "origin")):
         totals = flows.groupBy(end).agg(F.sum("n_links").alias(f"{end}_links"))
-        measured = lookup_join(measured, totals, [end], row_id=other, hot=find_hot_keys(flows, [end]))
+        hot = find_hot_keys(flows, [end], max_rows=n_flows)
+        measured = lookup_join(measured, totals, [end], row_id=other, hot=hot)
     share = F.col("n_links") / F.col("origin_links")
     expected_share = F.col("goal_links") / flows.agg(F.sum("n_links")).scalar()
     return measured.select(
@@ -86,8 +91,9 @@ def category_cross_sell(products: DataFrame) -> DataFrame:
 def also_bought_rank(network: Network) -> DataFrame:
     """Each product's number of incoming links and its PageRank."""
     scored = graphs.page_rank(network.vertices, network.edges.select("source", "target"))
-    incoming = network.edges.groupBy(F.col("target").alias("vertex")).agg(F.count("*").alias("n_in"))
-    return scored.join(incoming, "vertex", "left").fillna(0, "n_in").select("uniq_id", "n_in", "score")
+    incoming = network.edges.groupBy(F.col("target").alias("vertex")).count()
+    n_in = F.coalesce("count", F.lit(0)).alias("n_in")
+    return scored.join(incoming, "vertex", "left").select("uniq_id", n_in, "score")
 
 
 def product_families(network: Network) -> DataFrame:

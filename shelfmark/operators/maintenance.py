@@ -17,8 +17,12 @@ STORED, ADDED = "stored", "added"
 # A product row together with where it came from: a stored row's id, or the id of an add call.
 TRACED_COLUMNS = ("origin", "source_id", "id_prod", *PRODUCT_FIELDS)
 
+_LAST_ID_WITH_ROOM = (1 << 63) - (1 << 44)
 
-def assign_row_ids(rows: DataFrame, order: Order, start: int = 0, name: str = "row_id") -> DataFrame:
+
+def assign_row_ids(
+    rows: DataFrame, order: Order, start: int = 0, name: str = "row_id"
+) -> DataFrame:
     """Give the rows consecutive ids from ``start``, in an order that must tell all rows apart."""
     return number_rows(rows, [], order, name, start=start)
 
@@ -41,7 +45,7 @@ def append_products(products: DataFrame, records: DataFrame, source: str = "edit
 
     ``source`` is the records' own unique id. The result has the ``TRACED_COLUMNS``.
     """
-    return trace_stored(products).unionByName(number_added(records, next_id(products), source))
+    return trace_stored(products).unionByName(number_added(records, products, source))
 
 
 def delete_products(products: DataFrame, ids: DataFrame, key: str = "id_prod") -> DataFrame:
@@ -84,7 +88,7 @@ def apply_edit_log(products: DataFrame, calls: DataFrame) -> DataFrame:
     """
     surviving = delete_products(products, accepted_calls(calls, DELETE))
     patched = patch_products(surviving, accepted_calls(calls, UPDATE))
-    added = number_added(accepted_calls(calls, ADD), next_id(products))
+    added = number_added(accepted_calls(calls, ADD), products)
     return trace_stored(patched).unionByName(added)
 
 
@@ -100,21 +104,24 @@ def overlay(rows: DataFrame, patch: str) -> DataFrame:
     return rows.withColumns({name: F.coalesce(F.col(patch)[name], name) for name in fields})
 
 
-def next_id(products: DataFrame) -> int:
-    """The first id above all those in use, so that a greater id still means a newer row."""
-    highest = products.agg(F.max("id_prod")).first()[0]
-    return 0 if highest is None else highest + 1
-
-
 def trace_stored(products: DataFrame) -> DataFrame:
     """Stored products with the ``TRACED_COLUMNS``."""
     traced = products.withColumns({"origin": F.lit(STORED), "source_id": F.col("id_prod")})
     return traced.select(*TRACED_COLUMNS)
 
 
-def number_added(records: DataFrame, first_id: int, source: str = "edit_id") -> DataFrame:
-    """New products with the ``TRACED_COLUMNS``, numbered from ``first_id`` in source order."""
+def number_added(records: DataFrame, products: DataFrame, source: str = "edit_id") -> DataFrame:
+    """New records with the ``TRACED_COLUMNS``, under ids that ``products`` does not use.
+
+    They follow the highest id in source order, so that a greater id still means a newer row. Only
+    where that could overflow do they take unused ids from 0 instead.
+    """
     traced = records.select(
         F.lit(ADDED).alias("origin"), F.col(source).alias("source_id"), *PRODUCT_FIELDS
     )
-    return assign_row_ids(traced, ["source_id"], first_id, "id_prod").select(*TRACED_COLUMNS)
+    highest = products.agg(F.coalesce(F.max("id_prod"), F.lit(-1))).first()[0]
+    if highest < _LAST_ID_WITH_ROOM:
+        return assign_row_ids(traced, ["source_id"], highest + 1, "id_prod").select(*TRACED_COLUMNS)
+    enough = products.sparkSession.range(products.count() + traced.count()).toDF("id_prod")
+    unused = assign_row_ids(enough.join(products, "id_prod", "left_anti"), ["id_prod"])
+    return assign_row_ids(traced, ["source_id"]).join(unused, "row_id").select(*TRACED_COLUMNS)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.text import distinct_words, fold
 from shelfmark.operators.products import current_products
 from shelfmark.plans.lineage import materialize
-from shelfmark.plans.skew import find_hot_keys, lookup_join, tiled_join
+from shelfmark.plans.skew import lookup_join, tiled_join
 
 # Keeps a product such as 0.8 * 35, which is a hair above 28 in doubles, from being rounded up.
 _ROUNDING_SLACK = 1e-9
@@ -38,7 +38,7 @@ def match_relisted_products(products: DataFrame, min_similarity: float = 0.8) ->
     )
     pairs = _similar_names(names, min_similarity).unionByName(repeated)
     for side, row_id in (("a", "name_b"), ("b", "id_a")):
-        ids = members.select(F.col("name").alias(f"name_{side}"), F.col("uniq_id").alias(f"id_{side}"))
+        ids = members.select("name", "uniq_id").toDF(f"name_{side}", f"id_{side}")
         pairs = tiled_join(
             materialize(pairs), ids, [f"name_{side}"], left_id=row_id, right_id=f"id_{side}"
         )
@@ -70,7 +70,8 @@ def _similar_names(names: DataFrame, min_similarity: float) -> DataFrame:
 def _rarest_words_first(names: DataFrame) -> DataFrame:
     """The names with their words ordered by how many of the maker's names use them."""
     uses = names.select("name", "maker", F.explode("words").alias("word"))
-    counted = lookup_join(uses, uses.groupBy("maker", "word").count(), ["maker", "word"], row_id="name")
+    word = ["maker", "word"]
+    counted = lookup_join(uses, uses.groupBy(*word).count(), word, row_id="name")
     in_order = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
     return materialize(counted.groupBy("name", "maker").agg(in_order.alias("words")))
 

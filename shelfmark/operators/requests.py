@@ -119,7 +119,7 @@ def answer_search_requests(reads: DataFrame, questions: DataFrame) -> DataFrame:
     A text is searched once, however many calls ask for it.
     """
     requests = valid_requests(reads, "search").where(F.col("limit") > 0)
-    longest = requests.agg(F.max("limit")).first()[0] or 0
+    longest = _longest_limit(requests)
     order = lookups.CONVERSATION_ORDER
     matches = match_searches(
         questions, requests.select("mot").distinct(), text="conversation", row_id="question_id"
@@ -152,6 +152,15 @@ def answer_offer_requests(reads: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
+def answer_manufacturer_requests(reads: DataFrame, products: DataFrame) -> DataFrame:
+    """For each ``manufacturers`` call, as many of the largest manufacturers as it asks for."""
+    requests = valid_requests(reads, "manufacturers")
+    longest = _longest_limit(requests)
+    league = lookups.top_manufacturers(products, longest)
+    answered = take_heads(requests, league, [], row_id="request_id", longest=longest)
+    return answered.select("request_id", *league.columns)
+
+
 def reviews_of_requested_days(reads: DataFrame, reviews: DataFrame) -> DataFrame:
     """The reviews of every day that a ``reviews`` call asks for, with the number of such calls."""
     days = (
@@ -181,6 +190,10 @@ def _parameters() -> dict[str, Column]:
     }
 
 
+def _longest_limit(requests: DataFrame) -> int:
+    return requests.agg(F.max("limit")).first()[0] or 0
+
+
 def _routes_with(parameter: str) -> list[str]:
     return [route for route, names in ROUTE_PARAMETERS.items() if parameter in names]
 
@@ -213,4 +226,5 @@ def _first_spreads_above(
     readers = nodes(levelled.where(is_threshold), 0).select(*node, *thresholds.columns)
     lists = first_per_group(products, node, by_id, longest)
     merged = take_heads(materialize(readers), lists, node, row_id="threshold", longest=longest)
-    return first_per_group(merged.select("threshold", *spreads.columns), ["threshold"], by_id, longest)
+    candidates = merged.select("threshold", *spreads.columns)
+    return first_per_group(candidates, ["threshold"], by_id, longest)

@@ -140,7 +140,8 @@ def reviewer_profiles(reviews: DataFrame) -> DataFrame:
     )
     hot = find_hot_keys(signed, ["uniq_id"])
     # The others are everyone minus the author, so authors are never paired up.
-    peer = F.try_divide(F.col("all_sum") - F.col("sum_note"), F.col("all_scored") - F.col("n_scored"))
+    others_scored = F.col("all_scored") - F.col("n_scored")
+    peer = F.try_divide(F.col("all_sum") - F.col("sum_note"), others_scored)
     n_compared = F.when(peer.isNotNull(), F.col("n_scored"))
     profiles = (
         lookup_join(own, everyone, ["uniq_id"], row_id="reviewer", hot=hot)

@@ -77,7 +77,11 @@ def seller_rivals(offers: DataFrame) -> DataFrame:
         )
     )
     meetings = tiled_join(
-        _as_side(shown, "a"), _as_side(shown, "b"), ["product"], left_id="seller_a", right_id="seller_b"
+        _as_side(shown, "a"),
+        _as_side(shown, "b"),
+        ["product"],
+        left_id="seller_a",
+        right_id="seller_b",
     ).where(F.col("seller_a") < F.col("seller_b"))
     unchecked = F.least("held_back_a", "held_back_b").alias("product")
     pairs = materialize(

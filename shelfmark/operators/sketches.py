@@ -24,7 +24,10 @@ def approx_distinct_reviewers(reviews: DataFrame, products: DataFrame) -> DataFr
     """The estimated number of different authors per category and year, and over all years."""
     dated = signed_reviews(reviews).where(F.isnotnull("date_clean"))
     narrow = dated.select(
-        "review_id", "uniq_id", F.xxhash64("reviewer").alias("author"), F.year("date_clean").alias("year")
+        "review_id",
+        "uniq_id",
+        F.xxhash64("reviewer").alias("author"),
+        F.year("date_clean").alias("year"),
     )
     yearly = (
         with_category(narrow, products, row_id="review_id")
@@ -78,7 +81,8 @@ def approx_frequent_review_phrases(reviews: DataFrame, min_share: float = 0.0015
             F.expr(f"approx_top_k_accumulate(phrase, {_PHRASE_COUNTERS})").alias("sketch"),
         )
     )
-    merged = partial.agg(
+    # Combining no sketches at all fails, so an empty input must give no group.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("n").alias("n_total"),
         F.expr(f"approx_top_k_combine(sketch, {_PHRASE_COUNTERS})").alias("sketch"),
     )

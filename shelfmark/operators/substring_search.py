@@ -1,22 +1,30 @@
 """Matching many search texts against many documents at once.
 
 Every search is filed under one *anchor*: a substring that any match must contain. A document is
-tested only against the searches filed under its own substrings.
+tested only against the searches whose anchor it holds. While the searches are few enough to
+broadcast, one automaton finds their anchors in a single pass. Beyond that, a join does.
 """
 
+import re
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+
+import ahocorasick
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import WILDCARD, contains_search, substrings
 from shelfmark.plans.lineage import materialize_and_measure
-from shelfmark.plans.skew import lookup_join
+from shelfmark.plans.skew import lookup_join, spread_out
 from shelfmark.session import BROADCAST_BYTES, setting
 
-# A search uses the longest anchor that fits between its wildcards. The empty anchor is left for
-# searches without any fixed text, which match by length alone.
+# In the join, a search uses the longest of these anchors that fits between its wildcards. The
+# empty anchor is left for searches without any fixed text, which match by length alone.
 ANCHOR_SIZES = (8, 4, 2, 1, 0)
 
-_ROW_OVERHEAD_BYTES = 96
+# The automaton has a node of about this size for each character of the searches.
+_BYTES_PER_CHARACTER = 48
 
 
 def match_searches(
@@ -26,24 +34,54 @@ def match_searches(
 
     ``searches`` holds distinct texts. The result has the document's columns and the search.
     """
-    anchored, totals = materialize_and_measure(
-        _choose_anchors(searches, search),
-        sizes=F.collect_set(F.length("anchor")),
-        n_bytes=F.sum(F.octet_length(search) + _ROW_OVERHEAD_BYTES),
+    searches, measured = materialize_and_measure(
+        searches, n_bytes=F.sum((F.length(search) + 1) * _BYTES_PER_CHARACTER)
     )
-    pieces = [F.array_distinct(substrings(text, size)) for size in totals["sizes"] or [0]]
-    probes = documents.withColumn("anchor", F.explode(F.concat(*pieces)))
-
-    if (totals["n_bytes"] or 0) <= setting(documents.sparkSession, BROADCAST_BYTES):
-        candidates = probes.join(F.broadcast(anchored), "anchor")
+    if (measured["n_bytes"] or 0) <= setting(documents.sparkSession, BROADCAST_BYTES):
+        texts = [row[search] for row in searches.collect()]
+        candidates = _candidates_by_automaton(documents, texts, text, search)
     else:
-        # Only ids are shuffled with the substrings; each text is then fetched once.
-        hits = lookup_join(probes.select(row_id, "anchor"), anchored, ["anchor"], row_id=row_id)
-        candidates = documents.join(hits, row_id)
+        candidates = _candidates_by_join(documents, searches, text, row_id, search)
     matches = candidates.where(contains_search(F.col(text), F.col(search)))
     return matches.select(*documents.columns, search)
 
 
+def _candidates_by_automaton(
+    documents: DataFrame, searches: Sequence[str], text: str, search: str
+) -> DataFrame:
+    """Scan each document once for the longest fixed text of every search (Aho and Corasick)."""
+    filed = defaultdict(list)
+    for searched in searches:
+        filed[max(re.split(WILDCARD, searched), key=len)].append(searched)
+    unanchored = filed.pop("", [])
+    automaton = ahocorasick.Automaton()
+    for anchor, searches_of_anchor in filed.items():
+        automaton.add_word(anchor, searches_of_anchor)
+    automaton.make_automaton()
+    shared = documents.sparkSession.sparkContext.broadcast((automaton, unanchored))
+
+    @F.pandas_udf("array<string>")
+    def candidates(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        anchors, always = shared.value
+        scan = anchors.iter if len(anchors) else lambda _: ()
+        for batch in batches:
+            yield batch.map(lambda body: list(set(always).union(*(hit for _, hit in scan(body)))))
+
+    return spread_out(documents).withColumn(search, F.explode(candidates(text)))
+
+
+def _candidates_by_join(
+    documents: DataFrame, searches: DataFrame, text: str, row_id: str, search: str
+) -> DataFrame:
+    """Join the documents' substrings to the anchors. Only ids travel with the substrings."""
+    anchored, used = materialize_and_measure(
+        _choose_anchors(searches, search), sizes=F.collect_set(F.length("anchor"))
+    )
+    pieces = F.concat(*(F.array_distinct(substrings(text, size)) for size in used["sizes"]))
+    probes = documents.select(row_id, F.explode(pieces).alias("anchor"))
+    return documents.join(lookup_join(probes, anchored, ["anchor"], row_id=row_id), row_id)
+
+
 def _choose_anchors(searches: DataFrame, search: str) -> DataFrame:
     """File each search under the anchor that it shares with the fewest other searches."""
     options = searches.select(search, F.explode(_possible_anchors(F.col(search))).alias("anchor"))

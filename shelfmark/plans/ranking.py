@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.plans.lineage import materialize
+from shelfmark.plans.lineage import materialize, materialize_and_count
 from shelfmark.plans.ordered import Order, number_rows
 from shelfmark.plans.skew import lookup_join, tile_side, tiled_join
 from shelfmark.session import ROWS_PER_TASK, setting
@@ -26,11 +26,16 @@ def newest_per_key(
 
 
 def first_rows(rows: DataFrame, order: Order, limit: int | None) -> DataFrame:
-    """The first ``limit`` rows in order, or all for None, with their ``position`` from 1."""
-    if limit is not None and limit <= setting(rows.sparkSession, ROWS_PER_TASK):
-        position = F.row_number().over(Window.orderBy(*order))
-        return rows.orderBy(*order).limit(limit).withColumn("position", position)
-    return _up_to(number_rows(rows, [], order), limit).orderBy("position")
+    """The first ``limit`` rows in order, or all for None, with their ``position`` from 1.
+
+    Only a result that is known to suit one task is numbered in one.
+    """
+    if limit is None:
+        rows, limit = materialize_and_count(rows)
+    if limit > setting(rows.sparkSession, ROWS_PER_TASK):
+        return _up_to(number_rows(rows, [], order), limit).orderBy("position")
+    position = F.row_number().over(Window.orderBy(*order))
+    return rows.orderBy(*order).limit(limit).withColumn("position", position)
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:
@@ -83,6 +88,6 @@ def take_ranges(callers: DataFrame, ranked: DataFrame, *, row_id: str) -> DataFr
     return joined.where(F.col("rank").between(F.col("first"), F.col("last"))).drop("_page")
 
 
-def _up_to(numbered: DataFrame, limit: int | None) -> DataFrame:
-    kept = numbered if limit is None else numbered.where(F.col("position") <= limit)
-    return kept.withColumn("position", F.col("position").cast("int"))
+def _up_to(numbered: DataFrame, limit: int) -> DataFrame:
+    position = F.col("position")
+    return numbered.where(position <= limit).withColumn("position", position.cast("int"))

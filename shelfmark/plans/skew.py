@@ -35,6 +35,10 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.parts)
 
+    def on(self, *keys: str) -> "HotKeys":
+        """The same hot values in other columns of the same types."""
+        return HotKeys(keys, self.parts)
+
     def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys and the rows of hot keys."""
         marked, is_hot = self._with_parts(rows), F.col("_parts") > 1
@@ -57,14 +61,19 @@ class HotKeys:
         return joined.drop("_hash").fillna(1, "_parts")
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], threshold: int | None = None) -> HotKeys:
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], threshold: int | None = None, max_rows: int | None = None
+) -> HotKeys:
     """Find the keys with more than ``threshold`` rows, by default more than suit one task.
 
     Sizes are estimated from a sample of the key columns. They decide only how work is divided;
-    every row is processed whatever they say.
+    every row is processed whatever they say. ``max_rows``, a known bound on the table's size, may
+    spare the search.
     """
     spark = rows.sparkSession
     threshold = threshold or setting(spark, ROWS_PER_TASK)
+    if max_rows is not None and max_rows <= threshold:
+        return HotKeys(keys, {})
     fraction = min(1.0, _SAMPLED_PER_TASK / threshold)
     heaviest = (
         rows.select(F.xxhash64(*keys).alias("hash"))
@@ -130,6 +139,12 @@ def cluster_by(rows: DataFrame, hot: HotKeys, *, row_id: str) -> DataFrame:
     return _keep_apart(hot.scatter(rows, row_id, "_salt"), [*hot.keys, "_salt"]).drop("_salt")
 
 
+def spread_out(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that has too few splits for the costly work ahead."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

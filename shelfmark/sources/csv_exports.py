@@ -14,25 +14,30 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfmark.plans.lineage import evaluate_once, materialize
-from shelfmark.plans.skew import find_hot_keys, lookup_join
+from shelfmark.plans.skew import find_hot_keys, lookup_join, spread_out
 from shelfmark.schemas import RAW_COLUMNS
 from shelfmark.session import WHOLE_FILE_BYTES, setting
 
 # The cells that stand for a missing value.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "NULL", "null")
 
-# A quote is special only at the start of a cell. All repeats are possessive: Java matches those
-# in a loop, while ordinary ones recurse and overflow the stack on long cells.
-_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
-_CELL = rf'(?:{_OPEN_QUOTE}"?)?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+# A quote is special only at the start of a cell, and a doubled one reads like closing the quotes
+# and opening them again. Groups repeat possessively: Java matches that in a loop, while an ordinary
+# repeat recurses and overflows the stack on long cells.
+_QUOTED = r'(?:"[^"]*"?)*+'
+_CELL = rf"{_QUOTED}[^,\n]*"
 _RECORD = rf"(?!\r?(?:\n|\z)){_CELL}(?:,{_CELL})*+"
-_ENDS_IN_QUOTES = rf"\A(?:{_CELL},)*+{_OPEN_QUOTE}\z"
+_ENDS_IN_QUOTES = rf'\A(?:{_CELL},)*+(?:"[^"]*")*+"'
 
 
 def parse_files(files: DataFrame) -> DataFrame:
     """The records of a table with one row per file: ``file_id`` and the whole ``content``."""
-    content = F.regexp_replace("content", r"\A\ufeff", "")
-    texts = files.select("file_id", F.regexp_extract_all(content, F.lit(_RECORD), 0).alias("texts"))
+    content = F.ltrim("content", F.lit(_BYTE_ORDER_MARK))
+    texts = spread_out(files).select(
+        "file_id", F.regexp_extract_all(content, F.lit(_RECORD), 0).alias("texts")
+    )
     with_header = texts.withColumn("header", _cells(F.get("texts", 0)))
     records = with_header.withColumn("layout", _layout(F.col("header"))).select(
         "file_id", "layout", F.posexplode("texts").alias("line_no", "text")
@@ -75,14 +80,22 @@ def malformed_records(records: DataFrame) -> DataFrame:
 
 
 def _cells(text: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_CELL})"), 1)
+    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1)
 
 
 def _unquote(cell: Column) -> Column:
-    quoted = rf'(?s)\A({_OPEN_QUOTE})"?(.*)'
-    inside = F.substr(F.regexp_extract(cell, quoted, 1), F.lit(2))
-    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), F.regexp_extract(cell, quoted, 2))
-    return F.when(cell.startswith('"'), unquoted).otherwise(cell)
+    def inside(quoted: Column) -> Column:
+        stripped = F.substr(quoted, F.lit(2), F.length(quoted) - 2)
+        return F.replace(stripped, F.lit('""'), F.lit('"'))
+
+    # Text after the closing quote is kept as it stands, as most CSV readers do.
+    quoted, rest = (F.regexp_extract(cell, f"(?s)({_QUOTED})(.*)", group) for group in (1, 2))
+    return (
+        F.when(~cell.startswith('"'), cell)
+        .when(cell.rlike(rf"\A{_QUOTED}\z"), inside(cell))
+        .otherwise(F.concat(inside(quoted), rest))
+    )
 
 
 def _layout(header: Column) -> Column:
@@ -148,9 +161,7 @@ def _parse_blocks(lines: DataFrame) -> DataFrame:
         .withColumn("line_no", F.col("n_before") + F.col("known.n_started") - 1)
     )
     in_order = F.sort_array(F.collect_list(F.struct("block", "place", "line")))["line"]
-    texts = placed.groupBy("file_id", "line_no").agg(
-        F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("text")
-    )
+    texts = placed.groupBy("file_id", "line_no").agg(F.array_join(in_order, "\n").alias("text"))
     headers = texts.where(F.col("line_no") == 0).withColumn("header", _cells(F.col("text")))
     layouts = materialize(headers.select("file_id", _layout(F.col("header")).alias("layout")))
     hot = find_hot_keys(lines, ["file_id"])

@@ -4,6 +4,10 @@ A call may arrive days late or twice and must still count exactly once. So no wa
 the state keeps the id of every call seen.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfmark.functions.dates import start_of_hour
 from shelfmark.operators.records import DELETE, UPDATE
 from shelfmark.sources.increments import IncrementalTable, latest_batch_wins
-from shelfmark.streaming.running import keep_current, start
+from shelfmark.streaming.running import for_each_batch, start
 
 LATE_AFTER_MINUTES = 10
 SESSION_GAP_MINUTES = 30
@@ -30,15 +34,16 @@ def track_traffic(reads: DataFrame, out_dir: str, every: str | None = None) -> S
     """Keep the number of calls, and of those logged late, per route and hour of sending."""
     sent_at = F.col("sent_at")
     is_late = F.col("logged_at") > sent_at + _minutes(LATE_AFTER_MINUTES)
+    calls = reads.select(
+        "request_id", "route", start_of_hour(sent_at).alias("hour_start"), is_late.alias("is_late")
+    )
     hourly = (
-        reads.select(
-            "request_id", "route", start_of_hour(sent_at).alias("hour_start"), is_late.alias("is_late")
-        )
-        .dropDuplicates(["request_id"])
+        _once_each(calls, "request_id")
         .groupBy("route", "hour_start")
         .agg(F.count("*").alias("n_requests"), F.count_if("is_late").alias("n_late"))
     )
-    return keep_current(hourly, _traffic_table(reads.sparkSession, out_dir), every)
+    table = _traffic_table(reads.sparkSession, out_dir)
+    return for_each_batch(hourly, table.write, table.path, every)
 
 
 def read_traffic(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -60,12 +65,14 @@ def track_edit_sessions(edits: DataFrame, out_dir: str, every: str | None = None
         sent_at = F.col("sent_at")
         slot = [start_of_hour(sent_at), F.floor(F.minute(sent_at) / SESSION_GAP_MINUTES)]
         spans = updates.groupBy("id_prod", *slot).agg(
-            F.min(sent_at).alias("first_at"), F.max(sent_at).alias("last_at"), F.count("*").alias("n_edits")
+            F.min(sent_at).alias("first_at"),
+            F.max(sent_at).alias("last_at"),
+            F.count("*").alias("n_edits"),
         )
         table.write(_merge_sessions(spans), batch_id)
 
     updates = _calls_on_products(edits, UPDATE, "edit_id")
-    return start(updates.writeStream.foreachBatch(add_batch), table.path, every)
+    return for_each_batch(updates, add_batch, table.path, every)
 
 
 def read_edit_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -101,7 +108,8 @@ def track_reads_after_delete(
         .select("request_id", "edit_id", "id_prod", deleted_at, read_at)
     )
     path = f"{out_dir}/reads_after_delete"
-    return start(matches.writeStream.format("parquet").option("path", path), path, every)
+    writer = matches.writeStream.format("parquet").option("path", path)
+    return start(reads.sparkSession, writer, path, every)
 
 
 def read_reads_after_delete(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -115,7 +123,22 @@ def _minutes(count: int) -> Column:
 
 def _calls_on_products(log: DataFrame, route: str, call_id: str) -> DataFrame:
     calls = log.where((F.col("route") == route) & F.isnotnull("id_prod"))
-    return calls.select(call_id, "id_prod", "sent_at").dropDuplicates([call_id])
+    return _once_each(calls.select(call_id, "id_prod", "sent_at"), call_id)
+
+
+def _once_each(calls: DataFrame, call_id: str) -> DataFrame:
+    """Each call the first time that it arrives.
+
+    A stream's ``dropDuplicates`` shuffles every row, so a call that is delivered over and over
+    would flood one task. Its copies are first thinned out where they are read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(call_id)
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    return calls.mapInArrow(thin_out, calls.schema).dropDuplicates([call_id])
 
 
 def _merge_sessions(spans: DataFrame) -> DataFrame:

@@ -8,10 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfmark.sources.csv_exports import parse_files, read_exports
 from shelfmark.sources.folders import escape_glob
 from shelfmark.sources.store import QUARANTINE, TABLE_BUILDERS, load_records
-from shelfmark.streaming.running import start
+from shelfmark.streaming.running import for_each_batch
 
 FILES_PER_BATCH = 10_000
 
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def load_arriving_files(files: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
     """Load a stream with one row per file, ``file_id`` and ``content``, into the four tables."""
@@ -24,11 +26,13 @@ def watch_folder(
     """Load the files that appear in a folder. They must be moved there only once complete."""
 
     def read_listed(listing: DataFrame) -> DataFrame:
-        return read_exports(spark, [escape_glob(row.path) for row in listing.collect()])
+        # The file source repeats a file whose name holds pattern characters, such as brackets.
+        paths = listing.distinct().collect()
+        return read_exports(spark, [escape_glob(row.path) for row in paths])
 
     # The stream carries only paths, so that a large file can still be read by many tasks.
-    reader = spark.readStream.format("binaryFile").schema("path string")
-    listing = reader.option("maxFilesPerTrigger", FILES_PER_BATCH).load(csv_dir)
+    reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+    listing = reader.option("maxFilesPerTrigger", FILES_PER_BATCH).load(csv_dir).select("path")
     return _load_batches(listing, read_listed, out_dir, every)
 
 
@@ -44,4 +48,4 @@ def _load_batches(
         # A batch that is run again completes its own partition and never looks at the others.
         load_records(parse(batch), out_dir, partition=f"batch_id={batch_id}")
 
-    return start(stream.writeStream.foreachBatch(load), f"{out_dir}/exports", every)
+    return for_each_batch(stream, load, f"{out_dir}/exports", every)

@@ -6,14 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.operators.lookups import price_spreads
 from shelfmark.sources.increments import IncrementalTable, latest_batch_wins
-from shelfmark.streaming.running import keep_current
+from shelfmark.streaming.running import for_each_batch
 
 
-def track_price_spreads(offers: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
+def track_price_spreads(
+    offers: DataFrame, out_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Keep the lowest offer, the highest and the gap of every product whose offers differ."""
     # A gap never narrows, so a row that has been written never has to be withdrawn.
     spreads = price_spreads(offers).where(F.col("ecart") > 0)
-    return keep_current(spreads, _spread_table(offers.sparkSession, out_dir), every)
+    table = _spread_table(offers.sparkSession, out_dir)
+    return for_each_batch(spreads, table.write, table.path, every)
 
 
 def read_price_spreads(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.operators import maintenance
-from shelfmark.operators.maintenance import ADDED, STORED, TRACED_COLUMNS
+from shelfmark.operators.maintenance import ADDED, STORED, TRACED_COLUMNS, unless_blank
 from shelfmark.operators.records import ADD, CALL_ORDER, DELETE, UPDATE, check_calls
 from shelfmark.plans.lineage import cached
 from shelfmark.plans.ordered import last_set
 from shelfmark.schemas import PRODUCT_FIELDS, TABLE_COLUMNS, ddl
 from shelfmark.sources.increments import IncrementalTable, latest_batch_wins
-from shelfmark.streaming.running import start
+from shelfmark.streaming.running import for_each_batch
 
 _REJECTED = "rejected"
 
@@ -38,8 +38,7 @@ def track_products(
             created = _new_rows(added, table.read_unmerged(before=batch_id))
             table.write(edited.unionByName(created), batch_id)
 
-    writer = _net_effects(check_calls(edits)).writeStream.outputMode("update")
-    return start(writer.foreachBatch(apply_batch), table.path, every)
+    return for_each_batch(_net_effects(check_calls(edits)), apply_batch, table.path, every)
 
 
 def read_products(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -62,7 +61,7 @@ def _net_effects(calls: DataFrame) -> DataFrame:
     origin = F.when(is_rejected, _REJECTED).when(route == ADD, ADDED).otherwise(STORED)
     source_id = F.when(origin == STORED, F.col("id_prod")).otherwise(F.col("edit_id"))
     values = {
-        name: F.when(route == ADD, F.col(name)).when(route == UPDATE, maintenance.unless_blank(name))
+        name: F.when(route == ADD, F.col(name)).when(route == UPDATE, unless_blank(name))
         for name in PRODUCT_FIELDS
     }
     fields = (last_set(value, CALL_ORDER).alias(name) for name, value in values.items())
@@ -82,7 +81,7 @@ def _edited_rows(effects: DataFrame, originals: DataFrame) -> DataFrame:
 def _new_rows(effects: DataFrame, written: DataFrame) -> DataFrame:
     already_added = written.where(F.col("origin") == ADDED)
     fresh = effects.join(already_added, "source_id", "left_anti").select("source_id", "fields.*")
-    numbered = maintenance.number_added(fresh, maintenance.next_id(written), "source_id")
+    numbered = maintenance.number_added(fresh, written, "source_id")
     return numbered.withColumn("deleted", F.lit(False))
 
 
@@ -94,4 +93,5 @@ def _product_table(spark: SparkSession, out_dir: str) -> IncrementalTable:
 
 def _quarantine(spark: SparkSession, out_dir: str) -> IncrementalTable:
     schema = f"{ddl(TABLE_COLUMNS['product_edits'])}, reason string"
-    return IncrementalTable(spark, f"{out_dir}/live_rejected_calls", schema, latest_batch_wins("edit_id"))
+    merge = latest_batch_wins("edit_id")
+    return IncrementalTable(spark, f"{out_dir}/live_rejected_calls", schema, merge)

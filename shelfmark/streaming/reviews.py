@@ -12,7 +12,7 @@ from shelfmark.operators.products import product_categories
 from shelfmark.operators.reviews import LOW_SCORES, add_score_totals, mean_note, scores_per_category
 from shelfmark.plans.lineage import materialize
 from shelfmark.sources.increments import IncrementalTable, latest_batch_wins
-from shelfmark.streaming.running import keep_current, start
+from shelfmark.streaming.running import for_each_batch
 
 ALERT_WEEKS = 4
 MIN_LOW_SCORES = 2
@@ -33,7 +33,7 @@ def track_daily_scores(
         table.write(scores_per_category(batch, categories, "date_clean"), batch_id)
 
     scores = reviews.select("uniq_id", "date_clean", "note")
-    return start(scores.writeStream.foreachBatch(add_batch), table.path, every)
+    return for_each_batch(scores, add_batch, table.path, every)
 
 
 def read_daily_scores(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -49,12 +49,16 @@ def track_low_scores(reviews: DataFrame, out_dir: str, every: str | None = None)
         reviews.where(F.isnotnull("note") & F.isnotnull("date_clean"))
         .withColumn("window_start", F.explode(F.array(*mondays)))
         .groupBy("uniq_id", "window_start")
-        .agg(F.count("*").alias("n_scored"), F.count_if(F.col("note").isin(*LOW_SCORES)).alias("n_low"))
+        .agg(
+            F.count("*").alias("n_scored"),
+            F.count_if(F.col("note").isin(*LOW_SCORES)).alias("n_low"),
+        )
     )
     # The number of low scores only grows, but their share can fall again and undo an alert. So the
     # first condition limits what is written, and the second is left to the reader.
     watched = windows.where(F.col("n_low") >= MIN_LOW_SCORES)
-    return keep_current(watched, _window_table(reviews.sparkSession, out_dir), every)
+    table = _window_table(reviews.sparkSession, out_dir)
+    return for_each_batch(watched, table.write, table.path, every)
 
 
 def read_low_score_alerts(spark: SparkSession, out_dir: str) -> DataFrame:

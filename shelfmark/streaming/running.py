@@ -1,22 +1,43 @@
 """Starting streams so that they can be stopped and resumed."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shelfmark.sources.increments import IncrementalTable
+# Nothing is dropped for being late, so state grows with the input and must not live on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
-def start(writer: DataStreamWriter, table_path: str, every: str | None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, table_path: str, every: str | None
+) -> StreamingQuery:
     """Start a stream, or resume it from the progress that it keeps beside its table.
 
     With ``every``, such as ``"1 minute"``, it looks for new input at that interval until it is
     stopped. Without, it works through the input that has arrived and then ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{table_path}.progress").trigger(**trigger).start()
+    writer = writer.option("checkpointLocation", f"{table_path}.progress").trigger(**trigger)
+    # A stream copies the session's options as it starts, so the session can be left as it was.
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_ON_DISK[name])
+    try:
+        return writer.start()
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
-def keep_current(changes: DataFrame, table: IncrementalTable, every: str | None) -> StreamingQuery:
-    """Write the rows of a streaming aggregate to a table whenever a batch changes them."""
-    writer = changes.writeStream.outputMode("update").foreachBatch(table.write)
-    return start(writer, table.path, every)
+def for_each_batch(
+    stream: DataFrame, write: Callable[[DataFrame, int], None], table_path: str, every: str | None
+) -> StreamingQuery:
+    """Start a stream that hands the new or changed rows of each batch, and its id, to ``write``."""
+    writer = stream.writeStream.outputMode("update").foreachBatch(write)
+    return start(stream.sparkSession, writer, table_path, every)

@@ -22,7 +22,10 @@ LEVELS = ["Toys ", " Toys", "toys", "Games\xa0", "A > B", "A", "B", " ", "", Non
 PRICES = [None, 0.0, -0.0, -1.25, 0.04, 1.0, 4.02, 4.06, 10.0, 10.25, 19.25, 19.26, 30.0, 1012.5]
 WORDS = "wooden Truck battery red tin déjà 軽い 7cm What's 100% a_b \\ \U0001f388 poor fine".split()
 AUTHORS = [" By Ann ", "By Ann", "\nBy Bo\xa0", "By Cy", "by cy", "By Di", "By Ed", " ", "", None]
-NUMBERS = ["7", "1,204", " 3\xa0", "2.7", "-2.7", "+.5", "5.", "1e3", "1e30", "1e999", "nan", "1d", ""]
+NUMBERS = ["", " 3\xa0", *"7 1,204 2.7 -2.7 +.5 5. 1e3 1e30 1e999 nan 1d".split()]
+LISTED_PRICES = ["£3.42", "££.99£", "£12", "£1,299.00", " £3.42", "£3.42\n", "٣.٤"]
+OFFER_PRICES = ["£1,012.50", "£12", "4.02", "£4.06", "-1e1", "free", "1 2", "Infinity"]
+REQUESTED_DAYS = ["2022-12-27", "2022-12-26 ", "2022-02-30", None]
 DATES = ["6 April 2022", "09\xa0Sept.\n2021 x", "31 Feb. 2020", "6 June 2022", "6 May 22", "1", ""]
 JSON_VALUES = [None, 0, 0.0, "", " ", "0", 2, 2.5, "2.50", -3, "x", "y" * 70, True, [1], {"a": 1}]
 SEARCHES = ["", "%", "_", "t_n", "red%tin", "%a%e%", "\\", "(?", "100%", "wooden Truck", "軽", None]
@@ -69,7 +72,7 @@ class _Draw(random.Random):
         return "//".join(fields[: self.randint(1, 11)])
 
     def packed_offer(self):
-        price = self.choice(["£1,012.50", "£12", "4.02", "£4.06", "-1e1", "free", "1 2", "Infinity"])
+        price = self.choice(OFFER_PRICES)
         offer = f'{{"name"=>"{self.choice(SELLERS)}", "price"=>"{price}"}}'
         return self.choice([offer, offer, offer, "junk}", '{"name"=>"A=>B"}'])
 
@@ -78,12 +81,12 @@ class _Draw(random.Random):
             "uniq_id": self.product_id(),
             "product_name": self.text() + self.choice(["", ' 5"']),
             "manufacturer": self.choice([*MAKERS, "N/A"]),
-            "price": self.choice(["£3.42", "££.99£", "£12", "£1,299.00", " £3.42", "£3.42\n", "٣.٤"]),
-            "number_available_in_stock": self.choice(NUMBERS) + self.choice(["", "\xa0new", " a b"]),
+            "price": self.choice(LISTED_PRICES),
+            "number_available_in_stock": self.choice(NUMBERS) + self.choice(["", "\xa0a", " b c"]),
             "number_of_reviews": self.choice(NUMBERS),
             "number_of_answered_questions": self.choice(NUMBERS),
             "average_review_rating": self.choice(NUMBERS) + " out of 5 stars",
-            "amazon_category_and_sub_category": self.some(lambda: self.choice(LEVELS) or "", ">", 7),
+            "amazon_category_and_sub_category": self.some(lambda: self.choice(LEVELS[:-1]), ">", 7),
             "customer_questions_and_answers": self.some(self.text, "|"),
             "customer_reviews": self.some(self.packed_review, "|"),
             "sellers": '{"seller"=>[' + self.some(self.packed_offer, ", ") + "]}",
@@ -174,14 +177,14 @@ class _Draw(random.Random):
         routes = ["offers", "price_range", "spread", "search"] * 2
         return {
             **self.call(),
-            "route": self.choice([*routes, "product", "product", "reviews", "manufacturers", "drop"]),
+            "route": self.choice([*routes, "product", "product", "reviews", "manufacturers", "?"]),
             "uniq_id": self.maybe(self.product_id()),
             "mini": self.skewed("0", bounds),
             "maxi": self.skewed("19.25", bounds),
             "ecart": self.choice([*bounds, "20.5", "30", "1012.5"]),
             "nb": self.choice([None, None, "0", "1", "03", "25", "999999999", "1234567890", "-1"]),
             "mot": self.skewed("battery", SEARCHES),
-            "date_comm": self.skewed("2022-12-28", ["2022-12-27", "2022-12-26 ", "2022-02-30", None]),
+            "date_comm": self.skewed("2022-12-28", REQUESTED_DAYS),
         }
 
     def log(self, calls):

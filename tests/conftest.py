@@ -13,7 +13,11 @@ from tests.helpers import AS_IF_HUGE, configured, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
+        }
     )
     if not session.conf.get(SHARED_DIR, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

@@ -54,7 +54,7 @@ def at(minutes):
 
 
 def arrow_table(name, rows):
-    """One of the catalog's tables from dicts. The id defaults to the row's index, the rest to null."""
+    """A catalog table from dicts. The id defaults to the row's index, other columns to null."""
     columns = TABLE_COLUMNS[name]
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in columns.items()})
     numbered = [{schema.names[0]: index, **row} for index, row in enumerate(rows)]

@@ -66,6 +66,7 @@ SQL_OF_JOB = {
     querying.answer_spread_requests: querying_sql.SPREAD_ANSWERS,
     querying.answer_search_requests: querying_sql.SEARCH_ANSWERS,
     querying.answer_offer_requests: querying_sql.OFFER_ANSWERS,
+    querying.answer_manufacturer_requests: querying_sql.MANUFACTURER_ANSWERS,
     querying.extract_requested_review_days: querying_sql.REVIEWS_OF_REQUESTED_DAYS,
     quality.profile_raw_catalog: quality_sql.RAW_PROFILE,
     quality.cleaning_loss_report: quality_sql.CLEANING_LOSSES,
