@@ -15,10 +15,11 @@ _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 # A number in the place of a key is left alone, so that the parser still refuses it.
 _NUMBER = r"((?>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?))(?!\s*+:)"
 
-_STRICT = {
+_PARSER_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
+    "maxStringLen": str(2**31 - 1),
 }
 
 
@@ -29,7 +30,7 @@ def read_object(text: Column, keys: Iterable[str]) -> Column:
     framed = F.concat(F.lit('{"items":['), marked, F.lit(',{"closing":true}]}'))
     members = ", ".join(f"`{_MARK}{key}`: string" for key in keys)
     schema = f"items array<struct<{members}, closing: boolean>>, error string"
-    return F.from_json(framed, schema, _STRICT)
+    return F.from_json(framed, schema, _PARSER_OPTIONS)
 
 
 def is_object(parsed: Column) -> Column:

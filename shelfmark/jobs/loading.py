@@ -50,16 +50,21 @@ def publish_catalog(spark: SparkSession, loaded_dir: str, out_dir: str) -> DataF
     return load_totals(store.publish_tables(loaded, out_dir))
 
 
+def read_csv_folder(
+    spark: SparkSession, csv_dir: str, out_dir: str, *, start: int = 0
+) -> DataFrame:
+    """Turn a folder of CSV exports into ``catalog_raw``, with records numbered from ``start``."""
+    records = _store_records(csv_exports.read_exports(spark, csv_dir), out_dir)
+    numbered = maintenance.assign_row_ids(records, store.FILE_RECORD_KEY, start, "record_no")
+    return write_snapshot(numbered, f"{out_dir}/catalog_raw")
+
+
 def read_catalog(
     spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Parse CSV exports into one raw text table, and set their malformed records aside."""
-    out_dir = output_folder(spark, out_dir)
+    """Parse the CSV exports in a table of files into raw text, and set malformed records aside."""
     records = csv_exports.parse_files(read_table(spark, data_dir, "catalog_files"))
-    with cached(records):
-        write_snapshot(csv_exports.malformed_records(records), f"{out_dir}/unreadable_records")
-        raw = write_snapshot(csv_exports.good_records(records), f"{out_dir}/raw_records")
-    return raw.drop("record_no")
+    return _store_records(records, output_folder(spark, out_dir)).drop("record_no")
 
 
 def build_products(
@@ -112,7 +117,7 @@ def upsert_products(
     out_dir = output_folder(spark, out_dir)
     sides = read_table(spark, data_dir, "produits"), read_table(spark, data_dir, "catalog_raw")
     write_snapshot(refresh.products_without_id(*sides), f"{out_dir}/products_without_id")
-    return write_snapshot(refresh.upsert_products(*sides), f"{out_dir}/refreshed_products")
+    return write_snapshot(refresh.upsert_products(*sides), f"{out_dir}/produits").drop("id_prod")
 
 
 def replace_offers(
@@ -122,7 +127,7 @@ def replace_offers(
     offers = refresh.replace_offers(
         read_table(spark, data_dir, "vendeurs"), read_table(spark, data_dir, "catalog_raw")
     )
-    return write_snapshot(offers, f"{output_folder(spark, out_dir)}/refreshed_offers")
+    return write_snapshot(offers, f"{output_folder(spark, out_dir)}/vendeurs").drop("offer_id")
 
 
 def export_documents(
@@ -144,6 +149,12 @@ def assign_row_ids(spark: SparkSession, data_dir: DataDir, *, start: int = 0) ->
     return maintenance.assign_row_ids(offers, order, start)
 
 
+def _store_records(records: DataFrame, out_dir: str) -> DataFrame:
+    with cached(records):
+        write_snapshot(csv_exports.malformed_records(records), f"{out_dir}/unreadable_records")
+        return write_snapshot(csv_exports.good_records(records), f"{out_dir}/raw_records")
+
+
 def _build_table(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None, name: str
 ) -> DataFrame:

@@ -14,7 +14,7 @@ HOLD_OUT_EVERY = 5
 # Hashing fixes the size of a model, however large the vocabulary grows.
 HASHED_FEATURES = 1 << 16
 
-_MAX_ITERATIONS = 30
+_MAX_ITERATIONS = 20
 _POINTS_PER_PARTITION = 500_000
 _MIN_PARTITIONS = 4
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.text import distinct_words
 from shelfmark.models.common import evaluation, is_held_out, ridge_estimates
-from shelfmark.plans.skew import spread_out
 
 NEUTRAL_SCORE = 3.0
 
@@ -13,7 +12,7 @@ NEUTRAL_SCORE = 3.0
 def predict_review_scores(reviews: DataFrame) -> DataFrame:
     """A ``predicted_note`` for every review, from a linear model over the words that it uses."""
     terms = distinct_words("resume", "commentaire").alias("terms")
-    split = spread_out(reviews).select("review_id", is_held_out("review_id"), "note", terms)
+    split = reviews.select("review_id", is_held_out("review_id"), "note", terms)
     label = F.when(~F.col("held_out"), F.col("note"))
     estimated = ridge_estimates(split.withColumn("label", label), penalty=1.0)
     predicted = F.coalesce(F.round("estimate", 2), F.lit(NEUTRAL_SCORE))

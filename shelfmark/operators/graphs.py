@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators.summaries import stack
 from shelfmark.plans.lineage import materialize, materialize_and_count, materialize_and_measure
-from shelfmark.plans.skew import HotKeys, find_hot_keys, lookup_join
+from shelfmark.plans.skew import HotKeys, find_hot_keys, lookup_join, tiled_join
+from shelfmark.session import ROWS_PER_TASK, setting
 
 _RANK_STEPS_PER_PASS = 6
-_HOPS_PER_PRUNING = 16
+# A search may double its stride this often after 2 to the power of as many passes.
+_DOUBLINGS_PER_STAGE = 4
+# Lengthening walks may multiply their number by this much at most.
+_MAX_WALK_GROWTH = 8
 # Merging communities stops once a pass adds less modularity than this.
 _MIN_MODULARITY_GAIN = 0.05
 
@@ -58,27 +62,32 @@ def page_rank(
 def shortest_paths_to(goals: DataFrame, edges: DataFrame) -> DataFrame:
     """``hops`` and the smallest ``next`` vertex for every ``vertex`` that can reach a goal.
 
-    This is a breadth-first search against the direction of the edges, one pass per hop.
+    This is a breadth-first search against the direction of the edges. It starts at one hop per
+    pass. If the graph proves deep, edges are joined into longer walks, to cover many hops at once.
     """
     nowhere = F.lit(None).cast(goals.schema["vertex"].dataType).alias("next")
     frontier, size = materialize_and_count(
         goals.select(F.col("vertex").alias("source"), F.lit(0).alias("hops"), nowhere)
     )
-    hot = find_hot_keys(edges, ["target"])
+    walks, stride = edges.select("source", "target", F.col("target").alias("next")), 1
+    hot = find_hot_keys(walks, ["target"])
     settled, recent = [], [frontier]
     while size:
-        if len(recent) == _HOPS_PER_PRUNING:
-            # Dropping the edges out of reached vertices spares later passes the check for them.
-            settled.append(materialize(stack(recent)))
-            edges = materialize(
-                lookup_join(edges, settled[-1], ["source"], "left_anti", row_id="target")
-            )
-            recent = []
+        if len(recent) == 2**_DOUBLINGS_PER_STAGE:
+            frontier, recent = materialize(stack(recent)), []
+            settled.append(frontier)
+            walks, stride = _lengthen_walks(walks, stride)
+            # Dropping the walks out of reached vertices spares later passes the check for them.
+            unreached = lookup_join(walks, frontier, ["source"], "left_anti", row_id="target")
+            walks = materialize(unreached)
+            hot = find_hot_keys(walks, ["target"])
         targets = frontier.select(F.col("source").alias("target"), "hops")
+        route = F.struct((F.col("hops") + stride).alias("hops"), "next")
         reached = (
-            lookup_join(edges, targets, ["target"], row_id="source", hot=hot)
+            lookup_join(walks, targets, ["target"], row_id="source", hot=hot)
             .groupBy("source")
-            .agg((F.min("hops") + 1).alias("hops"), F.min("target").alias("next"))
+            .agg(F.min(route).alias("route"))
+            .select("source", "route.*")
         )
         unseen = reached.join(stack(recent), "source", "left_anti") if recent else reached
         frontier, size = materialize_and_count(unseen)
@@ -186,6 +195,27 @@ def _missing_part(damping: float, largest: float, relative: float, total: float)
     return min(largest, *(n * relative + total * damping ** (n + 1) for n in range(500)))
 
 
+def _lengthen_walks(walks: DataFrame, stride: int) -> tuple[DataFrame, int]:
+    """Join all walks of ``stride`` edges end to end, again and again while they stay few.
+
+    The size of each join is counted before it is run. Along chains the number of walks does not
+    grow, and where they branch too much the search just keeps its stride.
+    """
+    budget = _MAX_WALK_GROWTH * max(walks.count(), setting(walks.sparkSession, ROWS_PER_TASK))
+    for _ in range(_DOUBLINGS_PER_STAGE):
+        heads = walks.select("source", "next", F.col("target").alias("middle"))
+        tails = walks.select(F.col("source").alias("middle"), "target")
+        n_in, n_out = (half.groupBy("middle").count() for half in (heads, tails))
+        degrees = n_in.toDF("middle", "n_in").join(n_out.toDF("middle", "n_out"), "middle")
+        n_joined = degrees.agg(F.sum(F.col("n_in").cast("double") * F.col("n_out"))).first()[0]
+        if (n_joined or 0) > budget:
+            break
+        joined = tiled_join(heads, tails, ["middle"], left_id="source", right_id="target")
+        walks = materialize(joined.groupBy("source", "target").agg(F.min("next").alias("next")))
+        stride *= 2
+    return walks, stride
+
+
 def _degrees_and_modularity(graph: _Undirected) -> tuple[DataFrame, float]:
     """Each vertex's share of all edge ends, and the modularity of the vertices as communities."""
     degree, total = F.col("degree"), F.lit(graph.total_weight)

@@ -35,7 +35,13 @@ def related_product_links(products: DataFrame) -> DataFrame:
         for kind, column in LINK_LISTS.items()
     )
     current = current_products(products, *LINK_LISTS.values())
-    links = materialize(_unpack(current.select("uniq_id", F.inline(F.array(*lists)))))
+    links = materialize(
+        current.select("uniq_id", F.inline(F.array(*lists)))
+        .select("kind", "uniq_id", F.posexplode(_targets()).alias("position", "target_id"))
+        .where(_is_link())
+        .groupBy("kind", "uniq_id", "target_id")
+        .agg(F.min("position").alias("position"))
+    )
     known = products.select(F.col("uniq_id").alias("target_id"), _flag("known")).distinct()
     backward = links.select(
         "kind",
@@ -54,9 +60,9 @@ def also_bought_network(products: DataFrame) -> Network:
     """Build and store the network, for algorithms that pass over it many times."""
     current = materialize(current_products(products, _also_bought()))
     vertices = current.select(F.col("id_prod").alias("vertex"), "uniq_id")
-    links = _unpack(current.withColumnRenamed("id_prod", "source"))
+    links = _distinct_links(current.withColumnRenamed("id_prod", "source"))
     targets = vertices.withColumnsRenamed({"vertex": "target", "uniq_id": "target_id"})
-    edges = lookup_join(links, targets, ["target_id"], row_id="source").drop("position")
+    edges = lookup_join(links, targets, ["target_id"], row_id="source")
     return Network(vertices, materialize(edges))
 
 
@@ -68,7 +74,7 @@ def category_cross_sell(products: DataFrame) -> DataFrame:
     )
     targets = current.select(F.col("uniq_id").alias("target_id"), F.col("origin").alias("goal"))
     flows, n_flows = materialize_and_count(
-        lookup_join(_unpack(current), targets, ["target_id"], row_id="id_prod")
+        lookup_join(_distinct_links(current), targets, ["target_id"], row_id="id_prod")
         .groupBy("origin", "goal")
         .agg(F.count("*").alias("n_links"))
     )
@@ -130,18 +136,20 @@ def _flag(name: str) -> Column:
     return F.lit(True).alias(name)
 
 
-def _unpack(lists: DataFrame) -> DataFrame:
-    """Replace ``list`` with one row per distinct ``target_id`` and its first ``position``."""
-    owner = [name for name in lists.columns if name != "list"]
-    entries = F.posexplode(split_at("list", ITEM_SEPARATOR)).alias("position", "entry")
-    target = F.col("target_id")
-    return (
-        lists.select(*owner, entries)
-        .withColumn("target_id", trim_space(F.substring_index("entry", "/", -1)))
-        .where((target != "") & (target != F.col("uniq_id")))
-        .groupBy(*owner, "target_id")
-        .agg(F.min("position").alias("position"))
-    )
+def _targets() -> Column:
+    """The id that each entry of ``list`` links to."""
+    entries = split_at("list", ITEM_SEPARATOR)
+    return F.transform(entries, lambda entry: trim_space(F.substring_index(entry, "/", -1)))
+
+
+def _is_link() -> Column:
+    return (F.col("target_id") != "") & (F.col("target_id") != F.col("uniq_id"))
+
+
+def _distinct_links(lists: DataFrame) -> DataFrame:
+    """Replace ``list`` with one row per distinct ``target_id``, without a shuffle."""
+    links = lists.withColumn("target_id", F.explode(F.array_distinct(_targets())))
+    return links.where(_is_link()).drop("list")
 
 
 def _name_groups(vertices: DataFrame, groups: DataFrame, label: str) -> DataFrame:

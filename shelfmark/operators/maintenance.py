@@ -27,6 +27,20 @@ def assign_row_ids(
     return number_rows(rows, [], order, name, start=start)
 
 
+def assign_fresh_ids(rows: DataFrame, order: Order, table: DataFrame, name: str) -> DataFrame:
+    """Give new rows ids that the column ``name`` of a table does not use.
+
+    They follow the highest id, so that a greater id still means a newer row. Only where that could
+    overflow do they take unused ids from 0 instead.
+    """
+    highest = table.agg(F.coalesce(F.max(name), F.lit(-1))).first()[0]
+    if highest < _LAST_ID_WITH_ROOM:
+        return assign_row_ids(rows, order, highest + 1, name)
+    enough = table.sparkSession.range(table.count() + rows.count()).toDF(name)
+    unused = assign_row_ids(enough.join(table, name, "left_anti"), [name])
+    return assign_row_ids(rows.drop(name), order).join(unused, "row_id").drop("row_id")
+
+
 def insert_if_absent(stored: DataFrame, offered: DataFrame, key: str = "id_prod") -> DataFrame:
     """Add the offered rows whose key is not stored, and never change a stored row.
 
@@ -111,17 +125,8 @@ def trace_stored(products: DataFrame) -> DataFrame:
 
 
 def number_added(records: DataFrame, products: DataFrame, source: str = "edit_id") -> DataFrame:
-    """New records with the ``TRACED_COLUMNS``, under ids that ``products`` does not use.
-
-    They follow the highest id in source order, so that a greater id still means a newer row. Only
-    where that could overflow do they take unused ids from 0 instead.
-    """
+    """New records with the ``TRACED_COLUMNS``, under ids that ``products`` does not use."""
     traced = records.select(
         F.lit(ADDED).alias("origin"), F.col(source).alias("source_id"), *PRODUCT_FIELDS
     )
-    highest = products.agg(F.coalesce(F.max("id_prod"), F.lit(-1))).first()[0]
-    if highest < _LAST_ID_WITH_ROOM:
-        return assign_row_ids(traced, ["source_id"], highest + 1, "id_prod").select(*TRACED_COLUMNS)
-    enough = products.sparkSession.range(products.count() + traced.count()).toDF("id_prod")
-    unused = assign_row_ids(enough.join(products, "id_prod", "left_anti"), ["id_prod"])
-    return assign_row_ids(traced, ["source_id"]).join(unused, "row_id").select(*TRACED_COLUMNS)
+    return assign_fresh_ids(traced, ["source_id"], products, "id_prod").select(*TRACED_COLUMNS)

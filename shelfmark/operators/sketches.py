@@ -10,8 +10,8 @@ from shelfmark.operators.products import with_category
 from shelfmark.operators.reviews import signed_reviews
 from shelfmark.plans.lineage import evaluate_once
 
-# 2^14 registers give a standard error of 0.8%, so an error of 5% is six standard errors away.
-_HLL_PRECISION = 14
+# The largest standard error of a distinct count, so that being 5% off is very unlikely.
+_DISTINCT_ERROR = 0.01
 # The rank error of a quantile is at most one in this many.
 _QUANTILE_ACCURACY = 2_000
 # With this many counters a count is off by at most about 0.02% of all occurrences.
@@ -29,16 +29,13 @@ def approx_distinct_reviewers(reviews: DataFrame, products: DataFrame) -> DataFr
         F.xxhash64("reviewer").alias("author"),
         F.year("date_clean").alias("year"),
     )
-    yearly = (
-        with_category(narrow, products, row_id="review_id")
-        .groupBy("category", "year")
-        .agg(F.count("*").alias("n"), F.hll_sketch_agg("author", _HLL_PRECISION).alias("authors"))
-    )
-    # Each yearly sketch also counts toward the null year, which stands for all of them.
-    counted_twice = yearly.withColumn("review_year", F.explode(F.array("year", F.lit(None))))
+    # Each review also counts toward the null year, which stands for all of them.
+    categorised = with_category(narrow, products, row_id="review_id")
+    counted_twice = categorised.withColumn("review_year", F.explode(F.array("year", F.lit(None))))
+    # Unlike the estimate of hll_sketch_agg, this one does not depend on the order of the rows.
     return counted_twice.groupBy("category", "review_year").agg(
-        F.sum("n").alias("n_reviews"),
-        F.hll_sketch_estimate(F.hll_union_agg("authors")).alias("approx_reviewers"),
+        F.count("*").alias("n_reviews"),
+        F.approx_count_distinct("author", _DISTINCT_ERROR).alias("approx_reviewers"),
     )
 
 

@@ -6,17 +6,17 @@ broadcast, one automaton finds their anchors in a single pass. Beyond that, a jo
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 
 import ahocorasick
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import WILDCARD, contains_search, substrings
 from shelfmark.plans.lineage import materialize_and_measure
-from shelfmark.plans.skew import lookup_join, spread_out
+from shelfmark.plans.skew import lookup_join
 from shelfmark.session import BROADCAST_BYTES, setting
 
 # In the join, a search uses the longest of these anchors that fits between its wildcards. The
@@ -49,10 +49,8 @@ def match_searches(
 def _candidates_by_automaton(
     documents: DataFrame, searches: Sequence[str], text: str, search: str
 ) -> DataFrame:
-    """Scan each document once for the longest fixed text of every search (Aho and Corasick)."""
-    filed = defaultdict(list)
-    for searched in searches:
-        filed[max(re.split(WILDCARD, searched), key=len)].append(searched)
+    """Scan each document once for the anchors of all searches (Aho and Corasick, 1975)."""
+    filed = _file_under_fixed_text(searches)
     unanchored = filed.pop("", [])
     automaton = ahocorasick.Automaton()
     for anchor, searches_of_anchor in filed.items():
@@ -60,14 +58,26 @@ def _candidates_by_automaton(
     automaton.make_automaton()
     shared = documents.sparkSession.sparkContext.broadcast((automaton, unanchored))
 
-    @F.pandas_udf("array<string>")
-    def candidates(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<string>")
+    def candidates(bodies: pa.Array) -> pa.Array:
         anchors, always = shared.value
-        scan = anchors.iter if len(anchors) else lambda _: ()
-        for batch in batches:
-            yield batch.map(lambda body: list(set(always).union(*(hit for _, hit in scan(body)))))
+        found = []
+        for body in bodies.to_pylist():
+            hits = anchors.iter(body) if body and len(anchors) else ()
+            found.append(list(set(always).union(*(filed_there for _, filed_there in hits))))
+        return pa.array(found, pa.list_(pa.string()))
+
+    return documents.withColumn(search, F.explode(candidates(text)))
 
-    return spread_out(documents).withColumn(search, F.explode(candidates(text)))
+
+def _file_under_fixed_text(searches: Sequence[str]) -> dict[str, list[str]]:
+    """File each search under its piece between wildcards that the fewest other searches share."""
+    pieces = {search: set(re.split(WILDCARD, search)) - {""} for search in searches}
+    uses = Counter(piece for own in pieces.values() for piece in own)
+    filed = defaultdict(list)
+    for search, own in pieces.items():
+        filed[min(own, key=lambda piece: (uses[piece], -len(piece)), default="")].append(search)
+    return filed
 
 
 def _candidates_by_join(

@@ -33,7 +33,10 @@ _ENDS_IN_QUOTES = rf'\A(?:{_CELL},)*+(?:"[^"]*")*+"'
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """The records of a table with one row per file: ``file_id`` and the whole ``content``."""
+    """The records of a table with one row per file: ``file_id`` and the whole ``content``.
+
+    Each file is parsed by one task, which Spark's limit of 2 GB on a cell keeps in bounds.
+    """
     content = F.ltrim("content", F.lit(_BYTE_ORDER_MARK))
     texts = spread_out(files).select(
         "file_id", F.regexp_extract_all(content, F.lit(_RECORD), 0).alias("texts")

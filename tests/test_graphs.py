@@ -64,11 +64,23 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, at_any_scale):
 
 
 def test_paths_are_followed_at_any_distance_and_only_forward(spark):
-    chain = [(vertex + 1, vertex) for vertex in range(20)]
-    edges = [*chain, (0, 20), (3, 19), (0, 99), (30, 17), (18, 30), (40, 30), (40, 18)]
+    draw = random.Random(0)
+    chain = [0, *draw.sample(range(1, 1500), 1499)]
+    edges = {(far, near) for near, far in itertools.pairwise(chain)} | {(0, 9999), (0, chain[-1])}
+    for place in draw.sample(range(1490), 60):
+        detour = -1 - place if place % 2 else 2000 + place
+        edges |= {(chain[place + 2], detour), (detour, chain[place])}
+    edges |= {(chain[place], chain[place + draw.choice([-5, 3])]) for place in range(50, 1400, 97)}
+
+    expected, frontier = {0: (0, None)}, {0}
+    for hops in itertools.count(1):
+        steps = [edge for edge in edges if edge[1] in frontier and edge[0] not in expected]
+        frontier = {source: (hops, target) for source, target in sorted(steps, reverse=True)}
+        if not frontier:
+            break
+        expected |= frontier
     paths = graphs.shortest_paths_to(spark.range(1).toDF("vertex"), edge_table(spark, edges))
-    along_chain = [(vertex, vertex, vertex - 1) for vertex in range(1, 21)]
-    assert sorted(tuples(paths)) == [(0, 0, None), *along_chain, (30, 18, 17), (40, 19, 18)]
+    assert sorted(tuples(paths)) == sorted((vertex, *route) for vertex, route in expected.items())
 
 
 def test_loosely_joined_cliques_become_communities(spark, at_any_scale):

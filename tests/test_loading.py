@@ -79,6 +79,31 @@ def test_offering_an_export_again_creates_nothing(spark, awkward, awkward_dir, t
     assert read_snapshot(spark, f"{out_dir}/conflicting_ids").count() == len(awkward["catalog_raw"])
 
 
+@pytest.mark.parametrize(
+    ("job", "name"), [(loading.upsert_products, "produits"), (loading.replace_offers, "vendeurs")]
+)
+def test_a_refreshed_table_has_unique_ids_and_refreshes_to_itself(
+    spark, awkward_dir, tmp_path, job, name
+):
+    out_dir, versions = str(tmp_path), []
+    for _ in range(2):
+        job(spark, [out_dir, awkward_dir], out_dir=out_dir)
+        rows = tuples(read_table(spark, out_dir, name))
+        assert len({row[0] for row in rows} - {None}) == len(rows)
+        versions.append([row[1:] for row in rows])
+    assert_same_rows(*versions)
+
+
+def test_a_csv_folder_becomes_a_raw_table_that_other_jobs_read(spark, tmp_path):
+    exports, out_dir = tmp_path / "exports", str(tmp_path / "out")
+    exports.mkdir()
+    (exports / "a.csv").write_text("uniq_id,price\nx,1.5\ntoo,many,cells\ny,2.5\n")
+    (exports / "b.csv").write_text("price,uniq_id\n3.5,z\n")
+    loading.read_csv_folder(spark, str(exports), out_dir, start=10)
+    products = tuples(loading.build_products(spark, out_dir), "record_no", "uniq_id", "price")
+    assert sorted(products) == [(10, "x", 1.5), (11, "y", 2.5), (12, "z", 3.5)]
+
+
 def test_an_upsert_sets_aside_the_rows_without_id(spark, awkward, awkward_dir, tmp_path):
     loading.upsert_products(spark, awkward_dir, out_dir=str(tmp_path))
     expected = [("stored", row["id_prod"]) for row in awkward["produits"] if row["uniq_id"] is None]

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfmark.jobs import reports
 from shelfmark.jobs.shared_sql import CATEGORISED_REVIEWS, CURRENT_PRODUCTS, trimmed_or_null, words
-from shelfmark.operators.sketches import approx_frequent_review_phrases
+from shelfmark.operators.sketches import approx_distinct_reviewers, approx_frequent_review_phrases
+from shelfmark.sources.tables import read_table
 from tests.helpers import arrow_tuples, run_duckdb, tuples
 
 
@@ -32,6 +33,17 @@ def test_distinct_authors_are_within_five_percent(spark, data_dir):
         assert estimate == pytest.approx(exact[category, year][1], rel=0.05, abs=2)
 
 
+def test_repeating_and_reordering_reviews_changes_no_estimate(spark, data_root):
+    reviews, products = (
+        read_table(spark, str(data_root / "sf0.1"), name) for name in ("reviews", "produits")
+    )
+    once, twice = (
+        set(tuples(approx_distinct_reviewers(rows, products).drop("n_reviews")))
+        for rows in (reviews, reviews.union(reviews).repartition(5))
+    )
+    assert once == twice
+
+
 def test_quantiles_are_prices_within_one_point_of_their_rank(spark, data_dir):
     sql = f"""
         SELECT category, list(prix ORDER BY prix)
