@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators import cleaning, maintenance, refresh
 from shelfmark.operators.summaries import count_per_table, load_totals, stack
-from shelfmark.plans.lineage import cached
+from shelfmark.plans.lineage import materialize
 from shelfmark.schemas import TABLE_IDS
 from shelfmark.sources import csv_exports, documents, store
-from shelfmark.sources.folders import output_folder
+from shelfmark.sources.folders import output_folder, temporary_scope
 from shelfmark.sources.snapshots import next_version, write_snapshot
 from shelfmark.sources.tables import DataDir, read_store, read_table
 
@@ -150,7 +150,8 @@ def assign_row_ids(spark: SparkSession, data_dir: DataDir, *, start: int = 0) ->
 
 
 def _store_records(records: DataFrame, out_dir: str) -> DataFrame:
-    with cached(records):
+    with temporary_scope():
+        records = materialize(records)
         write_snapshot(csv_exports.malformed_records(records), f"{out_dir}/unreadable_records")
         return write_snapshot(csv_exports.good_records(records), f"{out_dir}/raw_records")
 

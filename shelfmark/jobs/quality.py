@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from shelfmark.operators import profiling, quality, refresh, relisting
 from shelfmark.operators.records import DELETE
 from shelfmark.operators.summaries import stack
-from shelfmark.plans.lineage import cached, materialize
+from shelfmark.plans.lineage import materialize
 from shelfmark.schemas import LIST_POSITIONS, RAW_COLUMNS, TABLE_IDS
-from shelfmark.sources.folders import output_folder
+from shelfmark.sources.folders import output_folder, temporary_scope
 from shelfmark.sources.snapshots import write_snapshot
 from shelfmark.sources.tables import DataDir, read_table
 
@@ -48,7 +48,8 @@ def purge_orphans(
     def purge(name: str) -> DataFrame:
         child_id, is_orphan = TABLE_IDS[name], F.isnotnull("reason")
         marked = quality.mark_orphans(read_table(spark, data_dir, name), survivors, row_id=child_id)
-        with cached(marked):
+        with temporary_scope():
+            marked = materialize(marked)
             write_snapshot(marked.where(~is_orphan).drop("reason"), f"{out_dir}/{name}")
             orphans = write_snapshot(marked.where(is_orphan), f"{out_dir}/orphans/{name}")
         return orphans.select(

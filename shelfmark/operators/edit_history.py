@@ -29,13 +29,12 @@ _DIGEST_LENGTH = 64
 def edit_outcomes(products: DataFrame, calls: DataFrame) -> DataFrame:
     """For each call its ``outcome`` and, for an update, the number of fields that it changed."""
     targeted = accepted_calls(calls, UPDATE, DELETE)
-    stored = lookup_products(products, targeted).withColumn("route", F.lit(_STORED))
-    sent = targeted.withColumns({name: unless_blank(name) for name in PRODUCT_FIELDS})
-    timeline = stack([stored, sent]).select(
-        "id_prod", "route", *CALL_ORDER, *(_comparable(name) for name in PRODUCT_FIELDS)
-    )
+    values = [_comparable(name) for name in PRODUCT_FIELDS]
+    stored = products.select("id_prod", F.lit(_STORED).alias("route"), *values)
+    effective = targeted.withColumns({name: unless_blank(name) for name in PRODUCT_FIELDS})
+    sent = effective.select("id_prod", "route", *CALL_ORDER, *values)
     replayed = look_back(
-        timeline,
+        stack([lookup_products(stored, targeted), sent]),
         ["id_prod"],
         CALL_ORDER,
         latest={"exists": _exists(), **{f"old_{name}": F.col(name) for name in PRODUCT_FIELDS}},

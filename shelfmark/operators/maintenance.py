@@ -1,6 +1,7 @@
 """Inserting, patching, deleting and fetching products, a whole batch at a time.
 
 Each function returns a new table and leaves its input as it was. Child tables are not affected.
+A batch is reduced to one row per key first; while that is small, the products need no shuffle.
 """
 
 from collections.abc import Sequence
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.operators.records import ADD, CALL_ORDER, DELETE, UPDATE, accepted_calls
+from shelfmark.plans.lineage import broadcast_if_small
 from shelfmark.plans.ordered import Order, last_set, number_rows
 from shelfmark.schemas import PRODUCT_FIELDS
 
@@ -47,9 +49,10 @@ def insert_if_absent(stored: DataFrame, offered: DataFrame, key: str = "id_prod"
     The key must be unique on both sides. ``outcome`` is ``created`` for an added row, ``conflict``
     for a stored row that was offered again and ``untouched`` for the others.
     """
-    offered_keys = offered.select(key, F.lit("conflict").alias("outcome"))
-    kept = stored.join(offered_keys, key, "left").fillna("untouched", "outcome")
-    created = offered.join(stored, key, "left_anti").withColumn("outcome", F.lit("created"))
+    shared_keys = offered.join(stored, key, "left_semi")
+    conflicts = broadcast_if_small(shared_keys.select(key, F.lit("conflict").alias("outcome")))
+    kept = stored.join(conflicts, key, "left").fillna("untouched", "outcome")
+    created = offered.join(conflicts, key, "left_anti").withColumn("outcome", F.lit("created"))
     others = [name for name in stored.columns if name != key]
     return kept.unionByName(created).select(key, "outcome", *others)
 
@@ -64,12 +67,12 @@ def append_products(products: DataFrame, records: DataFrame, source: str = "edit
 
 def delete_products(products: DataFrame, ids: DataFrame, key: str = "id_prod") -> DataFrame:
     """Remove the products named in ``ids``. Null, unknown and repeated ids are harmless."""
-    return products.join(ids.select(key).distinct(), key, "left_anti").select(*products.columns)
+    return products.join(_distinct_ids(ids, key), key, "left_anti").select(*products.columns)
 
 
 def lookup_products(products: DataFrame, ids: DataFrame, key: str = "id_prod") -> DataFrame:
     """The products named in ``ids``, once each however often they are named."""
-    return products.join(ids.select(key).distinct(), key, "left_semi").select(*products.columns)
+    return products.join(_distinct_ids(ids, key), key, "left_semi").select(*products.columns)
 
 
 def patch_products(
@@ -90,7 +93,7 @@ def patch_products(
     folded = patches.groupBy(key).agg(
         *(last_set(value, order).alias(name) for name, value in values.items())
     )
-    changes = folded.select(key, F.struct(*fields).alias("_patch"))
+    changes = broadcast_if_small(folded).select(key, F.struct(*fields).alias("_patch"))
     return overlay(products.join(changes, key, "left"), "_patch").select(*products.columns)
 
 
@@ -130,3 +133,7 @@ def number_added(records: DataFrame, products: DataFrame, source: str = "edit_id
         F.lit(ADDED).alias("origin"), F.col(source).alias("source_id"), *PRODUCT_FIELDS
     )
     return assign_fresh_ids(traced, ["source_id"], products, "id_prod").select(*TRACED_COLUMNS)
+
+
+def _distinct_ids(ids: DataFrame, key: str) -> DataFrame:
+    return broadcast_if_small(ids.select(key).distinct())

@@ -1,15 +1,16 @@
 """Computing an intermediate result once."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from shelfmark.session import BROADCAST_BYTES, setting
 from shelfmark.sources.folders import new_temporary_folder
 
+# What a row and each of its cells take in a broadcast hash table, apart from their text.
+_ROW_BYTES, _CELL_BYTES = 48, 8
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage by writing the rows to the shared folder and reading them back.
@@ -38,14 +39,17 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["n_rows"]
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[None]:
-    """Keep the rows on the executors' disks for several actions. Lost blocks are recomputed."""
-    rows.persist(StorageLevel.DISK_ONLY)
-    try:
-        yield
-    finally:
-        rows.unpersist()
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Materialize a flat table, and mark it for broadcast only if its measured size allows that.
+
+    Left alone, Spark learns that an aggregate is small only after shuffling the other side too.
+    """
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    overhead = F.lit(_ROW_BYTES + _CELL_BYTES * len(rows.columns)).cast("bigint")
+    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), overhead)
+    stored, measured = materialize_and_measure(rows, n_bytes=F.sum(row_bytes))
+    is_small = (measured["n_bytes"] or 0) <= setting(rows.sparkSession, BROADCAST_BYTES)
+    return F.broadcast(stored) if is_small else stored
 
 
 def evaluate_once(value: Column) -> Column:

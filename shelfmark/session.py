@@ -9,7 +9,7 @@ SHARED_DIR = "spark.checkpoint.dir"
 
 # A key with more rows than this is hot, and is split over several tasks.
 ROWS_PER_TASK = "spark.shelfmark.rowsPerTask"
-# The largest measured size at which a set of text searches is still broadcast.
+# The largest measured size at which a batch of changes or searches is still broadcast.
 BROADCAST_BYTES = "spark.shelfmark.broadcastBytes"
 # CSV files up to this size are parsed by one task each; larger ones are split into blocks.
 WHOLE_FILE_BYTES = "spark.shelfmark.wholeFileBytes"

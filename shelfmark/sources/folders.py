@@ -2,11 +2,16 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 from shelfmark.session import shared_dir
 
+_scope: ContextVar[ExitStack | None] = ContextVar("temporary_scope", default=None)
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
@@ -14,14 +19,25 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def new_temporary_folder(spark: SparkSession) -> str:
-    """Like ``new_folder``, but removed when the application ends."""
+    """Make a new folder that is removed when the ``temporary_scope`` or the application ends."""
     folder = new_folder(spark, "temporary")
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    if scope := _scope.get():
+        scope.callback(file_system.delete, path, True)
+    else:
+        file_system.deleteOnExit(path)
     return folder
 
 
+@contextmanager
+def temporary_scope() -> Iterator[None]:
+    """Remove the temporary folders made inside the block as soon as it ends."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """The folder that a job writes to: the caller's, or else a new one."""
     return out_dir or new_folder(spark, "output")

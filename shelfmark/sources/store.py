@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from shelfmark.operators.cleaning import build_products
 from shelfmark.operators.maintenance import assign_row_ids
 from shelfmark.operators.unnesting import build_offers, build_questions, build_reviews
-from shelfmark.plans.lineage import cached
+from shelfmark.plans.lineage import materialize
 from shelfmark.schemas import LIST_POSITIONS, TABLE_COLUMNS, TABLE_IDS
 from shelfmark.sources.appends import AppendResult, OnCommit, append_missing, log_commit
 from shelfmark.sources.csv_exports import good_records, malformed_records
+from shelfmark.sources.folders import temporary_scope
 from shelfmark.sources.snapshots import write_snapshot
 
 _log = logging.getLogger(__name__)
@@ -62,7 +63,8 @@ def load_records(
     records: DataFrame, out_dir: str, *, partition: str = "", commits: int = 1
 ) -> LoadReport:
     """Load parsed CSV records: good ones into the four tables, the others into quarantine."""
-    with cached(records):
+    with temporary_scope():
+        records = materialize(records)
         report = load_tables(
             good_records(records), out_dir, FILE_RECORD_KEY, partition=partition, commits=commits
         )

@@ -7,9 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfmark.operators import maintenance
 from shelfmark.operators.maintenance import ADDED, STORED, TRACED_COLUMNS, unless_blank
 from shelfmark.operators.records import ADD, CALL_ORDER, DELETE, UPDATE, check_calls
-from shelfmark.plans.lineage import cached
+from shelfmark.plans.lineage import materialize
 from shelfmark.plans.ordered import last_set
 from shelfmark.schemas import PRODUCT_FIELDS, TABLE_COLUMNS, ddl
+from shelfmark.sources.folders import temporary_scope
 from shelfmark.sources.increments import IncrementalTable, latest_batch_wins
 from shelfmark.streaming.running import for_each_batch
 
@@ -29,7 +30,8 @@ def track_products(
     table.start_from(maintenance.trace_stored(products).withColumn("deleted", F.lit(False)))
 
     def apply_batch(effects: DataFrame, batch_id: int) -> None:
-        with cached(effects):
+        with temporary_scope():
+            effects = materialize(effects)
             rejected, stored, added = (
                 effects.where(F.col("origin") == origin) for origin in (_REJECTED, STORED, ADDED)
             )

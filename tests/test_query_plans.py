@@ -4,10 +4,12 @@ import re
 
 import pytest
 
-from shelfmark.jobs import querying, reports
+from shelfmark.jobs import editing, querying, reports
 from shelfmark.operators import records
+from shelfmark.session import BROADCAST_BYTES
 from shelfmark.sources.store import TABLE_BUILDERS
 from shelfmark.sources.tables import read_table
+from tests.helpers import configured
 
 
 @pytest.fixture
@@ -52,6 +54,14 @@ def test_groups_are_cut_to_their_limit_before_the_shuffle(spark, sample_dir, pla
     assert "row_number(), 3, Partial" in plan_of(reports.latest_reviews(spark, sample_dir))
 
 
+def test_products_are_shuffled_only_for_a_batch_too_large_to_broadcast(spark, sample_dir, plan_of):
+    for limit, is_shuffled in (("1000000", False), ("1000", True)):
+        options = {BROADCAST_BYTES: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+        with configured(spark, options):
+            plan = plan_of(editing.lookup_products(spark, sample_dir))
+        assert ("hashpartitioning" in plan) == is_shuffled
+
+
 def test_filtering_checked_calls_does_not_parse_them_again(spark, sample_dir, plan_of):
     calls = records.check_calls(read_table(spark, sample_dir, "product_edits"))
     assert plan_of(records.accepted_calls(calls, records.UPDATE)).count("from_json") == 1

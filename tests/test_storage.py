@@ -6,6 +6,7 @@ import pytest
 
 from shelfmark.plans.lineage import materialize
 from shelfmark.session import BATCHES_PER_COMPACTION, SHARED_DIR, shared_dir
+from shelfmark.sources import folders
 from shelfmark.sources.increments import IncrementalTable, latest_batch_wins
 from shelfmark.sources.snapshots import read_snapshot, write_snapshot
 from shelfmark.sources.tables import read_table
@@ -50,6 +51,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared_dir(spark).removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_removes_only_its_own_intermediate_results(spark):
+    before = materialize(spark.range(3))
+    with folders.temporary_scope():
+        inside = materialize(before).inputFiles()
+    after = materialize(before)
+    assert not any(folders.exists(spark, file) for file in inside)
+    assert before.count() == after.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=SHARED_DIR):
