@@ -38,13 +38,17 @@ JOBS: dict[str, Job] = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, then print the start of its result or save all of it."""
-    arguments = vars(_parser().parse_args(argv))
+    parser = _parser()
+    arguments = vars(parser.parse_args(argv))
     job = JOBS[arguments.pop("job")]
     n_shown, save_to, file_format = (arguments.pop(name) for name in ("show", "save", "format"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfmark").setLevel(logging.INFO)
 
-    result = job(build_session(), **arguments)
+    try:
+        result = job(build_session(), **arguments)
+    except FileNotFoundError as error:
+        parser.error(str(error))
     if save_to:
         result.write.save(save_to, file_format)
     else:
@@ -92,6 +96,7 @@ _ARGUMENT_OF_TYPE: dict[Any, dict[str, Any]] = {
     str | None: {},
     int: {"type": int},
     int | None: {"type": _row_limit, "help": "a number, or 'all'"},
+    Sequence[int] | None: {"type": int, "nargs": "+"},
     float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
     datetime.date: {"type": datetime.date.fromisoformat, "metavar": "YYYY-MM-DD"},

@@ -1,5 +1,7 @@
 """Applying the log of product edits, and auditing it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,9 +72,13 @@ def apply_edit_log(
     return write_snapshot(edited, f"{out_dir}/produits")
 
 
-def lookup_products(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Fetch the whole record of every product that a logged lookup names."""
+def lookup_products(
+    spark: SparkSession, data_dir: DataDir, *, ids: Sequence[int] | None = None
+) -> DataFrame:
+    """Fetch the whole records of the given ids, or else of all that a logged lookup names."""
     products = read_table(spark, data_dir, "produits")
+    if ids is not None:
+        return products.where(F.col("id_prod").isin(*ids))
     return maintenance.lookup_products(products, _lookups(spark, data_dir))
 
 

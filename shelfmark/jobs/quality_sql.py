@@ -102,15 +102,14 @@ MANUFACTURER_SPELLINGS = f"""
     WHERE form <> ''"""
 
 OFFER_PRICE_OUTLIERS = """
-    SELECT offer_id, uniq_id, revendeur, prix,
-           (prices[(n + 1) // 2] + prices[n // 2 + 1]) / 2 AS median_prix,
+    WITH medians AS (
+        SELECT uniq_id, (prices[(n + 1) // 2] + prices[n // 2 + 1]) / 2 AS median_prix
+        FROM (SELECT uniq_id, list(prix ORDER BY prix) AS prices, count(*) AS n
+              FROM vendeurs WHERE prix > 0 GROUP BY uniq_id HAVING n >= 3))
+    SELECT offer_id, uniq_id, revendeur, prix, median_prix,
            CASE WHEN prix > 3 * median_prix THEN 'high'
                 WHEN 3 * prix < median_prix THEN 'low' END AS side
-    FROM vendeurs JOIN (
-        SELECT uniq_id, list(prix ORDER BY prix) AS prices, count(*) AS n
-        FROM vendeurs WHERE prix > 0 GROUP BY uniq_id
-    ) USING (uniq_id)
-    WHERE prix > 0 AND n >= 3 AND side IS NOT NULL"""
+    FROM vendeurs JOIN medians USING (uniq_id) WHERE prix > 0 AND side IS NOT NULL"""
 
 COPIED_REVIEWS = f"""
     SELECT {folded("commentaire")} AS body, count(*) AS n_reviews,

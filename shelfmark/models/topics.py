@@ -21,7 +21,7 @@ WORDS_PER_LABEL = 3
 
 
 def question_topics(questions: DataFrame, n_topics: int = 8) -> DataFrame:
-    """Tag each exchange with a ``topic`` and its ``label``; null if it has no word to go by."""
+    """Tag each exchange with a ``topic`` and its ``label``; null if it asks nothing."""
     stop_words = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
     exchanges, n_exchanges = materialize_and_count(
         split_exchanges(questions).select(

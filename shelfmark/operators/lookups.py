@@ -82,8 +82,10 @@ def seller_price_spread(
     offers: DataFrame, min_spread: float = 0.0, limit: int | None = DEFAULT_LIMIT
 ) -> DataFrame:
     """The first products by id that sellers price more than ``min_spread`` apart."""
-    spreads = spreads_above(offers, min_spread)
-    return first_rows(spreads, [F.asc_nulls_last("uniq_id")], limit).drop("position")
+    spreads, by_id = spreads_above(offers, min_spread), F.asc_nulls_last("uniq_id")
+    if limit is None:
+        return spreads.orderBy(by_id)
+    return first_rows(spreads, [by_id], limit).drop("position")
 
 
 def search_conversations(

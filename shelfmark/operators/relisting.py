@@ -5,6 +5,8 @@ and Feng, SIGMOD 2012): two names that overlap enough must share two of their fe
 only such names are compared, never all names of a manufacturer.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,10 @@ from shelfmark.operators.products import current_products
 from shelfmark.plans.lineage import materialize
 from shelfmark.plans.skew import lookup_join, tiled_join
 
-# Keeps a product such as 0.8 * 35, which is a hair above 28 in doubles, from being rounded up.
+# Keeps a number of words that is whole but for the error of doubles from being rounded up.
 _ROUNDING_SLACK = 1e-9
+# The number of words above which a name is matched on single words.
+_LONG_NAME = 20
 
 
 def match_relisted_products(products: DataFrame, min_similarity: float = 0.8) -> DataFrame:
@@ -54,12 +58,13 @@ def _similar_names(names: DataFrame, min_similarity: float) -> DataFrame:
     """Pairs of different names that are similar enough, the shorter one as ``name_a``."""
     ranked = _rarest_words_first(names)
     # The shorter name of a pair must share a larger part of its words, so it needs fewer keys.
-    shorter = _word_pairs(ranked, "a", 2 * min_similarity / (1 + min_similarity))
-    longer = _word_pairs(ranked, "b", min_similarity)
+    # It also decides their kind, so the longer name has the kinds that any partner may have.
+    shorter = _match_keys(ranked, "a", 2 * min_similarity / (1 + min_similarity), _LONG_NAME)
+    longer = _match_keys(ranked, "b", min_similarity, math.ceil(_LONG_NAME / min_similarity))
     size_a, size_b = F.size("words_a"), F.size("words_b")
     n_shared = F.size(F.array_intersect("words_a", "words_b"))
     return (
-        tiled_join(shorter, longer, ["word_pair"], left_id="name_a", right_id="name_b")
+        tiled_join(shorter, longer, ["key"], left_id="name_a", right_id="name_b")
         .where((size_a < size_b) | ((size_a == size_b) & (F.col("name_a") < F.col("name_b"))))
         .select("name_a", "name_b", (n_shared / (size_a + size_b - n_shared)).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
@@ -76,15 +81,20 @@ def _rarest_words_first(names: DataFrame) -> DataFrame:
     return materialize(counted.groupBy("name", "maker").agg(in_order.alias("words")))
 
 
-def _word_pairs(ranked: DataFrame, side: str, shared_part: float) -> DataFrame:
-    """For each name, a hash of every pair of words that could be the first two it shares."""
+def _match_keys(ranked: DataFrame, side: str, shared_part: float, pair_up_to: int) -> DataFrame:
+    """For each name, a hash of every pair of words that could be the first two that it shares.
+
+    A long name would have too many pairs, so its keys are single words.
+    """
     n_words = F.size("words")
     n_unshared = n_words - F.ceil(n_words * shared_part - _ROUNDING_SLACK)
+    rarer_words = _first(F.when(n_words <= pair_up_to, F.col("index")).otherwise(0))
+    no_word = F.array_repeat(F.lit(""), (n_words > _LONG_NAME).cast("int"))
     return (
-        ranked.select("*", F.posexplode(_first(n_unshared + 2)).alias("index", "second"))
-        .withColumn("first", F.explode(_first(F.col("index"))))
+        ranked.select("*", F.posexplode(_first(n_unshared + 2)).alias("index", "word"))
+        .withColumn("partner", F.explode(F.concat(rarer_words, no_word)))
         .select(
-            F.xxhash64("maker", "first", "second").alias("word_pair"),
+            F.xxhash64("maker", "partner", "word").alias("key"),
             F.col("name").alias(f"name_{side}"),
             F.col("words").alias(f"words_{side}"),
         )

@@ -1,5 +1,6 @@
 """Reading the catalog's tables by name, as batches or as streams."""
 
+import os
 import posixpath
 from collections.abc import Sequence
 
@@ -11,12 +12,16 @@ from shelfmark.sources import folders
 from shelfmark.sources.snapshots import newest_snapshot
 
 # One folder of tables, or several to search in order, such as a job's output and then its input.
-DataDir = str | Sequence[str]
+DataDir = str | os.PathLike | Sequence[str]
+
+# The formats that a table may have, with their reader options.
+_FORMATS = {"parquet": {}, "json": {"mode": "FAILFAST"}}
 
 
 def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
-    """Read ``<name>.parquet``, a file or a folder, or else the newest snapshot in ``<name>``."""
-    return spark.read.schema(ddl(TABLE_COLUMNS[name])).parquet(_locate(spark, data_dir, name))
+    """Read ``<name>.parquet`` or ``<name>.json``, file or folder, or else the newest snapshot."""
+    path, file_format = _locate(spark, data_dir, name)
+    return spark.read.load(path, file_format, ddl(TABLE_COLUMNS[name]), **_FORMATS[file_format])
 
 
 def read_store(spark: SparkSession, data_dir: DataDir) -> dict[str, DataFrame]:
@@ -26,17 +31,19 @@ def read_store(spark: SparkSession, data_dir: DataDir) -> dict[str, DataFrame]:
 
 def stream_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """Read a table as a stream that picks up the files added to it, in batches of bounded size."""
-    parent, leaf = posixpath.split(_locate(spark, data_dir, name))
-    reader = spark.readStream.schema(ddl(TABLE_COLUMNS[name]))
-    reader = reader.option("maxBytesPerTrigger", setting(spark, BYTES_PER_BATCH))
+    path, file_format = _locate(spark, data_dir, name)
     # A file stream takes a folder or a pattern; as a pattern, the path may also be a single file.
-    return reader.parquet(f"{parent}/{{{leaf}}}")
+    parent, leaf = posixpath.split(path)
+    pattern = f"{parent}/{{{leaf}}}"
+    options = {**_FORMATS[file_format], "maxBytesPerTrigger": setting(spark, BYTES_PER_BATCH)}
+    return spark.readStream.load(pattern, file_format, ddl(TABLE_COLUMNS[name]), **options)
 
 
-def _locate(spark: SparkSession, data_dir: DataDir, name: str) -> str:
-    for folder in [data_dir] if isinstance(data_dir, str) else data_dir:
-        if folders.exists(spark, plain := f"{folder}/{name}.parquet"):
-            return plain
+def _locate(spark: SparkSession, data_dir: DataDir, name: str) -> tuple[str, str]:
+    for folder in [data_dir] if isinstance(data_dir, str | os.PathLike) else data_dir:
+        for file_format in _FORMATS:
+            if folders.exists(spark, path := f"{folder}/{name}.{file_format}"):
+                return path, file_format
         if snapshot := newest_snapshot(spark, f"{folder}/{name}"):
-            return snapshot
+            return snapshot, "parquet"
     raise FileNotFoundError(f"no table {name} in {data_dir}")

@@ -44,7 +44,7 @@ def test_searches_match_as_regular_expressions_do(spark, at_any_scale):
 def test_relisted_names_of_any_length_are_all_found(spark, threshold):
     draw = random.Random(0)
     vocabulary, names = [f"w{number}" for number in range(60)], []
-    for size in (1, 2, 3, 4, 5, 9, 10, 15, 20, 35):
+    for size in (1, 2, 3, 4, 5, 9, 10, 15, 20, 24, 35):
         original = draw.sample(vocabulary, size)
         for _ in range(20):
             kept = draw.sample(original, size - draw.randint(0, size // 4))

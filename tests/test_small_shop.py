@@ -1,13 +1,14 @@
 """From a CSV export of four made-up products to answers that were worked out by hand."""
 
 import csv
+import json
 from datetime import date
 
 import pytest
 from pyspark.errors import ParseException
 
 from shelfmark import cli
-from shelfmark.jobs import loading, querying
+from shelfmark.jobs import editing, loading, querying, streams
 from shelfmark.schemas import RAW_COLUMNS
 from shelfmark.sources.tables import read_store
 from tests.helpers import tuples
@@ -152,6 +153,30 @@ def test_the_command_line_prints_a_result(shop, capsys):
     assert "Steam Engine" in printed and "Track Pack" not in printed
 
 
+def test_the_command_line_names_a_missing_table(shop, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["apply_edit_log", shop])
+    assert "no table product_edits" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("job", [editing.apply_edit_log, streams.stream_product_edits])
+def test_calls_can_be_written_as_json_lines(spark, shop, tmp_path, job):
+    calls = [
+        {"edit_id": 1, "route": "update", "id_prod": 2, "body": {"price": 9.99}},
+        {"edit_id": 2, "route": "delete", "id_prod": 3},
+        {"edit_id": 3, "route": "add", "body": {"product_name": "Yo-yo", "price": "1.5"}},
+    ]
+    lines = (json.dumps({**call, "sent_at": "2024-03-01T10:00:00"}) for call in calls)
+    (tmp_path / "product_edits.json").write_text("\n".join(lines))
+    edited = job(spark, [shop, str(tmp_path)]).where("id_prod >= 2")
+    rows = sorted(tuples(edited, "id_prod", "product_name", "price"))
+    assert rows == [(2, "Kite", 9.99), (4, "Yo-yo", 1.5)]
+
+
+def test_a_few_products_are_fetched_by_id(spark, shop):
+    assert tuples(editing.lookup_products(spark, shop, ids=[2, 2, 99]), "uniq_id") == [("a3",)]
+
+
 def test_the_command_line_saves_a_result(spark, shop, tmp_path):
     query = "SELECT revendeur FROM vendeurs WHERE prix > :low"
     save = ["--save", str(tmp_path / "result"), "--format", "json"]
