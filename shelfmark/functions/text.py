@@ -14,6 +14,8 @@ WHITE_SPACE = (
 
 WILDCARD = "[%_]"
 
+_DIGEST_LENGTH = 64
+
 
 def trim_space(text: Column | str) -> Column:
     """Remove Unicode white space from both ends."""
@@ -52,6 +54,14 @@ def substrings(text: Column | str, size: int) -> Column:
     return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))."), 1)
 
 
+def fingerprint(text: Column) -> Column:
+    """A short stand-in to shuffle when a text is only tested for equality.
+
+    It is the text itself if that is shorter than a SHA-256 digest, and else the digest.
+    """
+    return F.when(F.octet_length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+
+
 def if_matches(text: Column, pattern: str) -> Column:
     """The text if all of it matches the regular expression, else null."""
     return F.when(text.rlike(rf"\A(?:{pattern})\z"), text)

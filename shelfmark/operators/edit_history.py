@@ -10,6 +10,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.functions.text import fingerprint
 from shelfmark.operators.maintenance import lookup_products, unless_blank
 from shelfmark.operators.records import ADD, CALL_ORDER, DELETE, UPDATE, accepted_calls
 from shelfmark.operators.summaries import stack
@@ -23,8 +24,6 @@ LOOKUP_FIELDS = ("product_name", "price", "stock")
 # Further kinds of timeline event. A stored row has no time, so it sorts before every call.
 _STORED, _READ, _END = "stored", "read", "end"
 
-_DIGEST_LENGTH = 64
-
 
 def edit_outcomes(products: DataFrame, calls: DataFrame) -> DataFrame:
     """For each call its ``outcome`` and, for an update, the number of fields that it changed."""
@@ -166,9 +165,5 @@ def _is_blank(field: str) -> Column:
 
 
 def _comparable(field: str) -> Column:
-    """A field that is only tested for equality: long texts travel as their SHA-256 digest."""
     value = F.col(field)
-    if PRODUCT_FIELDS[field] != "string":
-        return value
-    is_short = F.octet_length(value) < _DIGEST_LENGTH
-    return F.when(is_short, value).otherwise(F.sha2(value, 256)).alias(field)
+    return fingerprint(value).alias(field) if PRODUCT_FIELDS[field] == "string" else value

@@ -11,8 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.summaries import stack
-from shelfmark.plans.lineage import materialize, materialize_and_count, materialize_and_measure
+from shelfmark.plans.lineage import materialize, materialize_and_measure
 from shelfmark.plans.skew import HotKeys, find_hot_keys, lookup_join, tiled_join
 from shelfmark.session import ROWS_PER_TASK, setting
 
@@ -65,34 +64,31 @@ def shortest_paths_to(goals: DataFrame, edges: DataFrame) -> DataFrame:
     This is a breadth-first search against the direction of the edges. It starts at one hop per
     pass. If the graph proves deep, edges are joined into longer walks, to cover many hops at once.
     """
-    nowhere = F.lit(None).cast(goals.schema["vertex"].dataType).alias("next")
-    frontier, size = materialize_and_count(
-        goals.select(F.col("vertex").alias("source"), F.lit(0).alias("hops"), nowhere)
-    )
+    nowhere = F.lit(None).cast(goals.schema["vertex"].dataType)
+    new = F.lit(True).alias("is_new")
+    reached = goals.select(F.col("vertex").alias("source"), _route(F.lit(0), nowhere), new)
     walks, stride = edges.select("source", "target", F.col("target").alias("next")), 1
     hot = find_hot_keys(walks, ["target"])
-    settled, recent = [], [frontier]
-    while size:
-        if len(recent) == 2**_DOUBLINGS_PER_STAGE:
-            frontier, recent = materialize(stack(recent)), []
-            settled.append(frontier)
-            walks, stride = _lengthen_walks(walks, stride)
-            # Dropping the walks out of reached vertices spares later passes the check for them.
-            unreached = lookup_join(walks, frontier, ["source"], "left_anti", row_id="target")
-            walks = materialize(unreached)
-            hot = find_hot_keys(walks, ["target"])
-        targets = frontier.select(F.col("source").alias("target"), "hops")
-        route = F.struct((F.col("hops") + stride).alias("hops"), "next")
-        reached = (
-            lookup_join(walks, targets, ["target"], row_id="source", hot=hot)
+    for n_passes in itertools.count(1):
+        frontier = reached.where("is_new").select(F.col("source").alias("target"), "route.hops")
+        steps = lookup_join(walks, frontier, ["target"], row_id="source", hot=hot).select(
+            "source", _route(F.col("hops") + stride, F.col("next")), new
+        )
+        reached, measured = materialize_and_measure(
+            steps.unionByName(reached.withColumn("is_new", F.lit(False)))
             .groupBy("source")
-            .agg(F.min(route).alias("route"))
-            .select("source", "route.*")
+            .agg(F.min("route").alias("route"), F.bool_and("is_new").alias("is_new")),
+            n_new=F.count_if("is_new"),
         )
-        unseen = reached.join(stack(recent), "source", "left_anti") if recent else reached
-        frontier, size = materialize_and_count(unseen)
-        recent.append(frontier)
-    return stack([*settled, *recent]).withColumnRenamed("source", "vertex")
+        if not measured["n_new"]:
+            return reached.select(F.col("source").alias("vertex"), "route.*")
+        if n_passes % 2**_DOUBLINGS_PER_STAGE == 0:
+            walks, stride = _lengthen_walks(walks, stride)
+            useful = lookup_join(walks, reached, ["source"], "left_anti", row_id="target")
+            walks = materialize(useful)
+            hot = find_hot_keys(walks, ["target"])
+            # A longer walk may end well behind the last frontier.
+            reached = reached.withColumn("is_new", new)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -275,6 +271,11 @@ def _compose(renamings: Sequence[DataFrame], graph: _Undirected) -> DataFrame:
     return final
 
 
+def _route(hops: Column, next_vertex: Column) -> Column:
+    """A way to a goal. The least of them is the shortest, and then the one via the least vertex."""
+    return F.struct(hops.alias("hops"), next_vertex.alias("next")).alias("route")
+
+
 def _is_loop() -> Column:
     return F.col("source") == F.col("target")
 

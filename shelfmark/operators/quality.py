@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.text import fold, trim_to_null
+from shelfmark.functions.text import fingerprint, fold, trim_to_null
 from shelfmark.operators.products import current_products
 from shelfmark.operators.reviews import add_score_totals, mean_note, score_totals, without_reloads
 from shelfmark.operators.unnesting import FIELD_SEPARATOR
@@ -146,7 +146,7 @@ def _product_digest() -> Column:
         (F.col(name) + 0.0).alias(name) if kind == "double" else name
         for name, kind in PRODUCT_FIELDS.items()
     ]
-    return F.sha2(F.to_json(F.struct(*fields)), 256)
+    return fingerprint(F.to_json(F.struct(*fields)))
 
 
 def _median_prices(priced: DataFrame, hot: HotKeys) -> DataFrame:

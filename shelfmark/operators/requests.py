@@ -15,7 +15,7 @@ from shelfmark.operators.substring_search import match_searches
 from shelfmark.operators.summaries import stack
 from shelfmark.plans.lineage import materialize, materialize_and_measure
 from shelfmark.plans.ordered import look_back, number_rows
-from shelfmark.plans.ranking import first_per_group, take_heads, take_ranges
+from shelfmark.plans.ranking import first_per_group, longest_cheap_limit, take_heads, take_ranges
 from shelfmark.plans.skew import find_hot_keys, lookup_join, tiled_join
 
 ROUTE_PARAMETERS = {
@@ -116,24 +116,17 @@ def answer_spread_requests(reads: DataFrame, offers: DataFrame) -> DataFrame:
 def answer_search_requests(reads: DataFrame, questions: DataFrame) -> DataFrame:
     """For each ``search`` call, the first exchanges that contain its text.
 
-    A text is searched once, however many calls ask for it.
+    A text is searched once, however many calls ask for it. Calls with very long limits need all
+    their matches ranked, so they are answered apart and do not slow the others down.
     """
     requests = valid_requests(reads, "search").where(F.col("limit") > 0)
-    longest = _longest_limit(requests)
-    order = lookups.CONVERSATION_ORDER
-    matches = match_searches(
-        questions, requests.select("mot").distinct(), text="conversation", row_id="question_id"
+    longest, short = _longest_limit(requests), longest_cheap_limit(reads.sparkSession)
+    if longest <= short:
+        return _answer_searches(requests, questions, longest)
+    is_short = F.col("limit") <= short
+    return _answer_searches(requests.where(is_short), questions, short).unionByName(
+        _answer_searches(requests.where(~is_short), questions, longest)
     )
-    # Matches far outnumber answers, so they are ranked without their text.
-    first = first_per_group(matches.select("mot", *order), ["mot"], order, longest)
-    answers = lookup_join(
-        materialize(first),
-        questions.select("question_id", "conversation"),
-        ["question_id"],
-        row_id="mot",
-    )
-    answered = take_heads(requests, answers, ["mot"], row_id="request_id", longest=longest)
-    return answered.select("request_id", "position", "question_id", "uniq_id", "conversation")
 
 
 def answer_offer_requests(reads: DataFrame, offers: DataFrame) -> DataFrame:
@@ -198,6 +191,19 @@ def _routes_with(parameter: str) -> list[str]:
     return [route for route, names in ROUTE_PARAMETERS.items() if parameter in names]
 
 
+def _answer_searches(requests: DataFrame, questions: DataFrame, longest: int) -> DataFrame:
+    order = lookups.CONVERSATION_ORDER
+    matches = match_searches(
+        questions, requests.select("mot").distinct(), text="conversation", row_id="question_id"
+    )
+    # Matches far outnumber answers, so they are ranked without their text.
+    first = materialize(first_per_group(matches.select("mot", *order), ["mot"], order, longest))
+    texts = questions.select("question_id", "conversation")
+    answers = lookup_join(first, texts, ["question_id"], row_id="mot")
+    answered = take_heads(requests, answers, ["mot"], row_id="request_id", longest=longest)
+    return answered.select("request_id", "position", "question_id", "uniq_id", "conversation")
+
+
 def _first_spreads_above(
     thresholds: DataFrame, spreads: DataFrame, count: int, longest: int
 ) -> DataFrame:

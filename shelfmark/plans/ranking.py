@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.plans.lineage import materialize, materialize_and_count
@@ -41,15 +41,20 @@ def first_rows(rows: DataFrame, order: Order, limit: int | None) -> DataFrame:
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:
     """The first ``limit`` rows of each group in order, with their ``position`` from 1.
 
-    Up to its group-limit threshold, Spark cuts every group to ``limit`` rows in each task before
+    Up to ``longest_cheap_limit``, Spark cuts every group to ``limit`` rows in each task before
     the shuffle, so hot groups do no harm. Longer limits number all rows instead.
     """
-    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if limit > longest_cheap_limit(rows.sparkSession):
         return _up_to(number_rows(materialize(rows), keys, order), limit)
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= limit)
 
 
+def longest_cheap_limit(spark: SparkSession) -> int:
+    """The longest limit per group that Spark applies before the shuffle."""
+    return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def take_heads(
     callers: DataFrame,
     lists: DataFrame,

@@ -23,7 +23,8 @@ def track_products(
     """Apply a stream of edits to a copy of ``products``, and set aside the calls that are rejected.
 
     After each batch the table is what ``apply_edit_log`` gives for the calls so far. A batch writes
-    only the products that it touched, and an added product keeps the id that it first got.
+    only the products that it touched, and an added product keeps the id that it first got. Edits
+    are laid over the table's first part, the copy, so that part must stay as long as the stream.
     """
     table = _product_table(edits.sparkSession, out_dir)
     quarantine = _quarantine(edits.sparkSession, out_dir)

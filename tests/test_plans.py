@@ -44,6 +44,12 @@ def test_lookup_join_spreads_the_hot_key(spark, rows):
     assert largest_share_of_a_task(joined) < 0.35
 
 
+def test_a_row_gets_the_same_salt_however_it_is_recomputed(rows):
+    hot = skew.find_hot_keys(rows, ["key"])
+    first, again = (hot.scatter(each, "id", "salt") for each in (rows, rows.repartition(5)))
+    assert_same_rows(tuples(first), tuples(again))
+
+
 def test_tiled_join_finds_each_pair_once_and_spreads_them(rows):
     left, right = rows.select("key", "id"), rows.select("key", F.col("id").alias("other"))
     tiled = skew.tiled_join(left, right, ["key"], left_id="id", right_id="other")
