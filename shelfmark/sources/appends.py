@@ -1,6 +1,7 @@
 """Appending to Parquet tables in a way that can be repeated and resumed."""
 
 import logging
+import secrets
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -77,5 +78,8 @@ def _overlap(
 
 def _append(rows: DataFrame, path: str) -> int:
     observation = Observation()
-    rows.observe(observation, F.count("*").alias("n_rows")).write.mode("append").parquet(path)
+    writer = rows.observe(observation, F.count("*").alias("n_rows")).write.mode("append")
+    # Writes with the same attempt id share a staging folder, so this one would also publish the
+    # files that a killed write left there.
+    writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(path)
     return observation.get["n_rows"]

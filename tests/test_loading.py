@@ -46,6 +46,14 @@ def test_a_stopped_load_resumes_to_the_same_tables(
         assert report[name].written + report[name].skipped == len(whole)
 
 
+def test_files_that_a_killed_write_left_uncommitted_double_nothing(spark, awkward_dir, tmp_path):
+    raw = read_table(spark, awkward_dir, "catalog_raw")
+    reviews = TABLE_BUILDERS["reviews"](raw)
+    finished_task = tmp_path / "reviews" / "_temporary" / "0" / "task_20240301_0001_m_000000"
+    reviews.limit(5).write.parquet(str(finished_task))
+    assert_same_rows(tuples(load_tables(raw, str(tmp_path))["reviews"].table), tuples(reviews))
+
+
 def test_loading_again_changes_no_file(spark, awkward_dir, tmp_path):
     loading.load_catalog(spark, awkward_dir, out_dir=str(tmp_path))
     written = data_files(tmp_path)
