@@ -16,8 +16,9 @@ from shelfmark.plans.skew import HotKeys, find_hot_keys, lookup_join, tiled_join
 from shelfmark.session import ROWS_PER_TASK, setting
 
 _RANK_STEPS_PER_PASS = 6
-# A search may double its stride this often after 2 to the power of as many passes.
+# A search may lengthen its stride after each stage, up to the depth that the stage covered.
 _DOUBLINGS_PER_STAGE = 4
+_PASSES_PER_STAGE = 2**_DOUBLINGS_PER_STAGE
 # Lengthening walks may multiply their number by this much at most.
 _MAX_WALK_GROWTH = 8
 # Merging communities stops once a pass adds less modularity than this.
@@ -82,7 +83,7 @@ def shortest_paths_to(goals: DataFrame, edges: DataFrame) -> DataFrame:
         )
         if not measured["n_new"]:
             return reached.select(F.col("source").alias("vertex"), "route.*")
-        if n_passes % 2**_DOUBLINGS_PER_STAGE == 0:
+        if n_passes % _PASSES_PER_STAGE == 0:
             walks, stride = _lengthen_walks(walks, stride)
             useful = lookup_join(walks, reached, ["source"], "left_anti", row_id="target")
             walks = materialize(useful)
