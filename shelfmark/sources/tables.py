@@ -24,6 +24,12 @@ def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     return spark.read.load(path, file_format, ddl(TABLE_COLUMNS[name]), **_FORMATS[file_format])
 
 
+def read_as_stored(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
+    """Like ``read_table``, for a table of any name and with whatever columns it has."""
+    path, file_format = _locate(spark, data_dir, name)
+    return spark.read.load(path, file_format, **_FORMATS[file_format])
+
+
 def read_store(spark: SparkSession, data_dir: DataDir) -> dict[str, DataFrame]:
     """Read the four stored tables: products, reviews, questions and offers."""
     return {name: read_table(spark, data_dir, name) for name in TABLE_IDS}
