@@ -1,10 +1,12 @@
 """Shards that are level in bytes, tokens and rows at once, by vector bin packing.
 
-Groups are placed from the largest down, each in the shard where the dot product of its demand and
-the capacity that is left is highest (Panigrahy, Talwar, Uyeda and Wieder, 2011). That rule is
-sequential, so it runs in two tiers. The heavy groups, of which there can only be a few per shard,
-are placed first. All others are dealt into lanes, and every lane fills its own share of what the
-heavy groups left, in parallel.
+Each group goes to the shard where the dot product of its demand and the capacity that is left is
+highest (Panigrahy, Talwar, Uyeda and Wieder, 2011). The least typical groups go first, very large
+and very small alike, while there are still others to offset them.
+
+That rule is sequential, so it runs in two tiers. The heavy groups, of which there can only be a few
+per shard, are placed first. All others are dealt into lanes, and every lane fills its own share of
+what the heavy groups left, in parallel.
 """
 
 import math
@@ -25,7 +27,7 @@ from shelfmark.session import ROWS_PER_TASK, setting
 # ``n_shards / _HEAVY`` groups are heavy in each measure, however large the table.
 _HEAVY = 0.01
 # A group that fits in no shard is cut into pieces that take about this part of one.
-_PIECE = 0.25
+_PIECE = 0.125
 
 
 def assign_shards(
@@ -39,9 +41,10 @@ def assign_shards(
 ) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, which counts a shard's rows from 0 in ``row_id`` order.
 
-    Shards get near-equal totals of each column in ``sizes``, and near-equal numbers of rows. Rows
-    with the same ``group`` share a shard, unless there are more than ``always_together`` and they
-    would overfill a shard on their own: such a group is cut into pieces by ``row_id``.
+    Shards get near-equal totals of each column in ``sizes``, and near-equal numbers of rows. Where
+    these conflict, the first of ``sizes`` wins. Rows with the same ``group`` share a shard, unless
+    there are more than ``always_together`` and they would overfill a shard on their own: such a
+    group is cut into pieces by ``row_id``.
 
     Null is a group like any other, and a null or negative size counts as 0. Every row gets a slot
     of its own, also with a null or repeated id. Columns named ``shard`` or ``slot`` are replaced,
@@ -86,10 +89,18 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 
 
 def place_by_dot_product(demands: np.ndarray, capacity: np.ndarray) -> np.ndarray:
-    """The bin for each demand in turn. Ties go to the first bin."""
+    """The bin for each demand in turn. Ties go to the first bin.
+
+    The first measure is a hard limit: only bins with room in it compete, or else the roomiest.
+    """
     residual, bins = capacity.copy(), np.empty(len(demands), np.int32)
+    room = residual[:, 0]
     for index, demand in enumerate(demands):
-        bins[index] = best = (residual @ demand).argmax()
+        products = residual @ demand
+        best = products.argmax()
+        if room[best] < demand[0]:
+            best = np.where(room >= min(demand[0], room.max()), products, -np.inf).argmax()
+        bins[index] = best
         residual[best] -= demand
     return bins
 
@@ -112,7 +123,9 @@ def _cut_oversized_groups(items: DataFrame, demand: Column, always_together: int
 def _place_groups(groups: DataFrame, capacity: np.ndarray, n_lanes: int) -> DataFrame:
     is_heavy = F.array_max("demand") > _HEAVY
     heavy = materialize(_pack_lanes(groups.where(is_heavy), capacity, 1))
-    used = (F.sum(F.col("demand")[index].cast("decimal(30,15)")) for index in range(len(capacity.T)))
+    # Decimal sums do not depend on the order of the rows.
+    demand = F.col("demand").cast("array<decimal(30,15)>")
+    used = (F.sum(demand[measure]) for measure in range(capacity.shape[1]))
     residual = capacity.copy()
     for shard, *load in heavy.groupBy("shard").agg(*used).collect():
         residual[shard] -= np.array(load, float)
@@ -126,7 +139,8 @@ def _pack_lanes(groups: DataFrame, capacity: np.ndarray, n_lanes: int) -> DataFr
 
     def pack(lane: pa.Table) -> pa.Table:
         demands = lane["demand"].combine_chunks().flatten().to_numpy().reshape(-1, n_measures)
-        order = np.lexsort([lane["group"].to_numpy(), -demands.sum(axis=1)])
+        oddness = np.linalg.norm(demands - np.median(demands, axis=0), axis=1)
+        order = np.lexsort([lane["group"].to_numpy(), -oddness])
         demands = demands[order]
         # Each lane breaks ties in its own order, or one shard would get the largest group of all.
         shards = np.random.default_rng(lane["lane"][0].as_py()).permutation(n_shards)
