@@ -25,8 +25,8 @@ _NOTICES = """array<struct<license: string, category: string, start: bigint, end
 saved_bytes: int, rank: int, n_differences: int, differences: array<string>>>"""
 
 _WORD = re.compile(r"\d+\.\d+|[^\W_]+")
-# Unrelated text saves a few bytes by chance; a notice saves about half of the template's length.
-_MIN_SAVING = 0.15
+# A notice saves about half of the template's length, less the few bytes that refer to it.
+_MIN_SAVING, _REFERENCE_BYTES = 0.2, 6
 _LEVEL = 9
 _NEGATIONS = frozenset({"not", "never"})
 
@@ -73,7 +73,8 @@ class _Scanner:
         for row in np.flatnonzero(has_cue).tolist():
             matches = list(_WORD.finditer(texts[row].as_py()))
             words = [match[0].lower() for match in matches]
-            found = [one for block in list(self._blocks(words)) for one in self._read(words, *block)]
+            blocks = list(self._blocks(words))
+            found = [notice for block in blocks for notice in self._read(words, *block)]
             for first, end, template, *details in sorted(found):
                 span = matches[first].start(), matches[end - 1].end()
                 notices[row].append((template.license, template.category, *span, *details))
@@ -127,7 +128,7 @@ class _Scanner:
         winners = [
             (saved, index)
             for index, saved in enumerate(savings)
-            if saved >= _MIN_SAVING * len(self._dictionaries[index])
+            if saved + _REFERENCE_BYTES >= _MIN_SAVING * len(self._dictionaries[index])
         ]
         return sorted(winners, key=lambda winner: -winner[0])
 
