@@ -73,12 +73,15 @@ class Walk:
 class HashTable:
     """The keys that one walk gives to the windows of some items, for lookup by other windows."""
 
-    def __init__(self, walk: Walk, data: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> None:
+    def __init__(
+        self, walk: Walk, data: np.ndarray, starts: np.ndarray, limits: np.ndarray
+    ) -> None:
         """Index the windows at ``starts`` whose walk ends before the matching limit."""
         _, ends, keys = walk.keys(data, starts)
         fits = ends < limits
         order = np.argsort(keys[max(keys)][fits])
-        self._walk, self._keys, self._starts = walk, keys[max(keys)][fits][order], starts[fits][order]
+        self._walk = walk
+        self._keys, self._starts = keys[max(keys)][fits][order], starts[fits][order]
         n_cells = 1 << (_FILTER_CELLS_PER_KEY * max(1, len(order))).bit_length()
         self._filters = {n_sampled: np.zeros(n_cells, bool) for n_sampled in _CHECKED_AFTER}
         for n_sampled, cells in self._filters.items():

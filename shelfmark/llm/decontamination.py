@@ -56,7 +56,9 @@ class Matching:
     block_bytes: int = 1 << 20
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching | None = None) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching | None = None
+) -> DataFrame:
     """One row for each item in each document: ``doc_id``, ``item_id``, ``distance`` and the span.
 
     ``start`` and ``end`` count code points of the original text, and mark the closest copy, or the
@@ -89,7 +91,8 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, name: str, matching: Matc
             # Storing what was found so far lets go of the last block's index.
             docs = materialize(docs)
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
-        index = BenchmarkIndex(own.sort_by([("item_id", "ascending"), ("text", "ascending")]), matching)
+        in_order = own.sort_by([("item_id", "ascending"), ("text", "ascending")])
+        index = BenchmarkIndex(in_order, matching)
         found = docs.withColumn(more, per_text(index.search, _LEAKS, "text", _CHUNK_BYTES))
         docs = found.withColumn(name, F.concat(name, more)).drop(more)
     return docs
@@ -197,13 +200,14 @@ class BenchmarkIndex:
         return [trial for doc, trial in enumerate(trials) if (doc, trial[0]) not in found]
 
     def _candidates(self, docs: _Folded, tables: list[HashTable]) -> Iterator[list[int]]:
-        """A document, an item and the stretch where it may lie. Overlapping stretches are joined."""
+        """A document, an item and the stretch where it may lie. Overlapping ones are joined."""
         pairs = [table.collisions(docs.data, docs.word_starts) for table in tables]
         in_doc, in_item = np.concatenate([np.empty((2, 0), np.int64), *pairs], axis=1)
         doc, item = docs.owners(in_doc), self._items.owners(in_item)
         origin = in_doc - (in_item - self._items.edges[item])
         current = None
-        for doc, item, origin in sorted(set(zip(doc.tolist(), item.tolist(), origin.tolist(), strict=True))):
+        proposals = set(zip(doc.tolist(), item.tolist(), origin.tolist(), strict=True))
+        for doc, item, origin in sorted(proposals):
             # An edit moves the rest by four bytes at most.
             slack, size = 4 * self._max_edits(item), len(self._texts[item].encode())
             low = max(origin - slack, docs.edges[doc])

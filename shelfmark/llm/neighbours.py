@@ -36,7 +36,7 @@ def nearest_neighbours(
     """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and the exact ``score``.
 
     Both tables have ``vec_id`` and ``embedding``. Each true neighbour is found with a chance of at
-    least ``target_recall``; with 1 the search is brute force. Ties go to the smaller id, and the row
+    least ``target_recall``; 1 means brute force. Ties go to the smaller id, and the row
     with the query's own id is no candidate. Only vectors of equal length are compared.
 
     A row takes no part if its id is null, or its vector is null, empty, zero, or holds a null or
@@ -54,10 +54,12 @@ def nearest_neighbours(
     def tiles(rows: DataFrame, other: str, count: int):
         copies = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
         # Tiles are small to read and costly to search, so they must not be coalesced by size.
-        return copies.repartition(shuffle_partitions(spark), "block", "batch").groupBy("block", "batch")
+        placed = copies.repartition(shuffle_partitions(spark), "block", "batch")
+        return placed.groupBy("block", "batch")
 
     def search(block: pa.Table, batch: pa.Table) -> pa.Table:
-        return _search_tile(block.sort_by("vec_id"), batch.sort_by("vec_id"), k, target_recall, seed)
+        block, batch = block.sort_by("vec_id"), batch.sort_by("vec_id")
+        return _search_tile(block, batch, k, target_recall, seed)
 
     paired = tiles(vectors, "batch", n_batches).cogroup(tiles(queries, "block", n_blocks))
     found = paired.applyInArrow(search, "query_id bigint, vec_id bigint, score double")

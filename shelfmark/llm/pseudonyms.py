@@ -46,7 +46,7 @@ _ALPHABETS = (
     "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ",
 )
 
-_DATE_LAYOUTS = ("yyyy-MM-dd", "MM/dd/yyyy", "dd.MM.yyyy")
+_DATE_LAYOUTS = {"-": "yyyy-MM-dd", "/": "MM/dd/yyyy", ".": "dd.MM.yyyy"}
 # The years 1900 to 2099 have 17 times 4297 days.
 _FIRST_DAY, _DAY_RADICES = datetime.date(1900, 1, 1), [17, 4297]
 # The first value and the number of values of an octet with one, two and three digits.
@@ -105,7 +105,7 @@ def feistel(digits: Column, radices: Column, key: str) -> Column:
 
     def one_round(state: Column, number: Column) -> Column:
         other_half = F.filter(state, lambda _, place: place % 2 != number % 2)
-        parts = (F.lit(key), number, radices.cast("array<string>"), other_half.cast("array<string>"))
+        parts = F.lit(key), number, F.concat(radices, other_half).cast("array<string>")
 
         def add(seed: Column, digit: Column, place: Column) -> Column:
             pad = F.conv(F.sha2(F.concat_ws(",", seed, place), 256).substr(1, 15), 16, 10)
@@ -159,7 +159,9 @@ def _iban(value: Column, permute: Permute) -> Column:
     def with_checksum(body: Column) -> Column:
         symbols = _characters(F.concat(F.replace(body, F.lit(" ")), country, F.lit("00")))
         remainder = F.aggregate(
-            symbols, F.lit(0), lambda r, symbol: F.concat(r, F.conv(symbol, 36, 10)).cast("int") % 97
+            symbols,
+            F.lit(0),
+            lambda so_far, symbol: F.concat(so_far, F.conv(symbol, 36, 10)).cast("int") % 97,
         )
         return F.concat(country, F.lpad(98 - remainder, 2, "0"), body)
 
@@ -198,7 +200,8 @@ def _date(value: Column, permute: Permute) -> Column:
         new_day = F.date_add(F.lit(_FIRST_DAY), _let(new, lambda two: two[0] * low + two[1]))
         return F.when(day.isNotNull(), F.call_function("date_format", new_day, layout))
 
-    layout = F.coalesce(*(F.when(value.contains(one.strip("yMd")[0]), one) for one in _DATE_LAYOUTS))
+    fitting = (F.when(value.contains(mark), layout) for mark, layout in _DATE_LAYOUTS.items())
+    layout = F.coalesce(*fitting)
     year, month, day = (
         F.substr(value, F.instr(layout, field), F.lit(len(field))) for field in ("yyyy", "MM", "dd")
     )

@@ -41,7 +41,7 @@ def shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
 
 
 def signatures(sets: list[np.ndarray], n_slots: int) -> np.ndarray:
-    """One row of ``n_slots`` values per set. Two rows agree in a slot with their sets' Jaccard odds.
+    """One row of ``n_slots`` values per set. Two rows agree as often as their sets overlap.
 
     Every element shuffles the slots in its own way, and offers the slot of rank ``j`` the value
     ``j`` plus a random fraction; the fraction is the low half of the number. A slot keeps its least

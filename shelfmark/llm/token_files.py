@@ -1,7 +1,7 @@
 """A corpus as one stream of token ids, stored in Simple-8b words.
 
 ``frames/`` holds the stream, in files whose names sort in its order. A frame is a run of whole
-documents: their ids and lengths, the coded words, the escapes, and the offsets of each block. Frames
+documents: their ids and lengths, the coded words, the escapes, and each block's offsets. Frames
 are rows of uncompressed Parquet, so that Spark commits them on any storage and a task that is run
 again leaves nothing twice. ``manifest/`` is written last, and says where each file's ids start.
 """

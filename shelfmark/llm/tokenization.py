@@ -18,7 +18,8 @@ TEXT_BYTES = 4 << 20
 
 # Bounds the memory that a worker spends on words it has already encoded.
 _REMEMBERED_BYTES = 48 << 20
-_WORDS_PER_CALL = 256
+_WORDS_PER_TEXT = 256
+_BYTES_PER_CALL = 128 << 10
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -94,13 +95,14 @@ class Encoder:
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         encode = functools.partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        encoded = (one for rows in chunks(texts, 1 << 17) for one in encode(texts[rows].to_pylist()))
+        batches = (texts[rows].to_pylist() for rows in chunks(texts, _BYTES_PER_CALL))
+        encoded = (one for batch in batches for one in encode(batch))
         return pa.array([array("I", one.ids).tobytes() for one in encoded], pa.large_binary())
 
     def _encode_joined(self, words: pa.Array) -> pa.Array:
         """Encode many words as one text, and tell their ids apart by the bytes that they cover."""
         data, edges = utf8_bytes(words)
-        texts = cut_bytes(data, np.append(edges[::_WORDS_PER_CALL], edges[-1]), pa.large_string())
+        texts = cut_bytes(data, np.append(edges[::_WORDS_PER_TEXT], edges[-1]), pa.large_string())
         ids, _ = utf8_bytes(self._encode_each(texts))
         covered = edges_of(self._bytes_of_id[ids.view(np.uint32)])
         return cut_bytes(ids, 4 * np.searchsorted(covered, edges))
