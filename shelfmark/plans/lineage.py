@@ -1,16 +1,21 @@
 """Computing an intermediate result once."""
 
+import functools
+from collections.abc import Callable
 from typing import Any
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.session import BROADCAST_BYTES, setting
-from shelfmark.sources.folders import new_temporary_folder
+from shelfmark.sources.folders import TemporaryFolder, temporary_scope
 
 # What a row and each of its cells take in a broadcast hash table, apart from their text.
 _ROW_BYTES, _CELL_BYTES = 48, 8
 
+_folder_of: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage by writing the rows to the shared folder and reading them back.
@@ -18,10 +23,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result survives the loss of any executor. Being Parquet, it also gives later steps column
     pruning and a true size to choose joins by.
     """
-    spark = rows.sparkSession
-    path = f"{new_temporary_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, TemporaryFolder(rows.sparkSession))
+
+
+def release(*results: DataFrame) -> None:
+    """Free materialized results that nothing will read again."""
+    for rows in results:
+        _folder_of.pop(rows).remove()
+
+
+def keeping_only_the_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function so that its result is materialized and its intermediates are freed."""
+
+    @functools.wraps(compute)
+    def compute_and_store(*args: Any, **kwargs: Any) -> DataFrame:
+        folder = TemporaryFolder(SparkSession.active())
+        with temporary_scope():
+            return _store(compute(*args, **kwargs), folder)
+
+    return compute_and_store
 
 
 def materialize_and_measure(
@@ -44,14 +64,25 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     Left alone, Spark learns that an aggregate is small only after shuffling the other side too.
     """
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    overhead = F.lit(_ROW_BYTES + _CELL_BYTES * len(rows.columns)).cast("bigint")
-    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), overhead)
+    spark = rows.sparkSession
+    lengths = (F.zeroifnull(F.octet_length(name)) for name in _columns_of_any_length(rows))
+    row_bytes = sum(lengths, F.lit(_fixed_bytes(rows)).cast("bigint"))
     stored, measured = materialize_and_measure(rows, n_bytes=F.sum(row_bytes))
-    is_small = (measured["n_bytes"] or 0) <= setting(rows.sparkSession, BROADCAST_BYTES)
+    is_small = (measured["n_bytes"] or 0) <= setting(spark, BROADCAST_BYTES)
     return F.broadcast(stored) if is_small else stored
 
 
+def key_set(keys: DataFrame) -> DataFrame:
+    """The side of a semi or anti join, from keys that are cheap to read and may repeat.
+
+    Numbers that are few enough to broadcast need only be counted, not stored and measured.
+    """
+    most_rows = setting(keys.sparkSession, BROADCAST_BYTES) // _fixed_bytes(keys)
+    if not _columns_of_any_length(keys) and keys.count() <= most_rows:
+        return F.broadcast(keys)
+    return broadcast_if_small(keys.distinct())
+
+
 def evaluate_once(value: Column) -> Column:
     """Select a costly expression so that it runs once per row.
 
@@ -59,3 +90,18 @@ def evaluate_once(value: Column) -> Column:
     through a generator, so the value is passed through one.
     """
     return F.explode(F.array(value))
+
+
+def _store(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    rows.write.parquet(f"{folder.path}/rows")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _folder_of[stored] = folder
+    return stored
+
+
+def _columns_of_any_length(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+
+
+def _fixed_bytes(rows: DataFrame) -> int:
+    return _ROW_BYTES + _CELL_BYTES * len(rows.columns)

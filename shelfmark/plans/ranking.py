@@ -1,11 +1,11 @@
 """Picking the first rows of a table, of each group, or of lists that many callers ask for."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfmark.plans.lineage import materialize, materialize_and_count
+from shelfmark.plans.lineage import materialize, materialize_and_measure
 from shelfmark.plans.ordered import Order, number_rows
 from shelfmark.plans.skew import lookup_join, tile_side, tiled_join
 from shelfmark.session import ROWS_PER_TASK, setting
@@ -31,7 +31,7 @@ def first_rows(rows: DataFrame, order: Order, limit: int | None) -> DataFrame:
     Only a result that is known to suit one task is numbered in one.
     """
     if limit is None:
-        rows, limit = materialize_and_count(rows)
+        limit = rows.count()
     if limit > setting(rows.sparkSession, ROWS_PER_TASK):
         return _up_to(number_rows(rows, [], order), limit).orderBy("position")
     position = F.row_number().over(Window.orderBy(*order))
@@ -55,6 +55,26 @@ def longest_cheap_limit(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
 
 
+def short_and_long_apart(
+    callers: DataFrame, answer: Callable[[DataFrame, int], DataFrame]
+) -> DataFrame:
+    """Call ``answer`` with some callers and their longest ``limit``, and return all the answers.
+
+    A long limit needs whole lists ranked. Such callers are answered on their own, so that the lists
+    of all others are still cut short before the shuffle.
+    """
+    limit, cheap = F.col("limit"), longest_cheap_limit(callers.sparkSession)
+    callers, longest = materialize_and_measure(
+        callers,
+        short=F.max(F.when(limit <= cheap, limit)),
+        long=F.max(F.when(limit > cheap, limit)),
+    )
+    answers = answer(callers.where(limit <= cheap), longest["short"] or 0)
+    if longest["long"] is None:
+        return answers
+    return answers.unionByName(answer(callers.where(limit > cheap), longest["long"]))
+
+
 def take_heads(
     callers: DataFrame,
     lists: DataFrame,

@@ -7,8 +7,10 @@ again sends every row to the same place. Where no key is hot, the plan is the pl
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -70,22 +72,10 @@ def find_hot_keys(
     every row is processed whatever they say. ``max_rows``, a known bound on the table's size, may
     spare the search.
     """
-    spark = rows.sparkSession
-    threshold = threshold or setting(spark, ROWS_PER_TASK)
+    threshold = threshold or setting(rows.sparkSession, ROWS_PER_TASK)
     if max_rows is not None and max_rows <= threshold:
         return HotKeys(keys, {})
-    fraction = min(1.0, _SAMPLED_PER_TASK / threshold)
-    heaviest = (
-        rows.select(F.xxhash64(*keys).alias("hash"))
-        .sample(fraction, seed=0)
-        .groupBy("hash")
-        .agg(F.ceil(F.count("*") / (fraction * threshold)).alias("parts"))
-        .where(F.col("parts") > 1)
-        .orderBy(F.desc("parts"))
-        .take(MAX_HOT_KEYS)
-    )
-    most_parts = 4 * shuffle_partitions(spark)
-    return HotKeys(keys, {row.hash: min(row.parts, most_parts) for row in heaviest})
+    return _costliest_keys([rows], keys, threshold)[0]
 
 
 def lookup_join(
@@ -109,6 +99,31 @@ def lookup_join(
     return salted.join(hot.replicate(lookup, "_salt"), [*keys, "_salt"], how).drop("_salt")
 
 
+@contextmanager
+def repeated_lookups(
+    rows: DataFrame, keys: Sequence[str], *, row_id: str
+) -> Iterator[Callable[..., DataFrame]]:
+    """Give a ``lookup_join`` of stored rows that takes ``lookup`` and ``how``, for use in a loop.
+
+    The rows are shuffled and sorted once and then cached, so each join moves only the other side.
+    What a lost executor held is rebuilt from the stored rows.
+    """
+    spark, n_rows = rows.sparkSession, rows.count()
+    hot = find_hot_keys(rows, keys, max_rows=n_rows)
+    on = [*keys, "_salt"] if hot else list(keys)
+    n_tasks = min(shuffle_partitions(spark), 1 + n_rows // setting(spark, ROWS_PER_TASK))
+    salted = hot.scatter(rows, row_id, "_salt") if hot else rows
+    placed = salted.repartition(n_tasks, *on).sortWithinPartitions(*on).persist()
+
+    def join(lookup: DataFrame, how: str = "inner") -> DataFrame:
+        return placed.join(hot.replicate(lookup, "_salt") if hot else lookup, on, how).drop("_salt")
+
+    try:
+        yield join
+    finally:
+        placed.unpersist()
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], *, left_id: str, right_id: str
 ) -> DataFrame:
@@ -117,8 +132,7 @@ def tiled_join(
     The matches of such a key are cut into a grid, and each tile is joined on its own. Both inputs
     are read twice, so materialize those that are costly to compute.
     """
-    side = tile_side(left.sparkSession)
-    hot_left, hot_right = find_hot_keys(left, keys, side), find_hot_keys(right, keys, side)
+    hot_left, hot_right = _costliest_keys([left, right], keys, tile_side(left.sparkSession))
     tile = []
     if hot_left:
         left, right = hot_left.scatter(left, left_id, "_row"), hot_left.replicate(right, "_row")
@@ -163,5 +177,32 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _costliest_keys(
+    sides: Sequence[DataFrame], keys: Sequence[str], threshold: int
+) -> list[HotKeys]:
+    """The hot keys of each side of a join. Those that make the most matches come first."""
+    fraction = min(1.0, _SAMPLED_PER_TASK / threshold)
+    samples = (
+        rows.select(F.xxhash64(*keys).alias("hash"), F.lit(side).alias("side")).sample(fraction, 0)
+        for side, rows in enumerate(sides)
+    )
+    sizes = [F.count_if(F.col("side") == side) / fraction for side in range(len(sides))]
+    n_parts = (F.ceil(size / threshold) for size in sizes)
+    cost = math.prod(F.greatest(size, F.lit(1)) for size in sizes)
+    costliest = (
+        reduce(DataFrame.union, samples)
+        .groupBy("hash")
+        .agg(F.array(*n_parts).alias("parts"), cost.alias("cost"))
+        .where(F.array_max("parts") > 1)
+        .orderBy(F.desc("cost"))
+        .take(MAX_HOT_KEYS)
+    )
+    most = 4 * shuffle_partitions(sides[0].sparkSession)
+    return [
+        HotKeys(keys, {key: min(n[side], most) for key, n, _ in costliest if n[side] > 1})
+        for side in range(len(sides))
+    ]
+
+
 def _keep_apart(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

@@ -1,10 +1,12 @@
 """The few file-system calls the library needs, on any storage that Spark can read."""
 
+import json
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -18,21 +20,31 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+class TemporaryFolder:
+    """A new folder that is removed when the ``temporary_scope`` or the application ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.path = new_folder(spark, "temporary")
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        if scope := _scope.get():
+            scope.callback(self.remove)
+        else:
+            self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove it now."""
+        self._file_system.delete(self._location, True)
+
+
 def new_temporary_folder(spark: SparkSession) -> str:
-    """Make a new folder that is removed when the ``temporary_scope`` or the application ends."""
-    folder = new_folder(spark, "temporary")
-    file_system, path = _resolve(spark, folder)
-    file_system.mkdirs(path)
-    if scope := _scope.get():
-        scope.callback(file_system.delete, path, True)
-    else:
-        file_system.deleteOnExit(path)
-    return folder
+    """The path of a new ``TemporaryFolder``."""
+    return TemporaryFolder(spark).path
 
 
 @contextmanager
 def temporary_scope() -> Iterator[None]:
-    """Remove the temporary folders made inside the block as soon as it ends."""
+    """Remove the temporary folders made inside a block, or a decorated function, when it ends."""
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield
@@ -61,6 +73,31 @@ def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
+def write_note(spark: SparkSession, location: str, **values: Any) -> None:
+    """Store a few named values as one line of JSON in a new file, which appears only when whole."""
+    folder, _, name = location.rpartition("/")
+    file_system, unfinished = _resolve(spark, f"{folder}/.{uuid.uuid4().hex}-{name}")
+    stream = file_system.create(unfinished)
+    try:
+        stream.write(f"{json.dumps(values)}\n".encode())
+    finally:
+        stream.close()
+    if not file_system.rename(unfinished, _resolve(spark, location)[1]):
+        raise OSError(f"could not write {location}")
+
+
+def read_note(spark: SparkSession, location: str) -> dict[str, Any]:
+    """The values that ``write_note`` stored, or none if there is no such file."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path):
+        return {}
+    stream = file_system.open(path)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def escape_glob(location: str) -> str:
     """Make a path stand for itself where Spark would read it as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)

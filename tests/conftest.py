@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from shelfmark.plans import lineage
 from shelfmark.session import SHARED_DIR, build_session
 from tests.awkward_catalog import awkward_tables
 from tests.helpers import AS_IF_HUGE, configured, write_tables
@@ -27,6 +28,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -50,6 +53,20 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def stored_sizes(monkeypatch):
+    """The row count of every intermediate result that is stored while a test runs."""
+    sizes, store = [], lineage._store
+
+    def store_and_count(rows, folder):
+        stored = store(rows, folder)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(lineage, "_store", store_and_count)
+    return sizes
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Make a few rows take the paths that are meant for very large, skewed tables."""

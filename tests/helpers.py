@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 
 from shelfmark import session
 from shelfmark.schemas import TABLE_COLUMNS
+from shelfmark.sources import folders
 
 AS_IF_HUGE = {
     session.ROWS_PER_TASK: "3",
@@ -88,6 +89,26 @@ def tuples(rows, *columns):
     return [tuple(row) for row in (rows.select(*columns) if columns else rows).collect()]
 
 
+def rows_made_by(rows, node_name):
+    """How many rows the plan nodes with a word in their name gave, once ``rows`` is collected."""
+
+    def count(node):
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return count(node.plan())
+        own = node.metrics().apply("numOutputRows").value() if node_name in name else 0
+        return own + sum(count(children.apply(index)) for index in range(children.size()))
+
+    return count(rows._jdf.queryExecution().executedPlan())
+
+
+def temporary_folders(spark):
+    """The intermediate results that lie in the shared folder."""
+    return set(folders.find(spark, session.shared_dir(spark), "temporary-*"))
+
+
 def run_duckdb(data_dir, sql):
     """The result of a query over the tables in a folder, as an Arrow table."""
     with duckdb.connect() as connection:

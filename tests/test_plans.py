@@ -58,6 +58,24 @@ def test_tiled_join_finds_each_pair_once_and_spreads_them(rows):
     assert largest_share_of_a_task(tiled) < 0.25
 
 
+def test_of_too_many_hot_keys_those_with_the_most_matches_are_split(spark, rows, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
+    lopsided = spark.range(3000, 5000).select(F.lit(-1).cast("bigint").alias("key"), "id")
+    left = rows.select("key", "id").union(lopsided)
+    right = left.replace(-1, -2, "key").toDF("key", "other")
+    tiled = skew.tiled_join(left, right, ["key"], left_id="id", right_id="other")
+    assert largest_share_of_a_task(tiled) < 0.25
+
+
+def test_repeated_lookups_shuffle_only_the_other_side(spark, rows):
+    lookup = spark.range(150).select((F.col("id") + 0).alias("key"))
+    with skew.repeated_lookups(rows, ["key"], row_id="id") as join:
+        joined = join(lookup)
+        assert_same_rows(tuples(joined), tuples(rows.join(lookup, "key")))
+        plan = joined._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert "Exchange" not in plan.partition("InMemoryTableScan")[0]
+
+
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_numbering_equals_a_window(rows, keys):
     order = [F.desc_nulls_first("value"), "id"]
