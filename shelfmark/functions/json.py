@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 _MARK = "="
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 # A number in the place of a key is left alone, so that the parser still refuses it.
-_NUMBER = r"((?>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?))(?!\s*+:)"
+_NUMBER = r"(?<![0-9])((?>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?))(?!\s*+:)"
+# In a text that is cut off inside a string, every escaped quote would start a search to its end.
+_STRINGS_ARE_CLOSED = rf'\A(?:[^"]++|{_STRING})*+\z'
 
 _PARSER_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -25,7 +27,8 @@ _PARSER_OPTIONS = {
 
 def read_object(text: Column, keys: Iterable[str]) -> Column:
     """Parse the given top-level keys. Pass the result to ``is_object``, ``has`` and ``scalar``."""
-    marked = F.regexp_replace(text, f"{_STRING}|{_NUMBER}", f'"{_MARK}$1$2"')
+    closed = F.when(text.rlike(_STRINGS_ARE_CLOSED), text)
+    marked = F.regexp_replace(closed, f"{_STRING}|{_NUMBER}", f'"{_MARK}$1$2"')
     # Only a text that is exactly one value leaves the unmarked closing item in second place.
     framed = F.concat(F.lit('{"items":['), marked, F.lit(',{"closing":true}]}'))
     members = ", ".join(f"`{_MARK}{key}`: string" for key in keys)

@@ -7,6 +7,7 @@ from shelfmark.functions.text import if_matches
 
 # Stricter than a cast, which also takes outer spaces, "NaN", "Infinity", "1d" and "0x1p3".
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_PARTS = r"\A[+-]?([0-9]*+)\.?([0-9]*+)[eE]?(.*)"
 
 
 def to_double(text: Column) -> Column:
@@ -19,15 +20,14 @@ def to_bigint(text: Column) -> Column:
     """A decimal number truncated toward zero; null if it is none or does not fit 64 bits.
 
     Digits are read exactly. The double only sorts out the magnitude, so that an extreme exponent
-    never reaches decimal arithmetic.
+    is never written out.
     """
     magnitude = F.abs(if_matches(text, _DECIMAL).try_cast("double"))
-    exact = (
-        F.when(~text.rlike("[eE]"), F.regexp_replace(text, r"\.[0-9]*", ".0"))
-        .when(magnitude < 1, "0")
-        .otherwise(text)
-    )
-    return F.when(magnitude < 1e19, exact).try_cast("decimal(38,18)").try_cast("bigint")
+    whole, fraction, exponent = (F.regexp_extract(text, _PARTS, group) for group in (1, 2, 3))
+    n_whole = F.length(whole) + F.zeroifnull(exponent.try_cast("int"))
+    sign = F.when(text.startswith("-"), "-0").otherwise("0")
+    truncated = F.concat(sign, F.rpad(F.concat(whole, fraction), n_whole, "0"))
+    return F.when(magnitude < 1, 0).when(magnitude < 1e19, truncated.try_cast("bigint"))
 
 
 def round_to_tenth(number: Column) -> Column:

@@ -1,10 +1,12 @@
 """Very long cells are processed whole. Their text is made up for the test."""
 
 import json
+import time
 
 import pytest
 
 from shelfmark.jobs import editing, loading, network, quality, querying, reports
+from shelfmark.sources.snapshots import read_snapshot
 from tests.helpers import assert_matches_sql, at, tuples, write_tables
 from tests.stated_results import SQL_OF_JOB
 
@@ -54,3 +56,16 @@ def test_phrases_are_counted_to_the_end_of_a_long_text(spark, tmp_path):
     data_dir = write_tables(tmp_path, reviews=[{"commentaire": body}])
     found = tuples(reports.approx_frequent_review_phrases(spark, data_dir), "phrase", "n_total")
     assert sorted(found) == [("made well", N_WORDS + 2_001), ("well made", N_WORDS + 2_001)]
+
+
+@pytest.mark.parametrize(
+    "body",
+    ['{"description":"' + '6\\" toy ' * 250_000, "{" + "7" * 2_000_000 + ": 1}"],
+    ids=["cut off among escaped quotes", "digits for a key"],
+)
+def test_a_long_broken_body_is_quarantined_in_linear_time(spark, tmp_path, body):
+    data_dir = write_tables(tmp_path, product_edits=[{"route": "add", "body": body, **LOGGED}])
+    started = time.monotonic()
+    editing.conform_products(spark, data_dir, out_dir=data_dir)
+    assert time.monotonic() - started < 60
+    assert tuples(read_snapshot(spark, f"{data_dir}/rejected_records")) == [(0, body, "body")]

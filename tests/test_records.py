@@ -23,6 +23,8 @@ def test_strings_and_numbers_stand_for_each_other(spark):
         '{"uniq_id": "true", "product_name": "[1]"}': {"uniq_id": "true", "product_name": "[1]"},
         '{"uniq_id": "", "type_stock": "=\\"7\\":\\n"}': {"uniq_id": "", "type_stock": '="7":\n'},
         '{"price": "2.5e0", "stock": -2.7}': {"price": 2.5, "stock": -2},
+        '{"stock": 1.9999999999999999999e0}': {"stock": 1},
+        '{"stock": -0.0090071992547409939e18}': {"stock": -9007199254740993},
         '{"stock": 9007199254740993}': {"stock": 9007199254740993},
         ' {"Price": 1, "meta": {"price": 2}, "closing": 3, "stock": null}\n': {},
         '{"price": 1, "price": 2}': {"price": 2.0},
