@@ -10,14 +10,23 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.models import categories, prices, recommendations, review_scores, segments, topics
-from shelfmark.sources.folders import output_folder
+from shelfmark.models import (
+    categories,
+    prices,
+    recommendations,
+    review_scores,
+    segments,
+    similar,
+    topics,
+)
+from shelfmark.sources.folders import output_folder, temporary_scope
 from shelfmark.sources.snapshots import write_snapshot
 from shelfmark.sources.tables import DataDir, read_table
 
 _log = logging.getLogger(__name__)
 
 
+@temporary_scope()
 def predict_review_scores(
     spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
 ) -> DataFrame:
@@ -26,6 +35,7 @@ def predict_review_scores(
     return _store(predictions, review_scores.evaluate_review_scores, out_dir, "predicted_scores")
 
 
+@temporary_scope()
 def predict_categories(
     spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
 ) -> DataFrame:
@@ -34,6 +44,7 @@ def predict_categories(
     return _store(predictions, categories.evaluate_categories, out_dir, "predicted_categories")
 
 
+@temporary_scope()
 def estimate_missing_prices(
     spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
 ) -> DataFrame:
@@ -42,6 +53,7 @@ def estimate_missing_prices(
     return _store(estimates, prices.evaluate_prices, out_dir, "estimated_prices")
 
 
+@temporary_scope()
 def recommend_products(
     spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None, limit: int = 10
 ) -> DataFrame:
@@ -52,11 +64,21 @@ def recommend_products(
     return _store(recommended, evaluate, out_dir, "recommendations")
 
 
+@temporary_scope()
+def similar_products(
+    spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None, limit: int = 5
+) -> DataFrame:
+    """Find for every product the others whose text is most alike, to offer as alternatives."""
+    neighbours = similar.similar_products(read_table(spark, data_dir, "produits"), limit)
+    return write_snapshot(neighbours, f"{output_folder(spark, out_dir)}/similar_products")
+
+
 def segment_sellers(spark: SparkSession, data_dir: DataDir, *, n_segments: int = 4) -> DataFrame:
     """Cluster sellers by size of range, price class and price level against rivals."""
     return segments.segment_sellers(read_table(spark, data_dir, "vendeurs"), n_segments)
 
 
+@temporary_scope()
 def question_topics(
     spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None, n_topics: int = 8
 ) -> DataFrame:

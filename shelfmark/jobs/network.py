@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.jobs.querying import FEATURED_PRODUCT
 from shelfmark.operators import links
-from shelfmark.sources.folders import output_folder
+from shelfmark.plans.lineage import keeping_only_the_result
+from shelfmark.sources.folders import output_folder, temporary_scope
 from shelfmark.sources.snapshots import write_snapshot
 from shelfmark.sources.tables import DataDir, read_table
 
 
+@temporary_scope()
 def related_product_links(
     spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
 ) -> DataFrame:
@@ -22,21 +24,25 @@ def category_cross_sell(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return links.category_cross_sell(read_table(spark, data_dir, "produits"))
 
 
+@keeping_only_the_result
 def also_bought_rank(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Rank products by how central they are in the also-bought network."""
     return links.also_bought_rank(_network(spark, data_dir))
 
 
+@keeping_only_the_result
 def product_families(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Group products into families connected by also-bought links."""
     return links.product_families(_network(spark, data_dir))
 
 
+@keeping_only_the_result
 def also_bought_communities(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Split the also-bought network into tight groups of products that sell together."""
     return links.also_bought_communities(_network(spark, data_dir))
 
 
+@keeping_only_the_result
 def hops_to_product(
     spark: SparkSession, data_dir: DataDir, *, product_id: str = FEATURED_PRODUCT
 ) -> DataFrame:

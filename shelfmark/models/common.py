@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.plans.lineage import materialize_and_measure
+from shelfmark.plans.lineage import materialize_and_measure, release
 
 # One row in this many is kept out of training, to measure the model on.
 HOLD_OUT_EVERY = 5
@@ -14,7 +14,10 @@ HOLD_OUT_EVERY = 5
 # Hashing fixes the size of a model, however large the vocabulary grows.
 HASHED_FEATURES = 1 << 16
 
-_MAX_ITERATIONS = 20
+# Fitting goes on until a step changes the result by less than this part of it.
+TOLERANCE = 1e-4
+
+_NO_ITERATION_LIMIT = 2**31 - 1
 _POINTS_PER_PARTITION = 500_000
 _MIN_PARTITIONS = 4
 
@@ -32,9 +35,10 @@ def ridge_estimates(rows: DataFrame, penalty: float) -> DataFrame:
     """
     hasher = HashingTF(inputCol="terms", outputCol="counts", numFeatures=HASHED_FEATURES)
     featured = Normalizer(inputCol="counts", outputCol="features").transform(hasher.transform(rows))
-    # Fitting and applying take several passes, and none of them should tokenise the text again.
-    points, labels = materialize_and_measure(
-        featured.drop("terms", "counts"),
+    points = featured.drop("terms", "counts")
+    # Fitting takes several passes, and none of them should tokenise the text again.
+    training, labels = materialize_and_measure(
+        points.where(F.isnotnull("label")).select("features", "label"),
         count=F.count("label"),
         lowest=F.min("label"),
         highest=F.max("label"),
@@ -42,20 +46,31 @@ def ridge_estimates(rows: DataFrame, penalty: float) -> DataFrame:
     )
     lowest, highest = (F.lit(labels[end]).cast("double") for end in ("lowest", "highest"))
     if labels["lowest"] == labels["highest"]:
+        release(training)
         return points.withColumn("estimate", lowest)
     # MLlib divides the penalty by the deviation of the labels, which is undone here.
     strength = penalty * labels["deviation"] / labels["count"]
     regression = LinearRegression(
-        regParam=strength, standardization=False, solver="l-bfgs", maxIter=_MAX_ITERATIONS
+        regParam=strength,
+        standardization=False,
+        solver="l-bfgs",
+        tol=TOLERANCE,
+        maxIter=_NO_ITERATION_LIMIT,
     )
-    model = regression.fit(points.where(F.isnotnull("label")))
+    model = regression.fit(training)
+    release(training)
     return model.transform(points).withColumn(
         "estimate", F.least(F.greatest("prediction", lowest), highest)
     )
 
 
 def fit_k_means(
-    points: DataFrame, k: int, row_id: str, n_points: int, starts: int = 1
+    points: DataFrame,
+    k: int,
+    row_id: str,
+    n_points: int,
+    starts: int = 1,
+    distance: str = "euclidean",
 ) -> KMeansModel:
     """Cluster about ``n_points`` rows by their ``features``, with the same result every time.
 
@@ -65,7 +80,8 @@ def fit_k_means(
     partitions = max(_MIN_PARTITIONS, n_points // _POINTS_PER_PARTITION)
     narrow = points.select(row_id, "features")
     arranged = narrow.repartition(partitions, row_id).sortWithinPartitions(row_id)
-    models = [KMeans(k=k, seed=seed).fit(arranged) for seed in range(starts)]
+    k_means = KMeans(k=k, distanceMeasure=distance, tol=TOLERANCE, maxIter=_NO_ITERATION_LIMIT)
+    models = [k_means.setSeed(seed).fit(arranged) for seed in range(starts)]
     return min(models, key=lambda model: float(f"{model.summary.trainingCost:.6g}"))
 
 

@@ -13,15 +13,20 @@ from shelfmark.models.common import evaluation
 from shelfmark.operators.graphs import modularity_communities
 from shelfmark.operators.reviews import signed_reviews
 from shelfmark.operators.summaries import stack
-from shelfmark.plans.lineage import materialize, materialize_and_measure
-from shelfmark.plans.ranking import first_per_group, take_heads
+from shelfmark.plans.lineage import key_set, materialize
+from shelfmark.plans.ranking import (
+    first_per_group,
+    longest_cheap_limit,
+    short_and_long_apart,
+    take_heads,
+)
 from shelfmark.plans.skew import find_hot_keys, lookup_join
 
 # A reviewer with this many products has the latest one held out.
 MIN_PRODUCTS_TO_HOLD_OUT = 3
 
-# More passes would merge niches into groups too broad to say much about a reviewer.
-_CLUSTERING_PASSES = 2
+# Plain modularity, at 1, would merge niches into groups too broad to say much about a reviewer.
+RESOLUTION = 5.0
 
 _PAIR = ["reviewer", "uniq_id"]
 
@@ -90,7 +95,7 @@ def _interest_groups(training: DataFrame) -> DataFrame:
         .select(F.col("uniq_id").alias("source"), "target", F.lit(1).alias("weight"))
         .where(F.col("source") != F.col("target"))
     )
-    communities = modularity_communities(edges, _CLUSTERING_PASSES)
+    communities = modularity_communities(edges, RESOLUTION)
     groups = communities.withColumnRenamed("vertex", "uniq_id")
     grouped = _audiences(training).join(groups, "uniq_id", "left")
     products = materialize(grouped.withColumn("group", F.coalesce("group", "uniq_id")))
@@ -111,15 +116,17 @@ def _popular(known: DataFrame, audiences: DataFrame, limit: int) -> DataFrame:
 
 def _heads_of_lists(known: DataFrame, products: DataFrame, limit: int) -> DataFrame:
     """For each reviewer and group they know, its most popular products, ``limit`` of them new."""
-    callers, measured = materialize_and_measure(
-        known.groupBy("reviewer", "group")
-        .agg(F.count("*").alias("n_known"))
-        .withColumn("limit", F.col("n_known") + limit),
-        longest=F.coalesce(F.max("limit"), F.lit(0)),
-    )
-    longest = measured["longest"]
-    lists = first_per_group(products, ["group"], [F.desc("audience"), "uniq_id"], longest)
-    return take_heads(callers, lists, ["group"], row_id="reviewer", longest=longest)
+
+    def answer(callers: DataFrame, longest: int) -> DataFrame:
+        listed = products
+        if longest > longest_cheap_limit(products.sparkSession):
+            asked_for = key_set(callers.select("group"))
+            listed = lookup_join(products, asked_for, ["group"], "left_semi", row_id="uniq_id")
+        lists = first_per_group(listed, ["group"], [F.desc("audience"), "uniq_id"], longest)
+        return take_heads(callers, lists, ["group"], row_id="reviewer", longest=longest)
+
+    counts = known.groupBy("reviewer", "group").agg(F.count("*").alias("n_known"))
+    return short_and_long_apart(counts.withColumn("limit", F.col("n_known") + limit), answer)
 
 
 def _best_new(candidates: DataFrame, training: DataFrame, limit: int) -> DataFrame:

@@ -1,53 +1,48 @@
 """Discovering what buyers ask about.
 
 A question is a sentence on one subject, too short for a model that mixes topics. So questions are
-clustered by the words that they use, and each cluster is named after its most typical words.
+clustered by the words that they use, and each cluster is named after its most typical words. Words
+are hashed, so the model has a fixed size and still learns from every word, however rare.
 """
 
-import numpy as np
-from pyspark.ml.clustering import KMeansModel
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import distinct_words
-from shelfmark.models.common import fit_k_means
+from shelfmark.models.common import HASHED_FEATURES, fit_k_means
 from shelfmark.operators.reviews import split_exchanges
-from shelfmark.plans.lineage import materialize_and_count
+from shelfmark.plans.lineage import materialize, materialize_and_measure
+from shelfmark.plans.ranking import first_per_group
 
-# The model describes questions by this many of the commonest words.
-VOCABULARY_SIZE = 5_000
 WORDS_PER_LABEL = 3
 
 
 def question_topics(questions: DataFrame, n_topics: int = 8) -> DataFrame:
     """Tag each exchange with a ``topic`` and its ``label``; null if it asks nothing."""
     stop_words = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
-    exchanges, n_exchanges = materialize_and_count(
+    has_words = F.size("terms") > 0
+    exchanges, measured = materialize_and_measure(
         split_exchanges(questions).select(
             "question_id",
             "uniq_id",
             F.isnotnull("answer").alias("answered"),
             F.array_except(distinct_words("question"), stop_words).alias("terms"),
-        )
+        ),
+        n_asking=F.count_if(has_words),
     )
-    columns = exchanges.drop("terms").columns
-    frequencies = exchanges.select(F.explode("terms").alias("word")).groupBy("word").count()
-    commonest = frequencies.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)
-    vocabulary = [row.word for row in commonest]
-    if not vocabulary:
-        no_topic = F.lit(None).cast("int")
-        topic, label = (F.lit(None).cast(kind) for kind in ("int", "string"))
-        return exchanges.select(*columns, topic.alias("topic"), label.alias("label"))
+    no_topic = {"topic": F.lit(None).cast("int"), "label": F.lit(None).cast("string")}
+    silent = exchanges.where(~has_words).drop("terms").withColumns(no_topic)
+    if not (n_asking := measured["n_asking"]):
+        return silent
 
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts")
-    counts = vectorizer.transform(exchanges)
-    points = Normalizer(inputCol="counts", outputCol="features").transform(counts)
-    has_words = F.size("terms") > 0
-    model = fit_k_means(points.where(has_words), n_topics, "question_id", n_exchanges, starts=3)
-    topic = F.when(has_words, F.col("prediction"))
-    label = F.get(F.lit(_labels(model, vocabulary)), topic)
-    return model.transform(points).select(*columns, topic.alias("topic"), label.alias("label"))
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES)
+    points = hasher.transform(exchanges.where(has_words))
+    model = fit_k_means(points, n_topics, "question_id", n_asking, starts=3, distance="cosine")
+    tagged = model.setPredictionCol("topic").transform(points)
+    # There is one label per topic.
+    labelled = tagged.join(F.broadcast(_labels(tagged, n_asking)), "topic", "left")
+    return labelled.select(*silent.columns).unionByName(silent)
 
 
 def summarise_topics(tagged: DataFrame) -> DataFrame:
@@ -58,11 +53,16 @@ def summarise_topics(tagged: DataFrame) -> DataFrame:
     )
 
 
-def _labels(model: KMeansModel, vocabulary: list[str]) -> list[str]:
-    """Name each cluster after the words in which its centre most exceeds the average centre."""
-    centres = np.array(model.clusterCenters())
-    typical = np.argsort(centres.mean(axis=0) - centres, kind="stable")[:, :WORDS_PER_LABEL]
-    return [
-        ", ".join(vocabulary[index] for index in indexes if centre[index] > 0)
-        for centre, indexes in zip(centres, typical, strict=True)
-    ]
+def _labels(tagged: DataFrame, n_tagged: int) -> DataFrame:
+    """Name each topic after the words whose share of its questions most exceeds that of all."""
+    # The empty word stands in every question, and so counts the questions of each topic.
+    word = F.explode(F.array_append("terms", "")).alias("word")
+    uses = materialize(tagged.select("topic", word).groupBy("topic", "word").count())
+    sizes = uses.where(F.col("word") == "").select("topic", F.col("count").alias("size"))
+    overall = uses.where(F.col("word") != "").groupBy("word").agg(F.sum("count").alias("total"))
+    share = F.col("count") / F.col("size")
+    order = [(share - F.col("total") / n_tagged).desc(), share.desc(), "word"]
+    compared = uses.join(overall, "word").join(F.broadcast(sizes), "topic")
+    typical = first_per_group(compared, ["topic"], order, WORDS_PER_LABEL)
+    words = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+    return typical.groupBy("topic").agg(F.array_join(words, ", ").alias("label"))

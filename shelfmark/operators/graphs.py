@@ -1,7 +1,8 @@
 """Graph algorithms as repeated joins and aggregations over a table of edges.
 
 Edges have the columns ``source`` and ``target``. Every pass ends in a stored table, so plans stay
-short and a lost executor costs one pass at most. Joins on a vertex are salted where it is a hub.
+short and a lost executor costs one pass at most. A pass is freed as soon as nothing needs it, and
+only the result outlives the algorithm. Joins on a vertex are salted where it is a hub.
 """
 
 import itertools
@@ -11,8 +12,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.plans.lineage import materialize, materialize_and_measure
-from shelfmark.plans.skew import HotKeys, find_hot_keys, lookup_join, tiled_join
+from shelfmark.operators.summaries import stack
+from shelfmark.plans.lineage import (
+    keeping_only_the_result,
+    materialize,
+    materialize_and_count,
+    materialize_and_measure,
+    release,
+)
+from shelfmark.plans.skew import HotKeys, find_hot_keys, lookup_join, repeated_lookups, tiled_join
 from shelfmark.session import ROWS_PER_TASK, setting
 
 _RANK_STEPS_PER_PASS = 6
@@ -21,10 +29,9 @@ _DOUBLINGS_PER_STAGE = 4
 _PASSES_PER_STAGE = 2**_DOUBLINGS_PER_STAGE
 # Lengthening walks may multiply their number by this much at most.
 _MAX_WALK_GROWTH = 8
-# Merging communities stops once a pass adds less modularity than this.
-_MIN_MODULARITY_GAIN = 0.05
 
 
+@keeping_only_the_result
 def page_rank(
     vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
 ) -> DataFrame:
@@ -34,31 +41,33 @@ def page_rank(
     solves ``mass = 1 + damping * inflow`` and scales once at the end. Mass only grows, and what it
     gained in the last step bounds what is still to come.
     """
-    hot = find_hot_keys(edges, ["source"])
     shares = edges.groupBy("source").agg((damping / F.count("*")).alias("share"))
-    weighted = materialize(lookup_join(edges, shares, ["source"], row_id="target", hot=hot))
+    weighted = materialize(lookup_join(edges, shares, ["source"], row_id="target"))
     share, gain, receiver = F.col("share"), F.col("gain"), F.col("target").alias("source")
     inflows = [
         (1 + F.sum(share * F.coalesce("mass", F.lit(1.0)))).alias("mass"),
         F.sum(share * gain).alias("gain"),
     ]
 
-    state = weighted.groupBy(receiver).agg(F.sum(share).alias("gain")).withColumn("mass", 1 + gain)
-    while True:
-        for _ in range(_RANK_STEPS_PER_PASS):
-            flows = lookup_join(weighted, state, ["source"], "left", row_id="target", hot=hot)
-            state = flows.groupBy(receiver).agg(*inflows)
-        state, gains = materialize_and_measure(
-            state, largest=F.max(gain), relative=F.max(gain / F.col("mass")), total=F.sum(gain)
-        )
-        if not gains["total"] or _missing_part(damping, **gains) < tolerance / (1 + tolerance):
-            break
-    masses = state.select(F.col("source").alias("vertex"), "mass")
+    first_gains = weighted.groupBy(receiver).agg(F.sum(share).alias("gain"))
+    stored, missing = materialize(first_gains.withColumn("mass", 1 + gain)), 1.0
+    with repeated_lookups(weighted, ["source"], row_id="target") as with_edges:
+        while missing >= tolerance / (1 + tolerance):
+            state = outdated = stored
+            for _ in range(_RANK_STEPS_PER_PASS):
+                state = with_edges(state, "left").groupBy(receiver).agg(*inflows)
+            stored, gains = materialize_and_measure(
+                state, largest=F.max(gain), relative=F.max(gain / F.col("mass")), total=F.sum(gain)
+            )
+            release(outdated)
+            missing = _missing_part(damping, **gains) if gains["total"] else 0.0
+    masses = stored.select(F.col("source").alias("vertex"), "mass")
     scored = vertices.join(masses, "vertex", "left").fillna(1.0, "mass")
     total = scored.agg(F.sum("mass")).scalar()
     return scored.withColumn("score", F.col("mass") / total).drop("mass")
 
 
+@keeping_only_the_result
 def shortest_paths_to(goals: DataFrame, edges: DataFrame) -> DataFrame:
     """``hops`` and the smallest ``next`` vertex for every ``vertex`` that can reach a goal.
 
@@ -66,32 +75,19 @@ def shortest_paths_to(goals: DataFrame, edges: DataFrame) -> DataFrame:
     pass. If the graph proves deep, edges are joined into longer walks, to cover many hops at once.
     """
     nowhere = F.lit(None).cast(goals.schema["vertex"].dataType)
-    new = F.lit(True).alias("is_new")
-    reached = goals.select(F.col("vertex").alias("source"), _route(F.lit(0), nowhere), new)
-    walks, stride = edges.select("source", "target", F.col("target").alias("next")), 1
-    hot = find_hot_keys(walks, ["target"])
-    for n_passes in itertools.count(1):
-        frontier = reached.where("is_new").select(F.col("source").alias("target"), "route.hops")
-        steps = lookup_join(walks, frontier, ["target"], row_id="source", hot=hot).select(
-            "source", _route(F.col("hops") + stride, F.col("next")), new
-        )
-        reached, measured = materialize_and_measure(
-            steps.unionByName(reached.withColumn("is_new", F.lit(False)))
-            .groupBy("source")
-            .agg(F.min("route").alias("route"), F.bool_and("is_new").alias("is_new")),
-            n_new=F.count_if("is_new"),
-        )
-        if not measured["n_new"]:
-            return reached.select(F.col("source").alias("vertex"), "route.*")
-        if n_passes % _PASSES_PER_STAGE == 0:
-            walks, stride = _lengthen_walks(walks, stride)
-            useful = lookup_join(walks, reached, ["source"], "left_anti", row_id="target")
-            walks = materialize(useful)
-            hot = find_hot_keys(walks, ["target"])
-            # A longer walk may end well behind the last frontier.
-            reached = reached.withColumn("is_new", new)
+    reached = materialize(goals.select(F.col("vertex").alias("source"), _route(F.lit(0), nowhere)))
+    walks, stride = materialize(edges.select("source", "target", F.col("target").alias("next"))), 1
+    while True:
+        frontiers = _search_one_stage(reached, walks, stride)
+        if len(frontiers) <= _PASSES_PER_STAGE:
+            return stack(frontiers).select(F.col("source").alias("vertex"), "route.*")
+        reached = materialize(stack(frontiers))
+        longer, stride = _lengthen_walks(walks, stride)
+        walks = materialize(lookup_join(longer, reached, ["source"], "left_anti", row_id="target"))
+        release(*frontiers, longer)
 
 
+@keeping_only_the_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``group`` for each ``vertex`` with an edge, equal exactly where a path joins two vertices.
 
@@ -111,29 +107,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .agg(F.min("least")["id"].alias("group"))
         )
         renamings.append(materialize(renaming))
-        graph = _Undirected.store(graph.renamed(renamings[-1]).where(~_is_loop()))
+        graph = graph.replaced_by(graph.renamed(renamings[-1]).where(~_is_loop()))
         if not graph.n_edges:
             return _compose(renamings, original)
 
 
-def modularity_communities(edges: DataFrame, max_passes: int | None = None) -> DataFrame:
+@keeping_only_the_result
+def modularity_communities(
+    edges: DataFrame, resolution: float = 1.0, tolerance: float = 1e-3
+) -> DataFrame:
     """A ``group`` for each ``vertex`` with an edge, chosen greedily to raise modularity.
 
     Edges are undirected and carry a whole-number ``weight``. Each pass merges communities with
     their best neighbours and contracts them into single vertices, so the graph keeps shrinking.
+    That goes on until modularity has converged to within ``tolerance``. A higher ``resolution``
+    gives smaller communities.
     """
     graph = original = _Undirected.of(edges)
-    degrees, modularity = _degrees_and_modularity(graph)
-    renamings = [_merge_with_best_neighbours(graph, degrees)]
-    while len(renamings) != max_passes:
-        graph, before = _Undirected.store(graph.renamed(renamings[-1])), modularity
-        degrees, modularity = _degrees_and_modularity(graph)
+    degrees, modularity = _degrees_and_modularity(graph, resolution)
+    renamings = []
+    while True:
+        renamings.append(_merge_with_best_neighbours(graph, degrees, resolution))
+        release(degrees)
+        graph, before = graph.replaced_by(graph.renamed(renamings[-1])), modularity
+        degrees, modularity = _degrees_and_modularity(graph, resolution)
         if modularity < before and len(renamings) > 1:
             renamings.pop()
-        if modularity < before + _MIN_MODULARITY_GAIN:
-            break
-        renamings.append(_merge_with_best_neighbours(graph, degrees))
-    return _compose(renamings, original)
+        if modularity < before + tolerance:
+            return _compose(renamings, original)
 
 
 @dataclass(frozen=True)
@@ -161,6 +162,12 @@ class _Undirected:
         hubs = find_hot_keys(edges, ["source"], max_rows=measured["n_edges"])
         return cls(edges, hubs=hubs, **measured)
 
+    def replaced_by(self, both_ways: DataFrame) -> "_Undirected":
+        """Store the next graph and free this one."""
+        following = self.store(both_ways)
+        release(self.edges)
+        return following
+
     def look_up(self, end: str, lookup: DataFrame, edges: DataFrame | None = None) -> DataFrame:
         """Join the edges to a table that has one row per vertex, in a column named like ``end``."""
         other = "target" if end == "source" else "source"
@@ -192,6 +199,24 @@ def _missing_part(damping: float, largest: float, relative: float, total: float)
     return min(largest, *(n * relative + total * damping ** (n + 1) for n in range(500)))
 
 
+def _search_one_stage(reached: DataFrame, walks: DataFrame, stride: int) -> list[DataFrame]:
+    """``reached``, and then what each pass adds to it. A pass writes only its own frontier.
+
+    The first pass starts from all that is reached, since a long walk may end anywhere in it.
+    """
+    frontiers = [reached]
+    with repeated_lookups(walks, ["target"], row_id="source") as with_walks:
+        for _ in range(_PASSES_PER_STAGE):
+            steps = with_walks(frontiers[-1].select(F.col("source").alias("target"), "route.hops"))
+            best = F.min(_route(F.col("hops") + stride, F.col("next"))).alias("route")
+            fresh = steps.groupBy("source").agg(best).join(stack(frontiers), "source", "left_anti")
+            frontier, n_fresh = materialize_and_count(fresh)
+            if not n_fresh:
+                break
+            frontiers.append(frontier)
+    return frontiers
+
+
 def _lengthen_walks(walks: DataFrame, stride: int) -> tuple[DataFrame, int]:
     """Join all walks of ``stride`` edges end to end, again and again while they stay few.
 
@@ -208,12 +233,13 @@ def _lengthen_walks(walks: DataFrame, stride: int) -> tuple[DataFrame, int]:
         if (n_joined or 0) > budget:
             break
         joined = tiled_join(heads, tails, ["middle"], left_id="source", right_id="target")
-        walks = materialize(joined.groupBy("source", "target").agg(F.min("next").alias("next")))
-        stride *= 2
+        longer = materialize(joined.groupBy("source", "target").agg(F.min("next").alias("next")))
+        release(walks)
+        walks, stride = longer, 2 * stride
     return walks, stride
 
 
-def _degrees_and_modularity(graph: _Undirected) -> tuple[DataFrame, float]:
+def _degrees_and_modularity(graph: _Undirected, resolution: float) -> tuple[DataFrame, float]:
     """Each vertex's share of all edge ends, and the modularity of the vertices as communities."""
     degree, total = F.col("degree"), F.lit(graph.total_weight)
     degrees, measured = materialize_and_measure(
@@ -221,19 +247,22 @@ def _degrees_and_modularity(graph: _Undirected) -> tuple[DataFrame, float]:
             (F.sum("weight") / total).alias("degree"),
             (F.sum(F.when(_is_loop(), F.col("weight")).otherwise(0)) / total).alias("inside"),
         ),
-        modularity=F.sum(F.col("inside") - degree * degree),
+        modularity=F.sum(F.col("inside") - resolution * degree * degree),
     )
     return degrees, measured["modularity"] or 0.0
 
 
-def _merge_with_best_neighbours(graph: _Undirected, degrees: DataFrame) -> DataFrame:
+@keeping_only_the_result
+def _merge_with_best_neighbours(
+    graph: _Undirected, degrees: DataFrame, resolution: float
+) -> DataFrame:
     """One pass of merging, as a renaming of all the graph's vertices.
 
     A vertex prefers the neighbour that adds the most modularity, or itself if none adds any. Two
     that prefer each other merge, and one that nobody prefers joins its choice. All others wait for
     the next pass, which keeps chains from collapsing into one group.
     """
-    expected = F.col("source_degree") * F.col("target_degree")
+    expected = resolution * F.col("source_degree") * F.col("target_degree")
     gain = F.col("weight") / F.lit(graph.total_weight) - expected
     # Both ends of an edge break ties alike, so the best edge around is always preferred by both.
     tie_breaker = F.xxhash64(F.least("source", "target"), F.greatest("source", "target"))
@@ -257,7 +286,7 @@ def _merge_with_best_neighbours(graph: _Undirected, degrees: DataFrame) -> DataF
     )
     own = centres.select(best.alias("vertex"), F.col("centre").alias("own"))
     joined = about_best(centres).join(own, "vertex", "left")
-    return materialize(joined.select(vertex, F.coalesce("own", "centre").alias("group")))
+    return joined.select(vertex, F.coalesce("own", "centre").alias("group"))
 
 
 def _compose(renamings: Sequence[DataFrame], graph: _Undirected) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.jobs import network, network_sql
 from shelfmark.operators import graphs
-from tests.helpers import arrow_tuples, frame, run_duckdb, tuples
+from tests.helpers import arrow_tuples, frame, run_duckdb, temporary_folders, tuples
 
 
 def edge_table(spark, edges):
@@ -112,3 +112,18 @@ def test_communities_of_the_sample_catalog_are_tight(spark, sample_dir, sample_l
 @pytest.mark.parametrize("job", [network.also_bought_rank, network.also_bought_communities])
 def test_an_empty_catalog_has_an_empty_network(spark, empty_dir, job):
     assert tuples(job(spark, empty_dir)) == []
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        network.also_bought_rank,
+        network.product_families,
+        network.also_bought_communities,
+        network.hops_to_product,
+    ],
+)
+def test_only_the_result_outlives_the_passes(spark, awkward_dir, job):
+    before = temporary_folders(spark)
+    assert tuples(job(spark, awkward_dir))
+    assert len(temporary_folders(spark) - before) == 1

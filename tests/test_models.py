@@ -5,12 +5,13 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.jobs import learning
-from shelfmark.jobs.shared_sql import trimmed_or_null
-from shelfmark.models import categories, prices, review_scores, segments
+from shelfmark.jobs.shared_sql import CURRENT_PRODUCTS, trimmed_or_null, words
+from shelfmark.models import categories, prices, review_scores, segments, topics
 from shelfmark.sources.snapshots import read_snapshot
 from shelfmark.sources.tables import read_table
 from tests.helpers import arrow_tuples, assert_matches_sql, run_duckdb, table, tuples
@@ -167,6 +168,44 @@ def test_topics_separate_the_kinds_of_question(spark, sample_dir, tmp_path):
     assert any("battery" in (row.label or "") for row in summary)
 
 
+def test_rare_words_decide_a_topic_however_large_the_vocabulary(spark):
+    subjects = {"battery charger": "b", "saddle pony": "s"}
+    rare = {
+        subject: [" ".join(f"{letter}{n + more}" for more in range(4)) for n in range(0, 8_000, 4)]
+        for subject, letter in subjects.items()
+    }
+    taught = [
+        (subject, f"{subject} {words}?")
+        for subject in rare
+        for words in 2 * (rare[subject] + rare[subject][:-50])
+    ]
+    asked = [(f"rare {subject}", f"{words}?") for subject in rare for words in rare[subject][-50:]]
+    rows = [{"uniq_id": subject, "conversation": text} for subject, text in taught + asked]
+    tagged = topics.question_topics(table(spark, "questions", rows), n_topics=2)
+    labelled = tuples(tagged.where("uniq_id LIKE 'rare%'"), "uniq_id", "label")
+    assert sum(subject.split()[1] in label for subject, label in labelled) >= 98
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_similar_products_are_nearly_the_best_and_scored_exactly(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    text = words("concat_ws(' ', product_name, description)")
+    sql = f"SELECT uniq_id, {text} FROM {CURRENT_PRODUCTS}"
+    terms = dict(arrow_tuples(run_duckdb(data_dir, sql)))
+    counts = pd.DataFrame(map(Counter, terms.values()), index=list(terms)).fillna(0)
+    weights = counts * np.log(len(counts) / (counts > 0).sum())
+    units = weights.div(np.linalg.norm(weights, axis=1), axis=0).fillna(0)
+    cosines = units @ units.T * (1 - np.eye(len(units)))
+
+    found = learning.similar_products(spark, data_dir).toPandas().sort_values("position")
+    exact = [cosines.at[pair] for pair in zip(found.uniq_id, found.similar_id, strict=True)]
+    assert found.similarity.tolist() == pytest.approx(exact) and min(exact) > 0
+    assert sum(exact) > 0.95 * np.sort(cosines)[:, -5:].sum()
+    for _, own in found.groupby("uniq_id"):
+        assert own.position.tolist() == [1, 2, 3, 4, 5][: len(own)] and own.similar_id.is_unique
+        assert own.similarity.is_monotonic_decreasing
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -174,6 +213,7 @@ def test_topics_separate_the_kinds_of_question(spark, sample_dir, tmp_path):
         learning.predict_categories,
         learning.estimate_missing_prices,
         learning.recommend_products,
+        learning.similar_products,
         learning.segment_sellers,
         learning.question_topics,
     ],
