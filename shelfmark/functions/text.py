@@ -49,8 +49,6 @@ def distinct_words(*texts: Column | str) -> Column:
 
 def substrings(text: Column | str, size: int) -> Column:
     """Every substring of exactly ``size`` code points, found in one pass over the text."""
-    if size == 0:
-        return F.array(F.lit(""))
     return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))."), 1)
 
 

@@ -13,10 +13,10 @@ from shelfmark.functions.text import if_matches, names_where
 from shelfmark.operators import lookups
 from shelfmark.operators.substring_search import match_searches
 from shelfmark.operators.summaries import stack
-from shelfmark.plans.lineage import materialize, materialize_and_measure
+from shelfmark.plans.lineage import keeping_only_the_result, materialize, materialize_and_count
 from shelfmark.plans.ordered import look_back, number_rows
-from shelfmark.plans.ranking import first_per_group, longest_cheap_limit, take_heads, take_ranges
-from shelfmark.plans.skew import find_hot_keys, lookup_join, tiled_join
+from shelfmark.plans.ranking import first_per_group, short_and_long_apart, take_heads, take_ranges
+from shelfmark.plans.skew import find_hot_keys, lookup_join, tile_side, tiled_join
 
 ROUTE_PARAMETERS = {
     "categories": (),
@@ -31,6 +31,8 @@ ROUTE_PARAMETERS = {
 
 _DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
 _ROW_LIMIT = "[0-9]{1,9}"
+# Each range of exchanges that is searched ends this many times further on than the last.
+_RANGE_GROWTH = 8
 
 
 def check_requests(reads: DataFrame) -> DataFrame:
@@ -101,32 +103,35 @@ def answer_spread_requests(reads: DataFrame, offers: DataFrame) -> DataFrame:
         .where(F.col("limit") > 0)
         .withColumnRenamed("ecart", "threshold")
     )
-    thresholds, totals = materialize_and_measure(
-        requests.groupBy("threshold").agg(F.max("limit").alias("limit")),
-        count=F.count("*"),
-        longest=F.coalesce(F.max("limit"), F.lit(0)),
-    )
-    answers = _first_spreads_above(thresholds, lookups.price_spreads(offers), **totals)
-    answered = take_heads(
-        requests, answers, ["threshold"], row_id="request_id", longest=totals["longest"]
-    )
+    spreads = lookups.price_spreads(offers)
+
+    def answer(callers: DataFrame, longest: int) -> DataFrame:
+        thresholds = callers.groupBy("threshold").agg(F.max("limit").alias("limit"))
+        lists = _first_spreads_above(thresholds, spreads, longest)
+        return take_heads(callers, lists, ["threshold"], row_id="request_id", longest=longest)
+
+    answered = short_and_long_apart(requests, answer)
     return answered.select("request_id", "position", "uniq_id", "mini", "maxi", "ecart")
 
 
 def answer_search_requests(reads: DataFrame, questions: DataFrame) -> DataFrame:
     """For each ``search`` call, the first exchanges that contain its text.
 
-    A text is searched once, however many calls ask for it. Calls with very long limits need all
-    their matches ranked, so they are answered apart and do not slow the others down.
+    A text is searched once, however many calls ask for it. The exchanges are sorted once and gone
+    through in growing ranges, and a search retires when it has the matches that its callers want.
+    So a text that nearly everything contains costs no more than a rare one.
     """
     requests = valid_requests(reads, "search").where(F.col("limit") > 0)
-    longest, short = _longest_limit(requests), longest_cheap_limit(reads.sparkSession)
-    if longest <= short:
-        return _answer_searches(requests, questions, longest)
-    is_short = F.col("limit") <= short
-    return _answer_searches(requests.where(is_short), questions, short).unionByName(
-        _answer_searches(requests.where(~is_short), questions, longest)
-    )
+    ranked = materialize(number_rows(questions, [], lookups.CONVERSATION_ORDER, "rank", start=0))
+
+    def answer(callers: DataFrame, longest: int) -> DataFrame:
+        searches = callers.groupBy("mot").agg(F.max("limit").alias("n_missing"))
+        first = _first_matches(searches, ranked, longest)
+        lists = lookup_join(first, ranked, ["rank"], row_id="mot")
+        return take_heads(callers, lists, ["mot"], row_id="request_id", longest=longest)
+
+    answered = short_and_long_apart(requests, answer)
+    return answered.select("request_id", "position", "question_id", "uniq_id", "conversation")
 
 
 def answer_offer_requests(reads: DataFrame, offers: DataFrame) -> DataFrame:
@@ -191,29 +196,37 @@ def _routes_with(parameter: str) -> list[str]:
     return [route for route, names in ROUTE_PARAMETERS.items() if parameter in names]
 
 
-def _answer_searches(requests: DataFrame, questions: DataFrame, longest: int) -> DataFrame:
-    order = lookups.CONVERSATION_ORDER
-    matches = match_searches(
-        questions, requests.select("mot").distinct(), text="conversation", row_id="question_id"
-    )
-    # Matches far outnumber answers, so they are ranked without their text.
-    first = materialize(first_per_group(matches.select("mot", *order), ["mot"], order, longest))
-    texts = questions.select("question_id", "conversation")
-    answers = lookup_join(first, texts, ["question_id"], row_id="mot")
-    answered = take_heads(requests, answers, ["mot"], row_id="request_id", longest=longest)
-    return answered.select("request_id", "position", "question_id", "uniq_id", "conversation")
-
-
-def _first_spreads_above(
-    thresholds: DataFrame, spreads: DataFrame, count: int, longest: int
-) -> DataFrame:
-    """For each of ``count`` thresholds, at least its first ``limit`` products with a wider gap.
+@keeping_only_the_result
+def _first_matches(searches: DataFrame, ranked: DataFrame, longest: int) -> DataFrame:
+    """The ``rank`` and ``position`` of at least the first ``n_missing`` matches of each search."""
+    found, start, end, n_ranked = [], 0, tile_side(ranked.sparkSession), ranked.count()
+    searches, n_open = materialize_and_count(searches)
+    while True:
+        exchanges = ranked.where(F.col("rank").between(start, end - 1))
+        texts = searches.select("mot")
+        matches = match_searches(exchanges, texts, text="conversation", row_id="rank")
+        first = first_per_group(matches.select("mot", "rank"), ["mot"], ["rank"], longest)
+        found.append(materialize(first))
+        start, end = end, end * _RANGE_GROWTH
+        if start < n_ranked:
+            searches, n_open = materialize_and_count(
+                searches.join(found[-1].groupBy("mot").count(), "mot", "left")
+                .select("mot", (F.col("n_missing") - F.zeroifnull("count")).alias("n_missing"))
+                .where(F.col("n_missing") > 0)
+            )
+        if start >= n_ranked or not n_open:
+            return first_per_group(stack(found).drop("position"), ["mot"], ["rank"], longest)
+
+
+def _first_spreads_above(thresholds: DataFrame, spreads: DataFrame, longest: int) -> DataFrame:
+    """For each threshold, at least its first ``limit`` products with a wider gap.
 
     Call the number of thresholds below a value its level. A gap exceeds a threshold exactly when
     its level is higher: when the two levels share their leading bits, and at the next bit the gap
     has a 1 and the threshold a 0. That prefix is a node of a binary tree. Each node keeps only its
     first products, and each threshold merges the lists of its few nodes.
     """
+    thresholds, count = materialize_and_count(thresholds)
     is_threshold = F.isnotnull("threshold")
     levelled = look_back(
         stack([spreads, thresholds]),

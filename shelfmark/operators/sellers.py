@@ -8,6 +8,9 @@ from shelfmark.plans.lineage import materialize
 from shelfmark.plans.ranking import first_per_group
 from shelfmark.plans.skew import find_hot_keys, lookup_join, tiled_join
 
+# Rivals who share k products meet on k(k-1)/2 pairs of them, so only short ranges are paired.
+_MAX_PAIRED_RANGE = 16
+
 
 def usable_offers(offers: DataFrame) -> DataFrame:
     """The offers that name a product and a seller and have a price above zero."""
@@ -65,43 +68,102 @@ def seller_rivals(offers: DataFrame) -> DataFrame:
     """The pairs of sellers that share at least two products, and how often each is the cheaper.
 
     Pairing up all sellers of a crowded product would mostly give pairs that share nothing else.
-    So each seller holds back its most crowded product, and pairs are formed on the others. Rivals
-    still meet there on all their shared products but at most one: the less crowded of the two that
-    they held back. That one is looked up afterwards, which makes the counts exact.
+    Sellers with a few crowded products are therefore joined to each other on pairs of products,
+    where only true rivals meet. The other sellers are joined to everyone on single products.
     """
     listings = _contested_listings(offers)
-    held_back = listings.groupBy("revendeur").agg(F.max("product").alias("held_back"))
-    shown = materialize(
-        lookup_join(listings, held_back, ["revendeur"], row_id="product").where(
-            F.col("product") != F.col("held_back")
-        )
+    n_products, crowd = F.count("*"), F.col("product.count")
+    is_narrow = (n_products <= _MAX_PAIRED_RANGE) & (n_products**2 < F.sum(crowd) - F.max(crowd))
+    ranges = listings.groupBy("revendeur").agg(
+        n_products.alias("n_products"),
+        is_narrow.alias("is_narrow"),
+        F.max(F.struct("product", "prix")).alias("held_back"),
     )
-    meetings = tiled_join(
-        _as_side(shown, "a"),
-        _as_side(shown, "b"),
-        ["product"],
-        left_id="seller_a",
-        right_id="seller_b",
-    ).where(F.col("seller_a") < F.col("seller_b"))
-    unchecked = F.least("held_back_a", "held_back_b").alias("product")
+    ranges = ranges.where(F.col("n_products") >= 2).drop("n_products")
+    listings = materialize(lookup_join(listings, ranges, ["revendeur"], row_id="product"))
+    return _narrow_rivals(listings.where("is_narrow")).unionByName(_wide_rivals(listings))
+
+
+def _narrow_rivals(listings: DataFrame) -> DataFrame:
+    own = listings.select("revendeur", F.struct("product", "prix").alias("listing"))
+    both = F.array(F.col("first.prix"), F.col("second.prix"))
     pairs = materialize(
-        meetings.groupBy("seller_a", "seller_b", unchecked).agg(
-            *(F.count_if(holds).alias(name) for name, holds in _rivalry().items())
-        )
+        own.groupBy("revendeur")
+        .agg(F.sort_array(F.collect_list("listing")).alias("range"))
+        .select("*", F.posexplode("range").alias("n_before", "second"))
+        .withColumn("first", F.explode(F.slice("range", 1, F.col("n_before"))))
+        .withColumn("pair", F.array("first.product", "second.product"))
+        .select("revendeur", "pair", both.alias("prix"))
     )
-
-    completed = pairs
-    for side, other in (("a", "b"), ("b", "a")):
-        keys = [f"seller_{side}", "product"]
-        hot = find_hot_keys(pairs, keys)
-        completed = lookup_join(
-            completed, _as_side(listings, side), keys, "left", row_id=f"seller_{other}", hot=hot
-        )
+    meetings = _meetings(pairs, pairs, "pair")
     totals = (
-        (F.col(name) + F.when(holds, 1).otherwise(0)).alias(name)
-        for name, holds in _rivalry().items()
+        meetings.where(F.col("seller_a") < F.col("seller_b"))
+        .select("seller_a", "seller_b", F.inline(F.arrays_zip("prix_a", "prix_b")))
+        .groupBy("seller_a", "seller_b")
+        .agg(*(F.count_if(holds).alias(name) for name, holds in _rivalry().items()))
     )
-    return completed.select("seller_a", "seller_b", *totals).where(F.col("n_shared") >= 2)
+    # With k shared products there are k(k-1) rows, in which each product counts k-1 times.
+    repeats = F.floor(F.sqrt("n_shared"))
+    return totals.withColumns({name: (F.col(name) / repeats).cast("bigint") for name in _rivalry()})
+
+
+def _wide_rivals(listings: DataFrame) -> DataFrame:
+    """The rivals of which at least one is not narrow.
+
+    Each seller holds back its most crowded product. Rivals still meet on all their shared products
+    but at most one, the less crowded of the two held back, which is looked up afterwards.
+    """
+    seller_a, seller_b = F.col("seller_a"), F.col("seller_b")
+    shown = listings.where(F.col("product") != F.col("held_back.product"))
+    pairs = (
+        _meetings(shown.where(~F.col("is_narrow")), shown, "product")
+        .where(F.col("is_narrow_b") | (seller_a < seller_b))
+        .groupBy(seller_a, seller_b, "held_back_a", "held_back_b")
+        .agg(*(F.count_if(holds).alias(name) for name, holds in _rivalry().items()))
+    )
+    is_from_a = F.col("held_back_a.product") <= F.col("held_back_b.product")
+
+    def by_holder(if_a: str, if_b: str) -> Column:
+        return F.when(is_from_a, F.col(if_a)).otherwise(F.col(if_b))
+
+    unchecked = {
+        "product": by_holder("held_back_a.product", "held_back_b.product"),
+        "revendeur": by_holder("seller_b", "seller_a"),
+    }
+    prices = {
+        "prix_a": by_holder("held_back_a.prix", "prix"),
+        "prix_b": by_holder("prix", "held_back_b.prix"),
+    }
+    totals = {
+        name: F.col(name) + F.when(holds, 1).otherwise(0) for name, holds in _rivalry().items()
+    }
+    # Both sides come straight from a shuffle, so adaptive execution splits a much-met seller.
+    completed = (
+        pairs.withColumns(unchecked)
+        .join(listings.select(*unchecked, "prix"), list(unchecked), "left")
+        .withColumns(prices)
+        .withColumns(totals)
+    )
+    sides = (
+        F.struct(F.col(f"seller_{side}").alias("name"), F.col(f"{side}_cheaper").alias("wins"))
+        for side in "ab"
+    )
+    first, second = (F.col("sides")[index] for index in (0, 1))
+    return (
+        completed.where(F.col("n_shared") >= 2)
+        .withColumn("sides", F.sort_array(F.array(*sides)))
+        .select(first["name"], second["name"], "n_shared", first["wins"], second["wins"])
+        .toDF("seller_a", "seller_b", *_rivalry())
+    )
+
+
+def _meetings(side_a: DataFrame, side_b: DataFrame, key: str) -> DataFrame:
+    def as_side(rows: DataFrame, side: str) -> DataFrame:
+        named = rows.withColumnRenamed("revendeur", "seller")
+        return named.withColumnsRenamed({n: f"{n}_{side}" for n in named.columns if n != key})
+
+    sides = as_side(side_a, "a"), as_side(side_b, "b")
+    return tiled_join(*sides, [key], left_id="seller_a", right_id="seller_b")
 
 
 def _contested_listings(offers: DataFrame) -> DataFrame:
@@ -114,12 +176,6 @@ def _contested_listings(offers: DataFrame) -> DataFrame:
     return materialize(contested.select(product, "revendeur", "prix"))
 
 
-def _as_side(listings: DataFrame, side: str) -> DataFrame:
-    return listings.withColumnsRenamed(
-        {"revendeur": f"seller_{side}", "prix": f"prix_{side}", "held_back": f"held_back_{side}"}
-    )
-
-
 def _rivalry() -> dict[str, Column]:
     """What one product adds to each count of a pair of sellers."""
     price_a, price_b = F.col("prix_a"), F.col("prix_b")

@@ -2,9 +2,11 @@
 
 Every search is filed under one *anchor*: a substring that any match must contain. A document is
 tested only against the searches whose anchor it holds. While the searches are few enough to
-broadcast, one automaton finds their anchors in a single pass. Beyond that, a join does.
+broadcast, one automaton finds their anchors in a single pass. Beyond that, a join does. A search
+made of wildcards alone has no anchor, and is matched by the length that it needs.
 """
 
+import bisect
 import re
 from collections import Counter, defaultdict
 from collections.abc import Sequence
@@ -19,9 +21,8 @@ from shelfmark.plans.lineage import materialize_and_measure
 from shelfmark.plans.skew import lookup_join
 from shelfmark.session import BROADCAST_BYTES, setting
 
-# In the join, a search uses the longest of these anchors that fits between its wildcards. The
-# empty anchor is left for searches without any fixed text, which match by length alone.
-ANCHOR_SIZES = (8, 4, 2, 1, 0)
+# In the join, a search uses the longest of these anchors that fits between its wildcards.
+ANCHOR_SIZES = (8, 4, 2, 1)
 
 # The automaton has a node of about this size for each character of the searches.
 _BYTES_PER_CHARACTER = 48
@@ -42,8 +43,11 @@ def match_searches(
         candidates = _candidates_by_automaton(documents, texts, text, search)
     else:
         candidates = _candidates_by_join(documents, searches, text, row_id, search)
-    matches = candidates.where(contains_search(F.col(text), F.col(search)))
-    return matches.select(*documents.columns, search)
+    holds_it = contains_search(F.col(text), F.col(search))
+    is_match = F.when(_has_fixed_text(search), holds_it).otherwise(
+        F.length(text) >= _length_needed(search)
+    )
+    return candidates.where(is_match).select(*documents.columns, search)
 
 
 def _candidates_by_automaton(
@@ -51,20 +55,22 @@ def _candidates_by_automaton(
 ) -> DataFrame:
     """Scan each document once for the anchors of all searches (Aho and Corasick, 1975)."""
     filed = _file_under_fixed_text(searches)
-    unanchored = filed.pop("", [])
+    unanchored = sorted(filed.pop("", []), key=lambda one: one.count("_"))
+    needs = [one.count("_") for one in unanchored]
     automaton = ahocorasick.Automaton()
     for anchor, searches_of_anchor in filed.items():
         automaton.add_word(anchor, searches_of_anchor)
     automaton.make_automaton()
-    shared = documents.sparkSession.sparkContext.broadcast((automaton, unanchored))
+    shared = documents.sparkSession.sparkContext.broadcast((automaton, unanchored, needs))
 
     @F.arrow_udf("array<string>")
     def candidates(bodies: pa.Array) -> pa.Array:
-        anchors, always = shared.value
+        anchors, by_length, lengths = shared.value
         found = []
         for body in bodies.to_pylist():
             hits = anchors.iter(body) if body and len(anchors) else ()
-            found.append(list(set(always).union(*(filed_there for _, filed_there in hits))))
+            fitting = by_length[: bisect.bisect_right(lengths, len(body or ""))]
+            found.append(list(set(fitting).union(*(filed_there for _, filed_there in hits))))
         return pa.array(found, pa.list_(pa.string()))
 
     return documents.withColumn(search, F.explode(candidates(text)))
@@ -84,10 +90,21 @@ def _candidates_by_join(
     documents: DataFrame, searches: DataFrame, text: str, row_id: str, search: str
 ) -> DataFrame:
     """Join the documents' substrings to the anchors. Only ids travel with the substrings."""
+
+    def length_class(n_bits: Column) -> Column:
+        return F.concat(F.lit("%"), n_bits)
+
+    is_anchored = _has_fixed_text(search)
+    needed = length_class(F.length(F.bin(_length_needed(search))))
     anchored, used = materialize_and_measure(
-        _choose_anchors(searches, search), sizes=F.collect_set(F.length("anchor"))
+        _choose_anchors(searches.where(is_anchored), search).unionByName(
+            searches.where(~is_anchored).withColumn("anchor", needed)
+        ),
+        sizes=F.collect_set(F.when(is_anchored, F.length("anchor"))),
     )
-    pieces = F.concat(*(F.array_distinct(substrings(text, size)) for size in used["sizes"]))
+    reached = F.transform(F.sequence(F.lit(1), F.length(F.bin(F.length(text)))), length_class)
+    held = (substrings(text, size) for size in used["sizes"])
+    pieces = F.array_distinct(F.concat(reached, *held))
     probes = documents.select(row_id, F.explode(pieces).alias("anchor"))
     return documents.join(lookup_join(probes, anchored, ["anchor"], row_id=row_id), row_id)
 
@@ -109,3 +126,11 @@ def _possible_anchors(search: Column) -> Column:
         for size in ANCHOR_SIZES
     ]
     return F.array_distinct(F.get(F.filter(F.array(*by_size), lambda fits: F.size(fits) > 0), 0))
+
+
+def _has_fixed_text(search: str) -> Column:
+    return F.regexp_replace(search, WILDCARD, "") != ""
+
+
+def _length_needed(search: str) -> Column:
+    return F.length(F.replace(search, F.lit("%")))

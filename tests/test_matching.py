@@ -3,13 +3,15 @@
 import itertools
 import random
 import re
+from collections import Counter
 
 import pytest
 
+from shelfmark.operators import requests
 from shelfmark.operators.relisting import match_relisted_products
 from shelfmark.operators.sellers import seller_rivals
 from shelfmark.operators.substring_search import match_searches
-from tests.helpers import assert_same_rows, frame, table, tuples
+from tests.helpers import assert_same_rows, frame, rows_made_by, table, tuples
 
 
 def test_searches_match_as_regular_expressions_do(spark, at_any_scale):
@@ -67,3 +69,60 @@ def test_a_product_with_very_many_sellers_counts_without_pairing_them_all(spark)
     offers = [*crowded, ("niche", "s000007", 9.0), ("niche", "s123456", 2.0), ("niche", "x", 1.0)]
     rivals = seller_rivals(frame(spark, "uniq_id string, revendeur string, prix double", offers))
     assert tuples(rivals) == [("s000007", "s123456", 2, 1, 1)]
+
+
+def test_a_grid_of_sellers_without_rivals_is_not_paired_up(spark, stored_sizes):
+    cells = list(itertools.product(range(120), repeat=2))
+    offers = [(name, f"s{row} {col}", 1.0) for row, col in cells for name in (f"r{row}", f"c{col}")]
+    offers += [("r3", "twin", 0.5), ("c4", "twin", 2.0)]
+    rivals = seller_rivals(frame(spark, "uniq_id string, revendeur string, prix double", offers))
+    assert tuples(rivals) == [("s3 4", "twin", 2, 1, 1)]
+    assert max(*stored_sizes, rows_made_by(rivals, "Join")) <= len(offers)
+
+
+def test_narrow_and_wide_sellers_find_all_their_rivals(spark, at_any_scale):
+    draw = random.Random(0)
+    prices = {
+        f"s{number:03d}": {
+            f"p{product}": float(draw.randint(1, 3))
+            for product in draw.sample(range(max(8, size + 5)), size)
+        }
+        for number, size in enumerate(draw.choices([1, 2, 3, 5, 17, 30], k=90))
+    }
+    expected = []
+    for (a, ours), (b, theirs) in itertools.combinations(prices.items(), 2):
+        gaps = [theirs[product] - ours[product] for product in ours.keys() & theirs.keys()]
+        if len(gaps) >= 2:
+            expected.append((a, b, len(gaps), sum(g > 0 for g in gaps), sum(g < 0 for g in gaps)))
+    offers = [(product, name, price) for name in prices for product, price in prices[name].items()]
+    rivals = seller_rivals(frame(spark, "uniq_id string, revendeur string, prix double", offers))
+    assert_same_rows(tuples(rivals), expected)
+
+
+def test_a_search_retires_once_it_has_its_matches(spark, monkeypatch):
+    n_matches, match = Counter(), requests.match_searches
+
+    def count_matches(*args, **options):
+        n_matches.update(dict(tuples(match(*args, **options).groupBy("mot").count())))
+        return match(*args, **options)
+
+    monkeypatch.setattr(requests, "match_searches", count_matches)
+    exchanges = [{"uniq_id": f"{n:05d}", "conversation": f"is it {n}?"} for n in range(30_000)]
+    asked = [("", "3"), ("__", "3"), ("it", "3"), ("29999", "3"), ("77", "999999999")]
+    reads = table(spark, "api_reads", [{"route": "search", "mot": m, "nb": nb} for m, nb in asked])
+    answers = requests.answer_search_requests(reads, table(spark, "questions", exchanges))
+    expected = [[0, 1, 2]] * 3 + [[29_999], [n for n in range(30_000) if "77" in str(n)]]
+    assert sorted(tuples(answers, "request_id", "position", "question_id")) == [
+        (request, *answer) for request, ids in enumerate(expected) for answer in enumerate(ids, 1)
+    ]
+    assert max(n_matches.values()) < 4_000
+
+
+def test_one_long_limit_does_not_lengthen_the_lists_of_other_callers(spark, stored_sizes):
+    offers = [{"uniq_id": f"{n:04d}", "prix": price} for n in range(2_000) for price in (0.0, n)]
+    asked = [*((str(n), "5") for n in range(0, 2_000, 4)), ("1000", "999999999")]
+    calls = [{"route": "spread", "ecart": threshold, "nb": nb} for threshold, nb in asked]
+    reads = table(spark, "api_reads", calls)
+    answers = requests.answer_spread_requests(reads, table(spark, "vendeurs", offers))
+    assert answers.count() == 499 * 5 + 3 + 999
+    assert max(stored_sizes) <= 2_500
