@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators import assortment, dashboard, reviews, sellers, sketches
-from shelfmark.sources.folders import output_folder
+from shelfmark.sources.folders import output_folder, temporary_scope
 from shelfmark.sources.snapshots import write_snapshot
 from shelfmark.sources.tables import DataDir, read_store, read_table
 
 
+@temporary_scope()
 def catalog_dashboard(
     spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
 ) -> DataFrame:

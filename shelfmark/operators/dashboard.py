@@ -6,67 +6,83 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.operators.assortment import price_band
-from shelfmark.operators.lookups import DEFAULT_LIMIT, top_manufacturers
 from shelfmark.operators.products import top_category
 from shelfmark.operators.reviews import add_score_totals, mean_note, score_totals, split_exchanges
 from shelfmark.operators.summaries import stack
+from shelfmark.plans.lineage import materialize
+from shelfmark.plans.ranking import first_rows
 
 
-def dashboard_panels(store: Mapping[str, DataFrame], limit: int = DEFAULT_LIMIT) -> DataFrame:
+def dashboard_panels(store: Mapping[str, DataFrame]) -> DataFrame:
     """All panels as one long table that any chart tool reads: ``panel, label, metric, value``.
 
-    The manufacturer and seller panels are league tables of ``limit`` entries. A null label stands
-    for rows without that attribute.
+    Each table is scanned once. The manufacturer and seller panels are whole league tables, with
+    the metric ``rank``. A null label stands for rows without that attribute.
     """
-    products, offers = store["produits"], store["vendeurs"]
-    stock, price = F.col("stock"), F.col("price")
-    assortment = [
+    products = _by_facet(
+        store["produits"],
+        {
+            "totals": F.lit("products"),
+            "categories": top_category(),
+            "conditions": F.col("type_stock"),
+            "price_bands": price_band(),
+            "top_manufacturers": F.col("manufacturer"),
+        },
         F.count("*").alias("n_products"),
-        F.count_if(stock > 0).alias("n_in_stock"),
-        F.count(price).alias("n_priced"),
-        F.avg(price).alias("mean_price"),
-    ]
-    offered = [F.count("*").alias("n_offers"), F.avg("prix").alias("mean_prix")]
-
+        F.count_if(F.col("stock") > 0).alias("n_in_stock"),
+        F.count("price").alias("n_priced"),
+        F.avg("price").alias("mean_price"),
+    )
+    offers = _by_facet(
+        store["vendeurs"],
+        {"totals": F.lit("offers"), "top_sellers": F.col("revendeur")},
+        F.count("*").alias("n_offers"),
+        F.avg("prix").alias("mean_prix"),
+    ).where(F.col("label") != "")
     month = F.trunc("date_clean", "month").alias("month")
-    scores = store["reviews"].groupBy(month, "note").agg(*score_totals())
-
-    def reviews_by(label: Column | str) -> DataFrame:
-        totals = scores.groupBy(label).agg(*add_score_totals())
-        return totals.select(totals.columns[0], "n_reviews", mean_note())
-
+    reviews = _by_facet(
+        store["reviews"].groupBy(month, "note").agg(*score_totals()),
+        {
+            "totals": F.lit("reviews"),
+            "reviews_by_month": F.col("month"),
+            "reviews_by_score": F.col("note"),
+        },
+        *add_score_totals(),
+    ).select("panel", "label", "n_reviews", mean_note())
     is_question = F.isnotnull("question")
-    questions = split_exchanges(store["questions"]).groupBy(_named("questions")).agg(
+    questions = _by_facet(
+        split_exchanges(store["questions"]),
+        {"totals": F.lit("questions")},
         F.count_if(is_question).alias("n_questions"),
         F.count_if(is_question & F.isnull("answer")).alias("n_unanswered"),
     )
-    sellers = offers.where(F.col("revendeur") != "").groupBy("revendeur").agg(*offered)
-    panels = [
-        ("totals", products.groupBy(_named("products")).agg(*assortment)),
-        ("totals", reviews_by(_named("reviews"))),
-        ("totals", questions),
-        ("totals", offers.groupBy(_named("offers")).agg(*offered)),
-        ("categories", products.groupBy(top_category()).agg(*assortment)),
-        ("conditions", products.groupBy("type_stock").agg(*assortment)),
-        ("price_bands", products.groupBy(price_band()).agg(*assortment)),
-        ("top_manufacturers", top_manufacturers(products, limit).drop("position")),
-        ("top_sellers", sellers.orderBy(F.desc("n_offers"), "revendeur").limit(limit)),
-        ("reviews_by_month", reviews_by("month")),
-        ("reviews_by_score", reviews_by("note")),
+    tables = [
+        *_with_league(products, "top_manufacturers", "n_products"),
+        *_with_league(offers, "top_sellers", "n_offers"),
+        reviews,
+        questions,
     ]
-    return stack(_as_panel(name, table) for name, table in panels)
+    return stack(map(_as_metrics, tables))
 
 
-def _named(label: str) -> Column:
-    return F.lit(label).alias("label")
+def _by_facet(rows: DataFrame, labels: Mapping[str, Column], *metrics: Column) -> DataFrame:
+    """The metrics for every ``label`` of several panels, in one aggregation."""
+    cells = (
+        F.struct(F.lit(panel).alias("panel"), label.cast("string").alias("label"))
+        for panel, label in labels.items()
+    )
+    return rows.select("*", F.inline(F.array(*cells))).groupBy("panel", "label").agg(*metrics)
 
 
-def _as_panel(name: str, table: DataFrame) -> DataFrame:
-    """Unpivot a table whose first column is the label and whose others are metrics."""
-    label, *metrics = table.columns
-    wide = table.select(
-        F.lit(name).alias("panel"),
-        F.col(label).cast("string").alias("label"),
-        *(F.col(metric).cast("double") for metric in metrics),
-    )
-    return wide.unpivot(["panel", "label"], metrics, "metric", "value")
+def _with_league(table: DataFrame, panel: str, size: str) -> tuple[DataFrame, DataFrame]:
+    """The table, and the ranks of the labels in one of its panels."""
+    table = materialize(table)
+    order = [F.desc(size), F.asc_nulls_last("label")]
+    league = first_rows(table.where(F.col("panel") == panel), order, None)
+    return table, league.select("panel", "label", F.col("position").alias("rank"))
+
+
+def _as_metrics(table: DataFrame) -> DataFrame:
+    metrics = table.columns[2:]
+    numbers = table.withColumns({metric: F.col(metric).cast("double") for metric in metrics})
+    return numbers.unpivot(["panel", "label"], metrics, "metric", "value")

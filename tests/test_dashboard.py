@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelfmark.jobs import reports
+from shelfmark.jobs import querying, reports
 from shelfmark.sources.snapshots import newest_snapshot
 from tests.helpers import tuples
 
@@ -23,10 +23,19 @@ def test_panels_add_up_to_their_tables(spark, awkward, awkward_dir, tmp_path):
     assert value["totals", "reviews", "mean_note"] == pytest.approx(sum(notes) / len(notes))
     by_alpha = [offer for offer in awkward["vendeurs"] if offer["revendeur"] == "Alpha"]
     assert value["top_sellers", "Alpha", "n_offers"] == len(by_alpha)
+    assert total("top_manufacturers", "n_products") == len(awkward["produits"])
 
     snapshot = newest_snapshot(spark, f"{tmp_path}/dashboard")
     assert not spark.read.parquet(f"{snapshot}/panel=top_manufacturers").isEmpty()
 
 
+def test_league_tables_are_whole_and_ranked(spark, sample_dir):
+    ranks = reports.catalog_dashboard(spark, sample_dir).where("metric = 'rank'")
+    league = querying.top_manufacturers(spark, sample_dir, limit=None)
+    listed = dict(tuples(ranks.where("panel = 'top_manufacturers'"), "label", "value"))
+    assert listed == dict(tuples(league, "manufacturer", "position"))
+    assert ranks.where("panel = 'top_sellers'").count() > 10
+
+
 def test_an_empty_store_gives_an_empty_dashboard(spark, empty_dir):
     assert reports.catalog_dashboard(spark, empty_dir).isEmpty()
