@@ -7,6 +7,7 @@ import datetime
 from collections.abc import Mapping
 from typing import Any
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,9 +118,16 @@ def run_sql(
 ) -> DataFrame:
     """Run a query over the tables, which become temporary views under their names.
 
-    ``args`` are bound to ``:name`` markers as values, so they cannot alter the statement.
+    ``args`` are bound to ``:name`` markers as values, so they cannot alter the statement. Commands
+    such as DROP or INSERT are refused. This is no sandbox, though: a query may read whatever the
+    session can, including files that it names by their path.
     """
+    try:
+        spark._jsparkSession.sessionState().sqlParser().parseQuery(query)
+    except ParseException as error:
+        # The grammar of queries has no semicolon. Whatever gets as far as one began as a query.
+        if error.getMessageParameters().get("error") != "';'":
+            raise
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
-    # Only a query may stand in parentheses, so commands such as DROP or INSERT fail to parse.
-    return spark.sql(f"({query.strip().removesuffix(';')}\n)", args=dict(args or {}))
+    return spark.sql(query, args=dict(args or {}))

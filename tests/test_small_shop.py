@@ -142,9 +142,26 @@ def test_a_sql_argument_is_only_ever_a_value(spark, shop):
     assert querying.run_sql(spark, shop, query=query, args={"id": "' OR ''='"}).isEmpty()
 
 
-def test_sql_commands_are_refused(spark, shop):
+def test_a_query_may_end_in_a_semicolon_and_a_comment(spark, shop):
+    query = "SELECT count(*) FROM produits; -- all"
+    assert tuples(querying.run_sql(spark, shop, query=query)) == [(4,)]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "INSERT OVERWRITE produits SELECT * FROM produits",
+        "WITH one AS (SELECT 1) INSERT INTO produits SELECT * FROM produits",
+        "FROM produits INSERT INTO produits SELECT *",
+        "DROP VIEW produits;",
+        "SELECT 1; DROP VIEW produits",
+        "FROM produits -- ;\n INSERT INTO produits SELECT *;",
+        "SELECT 1) UNION ALL (SELECT 2",
+    ],
+)
+def test_sql_commands_are_refused(spark, shop, query):
     with pytest.raises(ParseException):
-        querying.run_sql(spark, shop, query="INSERT OVERWRITE produits SELECT * FROM produits")
+        querying.run_sql(spark, shop, query=query)
 
 
 def test_the_command_line_prints_a_result(shop, capsys):
