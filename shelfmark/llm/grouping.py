@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.tasks import make_importable
+from shelfmark.llm.tasks import prepare_workers
 from shelfmark.operators.graphs import connected_components
 from shelfmark.plans.lineage import broadcast_if_small, materialize, materialize_and_count
 from shelfmark.plans.skew import lookup_join, shuffle_partitions
@@ -31,7 +31,7 @@ def spanning_links(members: DataFrame, load: Column, test: LinkTest) -> DataFram
     chunk are thereby connected to each other, so only the strays must visit the other chunks. For
     a crowd of near copies the work is therefore linear.
     """
-    make_importable(members.sparkSession)
+    prepare_workers(members.sparkSession)
     vertex, scrambled = F.col("vertex"), F.xxhash64("vertex", "group")
     crowded, n_crowded = materialize_and_count(
         members.groupBy("group")

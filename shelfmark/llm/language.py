@@ -5,7 +5,8 @@ The vectors of each language are clustered by spherical k-means, so that a langu
 scripts or styles gets a centroid for each.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.tasks import edges_of, per_text, unused_name
 from shelfmark.plans.lineage import materialize
+from shelfmark.sources.folders import temporary_scope
 
 UNDETERMINED = "und"
 
@@ -28,38 +30,44 @@ _CHUNK_BYTES = 128 << 10
 _MAX_LANGUAGES = 1_000
 _MIN_CLOSENESS = 0.35
 # Short texts lie far from every centroid, so the usual cosine is learned at each of these lengths.
-_LENGTHS = 4 ** np.arange(1, 8)
+_LENGTHS = (4, 16, 64, 256, 1_024, 4_096)
 
-_COUNTS = "struct<features: array<int>, counts: array<int>>"
+_COUNTS = "features array<smallint>, counts array<float>"
 _PREDICTION = {"lang_pred": "string", "score": "double", "rejected": "boolean"}
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per centroid: its language, its unit vector, and its language's median cosine by length."""
+    """The language and unit vector of each centroid, and each language's usual cosine by length."""
 
     idf: np.ndarray
     languages: np.ndarray
     centroids: np.ndarray
-    usual_cosines: np.ndarray
+    usual_cosines: Mapping[str, Sequence[float]]
 
-    def predict(self, texts: pa.Array, min_closeness: float) -> pa.Array:
-        """The nearest language of each text, the cosine, and whether that is too far to trust."""
+    def nearest(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The language of each text's nearest centroid, their cosine, and the text's letters."""
         counts, n_letters = _ngram_counts(texts)
-        language = np.full(len(texts), UNDETERMINED, object)
-        score, rejected = np.zeros(len(texts)), n_letters == 0
+        languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if len(self.languages):
             cosines = np.einsum("tf,cf->tc", _unit_vectors(counts, self.idf), self.centroids)
-            nearest, score = cosines.argmax(axis=1), cosines.max(axis=1).clip(0, 1).astype(float)
-            language[n_letters > 0] = self.languages[nearest[n_letters > 0]]
-            for centroid in set(nearest.tolist()):
-                own = nearest == centroid
-                usual = np.interp(n_letters[own], [0, *_LENGTHS], [0, *self.usual_cosines[centroid]])
-                rejected[own] |= score[own] < min_closeness * usual
-        fields = [pa.array(language, pa.string()), score, rejected]
+            scores[:] = cosines.max(axis=1).clip(0, 1)
+            languages[n_letters > 0] = self.languages[cosines.argmax(axis=1)[n_letters > 0]]
+        return languages, scores, n_letters
+
+    def predict(self, texts: pa.Array, min_closeness: float) -> pa.Array:
+        """The nearest language of each text, the cosine, and whether that is too far to trust."""
+        languages, scores, n_letters = self.nearest(texts)
+        rejected = n_letters == 0
+        for language in self.usual_cosines.keys() & set(languages):
+            own = languages == language
+            usual = np.interp(n_letters[own], [0, *_LENGTHS], [0, *self.usual_cosines[language]])
+            rejected[own] |= scores[own] < min_closeness * usual
+        fields = [pa.array(languages, pa.string()), scores, rejected]
         return pa.StructArray.from_arrays(fields, list(_PREDICTION))
 
 
+@temporary_scope()
 def fit_language_model(
     labelled: DataFrame, *, texts_per_language: int = 1_000, n_centroids: int = 4
 ) -> LanguageModel:
@@ -68,27 +76,25 @@ def fit_language_model(
     Texts are chosen by their hash, so copies count once and the order of rows does not matter.
     Rows with a null label, or a text that is null or has no letter, teach nothing.
     """
-    example = f"whole {_COUNTS}, openings array<{_COUNTS}>"
     sample = materialize(
         _sample(labelled, texts_per_language)
-        .withColumn("example", per_text(_examples, example, chunk_bytes=_CHUNK_BYTES))
-        .select("lang", F.xxhash64("text").alias("order"), "example.*")
-        .where(F.size("whole.features") > 0)
+        .withColumn("ngrams", per_text(_sparse_counts, _COUNTS, "text", _CHUNK_BYTES))
+        .where(F.size("ngrams.features") > 0)
     )
-    # The number past the last feature stands in every text, and so counts the texts.
-    feature = F.explode(F.array_append("whole.features", _N_FEATURES)).alias("feature")
-    counted = sample.select(feature).groupBy("feature").count().toArrow()
-    frequencies = np.zeros(_N_FEATURES + 1)
-    frequencies[counted["feature"].to_numpy()] = counted["count"].to_numpy()
-    idf = (1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))).astype(np.float32)
+    idf = _inverse_document_frequencies(sample)
 
-    def fit(examples: pa.Table) -> pa.Table:
-        return _fit_one_language(examples.sort_by("order"), idf, n_centroids)
+    def cluster(examples: pa.Table) -> pa.Table:
+        features, counts = examples.sort_by("order")["ngrams"].combine_chunks().flatten()
+        dense = np.zeros((len(features), _N_FEATURES), np.float32)
+        dense[features.value_parent_indices(), features.flatten()] = counts.flatten()
+        centroids = _spherical_k_means(_unit_vectors(dense, idf), n_centroids)
+        return pa.table({"lang": examples["lang"][: len(centroids)], "centroid": list(centroids)})
 
-    columns = "lang string, centroid array<float>, usual_cosines array<float>"
-    fitted = sample.groupBy("lang").applyInArrow(fit, columns).toArrow().sort_by("lang")
-    vectors = (np.array(fitted[name].to_pylist(), np.float32) for name in fitted.column_names[1:])
-    return LanguageModel(idf, np.array(fitted["lang"].to_pylist(), object), *vectors)
+    examples = sample.select("lang", "ngrams", F.xxhash64("text").alias("order"))
+    fitted = examples.groupBy("lang").applyInArrow(cluster, "lang string, centroid array<float>")
+    languages, centroids = (cells.to_pylist() for cells in fitted.toArrow().sort_by("lang").columns)
+    model = LanguageModel(idf, np.array(languages, object), np.array(centroids, np.float32), {})
+    return replace(model, usual_cosines=_usual_cosines(sample, model))
 
 
 def identify_language(
@@ -129,7 +135,8 @@ def _sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
         raise ValueError(f"the labels name more than {_MAX_LANGUAGES} languages")
     size_of = F.create_map(*(F.lit(cell) for row in sizes for cell in row))
     size = size_of.cast("map<string, bigint>")[F.col("lang")]
-    return rows.where(F.pmod(F.xxhash64("text"), size) < texts_per_language).distinct()
+    chosen = rows.where(F.pmod(F.xxhash64("text"), size) < texts_per_language).distinct()
+    return chosen.repartition(rows.sparkSession.sparkContext.defaultParallelism, "text")
 
 
 def _ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -156,11 +163,12 @@ def _ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         cells.append((row_start + (hashes >> shift))[is_ngram])
     counts = np.bincount(np.concatenate(cells), minlength=len(texts) * _N_FEATURES)
     n_letters = np.add.reduceat(is_letter, edges_of(spans)[:-1], dtype=np.int64)
-    return counts.reshape(len(texts), _N_FEATURES), n_letters
+    return counts.astype(np.float32).reshape(len(texts), _N_FEATURES), n_letters
 
 
 def _unit_vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    weights = np.sqrt(counts, dtype=np.float32)
+    """Weigh the counts in place."""
+    weights = np.sqrt(counts, out=counts)
     weights *= idf
     return _normalise(weights)
 
@@ -170,40 +178,37 @@ def _normalise(vectors: np.ndarray) -> np.ndarray:
     return vectors
 
 
-def _examples(texts: pa.Array) -> list[dict]:
-    """Sparse counts of each text, and of its opening at each of the calibrated lengths."""
+def _sparse_counts(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    rows = _ngram_counts(texts)[0]
+    return [(np.flatnonzero(row > 0).astype(np.int16), row[row > 0]) for row in rows]
 
-    def sparse(some_texts: pa.Array) -> list[dict]:
-        rows = _ngram_counts(some_texts)[0].astype(np.int32)
-        used = (np.flatnonzero(row > 0).astype(np.int32) for row in rows)
-        return [{"features": at, "counts": row[at]} for row, at in zip(rows, used, strict=True)]
 
-    openings = [sparse(pc.utf8_slice_codeunits(texts, 0, length)) for length in _LENGTHS.tolist()]
-    together = zip(sparse(texts), *openings, strict=True)
-    return [{"whole": whole, "openings": shorter} for whole, *shorter in together]
+def _inverse_document_frequencies(sample: DataFrame) -> np.ndarray:
+    # The number past the last feature stands in every text, and so counts the texts.
+    features = F.array_append(F.col("ngrams.features").cast("array<int>"), _N_FEATURES)
+    used = sample.select(F.explode(features).alias("feature"))
+    counted = used.groupBy("feature").count().toArrow()
+    frequencies = np.zeros(_N_FEATURES + 1)
+    frequencies[counted["feature"].to_numpy()] = counted["count"].to_numpy()
+    return (1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))).astype(np.float32)
 
 
-def _fit_one_language(examples: pa.Table, idf: np.ndarray, n_centroids: int) -> pa.Table:
-    def vectors_of(sparse: pa.ChunkedArray) -> np.ndarray:
-        features, counts = sparse.combine_chunks().flatten()
-        dense = np.zeros((len(features), _N_FEATURES), np.float32)
-        dense[features.value_parent_indices(), features.flatten()] = counts.flatten()
-        return _unit_vectors(dense, idf)
-
-    centroids = _spherical_k_means(vectors_of(examples["whole"]), n_centroids)
-    openings = (pc.list_element(examples["openings"], index) for index in range(len(_LENGTHS)))
-    usual = np.array([np.median((vectors_of(one) @ centroids.T).max(axis=1)) for one in openings])
-    return pa.table(
-        {
-            "lang": examples["lang"][: len(centroids)],
-            "centroid": list(centroids),
-            "usual_cosines": [usual] * len(centroids),
-        }
-    )
+def _usual_cosines(sample: DataFrame, model: LanguageModel) -> dict[str, list[float]]:
+    """The median cosine of each language's training texts, when they are cut to each length."""
+
+    def by_length(texts: pa.Array) -> list[np.ndarray]:
+        openings = (pc.utf8_slice_codeunits(texts, 0, length) for length in _LENGTHS)
+        return list(np.column_stack([model.nearest(opening)[1] for opening in openings]))
+
+    cosines = per_text(by_length, "array<double>", "text", _CHUNK_BYTES)
+    medians = (F.median(F.col("cosines")[index]) for index in range(len(_LENGTHS)))
+    per_language = sample.select("lang", cosines.alias("cosines")).groupBy("lang")
+    measured = per_language.agg(F.array(*medians))
+    return dict(measured.collect())
 
 
 def _spherical_k_means(vectors: np.ndarray, n_centroids: int) -> np.ndarray:
-    """Start from the first vectors, which come in random order, and go on while the fit improves."""
+    """Start from the first vectors, whose order is random, and go on while the fit improves."""
     centroids, best_fit = vectors[:n_centroids], 0.0
     while True:
         cosines = vectors @ centroids.T

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm import multiprobe
-from shelfmark.llm.tasks import make_importable
+from shelfmark.llm.tasks import prepare_workers
 from shelfmark.plans.lineage import materialize_and_measure
 from shelfmark.plans.ranking import first_per_group
 from shelfmark.plans.skew import shuffle_partitions
@@ -46,7 +46,7 @@ def nearest_neighbours(
     if k < 1 or not 0 < target_recall <= 1:
         raise ValueError("need k >= 1 and 0 < target_recall <= 1")
     spark = vectors.sparkSession
-    make_importable(spark)
+    prepare_workers(spark)
     size = (F.size("embedding") + _VALUES_PER_ROW) / values_per_block
     vectors, n_blocks = _in_blocks(vectors, size, "block")
     queries, n_batches = _in_blocks(queries, F.lit(1 / queries_per_block), "batch")

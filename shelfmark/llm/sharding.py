@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.tasks import make_importable
+from shelfmark.llm.tasks import prepare_workers
 from shelfmark.plans.lineage import materialize, materialize_and_measure
 from shelfmark.plans.ordered import number_rows
 from shelfmark.plans.skew import HotKeys, find_hot_keys, lookup_join
@@ -53,7 +53,7 @@ def assign_shards(
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
     spark = rows.sparkSession
-    make_importable(spark)
+    prepare_workers(spark)
     amounts = [*(F.greatest(F.col(size).cast("bigint"), F.lit(0)) for size in sizes), F.lit(1)]
     measures = {f"measure_{index}": amount for index, amount in enumerate(amounts)}
     kept = [F.col(f"`{name}`") for name in rows.drop("shard", "slot").columns]

@@ -15,6 +15,8 @@ from shelfmark.plans.lineage import evaluate_once
 
 CHUNK_BYTES = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def per_text(
     compute: Callable[[pa.Array], pa.Array | np.ndarray | list],
@@ -23,7 +25,7 @@ def per_text(
     chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
     """A column to select, which holds what ``compute`` returns for each text of a chunk."""
-    make_importable(SparkSession.active())
+    prepare_workers(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -40,9 +42,16 @@ def text_or_empty(text: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(text).cast("string"), F.lit("")))
 
 
-def make_importable(spark: SparkSession) -> None:
-    """Let Python workers import the library from where it lies, in case it is not installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep Python workers small, where the session has not chosen otherwise.
+
+    They get short batches, and an allocator that shares freed memory between Arrow and NumPy. They
+    may also import the library from where it lies, in case it is not installed.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * CHUNK_BYTES)
     environment = spark.sparkContext.environment
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
 

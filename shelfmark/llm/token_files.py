@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfmark.llm import simple8b
-from shelfmark.llm.tasks import chunks, cut_bytes, edges_of, make_importable, text_or_empty
+from shelfmark.llm.tasks import chunks, cut_bytes, edges_of, prepare_workers, text_or_empty
 from shelfmark.llm.tokenization import TEXT_BYTES, encoder, tokenizer_file
 from shelfmark.plans.skew import shuffle_partitions
 
@@ -53,7 +53,7 @@ def write_token_files(
     gives a folder that reads as empty. A folder that already holds token files is refused.
     """
     spark, path = docs.sparkSession, tokenizer_file(tokenizer)
-    make_importable(spark)
+    prepare_workers(spark)
 
     def to_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, offset = TaskContext.get().partitionId(), 0
@@ -85,7 +85,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     ``ids`` holds little-endian unsigned 32-bit integers, ready for ``numpy.frombuffer``.
     """
-    make_importable(spark)
+    prepare_workers(spark)
     manifest = spark.read.schema("part int, part_start bigint").parquet(f"{folder}/manifest")
     frames = _read_frames(spark, folder).join(F.broadcast(manifest), "part")
     columns = "doc_id bigint, start bigint, n_tokens bigint, ids binary"

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from shelfmark.llm.tasks import chunks, cut_bytes, edges_of, per_text, utf8_bytes
 
 # How much text to give an encoder at once.
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 5 << 20
 
 # Bounds the memory that a worker spends on words it has already encoded.
 _REMEMBERED_BYTES = 48 << 20
