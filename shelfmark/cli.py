@@ -20,13 +20,17 @@ from shelfmark.jobs import (
     querying,
     reports,
     streams,
+    upkeep,
 )
 from shelfmark.session import build_session
 from shelfmark.sources.tables import DataDir
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (loading, cleaning, editing, querying, quality, reports, network, learning, streams)
+_MODULES = (
+    *(loading, cleaning, editing, querying, quality, upkeep),
+    *(reports, network, learning, streams),
+)
 
 JOBS: dict[str, Job] = {
     name: job

@@ -1,4 +1,8 @@
-"""Applying the log of product edits, and auditing it."""
+"""Applying the log of product edits, and auditing it.
+
+Each new snapshot of the products remembers the calls applied so far and the highest id ever used.
+So a job may read its own output: no call takes effect twice, and no id is given out again.
+"""
 
 from collections.abc import Sequence
 
@@ -7,10 +11,13 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators import edit_history, maintenance, records
 from shelfmark.operators.records import ADD, DELETE, UPDATE, accepted_calls
-from shelfmark.plans.lineage import materialize
+from shelfmark.plans.lineage import key_set, materialize
+from shelfmark.plans.skew import lookup_join
 from shelfmark.schemas import PRODUCT_FIELDS
-from shelfmark.sources.folders import output_folder
-from shelfmark.sources.snapshots import write_snapshot
+from shelfmark.sources import documents
+from shelfmark.sources.folders import output_folder, temporary_scope
+from shelfmark.sources.ledgers import StoredTable
+from shelfmark.sources.snapshots import next_version, write_snapshot
 from shelfmark.sources.tables import DataDir, read_table
 
 
@@ -29,47 +36,74 @@ def conform_products(
     return typed.select("edit_id", valid, "invalid_fields", *PRODUCT_FIELDS)
 
 
+@temporary_scope()
 def append_products(
     spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
 ) -> DataFrame:
     """Append the records of all valid add calls under fresh ids, without a duplicate check."""
     out_dir = output_folder(spark, out_dir)
+    products = StoredTable.read(spark, data_dir, "produits")
     adds = accepted_calls(_screen_calls(spark, data_dir, out_dir, ADD), ADD)
-    appended = maintenance.append_products(read_table(spark, data_dir, "produits"), adds)
-    return write_snapshot(appended, f"{out_dir}/produits")
+    new = products.not_yet_taken_in(adds, "edit_id")
+    appended = maintenance.append_products(products.rows, new, highest_id=products.highest_id)
+    return products.write_next(appended, f"{out_dir}/produits", edit_id=new)
 
 
+@temporary_scope()
 def patch_products(
     spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None, skip_blank: bool = True
 ) -> DataFrame:
     """Apply all valid update calls. Null leaves a field unchanged, and by default 0 and "" too."""
     out_dir = output_folder(spark, out_dir)
     patches = accepted_calls(_screen_calls(spark, data_dir, out_dir, UPDATE), UPDATE)
-    products = read_table(spark, data_dir, "produits")
-    patched = maintenance.patch_products(products, patches, skip_blank=skip_blank)
-    return write_snapshot(patched, f"{out_dir}/produits")
+    products = StoredTable.read(spark, data_dir, "produits")
+    new, to_apply = _outstanding_calls(patches, products)
+    patched = maintenance.patch_products(products.rows, to_apply, skip_blank=skip_blank)
+    return products.write_next(patched, f"{out_dir}/produits", edit_id=new)
 
 
+@temporary_scope()
 def delete_products(
     spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
 ) -> DataFrame:
     """Remove the products named by delete calls, leaving their reviews, questions and offers."""
-    products = read_table(spark, data_dir, "produits")
-    remaining = maintenance.delete_products(products, _edits(spark, data_dir, DELETE))
-    return write_snapshot(remaining, f"{output_folder(spark, out_dir)}/produits")
+    products = StoredTable.read(spark, data_dir, "produits")
+    deletes = _edits(spark, data_dir, DELETE).select("edit_id", "id_prod").distinct()
+    new = products.not_yet_taken_in(deletes, "edit_id")
+    remaining = maintenance.delete_products(products.rows, new)
+    return products.write_next(remaining, f"{output_folder(spark, out_dir)}/produits", edit_id=new)
 
 
+@temporary_scope()
 def apply_edit_log(
     spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge all logged adds, updates and deletes into a new snapshot of the product table.
+    """Merge all logged adds, updates and deletes into a new snapshot of the product table."""
+    out_dir = output_folder(spark, out_dir)
+    calls = accepted_calls(_screen_calls(spark, data_dir, out_dir), ADD, UPDATE, DELETE)
+    products = StoredTable.read(spark, data_dir, "produits")
+    new, to_apply = _outstanding_calls(calls, products)
+    edited = maintenance.apply_edit_log(products.rows, to_apply, products.highest_id)
+    return products.write_next(edited, f"{out_dir}/produits", edit_id=new)
+
+
+@temporary_scope()
+def export_index_changes(
+    spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
+) -> DataFrame:
+    """Write the net creates, partial updates and deletes of the log, for a search index to load.
 
-    The snapshot is computed from the input table alone, so a rerun applies no call twice.
+    Each run writes a complete new set of bulk files, which replaces that of the run before.
     """
     out_dir = output_folder(spark, out_dir)
-    calls = _screen_calls(spark, data_dir, out_dir)
-    edited = maintenance.apply_edit_log(read_table(spark, data_dir, "produits"), calls)
-    return write_snapshot(edited, f"{out_dir}/produits")
+    calls = accepted_calls(_screen_calls(spark, data_dir, out_dir), ADD, UPDATE, DELETE)
+    products = StoredTable.read(spark, data_dir, "produits")
+    _, to_apply = _outstanding_calls(calls, products)
+    changes = maintenance.net_changes(products.rows, to_apply, products.highest_id)
+    exported = documents.export_changes(changes, "produits", "id_prod")
+    stored = write_snapshot(exported, f"{out_dir}/index_changes")
+    documents.write_bulk_files(stored, next_version(spark, f"{out_dir}/documents/changes"))
+    return stored.drop("index_name")
 
 
 def lookup_products(
@@ -101,6 +135,7 @@ def dropped_patch_values(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return edit_history.dropped_patch_values(read_table(spark, data_dir, "produits"), calls)
 
 
+@temporary_scope()
 def product_price_history(
     spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
 ) -> DataFrame:
@@ -129,3 +164,19 @@ def _screen_calls(spark: SparkSession, data_dir: DataDir, out_dir: str, *routes:
     calls = _checked_calls(spark, data_dir, *routes)
     write_snapshot(records.rejected_calls(calls), f"{out_dir}/rejected_calls")
     return calls
+
+
+def _outstanding_calls(calls: DataFrame, products: StoredTable) -> tuple[DataFrame, DataFrame]:
+    """The calls that are new to the table, and the calls to apply.
+
+    An update that arrives late must not override one that was sent after it and applied earlier.
+    So a product with a new update has all its logged updates folded again.
+    """
+    if "edit_id" not in products.taken_in:
+        return calls, calls
+    new = materialize(products.not_yet_taken_in(calls, "edit_id"))
+    is_update = F.col("route") == UPDATE
+    updated = key_set(new.where(is_update).select("id_prod"))
+    updates = calls.where(is_update)
+    replayed = lookup_join(updates, updated, ["id_prod"], "left_semi", row_id="edit_id")
+    return new, new.where(~is_update).unionByName(replayed)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators import cleaning, maintenance, refresh
 from shelfmark.operators.summaries import count_per_table, load_totals, stack
-from shelfmark.plans.lineage import materialize
 from shelfmark.schemas import TABLE_IDS
-from shelfmark.sources import csv_exports, documents, store
+from shelfmark.sources import csv_exports, documents, publishing, store
 from shelfmark.sources.folders import output_folder, temporary_scope
+from shelfmark.sources.ledgers import StoredTable
 from shelfmark.sources.snapshots import next_version, write_snapshot
 from shelfmark.sources.tables import DataDir, read_store, read_table
 
@@ -20,17 +20,17 @@ def load_csv_folder(
 
     Running again loads only what is missing: new files, or the rest of a load that stopped.
     """
-    report = store.load_records(csv_exports.read_exports(spark, csv_dir), out_dir, commits=commits)
+    report = store.load_exports(store.Exports.in_folder(spark, csv_dir), out_dir, commits)
     counts = [(name, result.written, result.skipped) for name, result in report.items()]
     return spark.createDataFrame(counts, "table_name string, n_written bigint, n_skipped bigint")
 
 
 def load_catalog(
-    spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None, commits: int = 1
 ) -> DataFrame:
     """Load the CSV exports held in a table of files, and return control totals per product id."""
-    records = csv_exports.parse_files(read_table(spark, data_dir, "catalog_files"))
-    report = store.load_records(records, output_folder(spark, out_dir))
+    exports = store.Exports.in_table(read_table(spark, data_dir, "catalog_files"))
+    report = store.load_exports(exports, output_folder(spark, out_dir), commits)
     return load_totals({name: report[name].table for name in TABLE_IDS})
 
 
@@ -45,11 +45,22 @@ def load_raw_export(
 
 
 def publish_catalog(spark: SparkSession, loaded_dir: str, out_dir: str) -> DataFrame:
-    """Give the rows of a finished load their ids, and store them for the other jobs to read."""
-    loaded = {name: spark.read.parquet(f"{loaded_dir}/{name}") for name in TABLE_IDS}
-    return load_totals(store.publish_tables(loaded, out_dir))
+    """Give the new rows of a load their ids, and store them for the other jobs to read.
+
+    Publishing again keeps every id that was given, and adds only the files loaded since.
+    """
+    return load_totals(publishing.publish_tables(spark, loaded_dir, out_dir))
+
+
+def publish_csv_folder(
+    spark: SparkSession, csv_dir: str, out_dir: str, *, commits: int = 1
+) -> DataFrame:
+    """Load the new CSV exports of a folder into ``<out_dir>/loaded`` and publish them."""
+    store.load_exports(store.Exports.in_folder(spark, csv_dir), f"{out_dir}/loaded", commits)
+    return publish_catalog(spark, f"{out_dir}/loaded", out_dir)
 
 
+@temporary_scope()
 def read_csv_folder(
     spark: SparkSession, csv_dir: str, out_dir: str, *, start: int = 0
 ) -> DataFrame:
@@ -95,39 +106,45 @@ def build_offers(
     return _build_table(spark, data_dir, out_dir, "vendeurs")
 
 
+@temporary_scope()
 def insert_if_absent(
     spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
 ) -> DataFrame:
     """Add an export's products under their record numbers, never overwriting a stored id."""
     out_dir = output_folder(spark, out_dir)
     offered = cleaning.build_products(read_table(spark, data_dir, "catalog_raw"))
+    stored = StoredTable.read(spark, data_dir, "produits")
     merged = maintenance.insert_if_absent(
-        read_table(spark, data_dir, "produits"), offered.withColumnRenamed("record_no", "id_prod")
+        stored.rows, offered.withColumnRenamed("record_no", "id_prod")
     )
-    products = write_snapshot(merged, f"{out_dir}/produits")
+    products = stored.write_next(merged, f"{out_dir}/produits")
     conflicts = products.where(F.col("outcome") == "conflict").select("id_prod")
     write_snapshot(conflicts, f"{out_dir}/conflicting_ids")
     return products
 
 
+@temporary_scope()
 def upsert_products(
     spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
 ) -> DataFrame:
     """Refresh products from an export: insert new ones, replace re-scraped ones, keep the rest."""
     out_dir = output_folder(spark, out_dir)
-    sides = read_table(spark, data_dir, "produits"), read_table(spark, data_dir, "catalog_raw")
-    write_snapshot(refresh.products_without_id(*sides), f"{out_dir}/products_without_id")
-    return write_snapshot(refresh.upsert_products(*sides), f"{out_dir}/produits").drop("id_prod")
+    stored = StoredTable.read(spark, data_dir, "produits")
+    raw = read_table(spark, data_dir, "catalog_raw")
+    write_snapshot(refresh.products_without_id(stored.rows, raw), f"{out_dir}/products_without_id")
+    refreshed = refresh.upsert_products(stored.rows, raw, stored.highest_id)
+    return stored.write_next(refreshed, f"{out_dir}/produits").drop("id_prod")
 
 
+@temporary_scope()
 def replace_offers(
     spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
 ) -> DataFrame:
     """Replace the stored offers of every re-scraped product with those in the export."""
-    offers = refresh.replace_offers(
-        read_table(spark, data_dir, "vendeurs"), read_table(spark, data_dir, "catalog_raw")
-    )
-    return write_snapshot(offers, f"{output_folder(spark, out_dir)}/vendeurs").drop("offer_id")
+    stored = StoredTable.read(spark, data_dir, "vendeurs")
+    raw = read_table(spark, data_dir, "catalog_raw")
+    offers = refresh.replace_offers(stored.rows, raw, stored.highest_id)
+    return stored.write_next(offers, f"{output_folder(spark, out_dir)}/vendeurs").drop("offer_id")
 
 
 def export_documents(
@@ -150,10 +167,11 @@ def assign_row_ids(spark: SparkSession, data_dir: DataDir, *, start: int = 0) ->
 
 
 def _store_records(records: DataFrame, out_dir: str) -> DataFrame:
-    with temporary_scope():
-        records = materialize(records)
-        write_snapshot(csv_exports.malformed_records(records), f"{out_dir}/unreadable_records")
-        return write_snapshot(csv_exports.good_records(records), f"{out_dir}/raw_records")
+    """Write all records once, in the folders ``status=good`` and ``status=malformed``."""
+    status = F.when(F.isnull("problem"), "good").otherwise("malformed")
+    marked = records.withColumn("status", status)
+    stored = write_snapshot(marked, f"{out_dir}/raw_records", "status")
+    return csv_exports.good_records(stored.where(F.col("status") == "good"))
 
 
 def _build_table(

@@ -48,13 +48,13 @@ CSV_RECORDS = rf"""(
         SELECT *, first(items) OVER in_file AS header FROM lines
         WINDOW in_file AS (PARTITION BY file_id ORDER BY line) QUALIFY row_number() OVER in_file > 1
     )
-    SELECT file_id, is_cut OR len(items) > len(header) AS malformed,
+    SELECT file_id, line, is_cut OR len(items) > len(header) AS malformed,
            {each("items[list_position(header, '{0}')] AS {0}", RAW_COLUMNS)}
     FROM records)"""
 
-GOOD_CSV_RECORDS = f"SELECT * EXCLUDE (malformed) FROM {CSV_RECORDS} WHERE NOT malformed"
+GOOD_CSV_RECORDS = f"SELECT * EXCLUDE (line, malformed) FROM {CSV_RECORDS} WHERE NOT malformed"
 
-_ALL_ROWS = f"""
+ALL_ROWS = f"""
     SELECT 'produits' AS table_name, * FROM ({PRODUCT_TABLE})
     UNION ALL BY NAME SELECT 'reviews' AS table_name, * FROM ({REVIEW_TABLE})
     UNION ALL BY NAME SELECT 'questions' AS table_name, * FROM ({QUESTION_TABLE})
@@ -62,7 +62,7 @@ _ALL_ROWS = f"""
 
 # The rows of all four tables as loaded from the files, with the file's id as their record number.
 ROWS_FROM_FILES = f"""(
-    WITH catalog_raw AS (SELECT file_id AS record_no, * FROM ({GOOD_CSV_RECORDS})) {_ALL_ROWS})"""
+    WITH catalog_raw AS (SELECT file_id AS record_no, * FROM ({GOOD_CSV_RECORDS})) {ALL_ROWS})"""
 
 TABLE_COUNTS = each("count(*) FILTER (table_name = '{0}') AS n_{0}", TABLE_IDS)
 
@@ -72,7 +72,7 @@ LOAD_TOTALS = f"""
            max(date_clean) AS last_review, min(prix) AS min_prix
     FROM {ROWS_FROM_FILES} GROUP BY uniq_id"""
 
-ROWS_PER_RECORD = f"SELECT record_no, uniq_id, {TABLE_COUNTS} FROM ({_ALL_ROWS}) GROUP BY ALL"
+ROWS_PER_RECORD = f"SELECT record_no, uniq_id, {TABLE_COUNTS} FROM ({ALL_ROWS}) GROUP BY ALL"
 
 PRODUCTS_AFTER_INSERT = f"""
     SELECT id_prod,

@@ -9,6 +9,7 @@ from shelfmark.operators.summaries import stack
 from shelfmark.plans.lineage import materialize
 from shelfmark.schemas import LIST_POSITIONS, RAW_COLUMNS, TABLE_IDS
 from shelfmark.sources.folders import output_folder, temporary_scope
+from shelfmark.sources.ledgers import StoredTable
 from shelfmark.sources.snapshots import write_snapshot
 from shelfmark.sources.tables import DataDir, read_table
 
@@ -29,14 +30,17 @@ def catalog_changes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return refresh.catalog_changes(products, read_table(spark, data_dir, "catalog_raw"))
 
 
+@temporary_scope()
 def deduplicate_products(
     spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
 ) -> DataFrame:
     """Compact the products to the newest row per product id, and flag copies that disagreed."""
-    compacted = quality.deduplicate_products(read_table(spark, data_dir, "produits"))
-    return write_snapshot(compacted, f"{output_folder(spark, out_dir)}/produits")
+    stored = StoredTable.read(spark, data_dir, "produits")
+    compacted = quality.deduplicate_products(stored.rows)
+    return stored.write_next(compacted, f"{output_folder(spark, out_dir)}/produits")
 
 
+@temporary_scope()
 def purge_orphans(
     spark: SparkSession, data_dir: DataDir, *, out_dir: str | None = None
 ) -> DataFrame:
@@ -47,10 +51,11 @@ def purge_orphans(
 
     def purge(name: str) -> DataFrame:
         child_id, is_orphan = TABLE_IDS[name], F.isnotnull("reason")
-        marked = quality.mark_orphans(read_table(spark, data_dir, name), survivors, row_id=child_id)
+        stored = StoredTable.read(spark, data_dir, name)
+        marked = quality.mark_orphans(stored.rows, survivors, row_id=child_id)
         with temporary_scope():
             marked = materialize(marked)
-            write_snapshot(marked.where(~is_orphan).drop("reason"), f"{out_dir}/{name}")
+            stored.write_next(marked.where(~is_orphan).drop("reason"), f"{out_dir}/{name}")
             orphans = write_snapshot(marked.where(is_orphan), f"{out_dir}/orphans/{name}")
         return orphans.select(
             F.lit(name).alias("table_name"), F.col(child_id).alias("child_id"), "uniq_id", "reason"

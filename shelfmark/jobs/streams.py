@@ -105,5 +105,7 @@ def stream_reads_after_delete(
 
 
 def _rows_per_file(spark: SparkSession, out_dir: str) -> DataFrame:
-    counts = count_per_table(exports.read_loaded_tables(spark, out_dir), ["file_id"])
+    tables = exports.read_loaded_tables(spark, out_dir)
+    tables[QUARANTINE] = tables[QUARANTINE].where("piece = 0")
+    counts = count_per_table(tables, ["file_id"])
     return counts.withColumnRenamed(f"n_{QUARANTINE}", "n_quarantined")

@@ -1,8 +1,11 @@
 """Discovering what buyers ask about.
 
 A question is a sentence on one subject, too short for a model that mixes topics. So questions are
-clustered by the words that they use, and each cluster is named after its most typical words. Words
-are hashed, so the model has a fixed size and still learns from every word, however rare.
+clustered by the words that they use, and each cluster is named after its most typical words.
+
+Clustering works on hashed words, which bounds its centres. The clusters are then written out as a
+table of all their words, and questions are tagged by a join with it, so that even the rarest word
+counts for exactly the topics that it was seen in.
 """
 
 from pyspark.ml.feature import HashingTF, StopWordsRemover
@@ -14,6 +17,7 @@ from shelfmark.models.common import HASHED_FEATURES, fit_k_means
 from shelfmark.operators.reviews import split_exchanges
 from shelfmark.plans.lineage import materialize, materialize_and_measure
 from shelfmark.plans.ranking import first_per_group
+from shelfmark.plans.skew import lookup_join
 
 WORDS_PER_LABEL = 3
 
@@ -39,10 +43,23 @@ def question_topics(questions: DataFrame, n_topics: int = 8) -> DataFrame:
     hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES)
     points = hasher.transform(exchanges.where(has_words))
     model = fit_k_means(points, n_topics, "question_id", n_asking, starts=3, distance="cosine")
-    tagged = model.setPredictionCol("topic").transform(points)
-    # There is one label per topic.
-    labelled = tagged.join(F.broadcast(_labels(tagged, n_asking)), "topic", "left")
-    return labelled.select(*silent.columns).unionByName(silent)
+    clustered = model.setPredictionCol("topic").transform(points)
+    # The empty word stands in every question, and so counts the questions of each topic.
+    word = F.explode(F.array_append("terms", "")).alias("word")
+    uses = materialize(clustered.select("topic", word).groupBy("topic", "word").count())
+
+    exchange = exchanges.drop("terms").columns
+    asked = exchanges.select(*exchange, F.explode("terms").alias("word"))
+    closeness = F.col("overlap") / F.col("length")
+    tagged = (
+        lookup_join(asked, uses, ["word"], row_id="question_id")
+        .groupBy(*exchange, "topic")
+        .agg(F.sum("count").alias("overlap"))
+        .join(F.broadcast(_describe_topics(uses, n_asking)), "topic")
+        .groupBy(*exchange)
+        .agg(F.max(F.struct(closeness, "topic", "label")).alias("best"))
+    )
+    return tagged.select(*exchange, "best.topic", "best.label").unionByName(silent)
 
 
 def summarise_topics(tagged: DataFrame) -> DataFrame:
@@ -53,16 +70,20 @@ def summarise_topics(tagged: DataFrame) -> DataFrame:
     )
 
 
-def _labels(tagged: DataFrame, n_tagged: int) -> DataFrame:
-    """Name each topic after the words whose share of its questions most exceeds that of all."""
-    # The empty word stands in every question, and so counts the questions of each topic.
-    word = F.explode(F.array_append("terms", "")).alias("word")
-    uses = materialize(tagged.select("topic", word).groupBy("topic", "word").count())
-    sizes = uses.where(F.col("word") == "").select("topic", F.col("count").alias("size"))
-    overall = uses.where(F.col("word") != "").groupBy("word").agg(F.sum("count").alias("total"))
-    share = F.col("count") / F.col("size")
-    order = [(share - F.col("total") / n_tagged).desc(), share.desc(), "word"]
+def _describe_topics(uses: DataFrame, n_questions: int) -> DataFrame:
+    """One row per topic, with the ``length`` of its vector of word counts and its ``label``.
+
+    The label names the words whose share of the topic's questions most exceeds their share of all.
+    """
+    count, is_word = F.col("count"), F.col("word") != ""
+    sizes = uses.groupBy("topic").agg(
+        F.max(count).alias("size"),
+        F.sqrt(F.sum(F.when(is_word, count.cast("decimal(18,0)") * count))).alias("length"),
+    )
+    overall = uses.where(is_word).groupBy("word").agg(F.sum(count).alias("total"))
+    share = count / F.col("size")
+    order = [(share - F.col("total") / n_questions).desc(), share.desc(), "word"]
     compared = uses.join(overall, "word").join(F.broadcast(sizes), "topic")
     typical = first_per_group(compared, ["topic"], order, WORDS_PER_LABEL)
     words = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
-    return typical.groupBy("topic").agg(F.array_join(words, ", ").alias("label"))
+    return typical.groupBy("topic", "length").agg(F.array_join(words, ", ").alias("label"))

@@ -4,22 +4,28 @@ Each function returns a new table and leaves its input as it was. Child tables a
 A batch is reduced to one row per key first; while that is small, the products need no shuffle.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.operators.records import ADD, CALL_ORDER, DELETE, UPDATE, accepted_calls
-from shelfmark.plans.lineage import broadcast_if_small
+from shelfmark.operators.summaries import stack
+from shelfmark.plans.lineage import broadcast_if_small, key_set
 from shelfmark.plans.ordered import Order, last_set, number_rows
 from shelfmark.schemas import PRODUCT_FIELDS
 
+_log = logging.getLogger(__name__)
+
 STORED, ADDED = "stored", "added"
 
 # A product row together with where it came from: a stored row's id, or the id of an add call.
 TRACED_COLUMNS = ("origin", "source_id", "id_prod", *PRODUCT_FIELDS)
 
-_LAST_ID_WITH_ROOM = (1 << 63) - (1 << 44)
+_LAST_ID = (1 << 63) - 1
+# A batch need not be counted to know that it fits into this many ids.
+_AMPLE_ROOM = 1 << 44
 
 
 def assign_row_ids(
@@ -29,15 +35,21 @@ def assign_row_ids(
     return number_rows(rows, [], order, name, start=start)
 
 
-def assign_fresh_ids(rows: DataFrame, order: Order, table: DataFrame, name: str) -> DataFrame:
+def assign_fresh_ids(
+    rows: DataFrame, order: Order, table: DataFrame, name: str, highest_id: int | None = None
+) -> DataFrame:
     """Give new rows ids that the column ``name`` of a table does not use.
 
-    They follow the highest id, so that a greater id still means a newer row. Only where that could
-    overflow do they take unused ids from 0 instead.
+    They follow ``highest_id``, by default the table's, so that a greater id still means a newer
+    row. Only a batch that does not fit there takes unused ids from 0 instead, with a warning.
     """
-    highest = table.agg(F.coalesce(F.max(name), F.lit(-1))).first()[0]
-    if highest < _LAST_ID_WITH_ROOM:
-        return assign_row_ids(rows, order, highest + 1, name)
+    if highest_id is None:
+        highest_id = table.agg(F.coalesce(F.max(name), F.lit(-1))).first()[0]
+    room = _LAST_ID - highest_id
+    if room >= _AMPLE_ROOM or rows.count() <= room:
+        numbered = assign_row_ids(rows, order, 1, name)
+        return numbered.withColumn(name, F.col(name) + highest_id)
+    _log.warning("no room above %s %d: the new rows will seem older", name, highest_id)
     enough = table.sparkSession.range(table.count() + rows.count()).toDF(name)
     unused = assign_row_ids(enough.join(table, name, "left_anti"), [name])
     return assign_row_ids(rows.drop(name), order).join(unused, "row_id").drop("row_id")
@@ -57,22 +69,24 @@ def insert_if_absent(stored: DataFrame, offered: DataFrame, key: str = "id_prod"
     return kept.unionByName(created).select(key, "outcome", *others)
 
 
-def append_products(products: DataFrame, records: DataFrame, source: str = "edit_id") -> DataFrame:
+def append_products(
+    products: DataFrame, records: DataFrame, source: str = "edit_id", highest_id: int | None = None
+) -> DataFrame:
     """Append every record under a fresh id, without cleaning or looking for duplicates.
 
     ``source`` is the records' own unique id. The result has the ``TRACED_COLUMNS``.
     """
-    return trace_stored(products).unionByName(number_added(records, products, source))
+    return trace_stored(products).unionByName(number_added(records, products, source, highest_id))
 
 
 def delete_products(products: DataFrame, ids: DataFrame, key: str = "id_prod") -> DataFrame:
     """Remove the products named in ``ids``. Null, unknown and repeated ids are harmless."""
-    return products.join(_distinct_ids(ids, key), key, "left_anti").select(*products.columns)
+    return products.join(key_set(ids.select(key)), key, "left_anti").select(*products.columns)
 
 
 def lookup_products(products: DataFrame, ids: DataFrame, key: str = "id_prod") -> DataFrame:
     """The products named in ``ids``, once each however often they are named."""
-    return products.join(_distinct_ids(ids, key), key, "left_semi").select(*products.columns)
+    return products.join(key_set(ids.select(key)), key, "left_semi").select(*products.columns)
 
 
 def patch_products(
@@ -97,7 +111,9 @@ def patch_products(
     return overlay(products.join(changes, key, "left"), "_patch").select(*products.columns)
 
 
-def apply_edit_log(products: DataFrame, calls: DataFrame) -> DataFrame:
+def apply_edit_log(
+    products: DataFrame, calls: DataFrame, highest_id: int | None = None
+) -> DataFrame:
     """The product table after the checked calls, one row per call, with the ``TRACED_COLUMNS``.
 
     A delete is final and no call reaches an added row, so the three routes commute and only the
@@ -105,10 +121,30 @@ def apply_edit_log(products: DataFrame, calls: DataFrame) -> DataFrame:
     """
     surviving = delete_products(products, accepted_calls(calls, DELETE))
     patched = patch_products(surviving, accepted_calls(calls, UPDATE))
-    added = number_added(accepted_calls(calls, ADD), products)
+    added = number_added(accepted_calls(calls, ADD), products, highest_id=highest_id)
     return trace_stored(patched).unionByName(added)
 
 
+def net_changes(products: DataFrame, calls: DataFrame, highest_id: int | None = None) -> DataFrame:
+    """One row for each product that ``apply_edit_log`` would leave different, with its ``action``.
+
+    A ``create`` has all its fields, an ``update`` those that change, and a ``delete`` none.
+    """
+    deletes, updates = (accepted_calls(calls, route) for route in (DELETE, UPDATE))
+    targets = delete_products(lookup_products(products, updates), deletes)
+    patched = patch_products(targets.withColumn("old", F.struct(*PRODUCT_FIELDS)), updates)
+    changed = patched.withColumns(
+        {name: F.nullif(F.col(name), F.col("old")[name]) for name in PRODUCT_FIELDS}
+    )
+    actions = {
+        "create": number_added(accepted_calls(calls, ADD), products, highest_id=highest_id),
+        "update": trace_stored(changed.dropna("all", subset=list(PRODUCT_FIELDS))),
+        "delete": trace_stored(lookup_products(products, deletes)).drop(*PRODUCT_FIELDS),
+    }
+    named = (rows.withColumn("origin", F.lit(action)) for action, rows in actions.items())
+    return stack(named).withColumnRenamed("origin", "action")
+
+
 def unless_blank(field: str) -> Column:
     """A product field, or null where it is zero or the empty string."""
     blank = "" if PRODUCT_FIELDS[field] == "string" else 0
@@ -127,13 +163,12 @@ def trace_stored(products: DataFrame) -> DataFrame:
     return traced.select(*TRACED_COLUMNS)
 
 
-def number_added(records: DataFrame, products: DataFrame, source: str = "edit_id") -> DataFrame:
+def number_added(
+    records: DataFrame, products: DataFrame, source: str = "edit_id", highest_id: int | None = None
+) -> DataFrame:
     """New records with the ``TRACED_COLUMNS``, under ids that ``products`` does not use."""
     traced = records.select(
         F.lit(ADDED).alias("origin"), F.col(source).alias("source_id"), *PRODUCT_FIELDS
     )
-    return assign_fresh_ids(traced, ["source_id"], products, "id_prod").select(*TRACED_COLUMNS)
-
-
-def _distinct_ids(ids: DataFrame, key: str) -> DataFrame:
-    return broadcast_if_small(ids.select(key).distinct())
+    numbered = assign_fresh_ids(traced, ["source_id"], products, "id_prod", highest_id)
+    return numbered.select(*TRACED_COLUMNS)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import trim_to_null
+from shelfmark.plans.lineage import broadcast_if_small
 from shelfmark.plans.ranking import newest_per_key
 from shelfmark.plans.skew import lookup_join
 
@@ -19,6 +20,23 @@ def current_products(rows: DataFrame, *columns: Column | str, age: str = "id_pro
     return newest_per_key(identified, ["uniq_id"], age)
 
 
+def repeated_rows(rows: DataFrame, age: str = "id_prod") -> DataFrame:
+    """The unique ``age`` of each row that shares its ``uniq_id``, and the ``newest`` of its id.
+
+    Only those two columns are shuffled. Few rows repeat, so the result can mostly be broadcast.
+    """
+    keys = rows.where(F.isnotnull("uniq_id")).select("uniq_id", age)
+    newest = keys.groupBy("uniq_id").agg(F.when(F.count("*") > 1, F.max(age)).alias("newest"))
+    repeated = lookup_join(keys, newest.dropna(), ["uniq_id"], row_id=age)
+    return broadcast_if_small(repeated.select(age, "newest"))
+
+
+def whole_current_products(rows: DataFrame, age: str = "id_prod") -> DataFrame:
+    """``current_products`` with all columns, for rows that are too wide to shuffle."""
+    outdated = repeated_rows(rows, age).where(F.col(age) != F.col("newest"))
+    return rows.where(F.isnotnull("uniq_id")).join(outdated, age, "left_anti")
+
+
 def product_categories(products: DataFrame) -> DataFrame:
     """``uniq_id`` and ``category`` of every current product."""
     return current_products(products, top_category()).drop("id_prod")

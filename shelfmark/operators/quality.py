@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import fingerprint, fold, trim_to_null
-from shelfmark.operators.products import current_products
+from shelfmark.operators.products import current_products, repeated_rows
 from shelfmark.operators.reviews import add_score_totals, mean_note, score_totals, without_reloads
 from shelfmark.operators.unnesting import FIELD_SEPARATOR
-from shelfmark.plans.lineage import evaluate_once
+from shelfmark.plans.lineage import broadcast_if_small, evaluate_once
 from shelfmark.plans.ordered import look_back
-from shelfmark.plans.ranking import newest_per_key
 from shelfmark.plans.skew import HotKeys, find_hot_keys, lookup_join
 from shelfmark.schemas import BODY_PIECES, PRODUCT_FIELDS
 
@@ -19,18 +18,21 @@ def deduplicate_products(products: DataFrame) -> DataFrame:
 
     Rows without a ``uniq_id`` cannot be matched, so they all stay.
     """
-    digest = _product_digest()
-    compacted = newest_per_key(
-        products.where(F.isnotnull("uniq_id")).withColumn("digest", digest),
-        ["uniq_id"],
-        "id_prod",
-        F.count("*").alias("n_copies"),
-        (F.min("digest") != F.max("digest")).alias("conflicting"),
+    marked = products.join(repeated_rows(products), "id_prod", "left")
+    copies = (
+        marked.where(F.isnotnull("newest"))
+        .select(F.col("newest").alias("id_prod"), _product_digest().alias("digest"))
+        .groupBy("id_prod")
+        .agg(
+            F.count("*").alias("n_copies"),
+            (F.min("digest") != F.max("digest")).alias("conflicting"),
+        )
     )
-    unmatched = products.where(F.isnull("uniq_id")).withColumns(
-        {"n_copies": F.lit(1), "conflicting": F.lit(False)}
+    kept = (
+        marked.where(F.coalesce("newest", "id_prod") == F.col("id_prod"))
+        .join(broadcast_if_small(copies), "id_prod", "left")
+        .fillna({"n_copies": 1, "conflicting": False})
     )
-    kept = compacted.drop("digest").unionByName(unmatched)
     return kept.select("id_prod", "n_copies", "conflicting", *PRODUCT_FIELDS)
 
 
@@ -118,25 +120,32 @@ def offer_price_outliers(offers: DataFrame, factor: float = 3.0, min_offers: int
 
 
 def copied_reviews(reviews: DataFrame, min_length: int = 80, min_products: int = 3) -> DataFrame:
-    """The long review bodies found under several products, ignoring case and spacing."""
+    """The long review bodies found under several products, ignoring case and spacing.
+
+    Only digests are shuffled. The text of each copied body is then fetched from one review.
+    """
     per_product = (
         reviews.withColumn("body", evaluate_once(fold("commentaire")))
         .where(F.length("body") >= min_length)
-        .groupBy("body", "uniq_id")
+        .groupBy(F.unhex(F.sha2("body", 256)).alias("digest"), "uniq_id")
         .agg(
             *score_totals(),
+            F.min("review_id").alias("review_id"),
             F.min("date_clean").alias("first_day"),
             F.max("date_clean").alias("last_day"),
         )
     )
-    bodies = per_product.groupBy("body").agg(
+    bodies = per_product.groupBy("digest").agg(
         *add_score_totals(),
         F.count("*").alias("n_products"),
+        F.min("review_id").alias("review_id"),
         F.min("first_day").alias("first_day"),
         F.max("last_day").alias("last_day"),
     )
-    return bodies.where(F.col("n_products") >= min_products).select(
-        "body", "n_reviews", "n_products", mean_note(), "first_day", "last_day"
+    copied = broadcast_if_small(bodies.where(F.col("n_products") >= min_products).drop("digest"))
+    body = fold("commentaire").alias("body")
+    return reviews.join(copied, "review_id").select(
+        body, "n_reviews", "n_products", mean_note(), "first_day", "last_day"
     )
 
 

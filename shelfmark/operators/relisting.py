@@ -6,14 +6,17 @@ only such names are compared, never all names of a manufacturer.
 """
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import distinct_words, fold
+from shelfmark.operators.graphs import connected_components
 from shelfmark.operators.products import current_products
-from shelfmark.plans.lineage import materialize
+from shelfmark.plans.lineage import broadcast_if_small, materialize
 from shelfmark.plans.skew import lookup_join, tiled_join
+from shelfmark.schemas import TABLE_IDS
 
 # Keeps a number of words that is whole but for the error of doubles from being rounded up.
 _ROUNDING_SLACK = 1e-9
@@ -23,20 +26,7 @@ _LONG_NAME = 20
 
 def match_relisted_products(products: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """The pairs of products of one maker whose names share at least that part of their words."""
-    if not 0.5 < min_similarity <= 1:
-        raise ValueError("min_similarity must be above 0.5 and at most 1")
-    members = materialize(
-        current_products(products, "product_name", "manufacturer")
-        .select(
-            "uniq_id",
-            fold("manufacturer", space="").alias("maker"),
-            F.sort_array(distinct_words("product_name")).alias("words"),
-        )
-        .where((F.col("maker") != "") & (F.size("words") > 0))
-        .withColumn("name", F.concat_ws(" ", "maker", "words"))
-    )
-    # Products with equal names are compared as one, and expanded again only in the result.
-    names = materialize(members.groupBy("name", "maker", "words").count())
+    members, names = _products_by_name(products)
     repeated = names.where(F.col("count") > 1).select(
         F.col("name").alias("name_a"), F.col("name").alias("name_b"), F.lit(1.0).alias("similarity")
     )
@@ -54,8 +44,61 @@ def match_relisted_products(products: DataFrame, min_similarity: float = 0.8) ->
     )
 
 
+def first_listings(products: DataFrame, min_similarity: float = 0.8) -> DataFrame:
+    """For each ``uniq_id``, the oldest product that a chain of such pairs leads to.
+
+    That is its ``master_id``, and ``n_listings`` counts the products that share it. Chains are
+    followed between names, so products of one name are never paired with each other.
+    """
+    members, names = _products_by_name(products)
+    links = _similar_names(names, min_similarity).select("name_a", "name_b")
+    groups = connected_components(links.toDF("source", "target")).toDF("name", "group")
+    named = lookup_join(members, groups, ["name"], "left", row_id="uniq_id")
+    group = F.coalesce("group", "name")
+    if_nameless = F.when(group.isNull(), F.col("uniq_id"))
+    listings = materialize(
+        current_products(products)
+        .join(named, "uniq_id", "left")
+        .select("uniq_id", "id_prod", F.array(group, if_nameless).alias("group"))
+    )
+    masters = listings.groupBy("group").agg(
+        F.min_by("uniq_id", "id_prod").alias("master_id"), F.count("*").alias("n_listings")
+    )
+    return lookup_join(listings, masters, ["group"], row_id="uniq_id").drop("group", "id_prod")
+
+
+def merge_listings(store: Mapping[str, DataFrame], masters: DataFrame) -> dict[str, DataFrame]:
+    """The four tables without the later listings, whose child rows move to their ``master_id``."""
+    later = masters.where(F.col("uniq_id") != F.col("master_id")).select("uniq_id", "master_id")
+    later = broadcast_if_small(later)
+
+    def merge(name: str) -> DataFrame:
+        marked = lookup_join(store[name], later, ["uniq_id"], "left", row_id=TABLE_IDS[name])
+        kept = marked.where(F.isnull("master_id")) if name == "produits" else marked
+        return kept.withColumn("uniq_id", F.coalesce("master_id", "uniq_id"))[store[name].columns]
+
+    return {name: merge(name) for name in store}
+
+
+def _products_by_name(products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The products that have a maker and a name, and those names once each, to be compared."""
+    members = materialize(
+        current_products(products, "product_name", "manufacturer")
+        .select(
+            "uniq_id",
+            fold("manufacturer", space="").alias("maker"),
+            F.sort_array(distinct_words("product_name")).alias("words"),
+        )
+        .where((F.col("maker") != "") & (F.size("words") > 0))
+        .withColumn("name", F.concat_ws(" ", "maker", "words"))
+    )
+    return members, materialize(members.groupBy("name", "maker", "words").count())
+
+
 def _similar_names(names: DataFrame, min_similarity: float) -> DataFrame:
     """Pairs of different names that are similar enough, the shorter one as ``name_a``."""
+    if not 0.5 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0.5 and at most 1")
     ranked = _rarest_words_first(names)
     # The shorter name of a pair must share a larger part of its words, so it needs fewer keys.
     # It also decides their kind, so the longer name has the kinds that any partner may have.

@@ -1,20 +1,16 @@
 """Appending to Parquet tables in a way that can be repeated and resumed."""
 
-import logging
+import itertools
 import secrets
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from shelfmark.sources import folders
 
-_log = logging.getLogger(__name__)
-
-# Called after each commit with the table's path and the number of rows that the commit added.
-OnCommit = Callable[[str, int], None]
-
 
 class AppendResult(NamedTuple):
     """How many offered rows were written, how many were there already, and the table now."""
@@ -24,9 +20,30 @@ class AppendResult(NamedTuple):
     table: DataFrame
 
 
-def log_commit(path: str, n_rows: int) -> None:
-    """Report a commit in the log."""
-    _log.info("added %d rows to %s", n_rows, path)
+def key_ranges(rows: DataFrame, key: str, n_ranges: int) -> list[Column]:
+    """Conditions that cut the rows into about equal parts by a column without nulls.
+
+    Numbers are cut into ranges, so that the scan for one part skips the files of the others.
+    """
+    if n_ranges == 1:
+        return [F.lit(True)]
+    if not isinstance(rows.schema[key].dataType, NumericType):
+        return [F.pmod(F.xxhash64(key), F.lit(n_ranges)) == part for part in range(n_ranges)]
+    shares = [part / n_ranges for part in range(1, n_ranges)]
+    cuts = sorted(set(rows.agg(F.percentile_approx(key, shares)).first()[0] or []))
+    up_to = [F.lit(False), *(F.col(key) <= cut for cut in cuts), F.lit(True)]
+    return [within & ~before for before, within in itertools.pairwise(up_to)]
+
+
+def append(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+    """Append all rows in one commit, and count them."""
+    observation = Observation()
+    writer = rows.observe(observation, F.count("*").alias("n_rows")).write.mode("append")
+    # Writes with the same attempt id share a staging folder, so this one would also publish the
+    # files that a killed write left there.
+    writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    writer.parquet(path, partitionBy=list(partition_by) or None)
+    return observation.get["n_rows"]
 
 
 def append_missing(
@@ -34,32 +51,31 @@ def append_missing(
     path: str,
     key: Sequence[str],
     *,
-    commits: int = 1,
-    on_commit: OnCommit = log_commit,
+    parts: Sequence[Column] = (),
+    on_commit: Callable[[int, int], None] | None = None,
 ) -> AppendResult:
     """Append the rows whose key the table lacks. Stored files are never touched.
 
-    ``key`` must be unique and not null, and a table takes one writer at a time. With several
-    ``commits`` the rows are written in that many parts, so a stop loses only the current one.
+    ``key`` must be unique and not null, and a table takes one writer at a time. Each of ``parts``,
+    as ``key_ranges`` gives them, is its own commit, so a stop loses only the current one.
+    ``on_commit`` is told how many rows each part wrote and skipped.
     """
-    reader = rows.sparkSession.read.schema(rows.schema)
-    stored = None
+    reader, parts = rows.sparkSession.read.schema(rows.schema), parts or [F.lit(True)]
+    stored, overlap = None, {}
     if folders.holds(rows.sparkSession, path, "*.parquet"):
         stored = reader.parquet(path).select(*key)
-    offered = rows.withColumn("_part", F.pmod(F.xxhash64(*key), F.lit(commits)))
-    overlap = {} if stored is None else _overlap(offered, stored, key)
+        number = F.coalesce(*(F.when(part, index) for index, part in enumerate(parts)))
+        overlap = _overlap(rows.withColumn("_part", number), stored, key)
 
     written = 0
-    for part in range(commits):
-        n_new, n_stored = overlap.get(part, (0, 0))
-        if stored is not None and not n_new:
-            continue
-        pending = offered.where(F.col("_part") == part) if commits > 1 else offered
-        if n_stored:
-            pending = pending.join(stored, list(key), "left_anti")
-        n_rows = _append(pending.select(*rows.columns), path)
-        written += n_rows
-        on_commit(path, n_rows)
+    for index, part in enumerate(parts):
+        n_new, n_stored = overlap.get(index, (0, 0))
+        if stored is None or n_new:
+            pending = rows.join(stored, list(key), "left_anti") if n_stored else rows
+            n_new = append(pending.where(part).select(*rows.columns), path)
+        written += n_new
+        if on_commit:
+            on_commit(n_new, n_stored)
     skipped = sum(n_stored for _, n_stored in overlap.values())
     return AppendResult(written, skipped, reader.parquet(path))
 
@@ -74,12 +90,3 @@ def _overlap(
     marked = offered.join(stored.withColumn("_stored", F.lit(True)), list(key), "left")
     counts = marked.groupBy("_part").agg(F.count_if(F.isnull("_stored")), F.count("_stored"))
     return {part: (n_new, n_stored) for part, n_new, n_stored in counts.collect()}
-
-
-def _append(rows: DataFrame, path: str) -> int:
-    observation = Observation()
-    writer = rows.observe(observation, F.count("*").alias("n_rows")).write.mode("append")
-    # Writes with the same attempt id share a staging folder, so this one would also publish the
-    # files that a killed write left there.
-    writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(path)
-    return observation.get["n_rows"]

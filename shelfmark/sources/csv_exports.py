@@ -5,7 +5,9 @@ from a whole one, and gives each multi-line file to a single task. So exports ar
 taken apart with regular expressions, which stay in the JVM.
 
 The readers return *records*: ``file_id``, ``record_no`` (the position in the file, from 0), the raw
-columns, and for a malformed record its ``problem`` and its ``text``.
+columns, and for a malformed record its ``problem`` and its ``text``. A quote that is never closed
+swallows the rest of its file. In a large file that record comes as several rows, whose texts are
+consecutive lines in the order of ``piece``; for all other records ``piece`` is 0.
 """
 
 from collections.abc import Sequence
@@ -14,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfmark.plans.lineage import evaluate_once, materialize
-from shelfmark.plans.skew import find_hot_keys, lookup_join, spread_out
+from shelfmark.plans.skew import find_hot_keys, lookup_join, shuffle_partitions, spread_out
 from shelfmark.schemas import RAW_COLUMNS
 from shelfmark.session import WHOLE_FILE_BYTES, setting
 
@@ -22,6 +24,10 @@ from shelfmark.session import WHOLE_FILE_BYTES, setting
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "NULL", "null")
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_CUT_OFF = "cut off inside quotes"
+# The size of such a file says little about the size of its text.
+_COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
+_LINE_BITS_PER_BLOCK = 12
 
 # A quote is special only at the start of a cell, and a doubled one reads like closing the quotes
 # and opening them again. Groups repeat possessively: Java matches that in a loop, while an ordinary
@@ -35,40 +41,43 @@ _ENDS_IN_QUOTES = rf'\A(?:{_CELL},)*+(?:"[^"]*")*+"'
 def parse_files(files: DataFrame) -> DataFrame:
     """The records of a table with one row per file: ``file_id`` and the whole ``content``.
 
-    Each file is parsed by one task, which Spark's limit of 2 GB on a cell keeps in bounds.
+    One task finds the records of a file, which Spark's limit of 2 GB on a cell keeps in bounds.
+    Those of a large file are then spread over all tasks, for the costlier work on their cells.
     """
-    content = F.ltrim("content", F.lit(_BYTE_ORDER_MARK))
-    texts = spread_out(files).select(
-        "file_id", F.regexp_extract_all(content, F.lit(_RECORD), 0).alias("texts")
-    )
-    with_header = texts.withColumn("header", _cells(F.get("texts", 0)))
-    records = with_header.withColumn("layout", _layout(F.col("header"))).select(
-        "file_id", "layout", F.posexplode("texts").alias("line_no", "text")
+    spark = files.sparkSession
+    is_large = F.octet_length("content") > setting(spark, WHOLE_FILE_BYTES)
+    if files.where(is_large).isEmpty():
+        return _bind(_record_texts(files))
+    spread = _record_texts(files.where(is_large)).repartition(
+        shuffle_partitions(spark), "file_id", "line_no"
     )
-    return _bind(records)
+    return _bind(_record_texts(files.where(~is_large)).unionByName(spread))
 
 
 def read_exports(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The records of the UTF-8 CSV files at the given paths, with a file's URI as its ``file_id``.
 
-    Small files are parsed whole, without a shuffle. Large ones are read by many tasks at once.
+    Small files are parsed whole, without a shuffle. Large and compressed ones are read as lines,
+    and parsed by many tasks at once.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     file_id = F.col("_metadata.file_path").alias("file_id")
-    is_small = F.col("_metadata.file_size") <= setting(spark, WHOLE_FILE_BYTES)
+    is_plain = ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+    is_small = is_plain & (F.col("_metadata.file_size") <= setting(spark, WHOLE_FILE_BYTES))
 
     small = spark.read.text(paths, wholetext=True).where(is_small)
-    records = parse_files(small.select(file_id, F.col("value").alias("content")))
+    records = _bind(_record_texts(small.select(file_id, F.col("value").alias("content"))))
     large = spark.read.text(paths, lineSep="\n").where(~is_small)
     if large.isEmpty():
         return records
     lines = large.select(
         file_id,
-        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
     )
-    return records.unionByName(_parse_blocks(lines))
+    block = F.array("split", F.shiftright("place", _LINE_BITS_PER_BLOCK))
+    return records.unionByName(_parse_blocks(lines.withColumn("block", block).drop("split")))
 
 
 def good_records(records: DataFrame) -> DataFrame:
@@ -79,11 +88,30 @@ def good_records(records: DataFrame) -> DataFrame:
 def malformed_records(records: DataFrame) -> DataFrame:
     """The other records, as they stood in their file and with what is wrong with them."""
     malformed = records.where(F.col("problem").isNotNull())
-    return malformed.select("file_id", "record_no", "problem", "text")
+    return malformed.select("file_id", "record_no", "problem", "text", "piece")
+
+
+def _record_texts(files: DataFrame) -> DataFrame:
+    """Cut whole files into the rows that ``_bind`` takes."""
+    content = F.ltrim("content", F.lit(_BYTE_ORDER_MARK))
+    texts = spread_out(files).select(
+        "file_id", F.regexp_extract_all(content, F.lit(_RECORD), 0).alias("texts")
+    )
+    with_header = texts.withColumn("header", _cells(F.get("texts", 0)))
+    records = with_header.withColumn("layout", _layout(F.col("header"))).select(
+        "file_id", "layout", F.posexplode("texts").alias("line_no", "text")
+    )
+    # Only a record that is cut off can include the line break that ends the file.
+    text = _without_last(F.col("text"), "\n")
+    return records.withColumns({"text": text, "piece": F.lit(None).cast("int")})
+
+
+def _without_last(text: Column, character: str) -> Column:
+    return F.when(text.endswith(character), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def _cells(text: Column) -> Column:
-    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    line = _without_last(text, "\r")
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1)
 
 
@@ -109,15 +137,18 @@ def _layout(header: Column) -> Column:
 
 
 def _bind(texts: DataFrame) -> DataFrame:
-    """Turn ``file_id, line_no, text, layout`` into records. The header has ``line_no`` 0."""
+    """Turn ``file_id, line_no, text, layout, piece`` into records.
+
+    The header has ``line_no`` 0. Only a record that is already known to be cut off has a ``piece``.
+    """
     split = texts.where(F.col("line_no") > 0).withColumn(
-        "cells", evaluate_once(_cells(F.col("text")))
+        "cells", evaluate_once(_cells(F.when(F.isnull("piece"), F.col("text"))))
     )
-    is_cut = F.element_at("cells", -1).rlike(_ENDS_IN_QUOTES)
+    is_cut = F.isnotnull("piece") | F.element_at("cells", -1).rlike(_ENDS_IN_QUOTES)
     too_wide = F.size("cells") > F.col("layout.width")
     picked = split.withColumns(
         {
-            "problem": F.when(is_cut, "cut off inside quotes").when(too_wide, "too many cells"),
+            "problem": F.when(is_cut, _CUT_OFF).when(too_wide, "too many cells"),
             "picked": F.transform("layout.indexes", lambda index: F.get("cells", index)),
         }
     )
@@ -130,6 +161,7 @@ def _bind(texts: DataFrame) -> DataFrame:
         *(F.get("values", index).alias(name) for index, name in enumerate(RAW_COLUMNS)),
         "problem",
         F.when(F.col("problem").isNotNull(), F.col("text")).alias("text"),
+        F.zeroifnull("piece").alias("piece"),
     )
 
 
@@ -162,17 +194,23 @@ def _parse_blocks(lines: DataFrame) -> DataFrame:
         .withColumn("known", _either("inside", "if_inside", "if_outside"))
         .where("known.in_record")
         .withColumn("line_no", F.col("n_before") + F.col("known.n_started") - 1)
+        .withColumn("piece", F.when(F.col("line_no") == F.col("cut_line_no"), F.col("piece")))
     )
     in_order = F.sort_array(F.collect_list(F.struct("block", "place", "line")))["line"]
-    texts = placed.groupBy("file_id", "line_no").agg(F.array_join(in_order, "\n").alias("text"))
-    headers = texts.where(F.col("line_no") == 0).withColumn("header", _cells(F.col("text")))
+    text = F.array_join(in_order, "\n").alias("text")
+    texts = placed.groupBy("file_id", "line_no", "piece").agg(text)
+    is_header = (F.col("line_no") == 0) & F.isnull("piece")
+    headers = texts.where(is_header).withColumn("header", _cells(F.col("text")))
     layouts = materialize(headers.select("file_id", _layout(F.col("header")).alias("layout")))
     hot = find_hot_keys(lines, ["file_id"])
     return _bind(lookup_join(texts, layouts, ["file_id"], row_id="line_no", hot=hot))
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
-    """For each block, whether it begins ``inside`` quotes and how many records start before it."""
+    """For each block, whether it begins ``inside`` quotes and how many records start before it.
+
+    If the file ends inside quotes, also which record is cut off and which ``piece`` of it this is.
+    """
     ends = lines.groupBy("file_id", "block").agg(
         *(F.max_by(case, "place").alias(case) for case in ("if_outside", "if_inside"))
     )
@@ -183,8 +221,19 @@ def _block_starts(lines: DataFrame) -> DataFrame:
         .withColumn("inside", _begins_inside(in_file, False))
         .withColumn("n_started", _either("inside", "if_inside", "if_outside")["n_started"])
     )
-    n_before = F.sum("n_started").over(in_file) - F.col("n_started")
-    return blocks.select("file_id", "block", "inside", n_before.alias("n_before"))
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n_so_far, n_in_file = (F.sum("n_started").over(window) for window in (in_file, whole_file))
+    is_cut = F.last(_either("inside", "from_inside", "from_outside")).over(whole_file)
+    counted = blocks.select(
+        "file_id",
+        "block",
+        "inside",
+        (n_so_far - F.col("n_started")).alias("n_before"),
+        F.when(is_cut, n_in_file - 1).alias("cut_line_no"),
+        (n_so_far == n_in_file).alias("holds_last"),
+    )
+    piece = (F.count_if("holds_last").over(in_file) - 1).cast("int")
+    return counted.withColumn("piece", piece).drop("holds_last")
 
 
 def _begins_inside(window: WindowSpec, at_first: bool) -> Column:

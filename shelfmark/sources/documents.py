@@ -1,5 +1,7 @@
 """Exporting tables as sparse JSON documents for a search index."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,13 +13,19 @@ _JSON_OPTIONS = {"ignoreNullFields": "true", "dateFormat": "yyyy-MM-dd"}
 _UNICODE_LINE_BREAKS = "\x85\u2028\u2029"
 
 
-def export_documents(table: DataFrame, index_name: str, key: str) -> DataFrame:
-    """One row per table row: its ``doc_id`` and a ``document`` of its other non-null columns."""
-    fields = [name for name in table.columns if name != key]
+def export_documents(
+    table: DataFrame, index_name: str, key: str, beside: Sequence[str] = ()
+) -> DataFrame:
+    """One row per table row: its ``doc_id`` and a ``document`` of its other non-null columns.
+
+    The columns named in ``beside`` stay columns, and are no part of the document.
+    """
+    fields = table.drop(key, *beside).columns
     document = F.to_json(F.struct(*fields), _JSON_OPTIONS)
     for line_break in _UNICODE_LINE_BREAKS:
         document = F.replace(document, F.lit(line_break), F.lit(f"\\u{ord(line_break):04x}"))
     return table.select(
+        *beside,
         F.lit(index_name).alias("index_name"),
         F.col(key).alias("doc_id"),
         names_where({name: F.isnotnull(name) for name in sorted(fields)}).alias("field_names"),
@@ -25,11 +33,23 @@ def export_documents(table: DataFrame, index_name: str, key: str) -> DataFrame:
     )
 
 
+def export_changes(changes: DataFrame, index_name: str, key: str) -> DataFrame:
+    """``export_documents`` for rows with an ``action`` and a ``source_id``. A delete has none."""
+    exported = export_documents(changes, index_name, key, ["action", "source_id"])
+    stays = F.col("action") != "delete"
+    content = ("field_names", "document")
+    return exported.withColumns({name: F.when(stays, F.col(name)) for name in content})
+
+
 def write_bulk_files(documents: DataFrame, path: str) -> None:
-    """Write JSON lines for a bulk load into a new folder: a create line before each document."""
+    """Write JSON lines for a bulk load into a new folder: an action line, then any document.
+
+    The action is the column ``action``, or create if there is no such column.
+    """
+    verb = F.col("action") if "action" in documents.columns else F.lit("create")
     target = F.struct(
         F.col("index_name").alias("_index"), F.col("doc_id").cast("string").alias("_id")
     )
-    action = F.to_json(F.struct(target.alias("create")))
+    action = F.to_json(F.create_map(verb, target))
     # Both lines travel as one row, so they cannot end up in different files.
     documents.select(F.concat_ws("\n", action, "document")).write.text(path)

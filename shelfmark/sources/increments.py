@@ -1,5 +1,6 @@
 """Tables that a stream keeps current without rewriting them for every batch."""
 
+import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfmark.plans.ranking import newest_per_key
 from shelfmark.session import BATCHES_PER_COMPACTION, setting
-from shelfmark.sources.snapshots import newest_snapshots, write_snapshot
+from shelfmark.sources import folders
+from shelfmark.sources.snapshots import newest_snapshot, write_snapshot
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -35,11 +37,6 @@ class IncrementalTable:
         if len(self._live_parts(batch_id + 1)) > setting(self.spark, BATCHES_PER_COMPACTION):
             self._write_part(self.read(before=batch_id + 1), batch_id, _WHOLE)
 
-    def start_from(self, rows: DataFrame) -> None:
-        """Store what the table holds before the first batch, unless it already has a part."""
-        if not self._live_parts(None):
-            self._write_part(rows, -1, _WHOLE)
-
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch."""
         parts = self._live_parts(before)
@@ -53,16 +50,28 @@ class IncrementalTable:
 
     def _write_part(self, rows: DataFrame, batch_id: int, kind: str) -> None:
         stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        write_snapshot(stamped, f"{self.path}/{_step(batch_id)}-{kind}")
+        write_snapshot(stamped, self._part(batch_id, kind))
 
     def _live_parts(self, before: int | None) -> list[str]:
-        """The folders of the last whole table and of all changes since."""
+        """The folders of the last whole table and of all changes since.
+
+        They are looked up by name from the newest back, so a batch never lists the outdated ones.
+        """
+        if before is None:
+            names = map(posixpath.basename, folders.find(self.spark, self.path, "*-*"))
+            before = max((int(name.partition("-")[0]) for name in names), default=0)
         live = []
-        for name, folder in sorted(newest_snapshots(self.spark, self.path, "*").items()):
-            if before is None or name < _step(before):
-                live = [folder] if name.endswith(_WHOLE) else [*live, folder]
+        for batch_id in reversed(range(before)):
+            if whole := newest_snapshot(self.spark, self._part(batch_id, _WHOLE)):
+                return [whole, *live]
+            if changes := newest_snapshot(self.spark, self._part(batch_id, _CHANGES)):
+                live.insert(0, changes)
         return live
 
+    def _part(self, batch_id: int, kind: str) -> str:
+        """Parts are named after the number of batches applied, padded so that they sort by it."""
+        return f"{self.path}/{batch_id + 1:012d}-{kind}"
+
     def _scan(self, parts: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(*parts)
 
@@ -70,8 +79,3 @@ class IncrementalTable:
 def latest_batch_wins(*keys: str) -> Merge:
     """The merge for tables whose changes are whole new versions of their rows."""
     return lambda rows: newest_per_key(rows, keys, "batch_id")
-
-
-def _step(batch_id: int) -> str:
-    """The number of batches applied once this one is, padded so that names sort by it."""
-    return f"{batch_id + 1:012d}"

@@ -1,11 +1,15 @@
 """Tables stored as numbered Parquet snapshots: ``<table>/version=000001`` and so on.
 
 A write only ever adds a version. Readers of an older one are not disturbed, and a version that a
-stopped job left without its ``_SUCCESS`` marker is ignored.
+stopped job left without its ``_SUCCESS`` marker is ignored. Versions of several tables can be tied
+to one commit, and are then ignored until all of them are written.
 """
 
 import logging
 import posixpath
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,14 +18,21 @@ from shelfmark.sources import folders
 _log = logging.getLogger(__name__)
 
 _PREFIX = "version="
+_AWAITED_COMMIT, _COMMITS = "_commit.json", "_commits"
 
 
 def write_snapshot(rows: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
     """Store the rows as the table's next version and return them as read back from it."""
+    return write_version(rows, next_version(rows.sparkSession, table), partition_by)
+
+
+def write_version(
+    rows: DataFrame, path: str, partition_by: str | None = None, mode: str = "error"
+) -> DataFrame:
+    """Complete a version with its rows. If its folder has been begun, ``mode`` must be append."""
     spark = rows.sparkSession
-    path = next_version(spark, table)
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(path, partitionBy=partition_by)
+    writer.parquet(path, mode, partition_by)
     _log.info("wrote %s", path)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
@@ -33,17 +44,28 @@ def next_version(spark: SparkSession, table: str) -> str:
     return f"{table}/{_PREFIX}{number:06d}"
 
 
-def newest_snapshots(spark: SparkSession, folder: str, tables: str) -> dict[str, str]:
-    """The newest complete version of each table in a folder whose name matches a glob pattern."""
-    markers = folders.find(spark, folder, f"{tables}/{_PREFIX}*/_SUCCESS")
-    versions = map(posixpath.dirname, markers)
-    return {posixpath.basename(posixpath.dirname(version)): version for version in versions}
+@contextmanager
+def joint_versions(
+    spark: SparkSession, folder: str, tables: Iterable[str]
+) -> Iterator[dict[str, str]]:
+    """Begin the next version of several tables. Readers see them only once the block has ended."""
+    commit = uuid.uuid4().hex
+    paths = {name: next_version(spark, f"{folder}/{name}") for name in tables}
+    for path in paths.values():
+        folders.write_note(spark, f"{path}/{_AWAITED_COMMIT}", commit=commit)
+    yield paths
+    folders.write_note(spark, f"{folder}/{_COMMITS}/{commit}.json", **paths)
 
 
 def newest_snapshot(spark: SparkSession, table: str) -> str | None:
     """The folder of a table's newest complete version, if it has one."""
-    markers = folders.find(spark, table, f"{_PREFIX}*/_SUCCESS")
-    return posixpath.dirname(markers[-1]) if markers else None
+    commits = f"{posixpath.dirname(table)}/{_COMMITS}"
+    for marker in reversed(folders.find(spark, table, f"{_PREFIX}*/_SUCCESS")):
+        version = posixpath.dirname(marker)
+        awaited = folders.read_note(spark, f"{version}/{_AWAITED_COMMIT}")
+        if not awaited or folders.exists(spark, f"{commits}/{awaited['commit']}.json"):
+            return version
+    return None
 
 
 def read_snapshot(spark: SparkSession, table: str) -> DataFrame:

@@ -1,28 +1,26 @@
-"""Loading raw records into the four clean tables."""
+"""Loading raw records into the four clean tables, in a way that can be repeated and resumed."""
 
-import logging
-from collections.abc import Mapping, Sequence
+import functools
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfmark.operators.cleaning import build_products
-from shelfmark.operators.maintenance import assign_row_ids
 from shelfmark.operators.unnesting import build_offers, build_questions, build_reviews
-from shelfmark.plans.lineage import materialize
-from shelfmark.schemas import LIST_POSITIONS, TABLE_COLUMNS, TABLE_IDS
-from shelfmark.sources.appends import AppendResult, OnCommit, append_missing, log_commit
-from shelfmark.sources.csv_exports import good_records, malformed_records
+from shelfmark.plans.lineage import key_set, materialize, materialize_and_count
+from shelfmark.schemas import LIST_POSITIONS
+from shelfmark.sources import folders
+from shelfmark.sources.appends import AppendResult, append, append_missing, key_ranges
+from shelfmark.sources.csv_exports import good_records, malformed_records, parse_files, read_exports
 from shelfmark.sources.folders import temporary_scope
-from shelfmark.sources.snapshots import write_snapshot
-
-_log = logging.getLogger(__name__)
+from shelfmark.sources.run_reports import RunReport
 
 QUARANTINE = "malformed_records"
+REPORT = "load_report"
 FILE_RECORD_KEY = ("file_id", "record_no")
 
-# A loaded table has the last one, two or three of these columns, depending on its source.
-_INPUT_ORDER = ("batch_id", *FILE_RECORD_KEY)
-
 TABLE_BUILDERS = {
     "produits": build_products,
     "reviews": build_reviews,
@@ -30,62 +28,156 @@ TABLE_BUILDERS = {
     "vendeurs": build_offers,
 }
 
+_FINISHED_FILES = "loaded_files"
+# Bounds the paths that one commit of a folder hands to Spark.
+_FILES_PER_COMMIT = 100_000
+
 LoadReport = dict[str, AppendResult]
+# Called after each commit with the table's name and the numbers of rows written and skipped.
+OnCommit = Callable[[str, int, int], None]
 
 
-def load_tables(
-    raw: DataFrame,
-    out_dir: str,
-    key: Sequence[str] = ("record_no",),
-    *,
-    partition: str = "",
-    commits: int = 1,
-    on_commit: OnCommit = log_commit,
-) -> LoadReport:
-    """Clean and unpack raw rows, and add to each of the four tables the rows that it lacks.
+class Exports(NamedTuple):
+    """CSV files to load."""
 
-    A product is identified by ``key`` and a child row by ``key`` and its list position, so running
-    again completes a load that stopped and adds nothing to one that did not. With ``partition``,
-    such as ``batch_id=7``, only that sub-folder of each table is compared and written.
-    """
-    report = {}
-    for name, build in TABLE_BUILDERS.items():
-        path = _table_path(out_dir, name, partition)
-        result = append_missing(
-            build(raw, key), path, _row_key(name, key), commits=commits, on_commit=on_commit
-        )
-        _log.info("%s: %d rows written, %d skipped", name, result.written, result.skipped)
-        report[name] = result
-    return report
+    ids: DataFrame
+    """One row per file, with its ``file_id``."""
+    parse: Callable[[DataFrame], DataFrame]
+    """Gives the records of the files whose ids are in a table, without reading the others."""
+    files_per_commit: float = float("inf")
 
+    @classmethod
+    def in_table(cls, files: DataFrame) -> "Exports":
+        """The files of a table of ``file_id`` and ``content``."""
 
-def load_records(
-    records: DataFrame, out_dir: str, *, partition: str = "", commits: int = 1
-) -> LoadReport:
-    """Load parsed CSV records: good ones into the four tables, the others into quarantine."""
-    with temporary_scope():
-        records = materialize(records)
-        report = load_tables(
-            good_records(records), out_dir, FILE_RECORD_KEY, partition=partition, commits=commits
-        )
-        quarantine = _table_path(out_dir, QUARANTINE, partition)
-        report[QUARANTINE] = append_missing(malformed_records(records), quarantine, FILE_RECORD_KEY)
-    return report
+        def parse(ids: DataFrame) -> DataFrame:
+            # Unlike the join, the range reaches the scan and lets it skip other files.
+            lowest, highest = ids.agg(F.min("file_id"), F.max("file_id")).first()
+            in_range = F.col("file_id").between(lowest, highest)
+            return parse_files(files.where(in_range).join(key_set(ids), "file_id", "left_semi"))
 
+        return cls(files.select("file_id"), parse)
 
-def publish_tables(tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
-    """Give loaded rows their ids, by position in the input, and store them for the other jobs."""
-    published = {}
-    for name, id_column in TABLE_IDS.items():
-        key = [column for column in _INPUT_ORDER if column in tables[name].columns]
-        numbered = assign_row_ids(tables[name], _row_key(name, key), name=id_column)
-        published[name] = write_snapshot(numbered.select(*TABLE_COLUMNS[name]), f"{out_dir}/{name}")
-    return published
+    @classmethod
+    def in_folder(cls, spark: SparkSession, csv_dir: str) -> "Exports":
+        """The files of a folder, with their URIs as ids."""
 
+        def parse(ids: DataFrame) -> DataFrame:
+            paths = listing.join(ids, "file_id").select("path").collect()
+            return read_exports(spark, [folders.escape_glob(row.path) for row in paths])
 
-def _row_key(table: str, key: Sequence[str]) -> list[str]:
-    return [*key, LIST_POSITIONS[table]] if table in LIST_POSITIONS else list(key)
+        file_id = F.col("_metadata.file_path").alias("file_id")
+        listing = spark.read.load(csv_dir, "binaryFile").select(file_id, "path")
+        return cls(listing.select("file_id"), parse, _FILES_PER_COMMIT)
 
 
-def _table_path(out_dir: str, table: str, partition: str) -> str:
-    return f"{out_dir}/{table}/{partition}".rstrip("/")
+def load_tables(
+    raw: DataFrame, out_dir: str, *, commits: int = 1, on_commit: OnCommit | None = None
+) -> LoadReport:
+    """Clean and unpack raw rows, and add to each of the four tables the rows that it lacks.
+
+    A product is identified by ``record_no`` and a child row also by its list position, so running
+    again completes a load that stopped and adds nothing to one that did not. Each table is written
+    in ``commits`` ranges of records, and every commit is entered in the table ``load_report``.
+    """
+    run = RunReport(raw.sparkSession, f"{out_dir}/{REPORT}")
+    parts = key_ranges(raw, "record_no", commits)
+
+    def committed(name: str, n_written: int, n_skipped: int) -> None:
+        run.add(name, n_written, n_skipped)
+        if on_commit:
+            on_commit(name, n_written, n_skipped)
+
+    return {
+        name: append_missing(
+            build(raw),
+            f"{out_dir}/{name}",
+            row_key(name, ["record_no"]),
+            parts=parts,
+            on_commit=functools.partial(committed, name),
+        )
+        for name, build in TABLE_BUILDERS.items()
+    }
+
+
+@temporary_scope()
+def load_exports(exports: Exports, out_dir: str, commits: int = 1) -> LoadReport:
+    """Load the files that no earlier run has finished, in at least ``commits`` groups.
+
+    Each group is parsed once, written to the four tables and the quarantine, and then recorded as
+    finished. Finished files are not even read again. Rows are compared with stored ones only if a
+    run stopped halfway through a group.
+    """
+    spark = exports.ids.sparkSession
+    run, finished = RunReport(spark, f"{out_dir}/{REPORT}"), finished_files(spark, out_dir)
+    if finished is None:
+        append(finished := exports.ids.limit(0), f"{out_dir}/{_FINISHED_FILES}")
+    totals = {name: [0, 0] for name in (*TABLE_BUILDERS, QUARANTINE)}
+
+    def committed(name: str, *counts: int) -> None:
+        run.add(name, *counts)
+        totals[name] = [sum(pair) for pair in zip(totals[name], counts, strict=True)]
+
+    half_written = set()
+    for name in totals:
+        n_skipped, n_unfinished = _stored_rows(f"{out_dir}/{name}", exports.ids, finished)
+        if n_skipped:
+            committed(name, 0, n_skipped)
+        if n_unfinished:
+            half_written.add(name)
+
+    pending, n_pending = materialize_and_count(exports.ids.join(finished, "file_id", "left_anti"))
+    if n_pending or not folders.holds(spark, f"{out_dir}/{QUARANTINE}", "*.parquet"):
+        n_groups = max(commits, 1 + int(n_pending // exports.files_per_commit))
+        for group in map(pending.where, key_ranges(pending, "file_id", n_groups)):
+            _append_records(exports.parse(group), out_dir, "", half_written, committed)
+            append(group, f"{out_dir}/{_FINISHED_FILES}")
+    return {
+        name: AppendResult(*counts, spark.read.parquet(f"{out_dir}/{name}"))
+        for name, counts in totals.items()
+    }
+
+
+def load_batch(records: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Load the records of a stream's batch into its own partition of each table, or complete it."""
+    partition = f"/batch_id={batch_id}"
+    run = RunReport(records.sparkSession, f"{out_dir}/{REPORT}{partition}")
+    _append_records(records, out_dir, partition, {*TABLE_BUILDERS, QUARANTINE}, run.add)
+
+
+def finished_files(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The ``file_id`` of each file that ``load_exports`` has finished; None if it never ran."""
+    path = f"{out_dir}/{_FINISHED_FILES}"
+    return spark.read.parquet(path) if folders.holds(spark, path, "*.parquet") else None
+
+
+def row_key(table: str, record_key: Sequence[str]) -> list[str]:
+    """The columns that identify a row of a loaded table."""
+    within_record = {**LIST_POSITIONS, QUARANTINE: "piece"}
+    return [*record_key, within_record[table]] if table in within_record else list(record_key)
+
+
+@temporary_scope()
+def _append_records(
+    records: DataFrame, out_dir: str, partition: str, to_compare: set[str], on_commit: OnCommit
+) -> None:
+    records = materialize(records)
+    raw = good_records(records)
+    tables = {name: build(raw, FILE_RECORD_KEY) for name, build in TABLE_BUILDERS.items()}
+    for name, rows in {**tables, QUARANTINE: malformed_records(records)}.items():
+        path, committed = f"{out_dir}/{name}{partition}", functools.partial(on_commit, name)
+        if name in to_compare:
+            append_missing(rows, path, row_key(name, FILE_RECORD_KEY), on_commit=committed)
+        else:
+            committed(append(rows, path), 0)
+
+
+def _stored_rows(path: str, offered: DataFrame, finished: DataFrame) -> tuple[int, int]:
+    """How many rows a table has from offered files that are finished, and from the others."""
+    spark = offered.sparkSession
+    if not folders.holds(spark, path, "*.parquet"):
+        return 0, 0
+    sizes = spark.read.parquet(path).groupBy("file_id").count().join(offered, "file_id")
+    marked = sizes.join(finished.withColumn("is_finished", F.lit(True)), "file_id", "left")
+    counts = dict(marked.groupBy("is_finished").sum("count").collect())
+    return counts.get(True, 0), counts.get(None, 0)

@@ -20,13 +20,13 @@ _FORMATS = {"parquet": {}, "json": {"mode": "FAILFAST"}}
 
 def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """Read ``<name>.parquet`` or ``<name>.json``, file or folder, or else the newest snapshot."""
-    path, file_format = _locate(spark, data_dir, name)
+    path, file_format = locate(spark, data_dir, name)
     return spark.read.load(path, file_format, ddl(TABLE_COLUMNS[name]), **_FORMATS[file_format])
 
 
 def read_as_stored(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """Like ``read_table``, for a table of any name and with whatever columns it has."""
-    path, file_format = _locate(spark, data_dir, name)
+    path, file_format = locate(spark, data_dir, name)
     return spark.read.load(path, file_format, **_FORMATS[file_format])
 
 
@@ -37,7 +37,7 @@ def read_store(spark: SparkSession, data_dir: DataDir) -> dict[str, DataFrame]:
 
 def stream_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """Read a table as a stream that picks up the files added to it, in batches of bounded size."""
-    path, file_format = _locate(spark, data_dir, name)
+    path, file_format = locate(spark, data_dir, name)
     # A file stream takes a folder or a pattern; as a pattern, the path may also be a single file.
     parent, leaf = posixpath.split(path)
     pattern = f"{parent}/{{{leaf}}}"
@@ -45,7 +45,16 @@ def stream_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame
     return spark.readStream.load(pattern, file_format, ddl(TABLE_COLUMNS[name]), **options)
 
 
-def _locate(spark: SparkSession, data_dir: DataDir, name: str) -> tuple[str, str]:
+def has_table(spark: SparkSession, data_dir: DataDir, name: str) -> bool:
+    """Whether a table can be read."""
+    try:
+        return bool(locate(spark, data_dir, name))
+    except FileNotFoundError:
+        return False
+
+
+def locate(spark: SparkSession, data_dir: DataDir, name: str) -> tuple[str, str]:
+    """The path and the file format of a table's current version."""
     for folder in [data_dir] if isinstance(data_dir, str | os.PathLike) else data_dir:
         for file_format in _FORMATS:
             if folders.exists(spark, path := f"{folder}/{name}.{file_format}"):

@@ -14,16 +14,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.functions.dates import start_of_hour
 from shelfmark.operators.records import DELETE, UPDATE
+from shelfmark.operators.summaries import stack
+from shelfmark.plans.lineage import key_set, materialize
+from shelfmark.plans.skew import lookup_join, tiled_join
+from shelfmark.sources.appends import append, append_missing
+from shelfmark.sources.folders import exists, temporary_scope
 from shelfmark.sources.increments import IncrementalTable, latest_batch_wins
-from shelfmark.streaming.running import for_each_batch, start
+from shelfmark.streaming.running import for_each_batch
 
 LATE_AFTER_MINUTES = 10
 SESSION_GAP_MINUTES = 30
 
-# The reads of one product and day are spread over this many state keys. It is part of the stored
-# state, so it cannot change for a stream that is resumed.
-_READ_SALTS = 16
-
+_SEEN_CALL = "request_id bigint, edit_id bigint, id_prod bigint, sent_at timestamp_ntz"
 _STALE_READS = (
     "request_id bigint, edit_id bigint, id_prod bigint, "
     "deleted_at timestamp_ntz, read_at timestamp_ntz"
@@ -85,36 +87,74 @@ def track_reads_after_delete(
 ) -> StreamingQuery:
     """Append a row for every product lookup sent within 24 hours after a delete of that product.
 
-    The join key holds the day and a salt besides the product. So a new call is compared with two
-    days of state only, and the lookups of a popular product do not gather in one partition.
+    Every call is filed once, under its day. A batch reads back only the days next to its own calls,
+    and splits the lookups and the deletes of whichever products are popular in it. A join of the
+    two streams would have to fix that split for all products, and for good.
     """
+    path, spark = f"{out_dir}/reads_after_delete", reads.sparkSession
+
+    def earlier(route: str, partners: DataFrame, days_apart: int, batch_id: int) -> DataFrame:
+        near = F.explode(F.array(F.col("day"), F.col("day") + days_apart))
+        days = partners.select(near).distinct().collect()
+        filed = (f"{path}.calls/route={route}/day={day}" for (day,) in days)
+        reader = spark.read.schema(f"{_SEEN_CALL}, batch_id bigint")
+        calls = reader.parquet(*(folder for folder in filed if exists(spark, folder)))
+        calls = calls.where(F.col("batch_id") < batch_id)
+        products = key_set(partners.select("id_prod"))
+        # A batch that is run again files its calls again.
+        return lookup_join(calls, products, ["id_prod"], "left_semi", row_id="sent_at").distinct()
+
+    @temporary_scope()
+    def add_batch(calls: DataFrame, batch_id: int) -> None:
+        route = F.when(F.isnull("edit_id"), "product").otherwise(DELETE)
+        batch = F.lit(batch_id).cast("bigint")
+        filing = {"route": route, "day": _day("sent_at"), "batch_id": batch}
+        calls = materialize(calls.withColumns(filing))
+        lookups, deletes = (calls.where(F.col("route") == name) for name in ("product", DELETE))
+        matches = _stale_reads(
+            materialize(stack([lookups, earlier("product", deletes, 1, batch_id)])),
+            materialize(stack([deletes, earlier(DELETE, lookups, -1, batch_id)])),
+            F.col("batch_id") == batch_id,
+        )
+        append_missing(matches, f"{path}/batch_id={batch_id}", ["request_id", "edit_id"])
+        append(calls, f"{path}.calls", ["route", "day"])
+
+    both = [
+        _calls_on_products(reads, "product", "request_id"),
+        _calls_on_products(edits, DELETE, "edit_id"),
+    ]
+    return for_each_batch(stack(both), add_batch, path, every)
+
+
+def read_reads_after_delete(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The table that ``track_reads_after_delete`` appends to."""
+    return spark.read.schema(_STALE_READS).parquet(f"{out_dir}/reads_after_delete").drop("batch_id")
+
+
+def _stale_reads(lookups: DataFrame, deletes: DataFrame, is_new: Column) -> DataFrame:
+    """The matches in which at least one of the two calls is new."""
     read_at, deleted_at = F.col("read_at"), F.col("deleted_at")
-    lookups = (
-        _calls_on_products(reads, "product", "request_id")
-        .withColumnRenamed("sent_at", "read_at")
-        .withColumn("day", read_at.cast("date"))
-        .withColumn("salt", F.pmod(F.xxhash64("request_id"), F.lit(_READ_SALTS)).cast("int"))
-    )
-    day_deleted = deleted_at.cast("date")
-    deletes = (
-        _calls_on_products(edits, DELETE, "edit_id")
-        .withColumnRenamed("sent_at", "deleted_at")
-        .withColumn("day", F.explode(F.array(day_deleted, F.date_add(day_deleted, 1))))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_READ_SALTS - 1))))
-    )
-    matches = (
-        lookups.join(deletes, ["id_prod", "day", "salt"])
+    day, sent_at = _day("sent_at"), F.col("sent_at")
+
+    def join(some_lookups: DataFrame, some_deletes: DataFrame) -> DataFrame:
+        left = some_lookups.withColumn("day", day).select(
+            "request_id", "id_prod", "day", sent_at.alias("read_at")
+        )
+        right = some_deletes.withColumn("day", F.explode(F.array(day, day + 1))).select(
+            "edit_id", "id_prod", "day", sent_at.alias("deleted_at")
+        )
+        return tiled_join(left, right, ["id_prod", "day"], left_id="request_id", right_id="edit_id")
+
+    return (
+        join(lookups.where(is_new), deletes)
+        .unionByName(join(lookups.where(~is_new), deletes.where(is_new)))
         .where(read_at.between(deleted_at, deleted_at + _minutes(24 * 60)))
         .select("request_id", "edit_id", "id_prod", deleted_at, read_at)
     )
-    path = f"{out_dir}/reads_after_delete"
-    writer = matches.writeStream.format("parquet").option("path", path)
-    return start(reads.sparkSession, writer, path, every)
 
 
-def read_reads_after_delete(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The table that ``track_reads_after_delete`` appends to."""
-    return spark.read.schema(_STALE_READS).parquet(f"{out_dir}/reads_after_delete")
+def _day(moment: str) -> Column:
+    return F.unix_date(F.col(moment).cast("date"))
 
 
 def _minutes(count: int) -> Column:

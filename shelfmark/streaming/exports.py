@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.sources.csv_exports import parse_files, read_exports
 from shelfmark.sources.folders import escape_glob
-from shelfmark.sources.store import QUARANTINE, TABLE_BUILDERS, load_records
+from shelfmark.sources.store import QUARANTINE, TABLE_BUILDERS, load_batch
 from shelfmark.streaming.running import for_each_batch
 
 FILES_PER_BATCH = 10_000
@@ -46,6 +46,6 @@ def _load_batches(
 ) -> StreamingQuery:
     def load(batch: DataFrame, batch_id: int) -> None:
         # A batch that is run again completes its own partition and never looks at the others.
-        load_records(parse(batch), out_dir, partition=f"batch_id={batch_id}")
+        load_batch(parse(batch), out_dir, batch_id)
 
     return for_each_batch(stream, load, f"{out_dir}/exports", every)

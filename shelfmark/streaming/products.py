@@ -1,20 +1,28 @@
-"""The product table kept current from a stream of edits that arrive late and twice."""
+"""The product table kept current from a stream of edits that arrive late and twice.
 
-from pyspark.sql import DataFrame, SparkSession
+The table is a fixed copy of the first products, in parts by id, and an overlay of the products that
+edits have touched. A batch reads only the parts that it touches, and writes only to the overlay.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.operators import maintenance
 from shelfmark.operators.maintenance import ADDED, STORED, TRACED_COLUMNS, unless_blank
 from shelfmark.operators.records import ADD, CALL_ORDER, DELETE, UPDATE, check_calls
-from shelfmark.plans.lineage import materialize
+from shelfmark.operators.summaries import stack
+from shelfmark.plans.lineage import key_set, materialize, materialize_and_count
 from shelfmark.plans.ordered import last_set
 from shelfmark.schemas import PRODUCT_FIELDS, TABLE_COLUMNS, ddl
-from shelfmark.sources.folders import temporary_scope
+from shelfmark.session import ROWS_PER_TASK, setting
+from shelfmark.sources.folders import exists, read_note, temporary_scope, write_note
 from shelfmark.sources.increments import IncrementalTable, latest_batch_wins
+from shelfmark.sources.snapshots import next_version, write_version
 from shelfmark.streaming.running import for_each_batch
 
 _REJECTED = "rejected"
+_MAX_PARTS = 100_000
 
 
 def track_products(
@@ -22,31 +30,42 @@ def track_products(
 ) -> StreamingQuery:
     """Apply a stream of edits to a copy of ``products``, and set aside the calls that are rejected.
 
-    After each batch the table is what ``apply_edit_log`` gives for the calls so far. A batch writes
-    only the products that it touched, and an added product keeps the id that it first got. Edits
-    are laid over the table's first part, the copy, so that part must stay as long as the stream.
+    After each batch the table is what ``apply_edit_log`` gives for the calls so far, and an added
+    product keeps the id that it first got.
     """
-    table = _product_table(edits.sparkSession, out_dir)
-    quarantine = _quarantine(edits.sparkSession, out_dir)
-    table.start_from(maintenance.trace_stored(products).withColumn("deleted", F.lit(False)))
+    spark = edits.sparkSession
+    overlay, quarantine = _overlay(spark, out_dir), _quarantine(spark, out_dir)
+    copy = _copy_note(spark, out_dir) or _copy_products(products, out_dir)
 
-    def apply_batch(effects: DataFrame, batch_id: int) -> None:
-        with temporary_scope():
-            effects = materialize(effects)
-            rejected, stored, added = (
-                effects.where(F.col("origin") == origin) for origin in (_REJECTED, STORED, ADDED)
-            )
-            quarantine.write(rejected.select("call.*"), batch_id)
-            edited = _edited_rows(stored, table.read(before=0))
-            created = _new_rows(added, table.read_unmerged(before=batch_id))
-            table.write(edited.unionByName(created), batch_id)
+    def highest_id_after(batch_id: int) -> str:
+        return f"{overlay.path}.ids/{batch_id}.json"
 
-    return for_each_batch(_net_effects(check_calls(edits)), apply_batch, table.path, every)
+    @temporary_scope()
+    def apply_batch(effects: DataFrame, batch_id: int) -> None:
+        effects = materialize(effects)
+        rejected, stored, added = (
+            effects.where(F.col("origin") == origin) for origin in (_REJECTED, STORED, ADDED)
+        )
+        quarantine.write(rejected.select("call.*"), batch_id)
+        highest_id = (read_note(spark, highest_id_after(batch_id - 1)) or copy)["highest_id"]
+        used = stack([products, overlay.read_unmerged(before=batch_id)])
+        new, n_new = materialize_and_count(added.where("is_new").select("source_id", "fields.*"))
+        created = maintenance.number_added(new, used, "source_id", highest_id)
+        changes = stack([_edited_rows(stored, copy), created]).fillna(False, "deleted")
+        overlay.write(changes, batch_id)
+        if not read_note(spark, highest_id_after(batch_id)):
+            write_note(spark, highest_id_after(batch_id), highest_id=highest_id + n_new)
+
+    return for_each_batch(_net_effects(check_calls(edits)), apply_batch, overlay.path, every)
 
 
 def read_products(spark: SparkSession, out_dir: str) -> DataFrame:
     """The table that ``track_products`` keeps, with the ``TRACED_COLUMNS``."""
-    return _product_table(spark, out_dir).read().where(~F.col("deleted")).drop("deleted")
+    overlay = _overlay(spark, out_dir)
+    touched = key_set(overlay.read_unmerged().select("id_prod"))
+    untouched = _read_copy(spark, _copy_note(spark, out_dir)).join(touched, "id_prod", "left_anti")
+    alive = overlay.read().where(~F.col("deleted")).drop("deleted")
+    return maintenance.trace_stored(untouched).unionByName(alive)
 
 
 def read_rejected_calls(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -58,8 +77,10 @@ def _net_effects(calls: DataFrame) -> DataFrame:
     """The stream's state: one row per edited product, per add and per rejected call.
 
     Each field remembers when its value was sent. So a late update sets just the fields that no
-    later call has set, and a call that is delivered again changes nothing.
+    later call has set, and a call that is delivered again changes nothing. All rows of a batch
+    share one timestamp, also when it is run again, which tells whether a state row ``is_new``.
     """
+    calls = calls.withColumn("batch_time", F.current_timestamp())
     route, is_rejected = F.col("route"), F.isnotnull("reason")
     origin = F.when(is_rejected, _REJECTED).when(route == ADD, ADDED).otherwise(STORED)
     source_id = F.when(origin == STORED, F.col("id_prod")).otherwise(F.col("edit_id"))
@@ -73,22 +94,49 @@ def _net_effects(calls: DataFrame) -> DataFrame:
         F.struct(*fields).alias("fields"),
         F.bool_or(route == DELETE).alias("deleted"),
         F.first(call).alias("call"),
+        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+    )
+
+
+def _edited_rows(effects: DataFrame, copy: dict) -> DataFrame:
+    spark = effects.sparkSession
+    parts = effects.select(_part_of("source_id", copy["n_parts"])).distinct().collect()
+    paths = [f"{copy['path']}/part={part}" for (part,) in parts]
+    originals = spark.read.schema(ddl(TABLE_COLUMNS["produits"])).parquet(
+        *(path for path in paths if exists(spark, path))
     )
+    wanted = key_set(effects.select(F.col("source_id").alias("id_prod")))
+    touched = maintenance.trace_stored(originals.join(wanted, "id_prod", "left_semi"))
+    edited = maintenance.overlay(touched.join(effects, ["origin", "source_id"]), "fields")
+    return edited.select(*TRACED_COLUMNS, "deleted")
+
+
+def _copy_products(products: DataFrame, out_dir: str) -> dict:
+    """Store the first products in parts, and note where, in how many and up to which id."""
+    spark = products.sparkSession
+    n_rows, highest_id = products.agg(F.count("*"), F.coalesce(F.max("id_prod"), F.lit(-1))).first()
+    n_parts = min(_MAX_PARTS, 1 + n_rows // setting(spark, ROWS_PER_TASK))
+    path = next_version(spark, f"{out_dir}/first_products")
+    in_parts = products.withColumn("part", _part_of("id_prod", n_parts)).repartition("part")
+    write_version(in_parts, path, "part")
+    copy = {"path": path, "n_parts": n_parts, "highest_id": highest_id}
+    write_note(spark, f"{out_dir}/first_products/note.json", **copy)
+    return copy
+
+
+def _copy_note(spark: SparkSession, out_dir: str) -> dict:
+    return read_note(spark, f"{out_dir}/first_products/note.json")
 
 
-def _edited_rows(effects: DataFrame, originals: DataFrame) -> DataFrame:
-    touched = originals.drop("deleted").join(effects, ["origin", "source_id"])
-    return maintenance.overlay(touched, "fields").select(*TRACED_COLUMNS, "deleted")
+def _read_copy(spark: SparkSession, copy: dict) -> DataFrame:
+    return spark.read.schema(ddl(TABLE_COLUMNS["produits"])).parquet(copy["path"]).drop("part")
 
 
-def _new_rows(effects: DataFrame, written: DataFrame) -> DataFrame:
-    already_added = written.where(F.col("origin") == ADDED)
-    fresh = effects.join(already_added, "source_id", "left_anti").select("source_id", "fields.*")
-    numbered = maintenance.number_added(fresh, written, "source_id")
-    return numbered.withColumn("deleted", F.lit(False))
+def _part_of(id_column: str, n_parts: int) -> Column:
+    return F.pmod(F.xxhash64(id_column), F.lit(n_parts))
 
 
-def _product_table(spark: SparkSession, out_dir: str) -> IncrementalTable:
+def _overlay(spark: SparkSession, out_dir: str) -> IncrementalTable:
     schema = f"origin string, source_id bigint, {ddl(TABLE_COLUMNS['produits'])}, deleted boolean"
     merge = latest_batch_wins("origin", "source_id")
     return IncrementalTable(spark, f"{out_dir}/live_products", schema, merge)

@@ -2,8 +2,8 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 # Nothing is dropped for being late, so state grows with the input and must not live on the heap.
 _STATE_ON_DISK = {
@@ -14,14 +14,16 @@ _STATE_ON_DISK = {
 }
 
 
-def start(
-    spark: SparkSession, writer: DataStreamWriter, table_path: str, every: str | None
+def for_each_batch(
+    stream: DataFrame, write: Callable[[DataFrame, int], None], table_path: str, every: str | None
 ) -> StreamingQuery:
-    """Start a stream, or resume it from the progress that it keeps beside its table.
+    """Start a stream that hands the new or changed rows of each batch, and its id, to ``write``.
 
+    A stream that has run before resumes from the progress that it keeps beside its table.
     With ``every``, such as ``"1 minute"``, it looks for new input at that interval until it is
     stopped. Without, it works through the input that has arrived and then ends.
     """
+    spark, writer = stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(write)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{table_path}.progress").trigger(**trigger)
     # A stream copies the session's options as it starts, so the session can be left as it was.
@@ -33,11 +35,3 @@ def start(
     finally:
         for name in unset:
             spark.conf.unset(name)
-
-
-def for_each_batch(
-    stream: DataFrame, write: Callable[[DataFrame, int], None], table_path: str, every: str | None
-) -> StreamingQuery:
-    """Start a stream that hands the new or changed rows of each batch, and its id, to ``write``."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(write)
-    return start(stream.sparkSession, writer, table_path, every)

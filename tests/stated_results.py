@@ -17,6 +17,8 @@ from shelfmark.jobs import (
     reports_sql,
     streams,
     streams_sql,
+    upkeep,
+    upkeep_sql,
 )
 
 SQL_OF_JOB = {
@@ -95,6 +97,9 @@ SQL_OF_JOB = {
     reports.reviewer_profiles: reports_sql.REVIEWER_PROFILES,
     reports.complaint_terms: reports_sql.COMPLAINT_TERMS,
     reports.unanswered_questions: reports_sql.UNANSWERED_QUESTIONS,
+    upkeep.audit_store: upkeep_sql.FAILURES_PER_RULE,
+    upkeep.refresh_catalog: upkeep_sql.REFRESHED_CATALOG,
+    upkeep.merge_relisted_products: upkeep_sql.MERGED_LISTINGS,
     network.related_product_links: network_sql.RELATED_PRODUCT_LINKS,
     network.category_cross_sell: network_sql.CATEGORY_CROSS_SELL,
     network.product_families: network_sql.PRODUCT_FAMILIES,

@@ -6,6 +6,7 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmark.session import WHOLE_FILE_BYTES
 from shelfmark.sources.csv_exports import malformed_records, parse_files, read_exports
@@ -33,7 +34,7 @@ def by_file(records, n_files):
     """Each file's records in order: the cells of a good one, the problem of a malformed one."""
     found = [[] for _ in range(n_files)]
     for file_id, record_no, problem, *cells in sorted(
-        tuples(records, "file_id", "record_no", "problem", *COLUMNS)
+        tuples(records.where("piece = 0"), "file_id", "record_no", "problem", *COLUMNS)
     ):
         number = int(str(file_id).rpartition("/")[2].partition(".")[0])
         assert record_no == len(found[number])
@@ -90,4 +91,23 @@ def test_compressed_exports_are_read_too(spark, tmp_path, at_any_scale):
 def test_a_malformed_record_keeps_its_file_and_text(spark):
     files = frame(spark, "file_id bigint, content string", [(7, 'price\n1\n1,2\n"3\n4')])
     malformed = sorted(tuples(malformed_records(parse_files(files))))
-    assert malformed == [(7, 1, TOO_WIDE, "1,2"), (7, 2, CUT, '"3\n4')]
+    assert malformed == [(7, 1, TOO_WIDE, "1,2", 0), (7, 2, CUT, '"3\n4', 0)]
+
+
+def test_the_records_of_a_dominant_file_are_spread_over_tasks(spark):
+    contents = ["price\n" + "1.5\n" * 8_000, "price\n2.5\n"]
+    with configured(spark, {WHOLE_FILE_BYTES: "1000"}):
+        records = parse_files(frame(spark, "file_id bigint, content string", enumerate(contents)))
+        sizes = [size for _, size in records.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8_001 and max(sizes) < 1_500
+
+
+@pytest.mark.parametrize(("suffix", "pack"), [("csv", bytes), ("csv.gz", gzip.compress)])
+def test_a_quote_that_is_never_closed_makes_no_giant_cell(spark, tmp_path, suffix, pack):
+    rest = '"open' + "\nsome line" * 50_000
+    (tmp_path / f"0.{suffix}").write_bytes(pack(f"price\n1\n{rest}\n".encode()))
+    with configured(spark, {WHOLE_FILE_BYTES: "100000"}):
+        pieces = malformed_records(read_exports(spark, str(tmp_path))).orderBy("piece").collect()
+    assert [row[1:3] + row[4:] for row in pieces] == [(1, CUT, n) for n in range(len(pieces))]
+    assert "\n".join(row.text for row in pieces) == rest
+    assert max(len(row.text) for row in pieces) < len(rest) / 10

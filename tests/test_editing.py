@@ -7,7 +7,8 @@ import pytest
 from shelfmark.jobs import editing
 from shelfmark.operators import maintenance
 from shelfmark.sources.snapshots import read_snapshot
-from tests.helpers import at, frame, table, tuples, write_tables
+from shelfmark.sources.tables import read_table
+from tests.helpers import assert_same_rows, at, frame, table, tuples, write_tables
 
 STORED = [
     {"id_prod": 1, "uniq_id": "a1", "manufacturer": "Acme", "price": 10.25, "stock": 5},
@@ -83,7 +84,12 @@ def test_unknown_null_and_repeated_ids_are_harmless(spark, products):
 
 @pytest.mark.parametrize(
     ("stored", "fresh"),
-    [([], [0, 1]), ([-7, 2**40], [2**40 + 1, 2**40 + 2]), ([1, 2**63 - 1], [0, 2])],
+    [
+        ([], [0, 1]),
+        ([-7, 2**40], [2**40 + 1, 2**40 + 2]),
+        ([2**63 - 3], [2**63 - 2, 2**63 - 1]),
+        ([1, 2**63 - 1], [0, 2]),
+    ],
 )
 def test_appended_records_get_unused_ids(spark, products, stored, fresh):
     existing = table(spark, "produits", [{"id_prod": id_prod} for id_prod in stored])
@@ -148,3 +154,61 @@ def test_a_lookup_sees_the_calls_of_its_own_moment(spark, log_dir):
     seen = editing.lookup_products_as_of(spark, log_dir).orderBy("request_id")
     found = [(True, 10.25, 5), (True, 9.0, -1), (True, None, 0)]
     assert tuples(seen, "found", "price", "stock") == found + [(False, None, None)] * 3
+
+
+def edit_in_place(spark, job, folder, calls):
+    """Run a job on its own last output, and return the products' ids, names and prices."""
+    data_dir = write_tables(folder / f"in {len(calls)}", produits=STORED, product_edits=calls)
+    edited = job(spark, [str(folder), data_dir], out_dir=str(folder))
+    return sorted(tuples(edited, "id_prod", "uniq_id", "price"))
+
+
+@pytest.mark.parametrize(
+    "job", [editing.apply_edit_log, editing.append_products, editing.patch_products]
+)
+def test_a_rerun_on_its_own_output_changes_no_row(spark, tmp_path, job):
+    assert edit_in_place(spark, job, tmp_path, CALLS) == edit_in_place(spark, job, tmp_path, CALLS)
+
+
+def test_a_deleted_id_is_not_given_out_again(spark, tmp_path):
+    for job in (editing.delete_products, editing.append_products, editing.delete_products):
+        rows = edit_in_place(spark, job, tmp_path, CALLS)
+    assert rows == [(1, "a1", 10.25), (3, "a1", None)]
+
+
+def test_an_update_that_reaches_a_later_run_does_not_override_newer_ones(spark, tmp_path):
+    first, late = call(1, 5, "update", 1, price=5), call(2, 0, "update", 1, price=1, uniq_id="b")
+    edit_in_place(spark, editing.apply_edit_log, tmp_path, [first])
+    assert edit_in_place(spark, editing.apply_edit_log, tmp_path, [first, late])[0] == (1, "b", 5.0)
+
+
+def test_running_out_of_higher_ids_is_reported(spark, products, caplog):
+    full = table(spark, "produits", [{"id_prod": 2**63 - 2}])
+    maintenance.append_products(full, products, source="id_prod")
+    assert "no room above id_prod" in caplog.text
+
+
+@pytest.mark.parametrize("folder", ["log_dir", "awkward_dir", "sample_dir", "empty_dir"])
+def test_exported_changes_turn_the_products_into_the_edited_ones(spark, request, tmp_path, folder):
+    def documents(rows):
+        whole = rows.toArrow().to_pylist()
+        sparse = ({name: row[name] for name in row if row[name] is not None} for row in whole)
+        return {fields.pop("id_prod"): fields for fields in sparse}
+
+    data_dir = request.getfixturevalue(folder)
+    changes = editing.export_index_changes(spark, data_dir, out_dir=str(tmp_path))
+    index, applied = documents(read_table(spark, data_dir, "produits")), []
+    text = "".join(file.read_text("utf-8") for file in (tmp_path / "documents").rglob("part-*"))
+    lines = map(json.loads, text.splitlines())
+    for line in lines:
+        [(action, target)] = line.items()
+        doc_id, fields = int(target["_id"]), None if action == "delete" else next(lines)
+        old = index.pop(doc_id, None)
+        assert (old is None) == (action == "create")
+        if action == "update":
+            assert fields and all(old.get(name) != value for name, value in fields.items())
+        if fields is not None:
+            index[doc_id] = {**(old or {}), **fields}
+        applied.append((action, doc_id, None if fields is None else ",".join(sorted(fields))))
+    assert index == documents(editing.apply_edit_log(spark, data_dir).drop("origin", "source_id"))
+    assert_same_rows(tuples(changes, "action", "doc_id", "field_names"), applied)

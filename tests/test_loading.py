@@ -8,6 +8,8 @@ import pytest
 from shelfmark.jobs import loading, loading_sql, quality, querying
 from shelfmark.operators.summaries import load_totals
 from shelfmark.schemas import LIST_POSITIONS, TABLE_IDS
+from shelfmark.sources import store
+from shelfmark.sources.run_reports import read_run_reports
 from shelfmark.sources.snapshots import newest_snapshot, read_snapshot
 from shelfmark.sources.store import TABLE_BUILDERS, load_tables
 from shelfmark.sources.tables import read_table
@@ -28,8 +30,8 @@ def test_a_stopped_load_resumes_to_the_same_tables(
 ):
     raw, committed = read_table(spark, awkward_dir, "catalog_raw"), []
 
-    def stop_in_time(path, n_rows):
-        committed.append(n_rows)
+    def stop_in_time(table_name, n_written, n_skipped):
+        committed.append(n_written)
         if len(committed) == commits_before_stop:
             raise Stopped
 
@@ -44,6 +46,12 @@ def test_a_stopped_load_resumes_to_the_same_tables(
         whole = tuples(build(raw))
         assert_same_rows(tuples(report[name].table), whole)
         assert report[name].written + report[name].skipped == len(whole)
+    runs = read_run_reports(spark, f"{tmp_path}/{store.REPORT}").groupBy("run")
+    n_resumed = sum(result.written for result in report.values())
+    assert sorted(tuples(runs.sum("n_written", "n_skipped"))) == [
+        (1, sum(committed), 0),
+        (2, n_resumed, sum(committed)),
+    ]
 
 
 def test_files_that_a_killed_write_left_uncommitted_double_nothing(spark, awkward_dir, tmp_path):
@@ -79,6 +87,49 @@ def test_a_growing_folder_loads_like_the_same_files_in_a_table(
     assert_matches_sql(load_totals(tables), awkward_dir, loading_sql.LOAD_TOTALS)
 
 
+def test_each_file_is_parsed_once_but_for_those_of_a_stopped_commit(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    exports, parsed = store.Exports.in_table(read_table(spark, awkward_dir, "catalog_files")), []
+
+    def parse(ids):
+        parsed.append(sorted(file_id for (file_id,) in ids.collect()))
+        return exports.parse(ids)
+
+    def append_or_stop(rows, path, append=store.append):
+        if len(parsed) == 2 and path.endswith("/questions"):
+            raise Stopped
+        return append(rows, path)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(store, "append", append_or_stop)
+        store.load_exports(exports._replace(parse=parse), str(tmp_path), commits=3)
+    for _ in range(2):
+        report = store.load_exports(exports._replace(parse=parse), str(tmp_path))
+
+    first, stopped, rest = parsed
+    assert first + rest == list(range(10)) and {*stopped} < {*rest}
+    assert all(run.written == 0 and run.skipped == run.table.count() for run in report.values())
+    totals = load_totals({name: report[name].table for name in TABLE_IDS})
+    assert_matches_sql(totals, awkward_dir, loading_sql.LOAD_TOTALS)
+
+
+def test_unreadable_records_are_kept_with_their_file(spark, tmp_path):
+    data_dir = write_tables(tmp_path, catalog_files=[{"content": "price\n1\n2,3\n"}])
+    assert tuples(loading.read_catalog(spark, data_dir, out_dir=data_dir), "price") == [("1",)]
+    quarantine = f"{newest_snapshot(spark, f'{data_dir}/raw_records')}/status=malformed"
+    kept = tuples(spark.read.parquet(quarantine), "file_id", "problem", "text")
+    assert kept == [(0, "too many cells", "2,3")]
+
+
+def test_invalid_read_calls_are_kept_with_their_parameters(spark, tmp_path):
+    reads = [{"route": "manufacturers", "nb": limit} for limit in ("5", "five")]
+    data_dir = write_tables(tmp_path, api_reads=reads)
+    querying.validate_read_requests(spark, data_dir, out_dir=data_dir)
+    kept = read_snapshot(spark, f"{tmp_path}/invalid_requests")
+    assert tuples(kept, "request_id", "nb", "invalid_params") == [(1, "five", "nb")]
+
+
 def test_offering_an_export_again_creates_nothing(spark, awkward, awkward_dir, tmp_path):
     out_dir = str(tmp_path)
     first = loading.insert_if_absent(spark, awkward_dir, out_dir=out_dir)

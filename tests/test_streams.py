@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfmark.jobs import editing, editing_sql, streams, streams_sql
-from shelfmark.session import BATCHES_PER_COMPACTION, BYTES_PER_BATCH
+from shelfmark.session import BATCHES_PER_COMPACTION, BYTES_PER_BATCH, ROWS_PER_TASK
 from shelfmark.sources import appends, increments
 from shelfmark.sources.snapshots import read_snapshot
 from shelfmark.sources.tables import stream_table
@@ -20,6 +20,7 @@ from tests.helpers import (
     at,
     configured,
     run_duckdb,
+    table,
     tuples,
 )
 from tests.stated_results import SQL_OF_JOB
@@ -74,7 +75,7 @@ def fail_after_write(monkeypatch, run, n_writes):
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the test"):
         patch.setattr(increments, "write_snapshot", failing(increments.write_snapshot))
-        patch.setattr(appends, "_append", failing(appends._append))
+        patch.setattr(appends, "append", failing(appends.append))
         run()
 
 
@@ -92,9 +93,7 @@ def test_restarts_and_batches_do_not_change_the_result(
             deliver_share(inbox, awkward_dir, name, delivery)
         if delivery == 0:
             run()
-    # That stream writes through Spark's own file sink, which a test cannot make fail halfway.
-    if job is not streams.stream_reads_after_delete:
-        fail_after_write(monkeypatch, run, n_writes=2)
+    fail_after_write(monkeypatch, run, n_writes=2)
     assert_matches_sql(run(), awkward_dir, SQL_OF_JOB[job])
 
 
@@ -110,7 +109,7 @@ def test_streamed_edits_give_the_table_of_the_whole_log(
     for delivery in range(N_DELIVERIES):
         deliver_share(inbox, awkward_dir, "product_edits", delivery)
         if delivery in (1, 2):
-            fail_after_write(monkeypatch, run, n_writes=4 - delivery)
+            fail_after_write(monkeypatch, run, n_writes=1 + delivery)
         live = run()
         added = dict(tuples(live.where("origin = 'added'"), "source_id", "id_prod"))
         assert given_ids.items() <= added.items()
@@ -125,6 +124,29 @@ def test_streamed_edits_give_the_table_of_the_whole_log(
     assert_same_rows(tuples(products.read_rejected_calls(spark, out_dir)), tuples(rejected))
 
 
+def test_a_small_batch_of_edits_reads_only_the_part_that_it_touches(spark, tmp_path):
+    def edit(edit_id, route):
+        call = {"edit_id": edit_id, "sent_at": at(edit_id), "route": route, "id_prod": 7}
+        body = f'{{"stock": {edit_id}}}'
+        deliver(tmp_path, "product_edits", arrow_table("product_edits", [{**call, "body": body}]))
+        edits = stream_table(spark, str(tmp_path), "product_edits")
+        products.track_products(edits, stored, str(tmp_path)).awaitTermination()
+
+    stored = table(spark, "produits", [{}] * 100)
+    with configured(spark, {ROWS_PER_TASK: "10"}):
+        edit(1, "update")
+    files = (tmp_path / "first_products").rglob("part-*.parquet")
+    others = {f: f.read_bytes() for f in files if 7 not in pq.read_table(f)["id_prod"].to_pylist()}
+    for file in others:
+        file.write_text("made unreadable by the test")
+    edit(2, "update")
+    edit(3, "add")
+    for file, content in others.items():
+        file.write_bytes(content)
+    edited = products.read_products(spark, str(tmp_path)).dropna(subset="stock")
+    assert len(others) == 10 and sorted(tuples(edited, "id_prod", "stock")) == [(7, 2), (100, 3)]
+
+
 def test_streamed_edits_in_one_batch(spark, sample_dir, empty_dir):
     for data_dir in (sample_dir, empty_dir):
         live = streams.stream_product_edits(spark, data_dir)
