@@ -9,6 +9,7 @@ Here the random function is a bit of the step XOR a bit of the symbol. Sixteen s
 only on the bits of the next sixteen symbols, and one table lookup takes them all.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,15 +21,15 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Keys are checked against the index after these numbers of samples, and hopeless walks are stopped.
 _CHECKED_AFTER = (5, 7)
 _FILTER_CELLS_PER_KEY = 64
+_WALKS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
 class Walk:
-    """One random embedding, and the coordinates of it that are sampled."""
+    """One random embedding. Each list of ``jumps`` leads to the next sampled coordinate."""
 
     symbol_hash: np.uint8
     step_bits: np.ndarray
-    sampled_steps: np.ndarray
     jumps: list[list[np.ndarray]]
 
     @classmethod
@@ -42,7 +43,7 @@ class Walk:
             [_jump(leg[at : at + _STEPS_PER_JUMP]) for at in range(0, len(leg), _STEPS_PER_JUMP)]
             for leg in np.split(bits, steps[:-1])
         ]
-        return cls(np.uint8(2 * random.integers(16, 112) + 1), bits, steps, jumps)
+        return cls(np.uint8(2 * random.integers(16, 112) + 1), bits, jumps)
 
     def symbol_bits(self, data: np.ndarray) -> np.ndarray:
         """The random bit of each symbol."""
@@ -87,11 +88,18 @@ class HashTable:
         for n_sampled, cells in self._filters.items():
             cells[_cell(keys[n_sampled][fits], n_cells)] = True
 
-    def collisions(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def collisions(
+        self, data: np.ndarray, starts: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of a start in ``data`` and an indexed start whose windows have the same key."""
-        starts, _, keys = self._walk.keys(data, starts, self._filters)
-        first, end = (self._keys.searchsorted(keys[max(keys)], side) for side in ("left", "right"))
-        return starts.repeat(end - first), self._starts[ranges(first, end - first)]
+        for some in np.split(starts, range(_WALKS_AT_ONCE, len(starts), _WALKS_AT_ONCE)):
+            if len(some):
+                near = data[some[0] : some[-1] + len(self._walk.step_bits) + 1]
+                alive, _, keys = self._walk.keys(near, some - some[0], self._filters)
+                whole_keys = keys[max(keys)]
+                first = self._keys.searchsorted(whole_keys)
+                n_equal = self._keys.searchsorted(whole_keys, "right") - first
+                yield some[0] + alive.repeat(n_equal), self._starts[ranges(first, n_equal)]
 
 
 def _jump(step_bits: np.ndarray) -> np.ndarray:

@@ -201,7 +201,7 @@ class BenchmarkIndex:
 
     def _candidates(self, docs: _Folded, tables: list[HashTable]) -> Iterator[list[int]]:
         """A document, an item and the stretch where it may lie. Overlapping ones are joined."""
-        pairs = [table.collisions(docs.data, docs.word_starts) for table in tables]
+        pairs = [some for table in tables for some in table.collisions(docs.data, docs.word_starts)]
         in_doc, in_item = np.concatenate([np.empty((2, 0), np.int64), *pairs], axis=1)
         doc, item = docs.owners(in_doc), self._items.owners(in_item)
         origin = in_doc - (in_item - self._items.edges[item])

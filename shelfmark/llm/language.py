@@ -27,6 +27,7 @@ _LONGEST_NGRAM = 4
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # Vectors are dense while a chunk is scored, so chunks are small.
 _CHUNK_BYTES = 128 << 10
+_POINTS_AT_ONCE = 1 << 16
 _MAX_LANGUAGES = 1_000
 _MIN_CLOSENESS = 0.35
 # Short texts lie far from every centroid, so the usual cosine is learned at each of these lengths.
@@ -149,10 +150,21 @@ def _ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     joined = " ".join(["", *lowered, " " * _LONGEST_NGRAM])
     points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
     is_letter = np.char.isalpha(points.view("U1"))
-    symbols = np.where(is_letter, points, np.uint32(ord(" ")))
-
-    n_starts, shift = sum(spans), np.uint32(32 - _FEATURE_BITS)
-    row_start = np.repeat(np.arange(len(texts), dtype=np.uint32) * _N_FEATURES, spans)
+    row_starts = np.repeat(np.arange(len(texts), dtype=np.uint32) * _N_FEATURES, spans)
+    counts = np.zeros(len(texts) * _N_FEATURES, np.float32)
+    for start in range(0, len(row_starts), _POINTS_AT_ONCE):
+        stretch = slice(start, start + _POINTS_AT_ONCE + _LONGEST_NGRAM)
+        own_rows = row_starts[start : start + _POINTS_AT_ONCE]
+        cells = _ngram_cells(points[stretch], is_letter[stretch], own_rows)
+        np.add.at(counts, cells, np.float32(1))
+    n_letters = np.add.reduceat(is_letter, edges_of(spans)[:-1], dtype=np.int32)
+    return counts.reshape(len(texts), _N_FEATURES), n_letters
+
+
+def _ngram_cells(points: np.ndarray, is_letter: np.ndarray, row_starts: np.ndarray) -> np.ndarray:
+    """Where to count each n-gram that starts at one of the first ``len(row_starts)`` points."""
+    symbols = np.maximum(points * is_letter, np.uint32(ord(" ")))
+    n_starts, shift = len(row_starts), np.uint32(32 - _FEATURE_BITS)
     hashes, is_ngram, cells = np.zeros(n_starts, np.uint32), is_letter[:n_starts], []
     for last in range(_LONGEST_NGRAM):
         hashes = ((hashes ^ (hashes >> shift)) + symbols[last : last + n_starts]) * _MULTIPLIER
@@ -160,10 +172,8 @@ def _ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             is_ngram = is_ngram | is_letter[1 : 1 + n_starts]
         elif last > 1:
             is_ngram = is_ngram & is_letter[last - 1 : last - 1 + n_starts]
-        cells.append((row_start + (hashes >> shift))[is_ngram])
-    counts = np.bincount(np.concatenate(cells), minlength=len(texts) * _N_FEATURES)
-    n_letters = np.add.reduceat(is_letter, edges_of(spans)[:-1], dtype=np.int64)
-    return counts.astype(np.float32).reshape(len(texts), _N_FEATURES), n_letters
+        cells.append((row_starts + (hashes >> shift)).compress(is_ngram))
+    return np.concatenate(cells, dtype=np.int64)
 
 
 def _unit_vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:

@@ -71,12 +71,13 @@ class _Scanner:
         notices = [[] for _ in range(len(texts))]
         has_cue = pc.match_substring_regex(texts, self._cue.pattern, ignore_case=True)
         for row in np.flatnonzero(has_cue).tolist():
-            matches = list(_WORD.finditer(texts[row].as_py()))
-            words = [match[0].lower() for match in matches]
+            text = texts[row].as_py()
+            words = [match[0].lower() for match in _WORD.finditer(text)]
             blocks = list(self._blocks(words))
             found = [notice for block in blocks for notice in self._read(words, *block)]
+            spans = np.fromiter(map(re.Match.span, _WORD.finditer(text if found else "")), "i8,i8")
             for first, end, template, *details in sorted(found):
-                span = matches[first].start(), matches[end - 1].end()
+                span = spans[first][0], spans[end - 1][1]
                 notices[row].append((template.license, template.category, *span, *details))
         return notices
 

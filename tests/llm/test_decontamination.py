@@ -115,3 +115,9 @@ def test_sample_documents(spark, sample_dir):
     }
     found = jobs.find_benchmark_leaks(spark, sample_dir)
     assert expected and set(tuples(found.where("distance = 0"), "doc_id", "item_id")) == expected
+
+
+def test_an_item_at_the_end_of_a_very_long_text_is_found(spark):
+    item, filler = prose(15, "item"), prose(200_000, "filler", "bb")
+    end = len(filler) + 1 + len(item)
+    assert leaks(spark, [f"{filler} {item}"], [item]) == [(0, 0, 0, len(filler) + 1, end)]
