@@ -6,6 +6,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -27,24 +28,27 @@ from shelfmark.sources.tables import DataDir
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (
-    *(loading, cleaning, editing, querying, quality, upkeep),
-    *(reports, network, learning, streams),
-)
 
-JOBS: dict[str, Job] = {
-    name: job
-    for module in _MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that the modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_in(
+    loading, cleaning, editing, querying, quality, upkeep, reports, network, learning, streams
+)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job, then print the start of its result or save all of it."""
-    parser = _parser()
+    parser = _parser(jobs)
     arguments = vars(parser.parse_args(argv))
-    job = JOBS[arguments.pop("job")]
+    job = jobs[arguments.pop("job")]
     n_shown, save_to, file_format = (arguments.pop(name) for name in ("show", "save", "format"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfmark").setLevel(logging.INFO)
@@ -59,10 +63,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(n_shown, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelfmark", description="Run a catalog job on Spark.")
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="shelfmark", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)

@@ -5,11 +5,11 @@ import re
 import pytest
 
 from shelfmark.jobs import editing, querying, reports
-from shelfmark.operators import records
+from shelfmark.operators import quality, records, refresh
 from shelfmark.session import BROADCAST_BYTES
 from shelfmark.sources.store import TABLE_BUILDERS
 from shelfmark.sources.tables import read_table
-from tests.helpers import configured
+from tests.helpers import configured, temporary_folders
 
 
 @pytest.fixture
@@ -65,3 +65,26 @@ def test_products_are_shuffled_only_for_a_batch_too_large_to_broadcast(spark, sa
 def test_filtering_checked_calls_does_not_parse_them_again(spark, sample_dir, plan_of):
     calls = records.check_calls(read_table(spark, sample_dir, "product_edits"))
     assert plan_of(records.accepted_calls(calls, records.UPDATE)).count("from_json") == 1
+
+
+@pytest.mark.parametrize(
+    ("operator", "names"),
+    [
+        (quality.deduplicate_products, ["produits"]),
+        (refresh.upsert_products, ["produits", "catalog_raw"]),
+        (quality.copied_reviews, ["reviews"]),
+    ],
+)
+def test_repeats_are_found_without_shuffling_wide_rows(spark, sample_dir, plan_of, operator, names):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(operator(*(read_table(spark, sample_dir, name) for name in names)))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert not re.search("description|commentaire|body", "".join(shuffled))
+
+
+@pytest.mark.parametrize(
+    "job", [querying.products_per_category, querying.offers_for_product, editing.lookup_products]
+)
+def test_answering_a_read_writes_nothing(spark, sample_dir, job):
+    before = temporary_folders(spark)
+    assert job(spark, sample_dir).collect() and temporary_folders(spark) == before
