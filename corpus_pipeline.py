@@ -4,10 +4,13 @@ Every stage takes the documents that the one before it kept. Its result is writt
 shared folder and read back, so a lost executor never costs more than part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm import decontamination, language, near_duplicates, packing, secret_scan
+from shelfmark.session import build_session
 from shelfmark.sources.folders import new_temporary_folder, temporary_scope
 from shelfmark.sources.tables import read_as_stored
 
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
             result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training batches.")
+    parser.add_argument("data_dir", help="the folder that holds documents and benchmark")
+    parser.add_argument("out_dir", help="a new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.out_dir)
