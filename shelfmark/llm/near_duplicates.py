@@ -15,7 +15,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm import superminhash
@@ -28,8 +28,14 @@ from shelfmark.llm.tasks import (
     unused_name,
     utf8_bytes,
 )
-from shelfmark.plans.lineage import broadcast_if_small, materialize, materialize_and_measure
-from shelfmark.plans.skew import lookup_join, tile_side
+from shelfmark.plans.lineage import (
+    broadcast_if_small,
+    materialize,
+    materialize_and_count,
+    materialize_and_measure,
+)
+from shelfmark.plans.skew import find_hot_keys, lookup_join, shuffle_partitions, tile_side
+from shelfmark.session import ROWS_PER_TASK, setting
 
 # A tile holds at most this much text, besides the limit on its rows.
 _TEXT_BYTES_PER_TILE = 8 << 20
@@ -142,7 +148,7 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``leader``: the first row of its group, by id."""
     fields = "n_shingles bigint, digest binary, bands array<bigint>, sketch binary"
     keyed = docs.select("doc_id", _row_key().alias("row_key"), "text")
-    signed = materialize(
+    signed, n_rows = materialize_and_count(
         keyed.withColumn("signed", per_text(similarity.sign, fields)).select(
             "doc_id", "row_key", "signed.*"
         )
@@ -163,7 +169,8 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     copied = sets.where(F.col("n_rows") > 1).select(*linked.columns)
     leaders = linked.unionByName(copied).groupBy("digest").agg(F.min("leader").alias("leader"))
     rows = signed.select("doc_id", "row_key", "n_shingles", "digest")
-    return lookup_join(rows, leaders, ["digest"], "left", row_id="row_key").withColumns(
+    hot = find_hot_keys(rows, ["digest"], _fair_share(docs.sparkSession, n_rows))
+    return lookup_join(rows, leaders, ["digest"], "left", row_id="row_key", hot=hot).withColumns(
         {"is_grouped": F.isnotnull("leader"), "leader": F.coalesce("leader", itself)}
     )
 
@@ -202,6 +209,11 @@ def _confirm(
     return components(spanning_links(members, load, similarity.test_sets))
 
 
+def _fair_share(spark: SparkSession, n_rows: int) -> int:
+    """The most copies of one text that a shuffle partition takes without standing out."""
+    return min(setting(spark, ROWS_PER_TASK), 1 + n_rows // shuffle_partitions(spark))
+
+
 def _row_key() -> Column:
     """Finds a row again, even if its id is null or shared with another text."""
     return F.concat_ws(":", "doc_id", F.xxhash64("text"))
