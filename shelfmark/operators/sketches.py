@@ -14,8 +14,10 @@ from shelfmark.plans.lineage import evaluate_once
 _DISTINCT_ERROR = 0.01
 # The rank error of a quantile is at most one in this many.
 _QUANTILE_ACCURACY = 2_000
-# With this many counters a count is off by at most about 0.02% of all occurrences.
-_PHRASE_COUNTERS = 12_000
+# With this many counters per phrase that could be frequent, a count is off by at most about an
+# eighth of the least that is reported.
+_COUNTERS_PER_PHRASE = 18
+_MAX_COUNTERS = 100_000
 # Task sketches are merged in this many groups first, so that no task has to merge them all.
 _MERGE_GROUPS = 256
 
@@ -64,6 +66,9 @@ def approx_frequent_review_phrases(reviews: DataFrame, min_share: float = 0.0015
 
     Only sketches are shuffled, never the phrases.
     """
+    if min_share < (smallest := _COUNTERS_PER_PHRASE / _MAX_COUNTERS):
+        raise ValueError(f"a sketch cannot tell shares below {smallest}")
+    n_counters = round(_COUNTERS_PER_PHRASE / min_share)
     following = F.get("words", F.col("index") + 1)
     phrases = (
         reviews.select(evaluate_once(words("commentaire")).alias("words"))
@@ -75,15 +80,15 @@ def approx_frequent_review_phrases(reviews: DataFrame, min_share: float = 0.0015
         .groupBy("group")
         .agg(
             F.count("phrase").alias("n"),
-            F.expr(f"approx_top_k_accumulate(phrase, {_PHRASE_COUNTERS})").alias("sketch"),
+            F.expr(f"approx_top_k_accumulate(phrase, {n_counters})").alias("sketch"),
         )
     )
     # Combining no sketches at all fails, so an empty input must give no group.
     merged = partial.groupBy(F.lit("all")).agg(
         F.sum("n").alias("n_total"),
-        F.expr(f"approx_top_k_combine(sketch, {_PHRASE_COUNTERS})").alias("sketch"),
+        F.expr(f"approx_top_k_combine(sketch, {n_counters})").alias("sketch"),
     )
-    estimates = F.inline(F.expr(f"approx_top_k_estimate(sketch, {_PHRASE_COUNTERS})"))
+    estimates = F.inline(F.expr(f"approx_top_k_estimate(sketch, {n_counters})"))
     return (
         merged.select(estimates.alias("phrase", "approx_count"), "n_total")
         .where(F.isnotnull("phrase"))

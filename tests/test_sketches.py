@@ -80,3 +80,11 @@ def test_a_phrase_is_found_among_far_more_than_the_sketch_can_hold(spark):
     reviews = spark.range(1_000_000).select(body.alias("commentaire"))
     found = tuples(approx_frequent_review_phrases(reviews))
     assert found == [("well made", pytest.approx(2000, abs=500), 1_000_000)]
+
+
+def test_the_sketch_grows_for_smaller_shares_as_far_as_it_can(spark):
+    body = F.when(F.col("id") % 4_000 == 0, "well made").otherwise(F.concat(F.lit("no "), "id"))
+    reviews = spark.range(400_000).select(body.alias("commentaire"))
+    assert tuples(approx_frequent_review_phrases(reviews, 0.0002), "phrase") == [("well made",)]
+    with pytest.raises(ValueError, match="shares below"):
+        approx_frequent_review_phrases(reviews, 0.00001)

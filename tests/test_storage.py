@@ -1,6 +1,8 @@
 """Snapshots, incremental tables and the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -46,6 +48,17 @@ def test_an_incremental_table_survives_replays_and_compaction(spark, tmp_path):
     assert set(tuples(latest.read_unmerged(), "batch_id")) == {(2,), (3,)}
 
 
+def test_a_batch_lists_only_the_live_parts(spark, tmp_path, monkeypatch):
+    latest = IncrementalTable(spark, str(tmp_path), "id bigint", latest_batch_wins("id"))
+    with configured(spark, {BATCHES_PER_COMPACTION: "2"}):
+        for batch_id in range(3):
+            latest.write(spark.range(1), batch_id)
+        monkeypatch.setattr(folders, "find", find := Mock(wraps=folders.find))
+        latest.write(spark.range(1), 3)
+    listed = {Path(call.args[1]).name.lstrip("0") for call in find.call_args_list}
+    assert listed == {"3-whole", "4-whole", "4-changes"}
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(shared_dir(spark).removeprefix("file:") in file for file in files)
