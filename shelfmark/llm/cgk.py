@@ -20,7 +20,7 @@ _STEPS_PER_JUMP = 16
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Keys are checked against the index after these numbers of samples, and hopeless walks are stopped.
 _CHECKED_AFTER = (5, 7)
-_FILTER_CELLS_PER_KEY = 64
+_FILTER_CELLS_PER_KEY, _MIN_FILTER_BITS = 8, 19
 _WALKS_AT_ONCE = 1 << 16
 
 
@@ -83,7 +83,7 @@ class HashTable:
         order = np.argsort(keys[max(keys)][fits])
         self._walk = walk
         self._keys, self._starts = keys[max(keys)][fits][order], starts[fits][order]
-        n_cells = 1 << (_FILTER_CELLS_PER_KEY * max(1, len(order))).bit_length()
+        n_cells = 1 << max(_MIN_FILTER_BITS, (_FILTER_CELLS_PER_KEY * len(order)).bit_length())
         self._filters = {n_sampled: np.zeros(n_cells, bool) for n_sampled in _CHECKED_AFTER}
         for n_sampled, cells in self._filters.items():
             cells[_cell(keys[n_sampled][fits], n_cells)] = True

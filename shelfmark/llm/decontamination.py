@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shelfmark.llm.cgk import HashTable, Walk
 from shelfmark.llm.edit_distance import closest_part
 from shelfmark.llm.tasks import per_text, text_or_empty, unused_name, utf8_bytes
-from shelfmark.plans.lineage import materialize, materialize_and_measure
+from shelfmark.plans.lineage import materialize, materialize_and_measure, release
 
 _log = logging.getLogger(__name__)
 
@@ -86,10 +86,13 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, name: str, matching: Matc
     )
     n_blocks = math.ceil((measured["n_bytes"] or 0) / matching.block_bytes)
     docs, more = docs.withColumn(name, F.array().cast(_LEAKS)), unused_name(docs, "more")
+    stored = []
     for block in range(n_blocks):
         if block:
             # Storing what was found so far lets go of the last block's index.
             docs = materialize(docs)
+            release(*stored)
+            stored = [docs]
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
         in_order = own.sort_by([("item_id", "ascending"), ("text", "ascending")])
         index = BenchmarkIndex(in_order, matching)
