@@ -9,7 +9,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfmark.llm import multiprobe
@@ -21,6 +21,7 @@ from shelfmark.plans.skew import shuffle_partitions
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 # What a vector takes in a block's hash tables, counted like its components.
 _VALUES_PER_ROW = 16
+_AMPLE_TILES = 256
 
 
 def nearest_neighbours(
@@ -30,7 +31,7 @@ def nearest_neighbours(
     *,
     target_recall: float = 0.95,
     values_per_block: int = 1 << 22,
-    queries_per_block: int = 1_024,
+    min_queries_per_batch: int = 512,
     seed: int = 0,
 ) -> DataFrame:
     """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and the exact ``score``.
@@ -47,12 +48,15 @@ def nearest_neighbours(
         raise ValueError("need k >= 1 and 0 < target_recall <= 1")
     spark = vectors.sparkSession
     prepare_workers(spark)
-    size = (F.size("embedding") + _VALUES_PER_ROW) / values_per_block
-    vectors, n_blocks = _in_blocks(vectors, size, "block")
-    queries, n_batches = _in_blocks(queries, F.lit(1 / queries_per_block), "batch")
-
-    def tiles(rows: DataFrame, other: str, count: int):
-        copies = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+    vectors, _, n_blocks = _usable(vectors, values_per_block)
+    queries, n_queries, n_batches = _usable(queries, values_per_block)
+    # Each batch needs its own copy of all vectors, so batches are small only while tiles are few.
+    n_batches = max(n_batches, min(n_queries // min_queries_per_batch, _AMPLE_TILES // n_blocks))
+    counts = {"block": n_blocks, "batch": n_batches}
+
+    def tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
+        dealt = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(counts[own])))
+        copies = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1))))
         # Tiles are small to read and costly to search, so they must not be coalesced by size.
         placed = copies.repartition(shuffle_partitions(spark), "block", "batch")
         return placed.groupBy("block", "batch")
@@ -61,7 +65,7 @@ def nearest_neighbours(
         block, batch = block.sort_by("vec_id"), batch.sort_by("vec_id")
         return _search_tile(block, batch, k, target_recall, seed)
 
-    paired = tiles(vectors, "batch", n_batches).cogroup(tiles(queries, "block", n_blocks))
+    paired = tiles(vectors, "block", "batch").cogroup(tiles(queries, "batch", "block"))
     found = paired.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
     ranked = first_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return ranked.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
@@ -75,19 +79,18 @@ def measure_recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, k:
     return marked.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
 
 
-def _in_blocks(rows: DataFrame, share: Column, name: str) -> tuple[DataFrame, int]:
-    """The usable rows with their block in the column ``name``, and the number of blocks."""
+def _usable(rows: DataFrame, values_per_block: int) -> tuple[DataFrame, int, int]:
+    """The rows that take part, their number, and the number of blocks that they fill."""
     is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
     is_usable = F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda x: x != 0)
     usable, measured = materialize_and_measure(
         rows.where(is_usable)
         .groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
         .agg(F.max("embedding").alias("embedding")),
-        n_blocks=F.ceil(F.sum(share)),
+        n_rows=F.count("*"),
+        n_blocks=F.ceil(F.sum(F.size("embedding") + _VALUES_PER_ROW) / values_per_block),
     )
-    n_blocks = measured["n_blocks"] or 1
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int")
-    return usable.withColumn(name, block), n_blocks
+    return usable, measured["n_rows"], measured["n_blocks"] or 1
 
 
 def _search_tile(

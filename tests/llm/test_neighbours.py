@@ -66,7 +66,7 @@ def test_recall_over_several_blocks(spark, shape):
     vectors = vectors_of(spark, enumerate(matrix))
     queries = vectors.where("vec_id % 20 = 0")
     found = neighbours.nearest_neighbours(
-        vectors, queries, 10, values_per_block=60_000, queries_per_block=80
+        vectors, queries, 10, values_per_block=60_000, min_queries_per_batch=70
     )
     recall = recall_of(found, matrix.astype(float), range(0, 3_000, 20), 10)
     assert recall >= 0.95
