@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from shelfmark.operators import cleaning, maintenance, refresh
 from shelfmark.operators.summaries import count_per_table, load_totals, stack
 from shelfmark.schemas import TABLE_IDS
+from shelfmark.session import side_by_side
 from shelfmark.sources import csv_exports, documents, publishing, store
 from shelfmark.sources.folders import output_folder, temporary_scope
 from shelfmark.sources.ledgers import StoredTable
 from shelfmark.sources.snapshots import next_version, write_snapshot
-from shelfmark.sources.tables import DataDir, read_store, read_table
+from shelfmark.sources.tables import DataDir, read_table
 
 
 def load_csv_folder(
@@ -152,11 +153,13 @@ def export_documents(
 ) -> DataFrame:
     """Write the four tables as sparse JSON documents, for bulk loading into a search index."""
     out_dir = output_folder(spark, out_dir)
-    exports = []
-    for name, table in read_store(spark, data_dir).items():
-        exports.append(documents.export_documents(table, name, TABLE_IDS[name]))
-        documents.write_bulk_files(exports[-1], next_version(spark, f"{out_dir}/documents/{name}"))
-    return stack(exports)
+
+    def export(name: str) -> DataFrame:
+        rows = documents.export_documents(read_table(spark, data_dir, name), name, TABLE_IDS[name])
+        documents.write_bulk_files(rows, next_version(spark, f"{out_dir}/documents/{name}"))
+        return rows
+
+    return stack(side_by_side(spark, export, TABLE_IDS).values())
 
 
 def assign_row_ids(spark: SparkSession, data_dir: DataDir, *, start: int = 0) -> DataFrame:

@@ -1,10 +1,15 @@
 """The Spark session and the settings that the library reads from it."""
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 SHARED_DIR = "spark.checkpoint.dir"
 
 # A key with more rows than this is hot, and is split over several tasks.
@@ -46,6 +51,16 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
+def side_by_side(
+    spark: SparkSession, work: Callable[[str], Result], names: Iterable[str]
+) -> dict[str, Result]:
+    """Run the Spark jobs for a few tables at once, so that one's last tasks leave no core idle."""
+    with ThreadPoolExecutor() as pool:
+        in_thread = inheritable_thread_target(spark)
+        running = {name: pool.submit(in_thread(work), name) for name in names}
+    return {name: future.result() for name, future in running.items()}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach, for data that must outlive any one of them."""
     folder = spark.conf.get(SHARED_DIR, None) or spark.sparkContext.getCheckpointDir()

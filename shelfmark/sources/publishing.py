@@ -11,6 +11,7 @@ from shelfmark.plans.lineage import key_set, materialize, materialize_and_measur
 from shelfmark.plans.ordered import number_rows
 from shelfmark.plans.skew import lookup_join
 from shelfmark.schemas import LIST_POSITIONS, TABLE_COLUMNS, TABLE_IDS, ddl
+from shelfmark.session import side_by_side
 from shelfmark.sources.clustering import in_lookup_order
 from shelfmark.sources.folders import temporary_scope
 from shelfmark.sources.ledgers import StoredTable
@@ -39,10 +40,13 @@ def publish_tables(spark: SparkSession, loaded_dir: str, store_dir: str) -> dict
     say where they came from. A product that was published and then deleted does not come back.
     """
     report, finished = RunReport(spark, f"{store_dir}/{REPORT}"), finished_files(spark, loaded_dir)
-    for name in TABLE_IDS:
+
+    def publish(name: str) -> DataFrame:
         loaded = spark.read.parquet(f"{loaded_dir}/{name}")
         report.add(name, *_publish_table(loaded, finished, name, store_dir))
-    return {name: read_as_stored(spark, store_dir, name) for name in TABLE_IDS}
+        return read_as_stored(spark, store_dir, name)
+
+    return side_by_side(spark, publish, TABLE_IDS)
 
 
 def trace_published_rows(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators.cleaning import build_products
 from shelfmark.operators.unnesting import build_offers, build_questions, build_reviews
-from shelfmark.plans.lineage import key_set, materialize, materialize_and_count
+from shelfmark.plans.lineage import key_set, materialize
 from shelfmark.schemas import LIST_POSITIONS
+from shelfmark.session import side_by_side
 from shelfmark.sources import folders
 from shelfmark.sources.appends import AppendResult, append, append_missing, key_ranges
 from shelfmark.sources.csv_exports import good_records, malformed_records, parse_files, read_exports
@@ -29,6 +30,7 @@ TABLE_BUILDERS = {
 }
 
 _FINISHED_FILES = "loaded_files"
+_FILE_IDS = f"{_FINISHED_FILES}/_ids.json"
 # Bounds the paths that one commit of a folder hands to Spark.
 _FILES_PER_COMMIT = 100_000
 
@@ -42,15 +44,17 @@ class Exports(NamedTuple):
 
     ids: DataFrame
     """One row per file, with its ``file_id``."""
-    parse: Callable[[DataFrame], DataFrame]
-    """Gives the records of the files whose ids are in a table, without reading the others."""
+    parse: Callable[[DataFrame | None], DataFrame]
+    """Gives the records of the files whose ids are in a table, or of all files for None."""
     files_per_commit: float = float("inf")
 
     @classmethod
     def in_table(cls, files: DataFrame) -> "Exports":
         """The files of a table of ``file_id`` and ``content``."""
 
-        def parse(ids: DataFrame) -> DataFrame:
+        def parse(ids: DataFrame | None) -> DataFrame:
+            if ids is None:
+                return parse_files(files)
             # Unlike the join, the range reaches the scan and lets it skip other files.
             lowest, highest = ids.agg(F.min("file_id"), F.max("file_id")).first()
             in_range = F.col("file_id").between(lowest, highest)
@@ -62,8 +66,9 @@ class Exports(NamedTuple):
     def in_folder(cls, spark: SparkSession, csv_dir: str) -> "Exports":
         """The files of a folder, with their URIs as ids."""
 
-        def parse(ids: DataFrame) -> DataFrame:
-            paths = listing.join(ids, "file_id").select("path").collect()
+        def parse(ids: DataFrame | None) -> DataFrame:
+            # A file that arrives after the listing is left for the next run.
+            paths = (listing if ids is None else listing.join(ids, "file_id")).collect()
             return read_exports(spark, [folders.escape_glob(row.path) for row in paths])
 
         file_id = F.col("_metadata.file_path").alias("file_id")
@@ -110,32 +115,32 @@ def load_exports(exports: Exports, out_dir: str, commits: int = 1) -> LoadReport
     """
     spark = exports.ids.sparkSession
     run, finished = RunReport(spark, f"{out_dir}/{REPORT}"), finished_files(spark, out_dir)
-    if finished is None:
-        append(finished := exports.ids.limit(0), f"{out_dir}/{_FINISHED_FILES}")
-    totals = {name: [0, 0] for name in (*TABLE_BUILDERS, QUARANTINE)}
+    totals = {name: (0, 0) for name in (*TABLE_BUILDERS, QUARANTINE)}
 
-    def committed(name: str, *counts: int) -> None:
-        run.add(name, *counts)
-        totals[name] = [sum(pair) for pair in zip(totals[name], counts, strict=True)]
+    def committed(name: str, n_written: int, n_skipped: int) -> None:
+        run.add(name, n_written, n_skipped)
+        totals[name] = totals[name][0] + n_written, totals[name][1] + n_skipped
 
-    half_written = set()
-    for name in totals:
-        n_skipped, n_unfinished = _stored_rows(f"{out_dir}/{name}", exports.ids, finished)
-        if n_skipped:
+    pending, half_written = exports.ids, set()
+    if finished is None:
+        folders.write_note(spark, f"{out_dir}/{_FILE_IDS}", schema=pending.schema.toDDL())
+    else:
+        pending = materialize(pending.join(finished, "file_id", "left_anti"))
+        for name in totals:
+            n_skipped, n_unfinished = _stored_rows(f"{out_dir}/{name}", exports.ids, finished)
             committed(name, 0, n_skipped)
-        if n_unfinished:
-            half_written.add(name)
+            half_written |= {name} if n_unfinished else set()
 
-    pending, n_pending = materialize_and_count(exports.ids.join(finished, "file_id", "left_anti"))
-    if n_pending or not folders.holds(spark, f"{out_dir}/{QUARANTINE}", "*.parquet"):
-        n_groups = max(commits, 1 + int(n_pending // exports.files_per_commit))
+    n_pending = pending.count()
+    n_groups = max(commits, 1 + int(n_pending // exports.files_per_commit))
+    is_everything = finished is None and n_groups == 1
+    if n_pending or finished is None:
         for group in map(pending.where, key_ranges(pending, "file_id", n_groups)):
-            _append_records(exports.parse(group), out_dir, "", half_written, committed)
+            records = exports.parse(None if is_everything else group)
+            _append_records(records, out_dir, "", half_written, committed)
             append(group, f"{out_dir}/{_FINISHED_FILES}")
-    return {
-        name: AppendResult(*counts, spark.read.parquet(f"{out_dir}/{name}"))
-        for name, counts in totals.items()
-    }
+    tables = side_by_side(spark, lambda name: spark.read.parquet(f"{out_dir}/{name}"), totals)
+    return {name: AppendResult(*totals[name], tables[name]) for name in totals}
 
 
 def load_batch(records: DataFrame, out_dir: str, batch_id: int) -> None:
@@ -147,8 +152,9 @@ def load_batch(records: DataFrame, out_dir: str, batch_id: int) -> None:
 
 def finished_files(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """The ``file_id`` of each file that ``load_exports`` has finished; None if it never ran."""
-    path = f"{out_dir}/{_FINISHED_FILES}"
-    return spark.read.parquet(path) if folders.holds(spark, path, "*.parquet") else None
+    if ids := folders.read_note(spark, f"{out_dir}/{_FILE_IDS}"):
+        return spark.read.schema(ids["schema"]).parquet(f"{out_dir}/{_FINISHED_FILES}")
+    return None
 
 
 def row_key(table: str, record_key: Sequence[str]) -> list[str]:
@@ -162,22 +168,28 @@ def _append_records(
     records: DataFrame, out_dir: str, partition: str, to_compare: set[str], on_commit: OnCommit
 ) -> None:
     records = materialize(records)
-    raw = good_records(records)
-    tables = {name: build(raw, FILE_RECORD_KEY) for name, build in TABLE_BUILDERS.items()}
-    for name, rows in {**tables, QUARANTINE: malformed_records(records)}.items():
+
+    def append_to(name: str) -> None:
         path, committed = f"{out_dir}/{name}{partition}", functools.partial(on_commit, name)
+        if name == QUARANTINE:
+            rows = malformed_records(records)
+        else:
+            rows = TABLE_BUILDERS[name](good_records(records), FILE_RECORD_KEY)
         if name in to_compare:
             append_missing(rows, path, row_key(name, FILE_RECORD_KEY), on_commit=committed)
         else:
             committed(append(rows, path), 0)
 
+    side_by_side(records.sparkSession, append_to, [*TABLE_BUILDERS, QUARANTINE])
+
 
 def _stored_rows(path: str, offered: DataFrame, finished: DataFrame) -> tuple[int, int]:
     """How many rows a table has from offered files that are finished, and from the others."""
     spark = offered.sparkSession
     if not folders.holds(spark, path, "*.parquet"):
         return 0, 0
-    sizes = spark.read.parquet(path).groupBy("file_id").count().join(offered, "file_id")
+    stored = spark.read.schema(offered.schema).parquet(path)
+    sizes = stored.groupBy("file_id").count().join(offered, "file_id")
     marked = sizes.join(finished.withColumn("is_finished", F.lit(True)), "file_id", "left")
     counts = dict(marked.groupBy("is_finished").sum("count").collect())
     return counts.get(True, 0), counts.get(None, 0)

@@ -7,6 +7,7 @@ import pytest
 
 from shelfmark.plans import lineage
 from shelfmark.session import SHARED_DIR, build_session
+from shelfmark.sources import folders
 from tests.awkward_catalog import awkward_tables
 from tests.helpers import AS_IF_HUGE, configured, write_tables
 
@@ -53,6 +54,13 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def own_shared_dir(tmp_path, monkeypatch):
+    """A folder for the intermediate results of this test alone."""
+    monkeypatch.setattr(folders, "shared_dir", lambda spark: str(tmp_path))
+    return tmp_path
+
+
 @pytest.fixture
 def stored_sizes(monkeypatch):
     """The row count of every intermediate result that is stored while a test runs."""

@@ -11,7 +11,6 @@ import pyarrow.parquet as pq
 
 from shelfmark import session
 from shelfmark.schemas import TABLE_COLUMNS
-from shelfmark.sources import folders
 
 AS_IF_HUGE = {
     session.ROWS_PER_TASK: "3",
@@ -104,11 +103,6 @@ def rows_made_by(rows, node_name):
     return count(rows._jdf.queryExecution().executedPlan())
 
 
-def temporary_folders(spark):
-    """The intermediate results that lie in the shared folder."""
-    return set(folders.find(spark, session.shared_dir(spark), "temporary-*"))
-
-
 def run_duckdb(data_dir, sql):
     """The result of a query over the tables in a folder, as an Arrow table."""
     with duckdb.connect() as connection:

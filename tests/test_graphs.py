@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.jobs import network, network_sql
 from shelfmark.operators import graphs
-from tests.helpers import arrow_tuples, frame, run_duckdb, temporary_folders, tuples
+from tests.helpers import arrow_tuples, frame, run_duckdb, tuples
 
 
 def edge_table(spark, edges):
@@ -123,7 +123,6 @@ def test_an_empty_catalog_has_an_empty_network(spark, empty_dir, job):
         network.hops_to_product,
     ],
 )
-def test_only_the_result_outlives_the_passes(spark, awkward_dir, job):
-    before = temporary_folders(spark)
+def test_only_the_result_outlives_the_passes(spark, awkward_dir, own_shared_dir, job):
     assert tuples(job(spark, awkward_dir))
-    assert len(temporary_folders(spark) - before) == 1
+    assert len(list(own_shared_dir.iterdir())) == 1

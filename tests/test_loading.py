@@ -87,6 +87,15 @@ def test_a_growing_folder_loads_like_the_same_files_in_a_table(
     assert_matches_sql(load_totals(tables), awkward_dir, loading_sql.LOAD_TOTALS)
 
 
+@pytest.mark.parametrize("n_files", [0, 1])
+def test_a_folder_may_have_fewer_files_than_commits(spark, tmp_path, n_files):
+    (exports := tmp_path / "exports").mkdir()
+    for number in range(n_files):
+        (exports / f"100% [toys] {number}.csv").write_text("uniq_id\nx")
+    report = loading.load_csv_folder(spark, str(exports), str(tmp_path / "out"), commits=2)
+    assert tuples(report)[0] == ("produits", n_files, 0)
+
+
 def test_each_file_is_parsed_once_but_for_those_of_a_stopped_commit(
     spark, awkward_dir, tmp_path, monkeypatch
 ):

@@ -9,7 +9,7 @@ from shelfmark.operators import quality, records, refresh
 from shelfmark.session import BROADCAST_BYTES
 from shelfmark.sources.store import TABLE_BUILDERS
 from shelfmark.sources.tables import read_table
-from tests.helpers import configured, temporary_folders
+from tests.helpers import configured
 
 
 @pytest.fixture
@@ -85,6 +85,5 @@ def test_repeats_are_found_without_shuffling_wide_rows(spark, sample_dir, plan_o
 @pytest.mark.parametrize(
     "job", [querying.products_per_category, querying.offers_for_product, editing.lookup_products]
 )
-def test_answering_a_read_writes_nothing(spark, sample_dir, job):
-    before = temporary_folders(spark)
-    assert job(spark, sample_dir).collect() and temporary_folders(spark) == before
+def test_answering_a_read_writes_nothing(spark, sample_dir, own_shared_dir, job):
+    assert job(spark, sample_dir).collect() and not any(own_shared_dir.iterdir())
