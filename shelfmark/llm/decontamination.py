@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.cgk import HashTable, Walk
+from shelfmark.llm.columns import text_or_empty, unused_name
 from shelfmark.llm.edit_distance import closest_part
-from shelfmark.llm.tasks import per_text, text_or_empty, unused_name, utf8_bytes
+from shelfmark.llm.tasks import per_text, utf8_bytes
 from shelfmark.plans.lineage import materialize, materialize_and_measure, release
 
 _log = logging.getLogger(__name__)

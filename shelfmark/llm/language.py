@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.tasks import edges_of, per_text, unused_name
+from shelfmark.llm.columns import unused_name
+from shelfmark.llm.tasks import edges_of, per_text
 from shelfmark.plans.lineage import materialize
 from shelfmark.sources.folders import temporary_scope
 

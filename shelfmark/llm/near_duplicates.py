@@ -19,15 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm import superminhash
+from shelfmark.llm.columns import text_or_empty, unused_name
 from shelfmark.llm.grouping import IsLinked, components, smallest_in_group, spanning_links
-from shelfmark.llm.tasks import (
-    edges_of,
-    per_text,
-    ranges,
-    text_or_empty,
-    unused_name,
-    utf8_bytes,
-)
+from shelfmark.llm.tasks import edges_of, per_text, ranges, utf8_bytes
 from shelfmark.plans.lineage import (
     broadcast_if_small,
     materialize,

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.tasks import unused_name
+from shelfmark.llm.columns import unused_name
 from shelfmark.plans.lineage import evaluate_once
 
 # Takes digits and their radices, and returns the permuted digits.

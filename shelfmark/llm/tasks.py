@@ -6,11 +6,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from shelfmark.llm.columns import text_or_empty
 from shelfmark.plans.lineage import evaluate_once
 
 CHUNK_BYTES = 1 << 20
@@ -37,11 +38,6 @@ def per_text(
     return evaluate_once(in_chunks(text_or_empty(text)))
 
 
-def text_or_empty(text: str = "text") -> Column:
-    """The text as tasks expect it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.coalesce(F.col(text).cast("string"), F.lit("")))
-
-
 def prepare_workers(spark: SparkSession) -> None:
     """Keep Python workers small, where the session has not chosen otherwise.
 
@@ -56,14 +52,6 @@ def prepare_workers(spark: SparkSession) -> None:
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that leaves the caller's columns alone."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[slice]:
     """Consecutive runs of whole texts, each within ``chunk_bytes`` apart from its first text."""
     # Every row counts for something, since a result takes room even where the text is empty.

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfmark.llm import simple8b
-from shelfmark.llm.tasks import chunks, cut_bytes, edges_of, prepare_workers, text_or_empty
+from shelfmark.llm.columns import text_or_empty
+from shelfmark.llm.tasks import chunks, cut_bytes, edges_of, prepare_workers
 from shelfmark.llm.tokenization import TEXT_BYTES, encoder, tokenizer_file
 from shelfmark.plans.skew import shuffle_partitions
 

@@ -47,7 +47,7 @@ def signature_without_stopping(elements, n_slots):
 
 @pytest.mark.parametrize("n_words", [1, 2, 5])
 def test_shingle_sets(n_words):
-    texts = ["", " \n", "One", "a b", "A\x0bb\x0c a  B\r", "É é É", "a\xa0b", prose(99, 1)]
+    texts = ["", " \n", "One", "a b", "A\x0bb\x0c a  B\r", "É é É", "a\xa0b\x1ca", prose(99, 1)]
     sets = superminhash.shingle_sets(pa.array(texts), n_words)
     for (a, one), (b, other) in itertools.product(zip(texts, sets, strict=True), repeat=2):
         assert len(np.intersect1d(one, other)) == len(shingles(a, n_words) & shingles(b, n_words))
