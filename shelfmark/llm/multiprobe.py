@@ -76,6 +76,7 @@ class Index:
         self._vectors, self._random = vectors, np.random.default_rng(seed)
         norms = np.linalg.norm(vectors, axis=1)
         self._scale = norms.max()
+        self._rough = (vectors / self._scale).astype(np.float32)
         self._lift = np.sqrt((1 - (norms / self._scale) ** 2).clip(0))
         last = -min(k + 1, len(vectors))
         reaches = [
@@ -84,7 +85,7 @@ class Index:
         ]
         self._width = _WIDTH_PER_DISTANCE * max(np.quantile(reaches, 0.75), 1e-3)
         self._weights = _key_weights(self._random)
-        self._cell_bits = (8 * len(vectors)).bit_length()
+        self._cell_bits = (4 * len(vectors)).bit_length()
         self._rounds: list[tuple[np.ndarray, ...]] = []
 
     def search(
@@ -95,11 +96,13 @@ class Index:
         Tables are probed until a vector as near as the ``k``-th found would have been met with the
         target chance. If all tables are not enough for that, the remaining rows are scored too.
         """
-        is_seen, best, miss_chance = is_excluded.copy(), (np.empty(0, np.int64), np.empty(0)), 1.0
+        is_seen, rows, miss_chance = is_excluded.copy(), np.empty(0, np.int64), 1.0
+        direction = query / np.linalg.norm(query)
         for n_rounds in range(1, _MAX_ROUNDS + 2):
             was_seen = is_seen.copy()
-            is_seen[self._probe(n_rounds - 1, query) if n_rounds <= _MAX_ROUNDS else ...] = True
-            rows, scores = best = rerank(self._vectors, query, is_seen & ~was_seen, k, best)
+            is_seen[self._probe(n_rounds - 1, direction) if n_rounds <= _MAX_ROUNDS else ...] = True
+            met = np.concatenate([rows, np.flatnonzero(is_seen != was_seen)])
+            rows, scores = rerank(self._vectors, query, self._contenders(met, direction, k), k)
             if len(rows) == k:
                 chance = success_chance(self._distance(query, scores[-1]) / self._width)
                 miss_chance = (1 - chance) ** (n_rounds * _TABLES_PER_ROUND)
@@ -110,26 +113,35 @@ class Index:
     def _distance(self, query: np.ndarray, score: float) -> float:
         return np.sqrt(max(0.0, 2 - 2 * score / (np.linalg.norm(query) * self._scale)))
 
-    def _probe(self, number: int, query: np.ndarray) -> np.ndarray:
+    def _contenders(self, rows: np.ndarray, direction: np.ndarray, k: int) -> np.ndarray:
+        """The rows that single precision, with its worst rounding, cannot rule out of the top."""
+        if len(rows) <= k:
+            return rows
+        rough = self._rough.take(rows, axis=0) @ direction.astype(np.float32)
+        margin = 2 * (len(direction) + 2) * np.finfo(np.float32).eps
+        return rows[rough >= np.partition(rough, -k)[-k] - margin]
+
+    def _probe(self, number: int, direction: np.ndarray) -> np.ndarray:
         """The rows in the buckets that a query visits in one round's tables, with repeats."""
         if number == len(self._rounds):
             self._rounds.append(self._build_round())
-        directions, shifts, cell_edges, rows = self._rounds[number]
-        positions = query / np.linalg.norm(query) @ directions + shifts
+        projections, shifts, cell_edges, rows = self._rounds[number]
+        positions = direction @ projections + shifts
         cells = self._cells(probe_keys(positions.reshape(-1, N_HASHES), self._weights).T).ravel()
-        return rows[ranges(cell_edges[cells], cell_edges[cells + 1] - cell_edges[cells])]
+        starts = cell_edges.take(cells)
+        return rows.take(ranges(starts, cell_edges.take(cells + 1) - starts))
 
     def _build_round(self) -> tuple[np.ndarray, ...]:
         shape = self._vectors.shape[1] + 1, _TABLES_PER_ROUND * N_HASHES
-        directions = self._random.standard_normal(shape) / self._width
+        projections = self._random.standard_normal(shape) / self._width
         shifts = self._random.random(shape[1])
-        positions = self._vectors @ (directions[:-1] / self._scale)
-        positions += np.outer(self._lift, directions[-1]) + shifts
+        positions = self._vectors @ (projections[:-1] / self._scale)
+        positions += np.outer(self._lift, projections[-1]) + shifts
         keys = bucket_keys(positions.reshape(-1, _TABLES_PER_ROUND, N_HASHES), self._weights)
         cells = self._cells(keys).ravel()
         sizes = np.bincount(cells, minlength=_TABLES_PER_ROUND << self._cell_bits)
         rows = cells.argsort() // _TABLES_PER_ROUND
-        return directions[:-1], shifts, edges_of(sizes).astype(np.int32), rows.astype(np.int32)
+        return projections[:-1], shifts, edges_of(sizes).astype(np.int32), rows.astype(np.int32)
 
     def _cells(self, keys: np.ndarray) -> np.ndarray:
         """Where buckets are stored. The last axis runs over the tables of a round."""
@@ -138,18 +150,11 @@ class Index:
 
 
 def rerank(
-    vectors: np.ndarray,
-    query: np.ndarray,
-    is_candidate: np.ndarray,
-    k: int,
-    best: tuple[np.ndarray, np.ndarray] | None = None,
+    vectors: np.ndarray, query: np.ndarray, rows: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The top ``k`` of the candidates and the ``best`` so far. Ties go to the earlier row."""
-    rows = np.flatnonzero(is_candidate)
+    """The top ``k`` of some rows, with their exact scores. Ties go to the earlier row."""
     # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
     scores = np.einsum("ij,j->i", vectors.take(rows, axis=0), query)
-    if best:
-        rows, scores = np.concatenate([best[0], rows]), np.concatenate([best[1], scores])
     if len(rows) > k:
         contenders = scores >= np.partition(scores, -k)[-k]
         rows, scores = rows[contenders], scores[contenders]

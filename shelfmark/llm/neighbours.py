@@ -106,7 +106,7 @@ def _search_tile(
             if index:
                 rows, scores, _ = index.search(query, ids == query_id, k, target_recall)
             else:
-                rows, scores = multiprobe.rerank(vectors, query, ids != query_id, k)
+                rows, scores = multiprobe.rerank(vectors, query, np.flatnonzero(ids != query_id), k)
             columns = [np.full(len(rows), query_id), ids[rows], scores]
             found.append(pa.record_batch(columns, schema=_FOUND))
     return pa.Table.from_batches(found, _FOUND).combine_chunks()
