@@ -23,9 +23,8 @@ from shelfmark.plans.ordered import number_rows
 from shelfmark.plans.skew import HotKeys, find_hot_keys, lookup_join
 from shelfmark.session import ROWS_PER_TASK, setting
 
-# A group is heavy if it takes more than this part of a shard in any measure. So at most
-# ``n_shards / _HEAVY`` groups are heavy in each measure, however large the table.
-_HEAVY = 0.01
+# A group is heavy if it would take more than this part of a shard, or of a lane's share of one.
+_HEAVY_IN_SHARD, _HEAVY_IN_LANE = 0.01, 0.25
 # A group that fits in no shard is cut into pieces that take about this part of one.
 _PIECE = 0.125
 
@@ -121,7 +120,9 @@ def _cut_oversized_groups(items: DataFrame, demand: Column, always_together: int
 
 
 def _place_groups(groups: DataFrame, capacity: np.ndarray, n_lanes: int) -> DataFrame:
-    is_heavy = F.array_max("demand") > _HEAVY
+    # Fewer than ``n_shards / limit`` groups exceed a limit, so its floor bounds the heavy ones.
+    floor = len(capacity) / setting(groups.sparkSession, ROWS_PER_TASK)
+    is_heavy = F.array_max("demand") > min(_HEAVY_IN_SHARD, max(_HEAVY_IN_LANE / n_lanes, floor))
     heavy = materialize(_pack_lanes(groups.where(is_heavy), capacity, 1))
     # Decimal sums do not depend on the order of the rows.
     demand = F.col("demand").cast("array<decimal(30,15)>")

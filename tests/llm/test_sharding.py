@@ -78,3 +78,11 @@ def test_sample_documents(spark, sample_dir):
     assert sharded.groupby(["size", "text_crc32"]).shard.nunique().max() == 1
     assert (abs(loads(sharded)["size"] - 1) < 0.05).all()
     assert_gapless(sharded)
+
+
+def test_groups_that_would_overfill_a_lane_are_placed_with_the_heavy_ones(spark):
+    rows = spark.range(100_000).selectExpr("id AS doc_id", "if(id < 100, 300, 1) AS size")
+    with configured(spark, {"spark.shelfmark.rowsPerTask": "1000"}):
+        sharded = sharding.assign_shards(rows, 4, "doc_id", ["size"])
+        totals = [total for _, total in sharded.groupBy("shard").sum("size").collect()]
+    assert max(totals) < 1.002 * min(totals)
