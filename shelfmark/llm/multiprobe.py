@@ -100,7 +100,10 @@ class Index:
         direction = query / np.linalg.norm(query)
         for n_rounds in range(1, _MAX_ROUNDS + 2):
             was_seen = is_seen.copy()
-            is_seen[self._probe(n_rounds - 1, direction) if n_rounds <= _MAX_ROUNDS else ...] = True
+            if n_rounds <= _MAX_ROUNDS:
+                is_seen[self._probe(n_rounds - 1, direction)] = True
+            else:
+                is_seen[:] = True
             met = np.concatenate([rows, np.flatnonzero(is_seen != was_seen)])
             rows, scores = rerank(self._vectors, query, self._contenders(met, direction, k), k)
             if len(rows) == k:

@@ -37,8 +37,8 @@ def nearest_neighbours(
     """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and the exact ``score``.
 
     Both tables have ``vec_id`` and ``embedding``. Each true neighbour is found with a chance of at
-    least ``target_recall``; 1 means brute force. Ties go to the smaller id, and the row
-    with the query's own id is no candidate. Only vectors of equal length are compared.
+    least ``target_recall``; 1 means brute force. Ties go to the smaller id, and the row with the
+    query's own id is no candidate. Only vectors of equal length are compared.
 
     A row takes no part if its id is null, or its vector is null, empty, zero, or holds a null or
     non-finite component. Of rows that share an id, the greatest vector counts. Other columns are
