@@ -121,15 +121,17 @@ def load_exports(exports: Exports, out_dir: str, commits: int = 1) -> LoadReport
         run.add(name, n_written, n_skipped)
         totals[name] = totals[name][0] + n_written, totals[name][1] + n_skipped
 
-    pending, half_written = exports.ids, set()
+    pending = exports.ids
+    to_compare = {name for name in totals if folders.holds(spark, f"{out_dir}/{name}", "*.parquet")}
     if finished is None:
         folders.write_note(spark, f"{out_dir}/{_FILE_IDS}", schema=pending.schema.toDDL())
     else:
         pending = materialize(pending.join(finished, "file_id", "left_anti"))
-        for name in totals:
+        for name in sorted(to_compare):
             n_skipped, n_unfinished = _stored_rows(f"{out_dir}/{name}", exports.ids, finished)
             committed(name, 0, n_skipped)
-            half_written |= {name} if n_unfinished else set()
+            if not n_unfinished:
+                to_compare.remove(name)
 
     n_pending = pending.count()
     n_groups = max(commits, 1 + int(n_pending // exports.files_per_commit))
@@ -137,7 +139,7 @@ def load_exports(exports: Exports, out_dir: str, commits: int = 1) -> LoadReport
     if n_pending or finished is None:
         for group in map(pending.where, key_ranges(pending, "file_id", n_groups)):
             records = exports.parse(None if is_everything else group)
-            _append_records(records, out_dir, "", half_written, committed)
+            _append_records(records, out_dir, "", to_compare, committed)
             append(group, f"{out_dir}/{_FINISHED_FILES}")
     tables = side_by_side(spark, lambda name: spark.read.parquet(f"{out_dir}/{name}"), totals)
     return {name: AppendResult(*totals[name], tables[name]) for name in totals}
@@ -185,10 +187,7 @@ def _append_records(
 
 def _stored_rows(path: str, offered: DataFrame, finished: DataFrame) -> tuple[int, int]:
     """How many rows a table has from offered files that are finished, and from the others."""
-    spark = offered.sparkSession
-    if not folders.holds(spark, path, "*.parquet"):
-        return 0, 0
-    stored = spark.read.schema(offered.schema).parquet(path)
+    stored = offered.sparkSession.read.schema(offered.schema).parquet(path)
     sizes = stored.groupBy("file_id").count().join(offered, "file_id")
     marked = sizes.join(finished.withColumn("is_finished", F.lit(True)), "file_id", "left")
     counts = dict(marked.groupBy("is_finished").sum("count").collect())
