@@ -9,6 +9,11 @@ def text_or_empty(text: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(text).cast("string"), F.lit("")))
 
 
+def row_key() -> Column:
+    """Finds a row again, even if its id is null or shared with another text."""
+    return F.concat_ws(":", "doc_id", F.xxhash64("text"))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that leaves the caller's columns alone."""
     taken = {column.lower() for column in rows.columns}

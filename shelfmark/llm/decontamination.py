@@ -17,14 +17,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.cgk import HashTable, Walk
-from shelfmark.llm.columns import text_or_empty, unused_name
+from shelfmark.llm.columns import row_key, text_or_empty, unused_name
 from shelfmark.llm.edit_distance import closest_part
 from shelfmark.llm.tasks import per_text, utf8_bytes
-from shelfmark.plans.lineage import materialize, materialize_and_measure, release
+from shelfmark.operators.summaries import stack
+from shelfmark.plans.lineage import broadcast_if_small, materialize, materialize_and_measure
 
 _log = logging.getLogger(__name__)
 
@@ -67,8 +68,13 @@ def find_leaks(
     on its own, whatever its id. A repeated benchmark row counts once, and equal items are reported
     under each of their ids. Other columns are ignored, and either table may be empty.
     """
-    marked = _with_leaks(docs.select("doc_id", "text"), benchmark, "leaks", matching or Matching())
-    return marked.select("doc_id", F.inline("leaks"))
+
+    def leaks(search: Column) -> DataFrame:
+        return docs.select("doc_id", search.alias("leaks")).select("doc_id", F.inline("leaks"))
+
+    searches = _Searches(benchmark, matching or Matching())
+    stored = [materialize(leaks(search)) for search in searches.further()]
+    return stack([leaks(searches.first()), *stored])
 
 
 def drop_contaminated(
@@ -76,30 +82,44 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_leaks`` finds nothing."""
     name = unused_name(docs, "leaks")
-    marked = _with_leaks(docs, benchmark, name, matching or Matching())
-    return marked.where(F.size(name) == 0).drop(name)
-
-
-def _with_leaks(docs: DataFrame, benchmark: DataFrame, name: str, matching: Matching) -> DataFrame:
-    items, measured = materialize_and_measure(
-        benchmark.select(F.col("item_id").cast("bigint"), text_or_empty().alias("text")).distinct(),
-        n_bytes=F.sum(F.octet_length("text") + 8),
-    )
-    n_blocks = math.ceil((measured["n_bytes"] or 0) / matching.block_bytes)
-    docs, more = docs.withColumn(name, F.array().cast(_LEAKS)), unused_name(docs, "more")
-    stored = []
-    for block in range(n_blocks):
-        if block:
-            # Storing what was found so far lets go of the last block's index.
-            docs = materialize(docs)
-            release(*stored)
-            stored = [docs]
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
-        in_order = own.sort_by([("item_id", "ascending"), ("text", "ascending")])
-        index = BenchmarkIndex(in_order, matching)
-        found = docs.withColumn(more, per_text(index.search, _LEAKS, "text", _CHUNK_BYTES))
-        docs = found.withColumn(name, F.concat(name, more)).drop(more)
-    return docs
+
+    def leaking(search: Column) -> DataFrame:
+        searched = docs.select(row_key().alias("key"), search.alias("leaks"))
+        return searched.where(F.size("leaks") > 0).select(F.col("key").alias(name))
+
+    searches, kept = _Searches(benchmark, matching or Matching()), docs
+    if stored := [materialize(leaking(search)) for search in searches.further()]:
+        keys = broadcast_if_small(stack(stored).distinct())
+        kept = docs.join(keys, row_key() == F.col(name), "left_anti")
+    return kept.withColumn(name, searches.first()).where(F.size(name) == 0).drop(name)
+
+
+class _Searches:
+    """For each block of a benchmark, a column that lists the block's items in ``text``.
+
+    The first block is searched as part of the caller's query. Each further one takes a pass of its
+    own, of which only the findings are stored, so one index at a time is in use.
+    """
+
+    def __init__(self, benchmark: DataFrame, matching: Matching) -> None:
+        items = benchmark.select(F.col("item_id").cast("bigint"), text_or_empty().alias("text"))
+        n_blocks = F.ceil(F.sum(F.octet_length("text") + 8) / matching.block_bytes)
+        self._items, measured = materialize_and_measure(items.distinct(), n_blocks=n_blocks)
+        self._matching, self._n_blocks = matching, measured["n_blocks"] or 0
+
+    def first(self) -> Column:
+        """The search for the first block, which finds nothing if the benchmark is empty."""
+        return self._search(0) if self._n_blocks else F.array().cast(_LEAKS)
+
+    def further(self) -> Iterator[Column]:
+        """The searches for the other blocks, each indexed only when it is asked for."""
+        return map(self._search, range(1, self._n_blocks))
+
+    def _search(self, block: int) -> Column:
+        is_own = F.pmod(F.xxhash64("item_id", "text"), F.lit(self._n_blocks)) == block
+        order = [("item_id", "ascending"), ("text", "ascending")]
+        index = BenchmarkIndex(self._items.where(is_own).toArrow().sort_by(order), self._matching)
+        return per_text(index.search, _LEAKS, "text", _CHUNK_BYTES)
 
 
 class _Folded:

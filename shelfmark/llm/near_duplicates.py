@@ -15,11 +15,11 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm import superminhash
-from shelfmark.llm.columns import text_or_empty, unused_name
+from shelfmark.llm.columns import row_key, text_or_empty, unused_name
 from shelfmark.llm.grouping import IsLinked, components, smallest_in_group, spanning_links
 from shelfmark.llm.tasks import edges_of, per_text, ranges, utf8_bytes
 from shelfmark.plans.lineage import (
@@ -128,7 +128,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None)
         n_repeated_leaders=F.count_if("is_leader"),
     )
     key = unused_name(docs, "row_key")
-    keyed = docs.withColumn(key, _row_key())
+    keyed = docs.withColumn(key, row_key())
     keys = surplus.select(F.col("row_key").alias(key))
     kept = keyed.join(broadcast_if_small(keys), key, "left_anti")
     if measured["n_repeated_leaders"]:
@@ -141,7 +141,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None)
 def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``leader``: the first row of its group, by id."""
     fields = "n_shingles bigint, digest binary, bands array<bigint>, sketch binary"
-    keyed = docs.select("doc_id", _row_key().alias("row_key"), "text")
+    keyed = docs.select("doc_id", row_key().alias("row_key"), "text")
     signed, n_rows = materialize_and_count(
         keyed.withColumn("signed", per_text(similarity.sign, fields)).select(
             "doc_id", "row_key", "signed.*"
@@ -206,8 +206,3 @@ def _confirm(
 def _fair_share(spark: SparkSession, n_rows: int) -> int:
     """The most copies of one text that a shuffle partition takes without standing out."""
     return min(setting(spark, ROWS_PER_TASK), 1 + n_rows // shuffle_partitions(spark))
-
-
-def _row_key() -> Column:
-    """Finds a row again, even if its id is null or shared with another text."""
-    return F.concat_ws(":", "doc_id", F.xxhash64("text"))

@@ -1,12 +1,14 @@
 """Edited benchmark items are found at the target recall, and confirmed exactly."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfmark.llm import jobs
 from shelfmark.llm.cgk import Walk
@@ -97,6 +99,18 @@ def test_a_benchmark_in_blocks_and_with_odd_rows(spark):
     assert whole == in_blocks and [row[1] for row in whole] == [0, 1, 2, 3, 4, 5, 9]
 
 
+def test_further_blocks_store_their_findings_and_not_the_corpus(spark, stored_sizes, at_any_scale):
+    items = [prose(20, seed) for seed in range(6)]
+    clean = [(doc_id, prose(30, f"clean {doc_id}")) for doc_id in [None, *range(50)]]
+    leaking = list(zip([None, 0, 0, 1, 2, 3], items, strict=True))
+    docs = documents(spark, clean + leaking).withColumn("leaks", F.lit("mine"))
+    benchmark = spark.createDataFrame(benchmark_table(items))
+    kept = drop_contaminated(docs, benchmark, Matching(block_bytes=400))
+    assert kept.columns == docs.columns
+    assert Counter(tuples(kept, "doc_id", "text")) == Counter(clean)
+    assert len(stored_sizes) > 2 and max(stored_sizes) <= len(items)
+
+
 def test_an_empty_benchmark_keeps_every_document(spark):
     benchmark = spark.createDataFrame(benchmark_table([]))
     assert drop_contaminated(documents(spark, ["text", None]), benchmark).count() == 2
