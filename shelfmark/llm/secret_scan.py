@@ -34,6 +34,8 @@ _HEX = r"[0-9a-f]{32,}"
 _MIN_ASSIGNED = 8
 
 _TOKEN = r"[A-Za-z0-9+/_-]{20,}"
+# A prefix or a path can make a token look orderly although one of its parts is a key.
+_PART = re.compile(r"[A-Za-z0-9]{20,}")
 _MIN_BITS = 96
 # P-values are counted in this many steps per factor of ten, down to the smallest power of ten.
 _STEPS_PER_DECADE, _DECADES = 50, 20
@@ -78,7 +80,9 @@ def find_secrets(docs: DataFrame, cutoffs: Cutoffs | None = None) -> DataFrame:
     """Add ``secrets``, the findings in each whole ``text`` by start and then by kind.
 
     The kinds are those of ``PATTERN_KINDS``, which may overlap each other, and then ``random`` for
-    a token outside them that the tests did not clear. Cutoffs are fitted on ``docs`` if not given.
+    a token outside them that the tests did not clear. The parts of a cleared token, between ``-``,
+    ``_``, ``/`` and ``+``, are tested on their own. Cutoffs are fitted on ``docs`` if not given.
+
     Null and empty texts have no findings. Each row is scanned alone, whatever its id. A column
     named ``secrets`` is replaced and all others are kept; an empty table stays empty.
     """
@@ -122,14 +126,27 @@ def _scan(texts: pa.Array, cutoffs: Cutoffs) -> Iterator[tuple[int, list[Finding
         is_known = bytearray(len(text))
         for _, start, end, _ in found:
             is_known[start:end] = b"\x01" * (end - start)
-        for match in re.finditer(_TOKEN, text):
-            tested = None if all(is_known[match.start() : match.end()]) else _test_one(match[0])
-            if tested and tested[2] > cutoffs.get(tested[:2], 0):
-                found.append(Finding("random", *match.span(), match.start()))
+        for match in _random_tokens(text, is_known, cutoffs):
+            found.append(Finding("random", *match.span(), match.start()))
         if found:
             yield row, sorted(found, key=lambda finding: finding.start)
 
 
+def _random_tokens(text: str, is_known: bytearray, cutoffs: Cutoffs) -> Iterator[re.Match]:
+    """The tokens that the tests do not clear, and of the other tokens any such parts."""
+
+    def is_suspect(match: re.Match) -> bool:
+        tested = None if all(is_known[match.start() : match.end()]) else _test_one(match[0])
+        return tested is not None and tested[2] > cutoffs.get(tested[:2], 0)
+
+    for token in re.finditer(_TOKEN, text):
+        yield from [token] if is_suspect(token) else filter(is_suspect, _parts(token))
+
+
+def _parts(token: re.Match) -> list[re.Match]:
+    return [] if token[0].isalnum() else list(_PART.finditer(token.string, *token.span()))
+
+
 def _matching(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
     """Only the texts that match at all become Python strings."""
     for row in np.flatnonzero(pc.match_substring_regex(texts, pattern)).tolist():
@@ -137,7 +154,10 @@ def _matching(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
 
 
 def _tokens(texts: pa.Array) -> list[list[str]]:
-    found = {row: re.findall(_TOKEN, text) for row, text in _matching(texts, _TOKEN)}
+    found = {
+        row: [match[0] for token in re.finditer(_TOKEN, text) for match in (token, *_parts(token))]
+        for row, text in _matching(texts, _TOKEN)
+    }
     return [found.get(row, []) for row in range(len(texts))]
 
 

@@ -73,6 +73,17 @@ def test_random_keys_are_found_and_wordy_tokens_are_not(spark):
     assert np.mean([got == span for got, span in zip(found, spans, strict=False)]) > 0.97
 
 
+def test_keys_behind_a_prefix_or_inside_a_path_are_found(spark):
+    places = ["shop-live-{}", "https://hooks.example/services/orders/{}/status", "build_key_{}_old"]
+    keys = [random_token(*kind) for kind in product(["base36", "base32"], [32], range(20))]
+    planted = [(place.format(key), key) for place, key in product(places, keys)]
+    wordy = [place.format(word) for place, word in product(places, WORDY[:2])]
+    redacted = secret_scan.redact_secrets(documents(spark, [text for text, _ in planted] + wordy))
+    texts = [row.text for row in redacted.orderBy("doc_id").collect()]
+    assert texts[len(planted) :] == wordy
+    assert np.mean([key not in text for text, (_, key) in zip(texts, planted, strict=False)]) > 0.97
+
+
 def test_patterns_are_reported_with_code_point_offsets(spark, tmp_path):
     cases = {
         f'🙂 Api_Key": \'{HEX}\'': "assign:2:45,hex:13:45",
