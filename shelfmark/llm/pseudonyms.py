@@ -6,9 +6,10 @@ and different values never share one, with no lookup table and no shuffle.
 """
 
 import datetime
+import functools
 import hashlib
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,9 @@ _ROUNDS = 10
 
 # The formats that are recognised. Where two fit the same text, the earlier one counts.
 _FORMATS = {
-    "email": r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@[\p{L}\d-]{1,63}+(?:\.[\p{L}\d-]{1,63}+){1,8}",
+    "email": r"[\p{LC}\d][\p{L}\d._%+-]{0,63}+@LABEL(?:\.LABEL){1,8}".replace(
+        "LABEL", r"(?:[\p{LC}\d-]{1,63}+|\p{Lo}{1,63})"
+    ),
     "iban": r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: \d[A-Z\d]{3}){1,6}(?: \d{1,3})?)",
     "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "ssn": r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}",
@@ -35,7 +38,8 @@ _FORMATS = {
     r"|\+\d(?:[ .-]?\d){7,14}",
 }
 KINDS = tuple(_FORMATS)
-_ANY_FORMAT = rf"(?<![\p{{L}}\d])(?:{'|'.join(_FORMATS.values())})(?![\p{{L}}\d])"
+# A value may touch letters without case, since scripts such as Chinese put no space around it.
+_ANY_FORMAT = rf"(?<![\p{{LC}}\d])(?:{'|'.join(_FORMATS.values())})(?![\p{{LC}}\d])"
 
 # A character is replaced by one of the same alphabet. Characters in none of them stay.
 _ALPHABETS = (
@@ -44,9 +48,14 @@ _ALPHABETS = (
     string.ascii_uppercase,
     "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ",
     "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ",
+    "αβγδεζηθικλμνξοπρςστυφχψω",
+    "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ",
+    "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
+    "АБВГДЕЁЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ",
 )
 
 _DATE_LAYOUTS = {"-": "yyyy-MM-dd", "/": "MM/dd/yyyy", ".": "dd.MM.yyyy"}
+_DAY_FIRST_LAYOUTS = {**_DATE_LAYOUTS, "/": "dd/MM/yyyy"}
 # The years 1900 to 2099 have 17 times 4297 days.
 _FIRST_DAY, _DAY_RADICES = datetime.date(1900, 1, 1), [17, 4297]
 # The first value and the number of values of an octet with one, two and three digits.
@@ -55,18 +64,20 @@ _OCTET_FIRST, _OCTET_RADIX = [0, 10, 100], [10, 90, 156]
 _SSN_RADICES, _UNUSED_AREA = [898, 99, 9999], 666
 
 
-def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
+def pseudonymise(docs: DataFrame, key: str, *, day_first: bool = False) -> DataFrame:
     """Replace the personal data in each whole ``text``, and list it in ``pseudonyms``.
 
     Each entry has the ``kind`` and the ``pseudonym``, never the original. Texts keep their length
     and separators. What is preserved beyond that:
 
-    - ``email``: the domain. ``phone``: the country code.
+    - ``email``: the domain, and letters outside the Latin-1, Greek and Russian alphabets.
+    - ``phone``: the country code.
     - ``card``: the Luhn remainder, so a valid number stays valid. A mistyped one is still personal,
       so it is replaced too, and stays invalid.
     - ``iban``: the country, the letters and a right checksum. With a wrong one it is left alone.
     - ``ssn`` and ``ipv4``: the valid ranges. Values outside them are left alone.
     - ``date``: a real day from 1900 to 2099, the same in every layout. Others are left alone.
+      With slashes the month comes first, unless ``day_first`` is set.
 
     As in any permutation, a value may by chance be its own pseudonym. A digest of ``key`` is part
     of the query plan, so keep plans and event logs as private as the key.
@@ -80,7 +91,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     name = unused_name(docs, "values")
     text, values = F.col("text"), F.col(name)
     matches = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_ANY_FORMAT), 0)
-    replaced = F.transform(matches, lambda value: _replace(value, secret))
+    replaced = F.transform(matches, lambda value: _replace(value, secret, day_first))
 
     stand_ins = F.transform(values, lambda value: F.coalesce(value["pseudonym"], value["original"]))
     pieces = F.zip_with(F.split(text, _ANY_FORMAT), stand_ins, lambda a, b: F.concat_ws("", a, b))
@@ -121,14 +132,17 @@ def feistel(digits: Column, radices: Column, key: str) -> Column:
     return F.aggregate(rounds, digits.cast("array<bigint>"), one_round).cast("array<int>")
 
 
-def _replace(value: Column, secret: str) -> Column:
+def _replace(value: Column, secret: str, day_first: bool) -> Column:
     """The ``kind`` and the ``pseudonym``, which is null if the value fails validation."""
+    pseudonym_of = dict(_PSEUDONYM_OF)
+    if day_first:
+        pseudonym_of["date"] = functools.partial(_date, layouts=_DAY_FIRST_LAYOUTS)
 
     def as_kind(kind: str) -> Column:
         def permute(digits: Column, radices: Column) -> Column:
             return _let(radices, lambda known: feistel(digits, known, f"{secret},{kind}"))
 
-        pseudonym = _PSEUDONYM_OF[kind](value, permute).alias("pseudonym")
+        pseudonym = pseudonym_of[kind](value, permute).alias("pseudonym")
         return F.struct(F.lit(kind).alias("kind"), pseudonym, value.alias("original"))
 
     fitting = (F.when(value.rlike(f"^(?:{_FORMATS[kind]})$"), as_kind(kind)) for kind in KINDS)
@@ -193,14 +207,14 @@ def _ipv4(value: Column, permute: Permute) -> Column:
     return F.array_join(F.zip_with(new, firsts, lambda digit, first: digit + first), ".")
 
 
-def _date(value: Column, permute: Permute) -> Column:
+def _date(value: Column, permute: Permute, layouts: Mapping[str, str] = _DATE_LAYOUTS) -> Column:
     def write(day: Column) -> Column:
         number, low = F.datediff(day, F.lit(_FIRST_DAY)), _DAY_RADICES[1]
         new = permute(F.array(F.floor(number / low), number % low), F.lit(_DAY_RADICES))
         new_day = F.date_add(F.lit(_FIRST_DAY), _let(new, lambda two: two[0] * low + two[1]))
         return F.when(day.isNotNull(), F.call_function("date_format", new_day, layout))
 
-    fitting = (F.when(value.contains(mark), layout) for mark, layout in _DATE_LAYOUTS.items())
+    fitting = (F.when(value.contains(mark), layout) for mark, layout in layouts.items())
     layout = F.coalesce(*fitting)
     year, month, day = (
         F.substr(value, F.instr(layout, field), F.lit(len(field))) for field in ("yyyy", "MM", "dd")

@@ -13,6 +13,8 @@ from tests.llm.corpus import documents
 
 EXAMPLES = {
     "Zoé.Smith+42@mail7.example.com": "email",
+    "Иван.Петров@example.org": "email",
+    "νικος@example.org": "email",
     "GB82WEST12345698765432": "iban",
     "DE89 3704 0044 0532 0130 00": "iban",
     "4111111111111111": "card",
@@ -72,6 +74,19 @@ def test_a_value_is_linked_across_its_layouts(spark):
     assert len(set(map(datetime.datetime.strptime, new[6:], dates.values()))) == 1
 
 
+def test_slashes_can_be_read_day_first(spark):
+    docs = documents(spark, ["25/12/1999 1999-12-25 12/25/1999"])
+    [row] = pseudonyms.pseudonymise(docs, "key", day_first=True).collect()
+    slashed, dashed, no_day = row.text.split()
+    assert slashed == f"{datetime.date.fromisoformat(dashed):%d/%m/%Y}" != "25/12/1999"
+    assert no_day == "12/25/1999"
+
+
+def test_values_are_found_in_scripts_that_are_written_without_spaces(spark):
+    *alone, joined = rewrite(spark, [*EXAMPLES, f"请联系{'或者'.join(EXAMPLES)}谢谢"])
+    assert joined == f"请联系{'或者'.join(alone)}谢谢"
+
+
 def test_different_values_stay_different_and_valid(spark):
     numbers = range(400)
     cards = [f"4000123412340{n:03d}" for n in numbers]
