@@ -1,9 +1,14 @@
 """The dashboard's panels agree with the tables behind them."""
 
+import re
+
 import pytest
 
 from shelfmark.jobs import querying, reports
+from shelfmark.operators.dashboard import dashboard_panels
+from shelfmark.plans import lineage
 from shelfmark.sources.snapshots import newest_snapshot
+from shelfmark.sources.tables import read_store
 from tests.helpers import tuples
 
 
@@ -37,5 +42,19 @@ def test_league_tables_are_whole_and_ranked(spark, sample_dir):
     assert ranks.where("panel = 'top_sellers'").count() > 10
 
 
+def test_each_table_is_scanned_once(spark, sample_dir, monkeypatch, capsys):
+    store = lineage._store
+
+    def explain_and_store(rows, folder):
+        rows.explain("formatted")
+        return store(rows, folder)
+
+    monkeypatch.setattr(lineage, "_store", explain_and_store)
+    tables = read_store(spark, sample_dir)
+    dashboard_panels(tables).explain("formatted")
+    scanned = re.findall(r"Location: .*/(\w+)\.parquet]", capsys.readouterr().out)
+    assert sorted(scanned) == sorted(tables)
+
+
 def test_an_empty_store_gives_an_empty_dashboard(spark, empty_dir):
     assert reports.catalog_dashboard(spark, empty_dir).isEmpty()
