@@ -21,7 +21,8 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Keys are checked against the index after these numbers of samples, and hopeless walks are stopped.
 _CHECKED_AFTER = (5, 7)
 _FILTER_CELLS_PER_KEY, _MIN_FILTER_BITS = 8, 19
-_WALKS_AT_ONCE = 1 << 16
+# Few enough for their arrays to stay in the processor's cache.
+_WALKS_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -56,17 +57,16 @@ class Walk:
 
         There is a key for each number of samples. ``data`` must reach past the end of every walk.
         """
-        ahead = self.symbol_bits(data).astype(np.uint16)
-        for known in (1, 2, 4, 8):
-            ahead[:-known] |= ahead[known:] << known
+        ahead = _next_sixteen(self.symbol_bits(data))
         at, key, keys = starts.copy(), np.zeros(len(starts), np.uint64), {}
         for n_sampled, jumps in enumerate(self.jumps, 1):
             for jump in jumps:
-                at += jump.take(ahead.take(at))
-            keys[n_sampled] = key = (key + data.take(at)) * _MULTIPLIER
+                at += _look_up(jump, _look_up(ahead, at))
+            keys[n_sampled] = key = key + _look_up(data, at)
+            key *= _MULTIPLIER
             if filters and n_sampled in filters:
                 cells = filters[n_sampled]
-                alive = np.flatnonzero(cells.take(_cell(key, len(cells))))
+                alive = np.flatnonzero(_look_up(cells, _cell(key, len(cells))))
                 starts, at, key = starts[alive], at[alive], key[alive]
         return starts, at, keys
 
@@ -111,5 +111,20 @@ def _jump(step_bits: np.ndarray) -> np.ndarray:
     return moved.astype(np.uint8)
 
 
+def _next_sixteen(bits: np.ndarray) -> np.ndarray:
+    """At each position, the sixteen bits from there on, the nearest lowest."""
+    eight = bits.astype(np.uint8)
+    for known in (1, 2, 4):
+        eight[:-known] += eight[known:] * np.uint8(1 << known)
+    sixteen = eight.astype(np.uint16)
+    sixteen[:-8] |= sixteen[8:] << 8
+    return sixteen
+
+
+def _look_up(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For places that lie within the table, where wrapping is quicker than checking them."""
+    return table.take(places, mode="wrap")
+
+
 def _cell(keys: np.ndarray, n_cells: int) -> np.ndarray:
     return (keys >> np.uint64(65 - n_cells.bit_length())).view(np.int64)
