@@ -79,14 +79,17 @@ class HashTable:
     ) -> None:
         """Index the windows at ``starts`` whose walk ends before the matching limit."""
         _, ends, keys = walk.keys(data, starts)
-        fits = ends < limits
-        order = np.argsort(keys[max(keys)][fits])
-        self._walk = walk
-        self._keys, self._starts = keys[max(keys)][fits][order], starts[fits][order]
-        n_cells = 1 << max(_MIN_FILTER_BITS, (_FILTER_CELLS_PER_KEY * len(order)).bit_length())
+        whole_keys, kept = keys[max(keys)], np.flatnonzero(ends < limits)
+        kept = kept[np.argsort(whole_keys[kept], kind="stable")]
+        # Of equal windows before one limit, the first and last propose all that the others would.
+        repeats = (np.diff(whole_keys[kept]) == 0) & (np.diff(limits[kept]) == 0)
+        kept = np.delete(kept, 1 + np.flatnonzero(repeats[:-1] & repeats[1:]))
+
+        self._walk, self._keys, self._starts = walk, whole_keys[kept], starts[kept]
+        n_cells = 1 << max(_MIN_FILTER_BITS, (_FILTER_CELLS_PER_KEY * len(kept)).bit_length())
         self._filters = {n_sampled: np.zeros(n_cells, bool) for n_sampled in _CHECKED_AFTER}
         for n_sampled, cells in self._filters.items():
-            cells[_cell(keys[n_sampled][fits], n_cells)] = True
+            cells[_cell(keys[n_sampled][kept], n_cells)] = True
 
     def collisions(
         self, data: np.ndarray, starts: np.ndarray

@@ -7,10 +7,13 @@ distance decides. The benchmark goes to the documents, so no text is shuffled.
 The embedding's distortion grows with the square of the edits in a window. So windows take the size
 of the item only up to ``longest_window``; a longer item is hashed from each of its words, and any
 one collision is enough.
+
+A passage that many items share, such as an instruction, would propose them all wherever it stands.
+Items with enough text of their own are therefore found by that text, and recall is measured so.
 """
 
 import logging
-import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,6 +38,8 @@ _CHUNK_BYTES = 256 << 10
 _SAMPLES_PER_KEY = 10
 _N_TRIALS = 1_000
 _MAX_REPETITIONS = 200
+# A passage of this many bytes is shared if the items of a block hold it more often than this.
+_PASSAGE_BYTES, CROWD = 24, 16
 
 
 @dataclass(frozen=True)
@@ -152,11 +157,22 @@ class _Folded:
             position += 1
         return position
 
-    def original_offset(self, index: int, position: int) -> int:
-        """A position as a count of code points into the text that it came from."""
+    def original_offsets(self, index: int, positions: np.ndarray) -> np.ndarray:
+        """Positions in one text as counts of code points into the text that it came from."""
         own = slice(*self._raw_edges[index : index + 2])
-        byte = np.flatnonzero(self._is_kept[own])[position - self.edges[index]]
-        return np.count_nonzero(self._raw[own][:byte] & 0xC0 != 0x80)
+        raw_positions = np.flatnonzero(self._is_kept[own])[positions - self.edges[index]]
+        return np.flatnonzero(self._raw[own] & 0xC0 != 0x80).searchsorted(raw_positions)
+
+    def is_shared(self) -> np.ndarray:
+        """For each position, whether it lies in a passage that the texts hold many times."""
+        starts = self.word_starts
+        starts = starts[starts + _PASSAGE_BYTES <= self.edges[self.owners(starts) + 1]]
+        places = starts[:, None] + np.arange(_PASSAGE_BYTES)
+        passages = self.data[places].view(f"V{_PASSAGE_BYTES}").ravel()
+        _, passage, counts = np.unique(passages, return_inverse=True, return_counts=True)
+        is_shared = np.zeros(self.edges[-1], bool)
+        is_shared[places[counts[passage] > CROWD]] = True
+        return is_shared
 
 
 class BenchmarkIndex:
@@ -166,45 +182,67 @@ class BenchmarkIndex:
         self._matching, self._ids = matching, items["item_id"].to_pylist()
         self._items = self._fold(items["text"].combine_chunks())
         self._texts = [self._items.text(index) for index in range(len(self._ids))]
+        self._sizes = np.array([len(text.encode()) for text in self._texts], np.int64)
+        n_chars = np.array([len(text) for text in self._texts], np.int64)
+        self._max_edits = (n_chars * matching.max_edit_share + 1e-9).astype(np.int64)
         self.tables: list[HashTable] = []
         random = np.random.default_rng(0)
-        widths = np.array([self._window_width(text) for text in self._texts], np.int64)
+        self._limits, sizes = self._hashed_stretches(n_chars)
+        widths = np.where(n_chars >= max(matching.min_chars, 2), self._window_widths(sizes), 0)
         for width in np.unique(widths[widths > 0]).tolist():
             self.tables += self._tables_for_recall(width, np.flatnonzero(widths == width), random)
 
     def search(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, every item in it: the id, the edit distance, the start and the end."""
-        docs, closest = self._fold(texts), {}
+        docs, closest = self._fold(texts), defaultdict(dict)
         for doc, item, low, high in self._candidates(docs, self.tables):
             if found := self._verify(docs, item, low, high):
-                closest[doc, item] = min(found, closest.get((doc, item), found))
+                closest[doc][item] = min(found, closest[doc].get(item, found))
         leaks = [[] for _ in range(len(texts))]
-        for (doc, item), (distance, *span) in closest.items():
-            offsets = (docs.original_offset(doc, position) for position in span)
-            leaks[doc].append((self._ids[item], distance, *offsets))
+        for doc, copies in closest.items():
+            rows = np.array(list(copies.values()))
+            rows[:, 1:] = docs.original_offsets(doc, rows[:, 1:])
+            located = zip(copies, rows.tolist(), strict=True)
+            leaks[doc] = [(self._ids[item], *row) for item, row in located]
         return leaks
 
     def _fold(self, texts: pa.Array) -> _Folded:
         return _Folded(texts, padding=3 * (self._matching.longest_window + _SAMPLES_PER_KEY))
 
-    def _max_edits(self, item: int) -> int:
-        return math.floor(len(self._texts[item]) * self._matching.max_edit_share + 1e-9)
-
-    def _window_width(self, text: str) -> int:
-        """The item's size, rounded down to a power of two that leaves room for edits."""
-        if len(text) < max(self._matching.min_chars, 2):
-            return 0
-        return min(self._matching.longest_window, 1 << int(math.log2(len(text.encode()) / 1.5)))
+    def _hashed_stretches(self, n_chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where a window from each word must end, and the longest such stretch of each item.
+
+        Windows keep out of shared passages if the rest of the item is more than the allowed edits
+        can remove, and has a stretch that would be searched as an item by itself.
+        """
+        starts, is_shared = self._items.word_starts, self._items.is_shared()
+        owners = self._items.owners(starts)
+        item_ends = self._items.edges[owners + 1] - 1
+        shared = np.flatnonzero(np.append(is_shared, True))
+        own_ends = np.minimum(item_ends, shared[shared.searchsorted(starts)])
+        longest = np.zeros_like(self._sizes)
+        np.maximum.at(longest, owners, own_ends - starts)
+
+        own = self._sizes - np.diff(shared.searchsorted(self._items.edges))
+        chars_per_byte = n_chars / self._sizes.clip(1)
+        is_searchable = longest * chars_per_byte >= max(self._matching.min_chars, _PASSAGE_BYTES)
+        stands_alone = is_searchable & (own * chars_per_byte > self._max_edits)
+        limits = np.where(stands_alone[owners], own_ends, item_ends)
+        return limits, np.where(stands_alone, longest, self._sizes)
+
+    def _window_widths(self, sizes: np.ndarray) -> np.ndarray:
+        """Each size, rounded down to a power of two that leaves room for edits."""
+        powers = np.log2(sizes.clip(2) / 1.5).astype(np.int64)
+        return np.minimum(self._matching.longest_window, 1 << powers)
 
     def _tables_for_recall(
         self, width: int, items: np.ndarray, random: np.random.Generator
     ) -> list[HashTable]:
         """Add tables until they find every item as it is, and enough of the edited copies."""
-        starts = self._items.word_starts
-        starts = starts[np.isin(self._items.owners(starts), items)]
-        limits = self._items.edges[self._items.owners(starts) + 1] - 1
+        is_chosen = np.isin(self._items.owners(self._items.word_starts), items)
+        starts, limits = self._items.word_starts[is_chosen], self._limits[is_chosen]
         sources = random.choice(items, _N_TRIALS).tolist()
-        copies = [_edited(self._texts[item], self._max_edits(item), random) for item in sources]
+        copies = [_edited(self._texts[item], self._max_edits[item], random) for item in sources]
         missed = list(zip(sources, copies, strict=True))
         unindexed = [(item, self._texts[item]) for item in items.tolist()]
         tables = []
@@ -223,38 +261,42 @@ class BenchmarkIndex:
         found = {(doc, item) for doc, item, _, _ in self._candidates(copies, [table])}
         return [trial for doc, trial in enumerate(trials) if (doc, trial[0]) not in found]
 
-    def _candidates(self, docs: _Folded, tables: list[HashTable]) -> Iterator[list[int]]:
+    def _candidates(self, docs: _Folded, tables: list[HashTable]) -> list[list[int]]:
         """A document, an item and the stretch where it may lie. Overlapping ones are joined."""
-        pairs = [some for table in tables for some in table.collisions(docs.data, docs.word_starts)]
-        in_doc, in_item = np.concatenate([np.empty((2, 0), np.int64), *pairs], axis=1)
-        doc, item = docs.owners(in_doc), self._items.owners(in_item)
-        origin = in_doc - (in_item - self._items.edges[item])
-        current = None
-        proposals = set(zip(doc.tolist(), item.tolist(), origin.tolist(), strict=True))
-        for doc, item, origin in sorted(proposals):
+
+        def proposed(in_doc: np.ndarray, in_item: np.ndarray) -> np.ndarray:
+            doc, item = docs.owners(in_doc), self._items.owners(in_item)
+            origin = in_doc - (in_item - self._items.edges[item])
             # An edit moves the rest by four bytes at most.
-            slack, size = 4 * self._max_edits(item), len(self._texts[item].encode())
-            low = max(origin - slack, docs.edges[doc])
-            high = min(origin + size + slack, docs.edges[doc + 1] - 1)
-            if current and current[:2] == [doc, item] and low <= current[3]:
-                current[3] = high
-                continue
-            if current:
-                yield current
-            current = [doc, item, low, high]
-        if current:
-            yield current
+            slack = 4 * self._max_edits[item]
+            low = np.maximum(origin - slack, docs.edges[doc])
+            high = np.minimum(origin + self._sizes[item] + slack, docs.edges[doc + 1] - 1)
+            # Each item has a range of numbers to itself, so only its own stretches can overlap.
+            return _union(np.stack([low, high]) + item * len(docs.data))
+
+        pairs = (some for table in tables for some in table.collisions(docs.data, docs.word_starts))
+        stretches = [proposed(in_doc, in_item) for in_doc, in_item in pairs if len(in_doc)]
+        joined = _union(np.concatenate([np.empty((2, 0), np.int64), *stretches], axis=1))
+        (item, _), (low, high) = np.divmod(joined, len(docs.data))
+        return np.column_stack([docs.owners(low), item, low, high]).tolist()
 
     def _verify(self, docs: _Folded, item: int, low: int, high: int) -> tuple[int, int, int] | None:
         low, high = docs.character_start(low), docs.character_start(high)
         stretch, text = docs.data[low:high].tobytes().decode(), self._texts[item]
         at = stretch.find(text)
         distance, start, end = (0, at, at + len(text)) if at >= 0 else closest_part(text, stretch)
-        if distance > self._max_edits(item):
+        if distance > self._max_edits[item]:
             return None
         return distance, low + len(stretch[:start].encode()), low + len(stretch[:end].encode())
 
 
+def _union(stretches: np.ndarray) -> np.ndarray:
+    """Join the stretches that touch. They are given as a row of starts and a row of ends."""
+    lows, highs = np.sort(stretches)
+    touching = np.flatnonzero(lows[1:] <= highs[:-1])
+    return np.stack([np.delete(lows, touching + 1), np.delete(highs, touching)])
+
+
 def _edited(text: str, n_edits: int, random: np.random.Generator) -> str:
     """The text after insertions, deletions and substitutions at random places."""
     characters = list(text)

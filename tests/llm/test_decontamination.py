@@ -4,15 +4,22 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfmark.llm import jobs
-from shelfmark.llm.cgk import Walk
-from shelfmark.llm.decontamination import Matching, drop_contaminated, find_leaks
+from shelfmark.llm import decontamination, jobs
+from shelfmark.llm.cgk import HashTable, Walk
+from shelfmark.llm.decontamination import (
+    CROWD,
+    BenchmarkIndex,
+    Matching,
+    drop_contaminated,
+    find_leaks,
+)
 from shelfmark.llm.edit_distance import closest_part
 from tests.helpers import tuples
 from tests.llm.corpus import benchmark_table, documents, prose
@@ -39,6 +46,11 @@ def leaks(spark, texts, items, **options):
     return sorted(tuples(find_leaks(documents(spark, texts), benchmark, Matching(**options))))
 
 
+def items_in(texts, items):
+    found = BenchmarkIndex(benchmark_table(items), Matching()).search(pa.array(texts))
+    return [[leak[0] for leak in text_leaks] for text_leaks in found]
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.text("abc", min_size=1, max_size=7), st.text("abc", max_size=10))
 def test_closest_part_equals_trying_every_part(pattern, text):
@@ -72,6 +84,48 @@ def test_recall_for_copies_with_the_most_edits_allowed(spark, n_words):
     assert len(found) >= 0.93 * len(planted)
 
 
+def test_an_instruction_that_all_items_share_does_not_propose_them_all(monkeypatch):
+    verified = []
+
+    def counted(item, stretch):
+        verified.append(item)
+        return closest_part(item, stretch)
+
+    monkeypatch.setattr(decontamination, "closest_part", counted)
+    texts = [f"{prose(20, 'instruction')} {prose(25, seed)}" for seed in range(520)]
+    assert items_in(texts[500:], texts[:500]) == [[]] * 20
+    assert len(verified) <= 20 * CROWD
+
+
+@pytest.mark.parametrize("n_words", [6, 12, 40])
+def test_recall_for_items_between_shared_passages(n_words):
+    opening, ending, draw = prose(15, "instruction"), prose(8, "answer"), random.Random(0)
+    items = [f"{opening} {prose(n_words, seed)} {ending}" for seed in range(150)]
+    found = items_in(items + [with_typos(item, draw) for item in items], items)
+    is_found = [index % 150 in some for index, some in enumerate(found)]
+    assert all(is_found[:150]) and np.mean(is_found[150:]) >= 0.93
+
+
+def test_items_that_are_little_more_than_a_shared_passage_all_leak_through_it():
+    passage = prose(40, "passage")
+    items = [f"{passage} {number}" for number in range(3 * CROWD)]
+    assert items_in([passage], items) == [list(range(len(items)))]
+
+
+def test_a_repetitive_item_is_indexed_twice_and_still_found():
+    data, starts = np.frombuffer(b"0 " * 500, np.uint8), np.arange(0, 400, 2)
+    walk = Walk.random(16, 10, np.random.default_rng(0))
+    table = HashTable(walk, data, starts, np.full(200, 400))
+    assert [len(indexed) for _, indexed in table.collisions(data, starts[:1])] == [2]
+    assert items_in(["0 " * 200_000, "0 " * 95, "0 " * 80], ["0 " * 100]) == [[0], [0], []]
+
+
+def test_a_text_that_holds_the_whole_benchmark_gets_every_span(spark):
+    items = [prose(15, seed, "bb") for seed in range(1_000)]
+    text = " -- 🙂 \n".join(items)
+    assert [text[start:end] for *_, start, end in leaks(spark, [text], items)] == items
+
+
 def test_distance_and_span_refer_to_the_original_text(spark):
     item = "Wie groß ist die Fläche eines Kreises, dessen Radius genau sieben Meter beträgt?"
     copy = "WIE  GROß ist -- die Fläche eines\nKreises; dessen Radius genau siben Meter beträgt"
