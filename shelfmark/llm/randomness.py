@@ -5,6 +5,9 @@ import string
 from collections import Counter
 from typing import NamedTuple
 
+import numpy as np
+from numpy.typing import ArrayLike
+
 _DIGITS, _LOWER, _UPPER = string.digits, string.ascii_lowercase, string.ascii_uppercase
 
 # The alphabets of common encodings by size, each as its classes of characters in order of value.
@@ -42,7 +45,7 @@ def examine(token: str) -> Verdict | None:
     if encoding is None or len(token) < 2:
         return None
     size = len(_VALUES[encoding])
-    values = [_VALUES[encoding][symbol] for symbol in token]
+    values = np.fromiter(map(_VALUES[encoding].get, token), np.int8, len(token))
     counts = Counter(token)
     p_values = sorted(
         [
@@ -83,18 +86,19 @@ def class_uniformity(counts: Counter, classes: tuple[str, ...]) -> float:
     return chi_squared_tail(statistic, len(classes) - 1)
 
 
-def runs(values: list[int], size: int) -> float:
+def runs(values: ArrayLike, size: int) -> float:
     """The runs test: random values cross the middle of their range at every other step."""
-    is_high = [2 * value >= size for value in values]
-    crossings, steps = sum(map(bool.__ne__, is_high, is_high[1:])), len(values) - 1
+    is_high = np.asarray(values) >= size / 2
+    crossings, steps = np.count_nonzero(is_high[1:] != is_high[:-1]), len(is_high) - 1
     return _normal_tails((2 * crossings - steps) / math.sqrt(steps))
 
 
-def serial_correlation(values: list[int], size: int) -> float:
+def serial_correlation(values: ArrayLike, size: int) -> float:
     """The test that a value says nothing about the next."""
-    centred = [value - (size - 1) / 2 for value in values]
-    covariation = sum(map(float.__mul__, centred, centred[1:]))
-    return _normal_tails(covariation / ((size**2 - 1) / 12 * math.sqrt(len(values) - 1)))
+    # Doubled distances from the middle are whole numbers, and take two bytes each.
+    doubled = 2 * np.asarray(values, np.int16) - (size - 1)
+    covariation = int(np.einsum("i,i", doubled[1:], doubled[:-1], dtype=np.int64)) / 4
+    return _normal_tails(covariation / ((size**2 - 1) / 12 * math.sqrt(len(doubled) - 1)))
 
 
 def chi_squared_tail(statistic: float, freedom: int) -> float:

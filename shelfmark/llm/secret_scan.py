@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,15 +52,14 @@ class Finding(NamedTuple):
 
 
 def fit_cutoffs(docs: DataFrame, false_discovery_rate: float = 0.01) -> Cutoffs:
-    """Cutoffs under which at most that share of the cleared tokens is expected to be random."""
-    tested = (
-        docs.select(per_text(_tokens, "array<string>").alias("tokens"))
-        .select(F.explode("tokens").alias("text"))
-        .distinct()
-        .select(per_text(_test, "encoding string, length_class int, p double").alias("test"))
-        .select("test.*")
-        .dropna()
-    )
+    """Cutoffs under which at most that share of the cleared tokens is expected to be random.
+
+    Tokens are tested where they are read and told apart by a digest, so that neither a secret nor
+    an embedded file is written to a shuffle.
+    """
+    tests = "array<struct<digest: binary, encoding: string, length_class: int, p: double>>"
+    per_document = docs.select(per_text(_test_tokens, tests).alias("tests"))
+    tested = per_document.select(F.inline("tests")).distinct()
     # Rounding p-values up keeps the guarantee, and bounds the histogram whatever the corpus.
     step = F.ceil(F.log10(F.greatest("p", F.lit(10.0**-_DECADES))) * _STEPS_PER_DECADE)
     stratum = ["encoding", "length_class"]
@@ -153,16 +153,16 @@ def _matching(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
         yield row, texts[row].as_py()
 
 
-def _tokens(texts: pa.Array) -> list[list[str]]:
-    found = {
-        row: [match[0] for token in re.finditer(_TOKEN, text) for match in (token, *_parts(token))]
-        for row, text in _matching(texts, _TOKEN)
-    }
-    return [found.get(row, []) for row in range(len(texts))]
-
-
-def _test(tokens: pa.Array) -> list[tuple[str, int, float] | None]:
-    return [_test_one(token) for token in tokens.to_pylist()]
+def _test_tokens(texts: pa.Array) -> list[list[tuple[bytes, str, int, float]]]:
+    """The digest and test of each distinct token and part, under the first text that holds it."""
+    tests, seen = [[] for _ in range(len(texts))], set()
+    for row, text in _matching(texts, _TOKEN):
+        tokens = {one[0] for token in re.finditer(_TOKEN, text) for one in (token, *_parts(token))}
+        for token in tokens - seen:
+            if tested := _test_one(token):
+                tests[row].append((xxhash.xxh3_64_digest(token.encode()), *tested))
+        seen |= tokens
+    return tests
 
 
 def _test_one(token: str) -> tuple[str, int, float] | None:

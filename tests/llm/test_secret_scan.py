@@ -2,6 +2,7 @@
 
 import random
 import string
+import tracemalloc
 from hashlib import sha256
 from itertools import product, starmap
 
@@ -53,6 +54,14 @@ def test_each_test_catches_what_the_others_miss():
     assert randomness.examine("".join(random.Random(0).choices("1c", k=40))).p_value < 1e-6
 
 
+def test_an_embedded_file_is_examined_in_a_few_bytes_per_character():
+    token = random_token("base64", 500_000, 0)
+    tracemalloc.start()
+    verdict, (_, peak) = randomness.examine(token), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert verdict.p_value > 0.01 and peak < 8 * len(token)
+
+
 def test_cutoffs_equal_benjamini_hochberg_over_distinct_tokens(spark):
     words = [prose(20, seed).replace(" ", "")[:24] for seed in range(300)]
     tokens = words + [random_token("base62", 24, seed) for seed in range(100)]
