@@ -17,7 +17,7 @@ CUES = ("licen", "copyright", "rights", "permission", "redistribut", "warrant",
 # A notice that adds, drops or changes one of these words, or a version, is a different licence.
 DECISIVE_WORDS = frozenset(
     "no not nor never neither only lesser affero nc nd sa noncommercial noderivatives sharealike"
-    " mit bsd isc apache mozilla gnu".split()
+    " mit bsd isc apache mozilla gnu gpl lgpl agpl mpl cc0".split()
 )
 
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -70,7 +70,7 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": ("Attribution-NonCommercial-NoDerivatives", "restricted"),
 }
 
-TEMPLATES = (
+_NOTICES = (
     Template("MIT", "permissive", _MIT_GRANT),
     Template("MIT", "permissive", "under the MIT License"),
     Template("ISC", "permissive", _ISC_GRANT),
@@ -95,5 +95,15 @@ TEMPLATES = (
     ),
     Template("CC0-1.0", "public_domain", "CC0 1.0 Universal Public Domain Dedication"),
     Template("Unlicense", "public_domain", _UNLICENSE),
+)
+
+# The one-line tag by which a source file names its licence.
+_TAGS = dict.fromkeys(
+    notice._replace(text=f"SPDX-License-Identifier: {notice.license}") for notice in _NOTICES
+)
+
+TEMPLATES = (
+    *_NOTICES,
+    *_TAGS,
     Template("All-Rights-Reserved", "restricted", "All rights reserved."),
 )

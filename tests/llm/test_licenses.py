@@ -34,12 +34,22 @@ def test_layout_is_ignored_and_changed_words_are_reported(spark):
     assert text[row.start : row.end] == notice and row.saved_bytes > 150
 
 
+def test_tags_in_source_files_are_recognised(spark):
+    texts = [
+        "// SPDX-License-Identifier: GPL-2.0-only\n#include <stdio.h>",
+        "/* SPDX-License-Identifier: LGPL-3.0-or-later */",
+        "#!/bin/sh\n# SPDX-License-Identifier: MIT\necho hello",
+    ]
+    assert licenses_in(spark, texts) == [(0, "GPL-2.0"), (1, "LGPL-3.0"), (2, "MIT")]
+
+
 def test_look_alikes_are_refused(spark):
     texts = [
         "Licensed under the Apache License, Version 1.1.",
         "This work is licensed under the GNU General Public License, version 4.",
         "This is not released under the MIT License.",
         "Licensed under CC BY-NC 2.5.",
+        *(f"// SPDX-License-Identifier: {name}" for name in ("EPL-2.0", "OFL-1.0", "LGPL-2.0")),
         TEMPLATES[0].text.replace("hereby granted", "not granted"),
         "Her driving licence and all her rights were in the public eye.",
     ]
