@@ -39,7 +39,9 @@ _FORMATS = {
 }
 KINDS = tuple(_FORMATS)
 # A value may touch letters without case, since scripts such as Chinese put no space around it.
-_ANY_FORMAT = rf"(?<![\p{{LC}}\d])(?:{'|'.join(_FORMATS.values())})(?![\p{{LC}}\d])"
+# A date may also touch the time of day that follows it in a timestamp.
+_BEFORE, _AFTER = r"(?<![\p{LC}\d])", r"(?:(?![\p{LC}\d])|(?=T\d\d:))"
+_ANY_FORMAT = f"{_BEFORE}(?:{'|'.join(_FORMATS.values())}){_AFTER}"
 
 # A character is replaced by one of the same alphabet. Characters in none of them stay.
 _ALPHABETS = (
@@ -77,7 +79,7 @@ def pseudonymise(docs: DataFrame, key: str, *, day_first: bool = False) -> DataF
     - ``iban``: the country, the letters and a right checksum. With a wrong one it is left alone.
     - ``ssn`` and ``ipv4``: the valid ranges. Values outside them are left alone.
     - ``date``: a real day from 1900 to 2099, the same in every layout. Others are left alone.
-      With slashes the month comes first, unless ``day_first`` is set.
+      With slashes the month comes first, unless ``day_first`` is set. A timestamp keeps its time.
 
     As in any permutation, a value may by chance be its own pseudonym. A digest of ``key`` is part
     of the query plan, so keep plans and event logs as private as the key.

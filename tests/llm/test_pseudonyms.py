@@ -74,6 +74,11 @@ def test_a_value_is_linked_across_its_layouts(spark):
     assert len(set(map(datetime.datetime.strptime, new[6:], dates.values()))) == 1
 
 
+def test_the_date_of_a_timestamp_is_replaced_like_any_other(spark):
+    day, stamp, code = rewrite(spark, ["1984-02-29", "1984-02-29T10:15:00Z", "1984-02-29TX7"])
+    assert day != "1984-02-29" and (stamp, code) == (f"{day}T10:15:00Z", "1984-02-29TX7")
+
+
 def test_slashes_can_be_read_day_first(spark):
     docs = documents(spark, ["25/12/1999 1999-12-25 12/25/1999"])
     [row] = pseudonyms.pseudonymise(docs, "key", day_first=True).collect()
