@@ -20,6 +20,8 @@ TEXT_BYTES = 5 << 20
 _REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_TEXT = 256
 _BYTES_PER_CALL = 128 << 10
+# The marks that end a clause in Chinese and Japanese, of three bytes each.
+_CLAUSE_MARKS = np.array([mark.encode() for mark in "。，、；：？！"])
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -140,4 +142,12 @@ def _ends_word(data: np.ndarray, at_punctuation: bool) -> np.ndarray:
     if at_punctuation:
         after_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
         is_end |= after_letter & (byte < ord("A"))
+        is_end[_clause_ends(data) - 2] = True
     return is_end
+
+
+def _clause_ends(data: np.ndarray) -> np.ndarray:
+    """Where a mark follows an ideograph, U+5000 to U+8FFF. Such text has no spaces to cut it at."""
+    ends = 3 + np.flatnonzero(data[:-5] - np.uint8(0xE5) < 4)
+    following = np.column_stack([data[ends + offset] for offset in range(3)]).view("S3").ravel()
+    return ends[np.isin(following, _CLAUSE_MARKS) | (data[ends] < ord("A"))]

@@ -20,6 +20,7 @@ from tests.llm.corpus import ODD_ROWS, documents, prose
 
 PIECES = [
     *"ab Z é×ß 漢 🙂 7 's 'll . , ! <|endoftext|> < | ٣ ж".split(),
+    *"漢字 。 ， 々 Ａ か".split(),
     *" \n\t\r\x1c\x00\x85\N{NO-BREAK SPACE}\N{EM SPACE}\N{IDEOGRAPHIC SPACE}",
     "  ",
     " word",
@@ -56,6 +57,12 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, texts):
     assert encode(encoder, texts) == [ids_of(tokenizer, text) for text in texts]
 
 
+def test_a_text_without_spaces_reaches_the_tokenizer_in_clauses(tokenizer):
+    encoder, text = tokenization.Encoder(tokenization.tokenizer_file()), "漢字，时间。很好\n" * 2_000
+    assert encode(encoder, [text]) == [ids_of(tokenizer, text)]
+    assert max(map(len, encoder._words.to_pylist())) < 10
+
+
 def test_forgetting_words_changes_no_id(tokenizer, monkeypatch):
     monkeypatch.setattr(tokenization, "_REMEMBERED_BYTES", 20_000)
     encoder = tokenization.Encoder(tokenization.tokenizer_file())
