@@ -9,7 +9,7 @@ Here the random function is a bit of the step XOR a bit of the symbol. Sixteen s
 only on the bits of the next sixteen symbols, and one table lookup takes them all.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -91,6 +91,15 @@ class HashTable:
         for n_sampled, cells in self._filters.items():
             cells[_cell(keys[n_sampled][kept], n_cells)] = True
 
+    def merge_crowds(self, crowd: int, stand_in: Callable[[np.ndarray], int]) -> None:
+        """Keep a key that over ``crowd`` windows share once, with a stand-in for their starts."""
+        _, firsts, counts = np.unique(self._keys, return_index=True, return_counts=True)
+        is_kept = np.ones(len(self._keys), bool)
+        for first, end in np.column_stack([firsts, firsts + counts])[counts > crowd].tolist():
+            self._starts[first] = stand_in(self._starts[first:end])
+            is_kept[first + 1 : end] = False
+        self._keys, self._starts = self._keys[is_kept], self._starts[is_kept]
+
     def collisions(
         self, data: np.ndarray, starts: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -8,13 +8,13 @@ The embedding's distortion grows with the square of the edits in a window. So wi
 of the item only up to ``longest_window``; a longer item is hashed from each of its words, and any
 one collision is enough.
 
-A passage that many items share, such as an instruction, would propose them all wherever it stands.
-Items with enough text of their own are therefore found by that text, and recall is measured so.
+A passage that many items share, such as an instruction, is indexed once. The text around a hit is
+compared with all of those items in one exact pass, which proposes only those that it holds.
 """
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.cgk import HashTable, Walk
 from shelfmark.llm.columns import row_key, text_or_empty, unused_name
-from shelfmark.llm.edit_distance import closest_part
+from shelfmark.llm.edit_distance import closest_part, patterns_within
 from shelfmark.llm.tasks import per_text, utf8_bytes
 from shelfmark.operators.summaries import stack
 from shelfmark.plans.lineage import broadcast_if_small, materialize, materialize_and_measure
@@ -38,8 +38,11 @@ _CHUNK_BYTES = 256 << 10
 _SAMPLES_PER_KEY = 10
 _N_TRIALS = 1_000
 _MAX_REPETITIONS = 200
-# A passage of this many bytes is shared if the items of a block hold it more often than this.
-_PASSAGE_BYTES, CROWD = 24, 16
+# A window is shared if the items of a block hold its key more often than this.
+CROWD = 16
+
+# Items, and the stretches where they may lie as a row of starts and a row of ends.
+_Proposals = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -151,6 +154,12 @@ class _Folded:
         """One whole text, without the space after it."""
         return self.data[self.edges[index] : self.edges[index + 1]].tobytes().decode().rstrip(" ")
 
+    def around(self, positions: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """A row of starts and a row of ends around the positions, each within its own text."""
+        owners = self.owners(positions)
+        lows = np.maximum(positions - before, self.edges[owners])
+        return np.stack([lows, np.minimum(positions + after, self.edges[owners + 1] - 1)])
+
     def character_start(self, position: int) -> int:
         """The position, or else the next one where a character starts."""
         while self.data[position] & 0xC0 == 0x80:
@@ -163,17 +172,6 @@ class _Folded:
         raw_positions = np.flatnonzero(self._is_kept[own])[positions - self.edges[index]]
         return np.flatnonzero(self._raw[own] & 0xC0 != 0x80).searchsorted(raw_positions)
 
-    def is_shared(self) -> np.ndarray:
-        """For each position, whether it lies in a passage that the texts hold many times."""
-        starts = self.word_starts
-        starts = starts[starts + _PASSAGE_BYTES <= self.edges[self.owners(starts) + 1]]
-        places = starts[:, None] + np.arange(_PASSAGE_BYTES)
-        passages = self.data[places].view(f"V{_PASSAGE_BYTES}").ravel()
-        _, passage, counts = np.unique(passages, return_inverse=True, return_counts=True)
-        is_shared = np.zeros(self.edges[-1], bool)
-        is_shared[places[counts[passage] > CROWD]] = True
-        return is_shared
-
 
 class BenchmarkIndex:
     """Hash tables over the windows of a table of ``item_id`` and ``text``."""
@@ -186,16 +184,19 @@ class BenchmarkIndex:
         n_chars = np.array([len(text) for text in self._texts], np.int64)
         self._max_edits = (n_chars * matching.max_edit_share + 1e-9).astype(np.int64)
         self.tables: list[HashTable] = []
+        # For each shared window: the items that hold it, and their reach before and after it.
+        self._crowds: list[frozenset[int]] = []
+        self._crowd_reaches: list[tuple[int, int]] = []
+        self._distinct_crowds: dict[frozenset[int], frozenset[int]] = {}
         random = np.random.default_rng(0)
-        self._limits, sizes = self._hashed_stretches(n_chars)
-        widths = np.where(n_chars >= max(matching.min_chars, 2), self._window_widths(sizes), 0)
+        widths = np.where(n_chars >= max(matching.min_chars, 2), self._window_widths(), 0)
         for width in np.unique(widths[widths > 0]).tolist():
             self.tables += self._tables_for_recall(width, np.flatnonzero(widths == width), random)
 
     def search(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, every item in it: the id, the edit distance, the start and the end."""
         docs, closest = self._fold(texts), defaultdict(dict)
-        for doc, item, low, high in self._candidates(docs, self.tables):
+        for doc, item, low, high in self._candidates(docs):
             if found := self._verify(docs, item, low, high):
                 closest[doc][item] = min(found, closest[doc].get(item, found))
         leaks = [[] for _ in range(len(texts))]
@@ -209,30 +210,9 @@ class BenchmarkIndex:
     def _fold(self, texts: pa.Array) -> _Folded:
         return _Folded(texts, padding=3 * (self._matching.longest_window + _SAMPLES_PER_KEY))
 
-    def _hashed_stretches(self, n_chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where a window from each word must end, and the longest such stretch of each item.
-
-        Windows keep out of shared passages if the rest of the item is more than the allowed edits
-        can remove, and has a stretch that would be searched as an item by itself.
-        """
-        starts, is_shared = self._items.word_starts, self._items.is_shared()
-        owners = self._items.owners(starts)
-        item_ends = self._items.edges[owners + 1] - 1
-        shared = np.flatnonzero(np.append(is_shared, True))
-        own_ends = np.minimum(item_ends, shared[shared.searchsorted(starts)])
-        longest = np.zeros_like(self._sizes)
-        np.maximum.at(longest, owners, own_ends - starts)
-
-        own = self._sizes - np.diff(shared.searchsorted(self._items.edges))
-        chars_per_byte = n_chars / self._sizes.clip(1)
-        is_searchable = longest * chars_per_byte >= max(self._matching.min_chars, _PASSAGE_BYTES)
-        stands_alone = is_searchable & (own * chars_per_byte > self._max_edits)
-        limits = np.where(stands_alone[owners], own_ends, item_ends)
-        return limits, np.where(stands_alone, longest, self._sizes)
-
-    def _window_widths(self, sizes: np.ndarray) -> np.ndarray:
-        """Each size, rounded down to a power of two that leaves room for edits."""
-        powers = np.log2(sizes.clip(2) / 1.5).astype(np.int64)
+    def _window_widths(self) -> np.ndarray:
+        """Each item's size, rounded down to a power of two that leaves room for edits."""
+        powers = np.log2(self._sizes.clip(2) / 1.5).astype(np.int64)
         return np.minimum(self._matching.longest_window, 1 << powers)
 
     def _tables_for_recall(
@@ -240,7 +220,8 @@ class BenchmarkIndex:
     ) -> list[HashTable]:
         """Add tables until they find every item as it is, and enough of the edited copies."""
         is_chosen = np.isin(self._items.owners(self._items.word_starts), items)
-        starts, limits = self._items.word_starts[is_chosen], self._limits[is_chosen]
+        starts = self._items.word_starts[is_chosen]
+        limits = self._items.edges[self._items.owners(starts) + 1] - 1
         sources = random.choice(items, _N_TRIALS).tolist()
         copies = [_edited(self._texts[item], self._max_edits[item], random) for item in sources]
         missed = list(zip(sources, copies, strict=True))
@@ -251,35 +232,90 @@ class BenchmarkIndex:
                 raise ValueError("the target recall is out of reach; try a shorter longest_window")
             walk = Walk.random(width, _SAMPLES_PER_KEY, random)
             tables.append(HashTable(walk, self._items.data, starts, limits))
+            tables[-1].merge_crowds(CROWD, self._add_crowd)
             missed, unindexed = (self._missed(some, tables[-1]) for some in (missed, unindexed))
         recall = 1 - len(missed) / _N_TRIALS
         _log.info("windows of %d bytes: %d tables, recall %.3f", width, len(tables), recall)
         return tables
 
-    def _missed(self, trials: list[tuple[int, str]], table: HashTable) -> list[tuple[int, str]]:
-        copies = self._fold(pa.array([text for _, text in trials], pa.string()))
-        found = {(doc, item) for doc, item, _, _ in self._candidates(copies, [table])}
-        return [trial for doc, trial in enumerate(trials) if (doc, trial[0]) not in found]
+    def _add_crowd(self, starts: np.ndarray) -> int:
+        """Record a shared window. Its stand-in is the complement of its number, so negative."""
+        items, before, after = self._reaches(starts)
+        crowd = frozenset(items.tolist())
+        self._crowds.append(self._distinct_crowds.setdefault(crowd, crowd))
+        self._crowd_reaches.append((int(before.max()), int(after.max())))
+        return -len(self._crowds)
+
+    def _reaches(self, in_item: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The item at each position, and how far a copy of it may reach before and after."""
+        item = self._items.owners(in_item)
+        offset = in_item - self._items.edges[item]
+        # An edit moves the rest by four bytes at most.
+        slack = 4 * self._max_edits[item]
+        return item, offset + slack, self._sizes[item] - offset + slack
 
-    def _candidates(self, docs: _Folded, tables: list[HashTable]) -> list[list[int]]:
+    def _missed(self, trials: list[tuple[int, str]], table: HashTable) -> list[tuple[int, str]]:
+        copies, found = self._fold(pa.array([text for _, text in trials], pa.string())), set()
+        sources = np.array([item for item, _ in trials], np.int64)
+        for in_doc, in_item in table.collisions(copies.data, copies.word_starts):
+            docs, is_shared = copies.owners(in_doc), in_item < 0
+            found.update(docs[self._items.owners(in_item) == sources[docs]].tolist())
+            shared = zip(docs[is_shared].tolist(), (~in_item[is_shared]).tolist(), strict=True)
+            found.update(doc for doc, crowd in shared if trials[doc][0] in self._crowds[crowd])
+        return [trial for doc, trial in enumerate(trials) if doc not in found]
+
+    def _candidates(self, docs: _Folded) -> list[list[int]]:
         """A document, an item and the stretch where it may lie. Overlapping ones are joined."""
-
-        def proposed(in_doc: np.ndarray, in_item: np.ndarray) -> np.ndarray:
-            doc, item = docs.owners(in_doc), self._items.owners(in_item)
-            origin = in_doc - (in_item - self._items.edges[item])
-            # An edit moves the rest by four bytes at most.
-            slack = 4 * self._max_edits[item]
-            low = np.maximum(origin - slack, docs.edges[doc])
-            high = np.minimum(origin + self._sizes[item] + slack, docs.edges[doc + 1] - 1)
-            # Each item has a range of numbers to itself, so only its own stretches can overlap.
-            return _union(np.stack([low, high]) + item * len(docs.data))
-
-        pairs = (some for table in tables for some in table.collisions(docs.data, docs.word_starts))
-        stretches = [proposed(in_doc, in_item) for in_doc, in_item in pairs if len(in_doc)]
-        joined = _union(np.concatenate([np.empty((2, 0), np.int64), *stretches], axis=1))
-        (item, _), (low, high) = np.divmod(joined, len(docs.data))
+        own, shared = [], []
+        for table in self.tables:
+            for in_doc, in_item in table.collisions(docs.data, docs.word_starts):
+                is_own = in_item >= 0
+                if is_own.any():
+                    item, before, after = self._reaches(in_item[is_own])
+                    own.append(_joined([(item, docs.around(in_doc[is_own], before, after))], docs))
+                if not is_own.all():
+                    shared.append(np.stack([in_doc, ~in_item])[:, ~is_own])
+        proposals = _joined(own, docs)
+        if shared:
+            proposals = _joined(self._sifted(docs, proposals, *np.hstack(shared)), docs)
+        item, (low, high) = proposals
         return np.column_stack([docs.owners(low), item, low, high]).tolist()
 
+    def _sifted(
+        self, docs: _Folded, proposals: _Proposals, in_doc: np.ndarray, crowds: np.ndarray
+    ) -> Iterator[_Proposals]:
+        """Settle the hits of shared windows, and the proposals that touch them, in exact passes."""
+        items, own = proposals
+        shared = docs.around(in_doc, *np.array(self._crowd_reaches)[crowds].T)
+        joined, near = _union(np.hstack([own, shared])), defaultdict(set)
+        of_own, of_shared = (joined[1].searchsorted(some[1]) for some in (own, shared))
+        for number, crowd in zip(of_shared.tolist(), crowds.tolist(), strict=True):
+            near[number].add(self._crowds[crowd])
+        is_apart = ~np.isin(of_own, of_shared)
+        yield items[is_apart], own[:, is_apart]
+        for number, some in near.items():
+            suspects = frozenset(items[of_own == number].tolist()).union(*some)
+            yield from self._held(docs, suspects, *joined[:, number].tolist())
+
+    def _held(
+        self, docs: _Folded, items: frozenset[int], low: int, high: int
+    ) -> Iterator[_Proposals]:
+        """Propose exactly those of the items that have a copy in the stretch."""
+        low, high = docs.character_start(low), docs.character_start(high)
+        stretch = docs.data[low:high].tobytes().decode()
+        unchanged = [item for item in items if self._texts[item] in stretch]
+        if unchanged:
+            yield np.array(unchanged), np.tile([[low], [high]], len(unchanged))
+        others, end = np.array(list(items.difference(unchanged))), low
+        if not len(others):
+            return
+        texts = [self._texts[item] for item in others.tolist()]
+        for section, found in patterns_within(texts, self._max_edits[others], stretch):
+            start, end = end, end + len(section.encode())
+            if len(found):
+                item, _, longest = self._reaches(self._items.edges[others[found]])
+                yield item, np.stack([np.maximum(start - longest, low), np.full(len(item), end)])
+
     def _verify(self, docs: _Folded, item: int, low: int, high: int) -> tuple[int, int, int] | None:
         low, high = docs.character_start(low), docs.character_start(high)
         stretch, text = docs.data[low:high].tobytes().decode(), self._texts[item]
@@ -290,6 +326,13 @@ class BenchmarkIndex:
         return distance, low + len(stretch[:start].encode()), low + len(stretch[:end].encode())
 
 
+def _joined(proposals: Iterable[_Proposals], docs: _Folded) -> _Proposals:
+    """Each item has a range of numbers to itself, so only its own stretches are joined."""
+    stretches = [some + item * len(docs.data) for item, some in proposals]
+    joined = _union(np.hstack([np.empty((2, 0), np.int64), *stretches]))
+    return joined[0] // len(docs.data), joined % len(docs.data)
+
+
 def _union(stretches: np.ndarray) -> np.ndarray:
     """Join the stretches that touch. They are given as a row of starts and a row of ends."""
     lows, highs = np.sort(stretches)

@@ -1,7 +1,12 @@
 """The exact edit distance between a pattern and the closest part of a longer sequence."""
 
+import functools
 from collections.abc import Hashable, Iterator, Sequence
 
+import numpy as np
+
+_SECTION_CHARS = 64
+
 
 def closest_part(pattern: Sequence[Hashable], text: Sequence[Hashable]) -> tuple[int, int, int]:
     """The least distance from the pattern to any ``text[start:end]``, and that start and end.
@@ -16,6 +21,45 @@ def closest_part(pattern: Sequence[Hashable], text: Sequence[Hashable]) -> tuple
     return distance, end - length, end
 
 
+def patterns_within(
+    patterns: Sequence[str], max_edits: np.ndarray, text: str
+) -> Iterator[tuple[str, np.ndarray]]:
+    """Each section of the text, and the patterns within their edits of a part that ends in it.
+
+    All patterns lie side by side in one bit vector (Hyyrö, Fredriksson and Navarro, 2005). Above
+    each is a counter of the edits it has to spare, whose top bit is set unless that is negative.
+    """
+    lengths = np.array([len(pattern) for pattern in patterns])
+    gap = int(max(lengths.max(), max_edits.max())).bit_length() + 1
+    padded = "".join(pattern + " " * gap for pattern in patterns)
+    symbols = np.frombuffer(padded.encode("utf-32-le"), "<u4")
+    counters = (np.cumsum(lengths + gap) - gap)[:, None] + np.arange(gap)
+
+    def packed(places: np.ndarray) -> int:
+        bits = np.zeros(len(symbols), bool)
+        bits[places] = True
+        return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+    rows, last_rows = ((1 << len(symbols)) - 1) ^ packed(counters), packed(counters[:, 0])
+    places_of = functools.lru_cache(lambda symbol: packed(symbols == ord(symbol)) & rows)
+    at_first = (1 << gap - 1) + max_edits - lengths
+    spare = packed(counters[at_first[:, None] >> np.arange(gap) & 1 == 1])
+    top_bytes, top_bits = np.divmod(counters[:, -1], 8)
+    rises, falls = rows, 0
+    for start in range(0, len(text), _SECTION_CHARS):
+        section, reached = text[start : start + _SECTION_CHARS], 0
+        for equal in map(places_of, section):
+            level = ((((equal & rises) + rises) ^ rises) | equal | falls) & rows
+            grows = (falls | rows ^ (level | rises)) << 1
+            shrinks = (rises & level) << 1
+            spare += (shrinks & last_rows) - (grows & last_rows)
+            rises = (shrinks | rows ^ (level | grows)) & rows
+            falls = grows & level
+            reached |= spare
+        as_bytes = np.frombuffer(reached.to_bytes(len(symbols) // 8 + 1, "little"), np.uint8)
+        yield section, np.flatnonzero(as_bytes[top_bytes] >> top_bits & 1)
+
+
 def _distances(
     pattern: Sequence[Hashable], text: Sequence[Hashable], anchored: bool
 ) -> Iterator[int]:

@@ -20,7 +20,7 @@ from shelfmark.llm.decontamination import (
     drop_contaminated,
     find_leaks,
 )
-from shelfmark.llm.edit_distance import closest_part
+from shelfmark.llm.edit_distance import closest_part, patterns_within
 from tests.helpers import tuples
 from tests.llm.corpus import benchmark_table, documents, prose
 
@@ -34,8 +34,8 @@ def edit_distance(one, other):
     return row[-1]
 
 
-def with_typos(text, draw):
-    for _ in range(len(text) // 10):
+def with_typos(text, draw, n_typos=None):
+    for _ in range(n_typos or len(text) // 10):
         at, letter = draw.randrange(len(text)), draw.choice("qxz")
         text = text[:at] + draw.choice(["", letter, letter + text[at]]) + text[at + 1 :]
     return text
@@ -59,6 +59,18 @@ def test_closest_part_equals_trying_every_part(pattern, text):
     assert closest_part(pattern, text) == (edit_distance(pattern, text[start:end]), start, end)
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(
+    st.lists(st.tuples(st.text("a é", min_size=1, max_size=20), st.integers(0, 5)), min_size=1),
+    st.text("a é", min_size=1, max_size=150),
+)
+def test_patterns_side_by_side_equal_each_by_itself(cases, text):
+    patterns, max_edits = zip(*cases, strict=True)
+    sections = patterns_within(patterns, np.array(max_edits), text)
+    is_close = [closest_part(pattern, text)[0] <= edits for pattern, edits in cases]
+    assert {index for _, found in sections for index in found} == set(np.flatnonzero(is_close))
+
+
 @pytest.mark.parametrize("width", [16, 64, 300])
 def test_table_jumps_equal_walking_step_by_step(width):
     draw = np.random.default_rng(width)
@@ -106,6 +118,19 @@ def test_recall_for_items_between_shared_passages(n_words):
     assert all(is_found[:150]) and np.mean(is_found[150:]) >= 0.93
 
 
+@pytest.mark.parametrize("lang", ["aa", "cc"])
+def test_all_edits_may_fall_beside_a_shared_instruction(lang):
+    # The items and their corrupted copies are made up for this test.
+    instruction, draw = prose(32, "instruction", lang), random.Random(0)
+    questions = [prose(16, seed, lang) for seed in range(100)]
+    items = [f"{instruction} {question}" for question in questions]
+    copies = [
+        f"{instruction} {with_typos(question, draw, len(item) // 10)}"
+        for question, item in zip(questions, items, strict=True)
+    ]
+    assert all(index in found for index, found in enumerate(items_in(copies, items)))
+
+
 def test_items_that_are_little_more_than_a_shared_passage_all_leak_through_it():
     passage = prose(40, "passage")
     items = [f"{passage} {number}" for number in range(3 * CROWD)]
