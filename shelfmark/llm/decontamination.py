@@ -12,11 +12,13 @@ A passage that many items share, such as an instruction, is indexed once. The te
 compared with all of those items in one exact pass, which proposes only those that it holds.
 """
 
+import itertools
 import logging
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -37,6 +39,11 @@ _SPACE = np.uint8(ord(" "))
 _CHUNK_BYTES = 256 << 10
 _SAMPLES_PER_KEY = 10
 _N_TRIALS = 1_000
+# A longer item is tried by its opening alone, which is harder to find than the whole.
+_TRIAL_CHARS = 2_000
+_BANDS_PER_DOUBLING = 2
+_HITS_AT_ONCE = 1 << 14
+_PIECE_CHARS = 5
 _MAX_REPETITIONS = 200
 # A window is shared if the items of a block hold its key more often than this.
 CROWD = 16
@@ -53,10 +60,11 @@ class Matching:
     space. An item leaks if some stretch of a document is within ``max_edit_share`` of its length in
     character edits. Items under ``min_chars`` would match by chance, and are not searched.
 
-    Hash tables are added until ``target_recall`` of the copies with the most edits allowed, at
+    Items are put in bands by their number of windows. Hash tables are added until, for the items
+    with the fewest in each band, ``target_recall`` of the copies with the most edits allowed, at
     random places, are found; closer copies are found more often, and exact ones always if they
-    start a word. The benchmark is searched in blocks of ``block_bytes``, which bounds what is sent
-    to the executors.
+    start a word. A band that hashing cannot bring there is searched without loss instead. The
+    benchmark is searched in blocks of ``block_bytes``, which bounds what is sent to the executors.
     """
 
     max_edit_share: float = 0.1
@@ -173,6 +181,31 @@ class _Folded:
         return np.flatnonzero(self._raw[own] & 0xC0 != 0x80).searchsorted(raw_positions)
 
 
+class _Pieces:
+    """Items cut into one more piece than they may have edits, so every copy holds one unchanged."""
+
+    def __init__(self, items: Iterable[tuple[str, int, int]]) -> None:
+        """Index items that are given by their text, their position and their most edits."""
+        starts = defaultdict(list)
+        for text, start, n_edits in items:
+            cuts = (len(text) * number // (n_edits + 1) for number in range(n_edits + 2))
+            for first, end in itertools.pairwise(cuts):
+                piece = text[first:end].encode().decode("latin-1")
+                starts[piece].append(start)
+                start += len(piece)
+        self._automaton = ahocorasick.Automaton()
+        for piece, some in starts.items():
+            self._automaton.add_word(piece, (len(piece) - 1, some))
+        self._automaton.make_automaton()
+
+    def collisions(self, data: np.ndarray, _: np.ndarray) -> Iterator[np.ndarray]:
+        """Pairs of any position in ``data`` and one in an item where the same piece starts."""
+        hits = self._automaton.iter(data.tobytes().decode("latin-1"))
+        pairs = ((last - back, start) for last, (back, starts) in hits for start in starts)
+        while some := list(itertools.islice(pairs, _HITS_AT_ONCE)):
+            yield np.array(some).T
+
+
 class BenchmarkIndex:
     """Hash tables over the windows of a table of ``item_id`` and ``text``."""
 
@@ -183,15 +216,19 @@ class BenchmarkIndex:
         self._sizes = np.array([len(text.encode()) for text in self._texts], np.int64)
         n_chars = np.array([len(text) for text in self._texts], np.int64)
         self._max_edits = (n_chars * matching.max_edit_share + 1e-9).astype(np.int64)
-        self.tables: list[HashTable] = []
+        self.tables: list[HashTable | _Pieces] = []
         # For each shared window: the items that hold it, and their reach before and after it.
         self._crowds: list[frozenset[int]] = []
         self._crowd_reaches: list[tuple[int, int]] = []
         self._distinct_crowds: dict[frozenset[int], frozenset[int]] = {}
         random = np.random.default_rng(0)
         widths = np.where(n_chars >= max(matching.min_chars, 2), self._window_widths(), 0)
+        unhashed = []
         for width in np.unique(widths[widths > 0]).tolist():
-            self.tables += self._tables_for_recall(width, np.flatnonzero(widths == width), random)
+            unhashed += self._add_tables(width, widths, random)
+        if unhashed:
+            edges, edits = self._items.edges.tolist(), self._max_edits.tolist()
+            self.tables.append(_Pieces((self._texts[at], edges[at], edits[at]) for at in unhashed))
 
     def search(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, every item in it: the id, the edit distance, the start and the end."""
@@ -215,28 +252,52 @@ class BenchmarkIndex:
         powers = np.log2(self._sizes.clip(2) / 1.5).astype(np.int64)
         return np.minimum(self._matching.longest_window, 1 << powers)
 
-    def _tables_for_recall(
-        self, width: int, items: np.ndarray, random: np.random.Generator
-    ) -> list[HashTable]:
-        """Add tables until they find every item as it is, and enough of the edited copies."""
-        is_chosen = np.isin(self._items.owners(self._items.word_starts), items)
-        starts = self._items.word_starts[is_chosen]
-        limits = self._items.edges[self._items.owners(starts) + 1] - 1
-        sources = random.choice(items, _N_TRIALS).tolist()
-        copies = [_edited(self._texts[item], self._max_edits[item], random) for item in sources]
-        missed = list(zip(sources, copies, strict=True))
-        unindexed = [(item, self._texts[item]) for item in items.tolist()]
-        tables = []
-        while unindexed or len(missed) > (1 - self._matching.target_recall) * _N_TRIALS:
-            if len(tables) == _MAX_REPETITIONS:
-                raise ValueError("the target recall is out of reach; try a shorter longest_window")
+    def _add_tables(self, width: int, widths: np.ndarray, random: np.random.Generator) -> list[int]:
+        """Bring each band of one width to the target. Return the items of those out of reach.
+
+        A search costs by the table, so the tables also hold all wider items, which then need fewer.
+        """
+        items, starts = np.flatnonzero(widths == width), self._items.word_starts
+        starts = starts[widths[self._items.owners(starts)] >= width]
+        owners = self._items.owners(starts)
+        limits = self._items.edges[owners + 1] - 1
+        n_windows = np.bincount(owners[starts + width < limits], minlength=len(self._ids))
+        band_of = (_BANDS_PER_DOUBLING * np.log2(n_windows[items].clip(1))).astype(np.int64)
+        bands = [items[band_of == band] for band in np.unique(band_of)]
+        waiting = [(band, *self._trials(band, n_windows[band], random)) for band in bands]
+        for table in self.tables:
+            waiting = self._short_of_target(waiting, table)
+        tables, n_needed = [], 0
+        while waiting and len(tables) < _MAX_REPETITIONS:
             walk = Walk.random(width, _SAMPLES_PER_KEY, random)
             tables.append(HashTable(walk, self._items.data, starts, limits))
             tables[-1].merge_crowds(CROWD, self._add_crowd)
-            missed, unindexed = (self._missed(some, tables[-1]) for some in (missed, unindexed))
-        recall = 1 - len(missed) / _N_TRIALS
-        _log.info("windows of %d bytes: %d tables, recall %.3f", width, len(tables), recall)
-        return tables
+            n_waited, waiting = len(waiting), self._short_of_target(waiting, tables[-1])
+            if len(waiting) < n_waited:
+                n_needed = len(tables)
+        self.tables += tables[:n_needed]
+        _log.info("windows of %d bytes: %d tables for %d bands", width, n_needed, len(bands))
+        return [item for band, _, _ in waiting for item in band.tolist()]
+
+    def _short_of_target(self, bands: list[tuple], table: HashTable) -> list[tuple]:
+        """The bands that need more tables after this one, each with the trials still missed."""
+        waiting = []
+        for band, *trials in bands:
+            missed, unindexed = (self._missed(some, table) for some in trials)
+            if unindexed or len(missed) > (1 - self._matching.target_recall) * _N_TRIALS:
+                waiting.append((band, missed, unindexed))
+        return waiting
+
+    def _trials(
+        self, band: np.ndarray, n_windows: np.ndarray, random: np.random.Generator
+    ) -> tuple[list[tuple[int, str]], list[tuple[int, str]]]:
+        """Edited copies of the band's items with the fewest windows, and all of them unchanged."""
+        copies = []
+        for item in random.choice(band[n_windows == n_windows.min()], _N_TRIALS).tolist():
+            opening = self._texts[item][:_TRIAL_CHARS]
+            n_edits = self._max_edits[item] * len(opening) // len(self._texts[item])
+            copies.append((item, _edited(opening, n_edits, random)))
+        return copies, [(item, self._texts[item]) for item in band.tolist()]
 
     def _add_crowd(self, starts: np.ndarray) -> int:
         """Record a shared window. Its stand-in is the complement of its number, so negative."""
@@ -320,6 +381,10 @@ class BenchmarkIndex:
         low, high = docs.character_start(low), docs.character_start(high)
         stretch, text = docs.data[low:high].tobytes().decode(), self._texts[item]
         at = stretch.find(text)
+        # Each piece that the stretch lacks costs an edit, which refuses chance collisions cheaply.
+        pieces = (text[first : first + _PIECE_CHARS] for first in range(0, len(text), _PIECE_CHARS))
+        if at < 0 and sum(piece not in stretch for piece in pieces) > self._max_edits[item]:
+            return None
         distance, start, end = (0, at, at + len(text)) if at >= 0 else closest_part(text, stretch)
         if distance > self._max_edits[item]:
             return None
@@ -341,8 +406,10 @@ def _union(stretches: np.ndarray) -> np.ndarray:
 
 
 def _edited(text: str, n_edits: int, random: np.random.Generator) -> str:
-    """The text after insertions, deletions and substitutions at random places."""
-    characters = list(text)
-    for kind, place, source in random.integers(0, [3, len(text), len(text)], (n_edits, 3)).tolist():
-        characters[place] = ("", text[source], text[source] + characters[place])[kind]
+    """The text after insertions, deletions and true substitutions at distinct random places."""
+    characters, places = list(text), random.choice(len(text), n_edits, replace=False).tolist()
+    edits = random.integers(0, [3, len(text)], (n_edits, 2)).tolist()
+    for place, (kind, source) in zip(places, edits, strict=True):
+        other = next(some for some in (text[source], "0", "1") if some != text[place])
+        characters[place] = ("", other, other + text[place])[kind]
     return "".join(characters)

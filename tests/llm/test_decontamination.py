@@ -96,6 +96,15 @@ def test_recall_for_copies_with_the_most_edits_allowed(spark, n_words):
     assert len(found) >= 0.93 * len(planted)
 
 
+@pytest.mark.parametrize("space", [" ", ""])
+def test_short_items_reach_the_recall_among_many_long_ones(space):
+    # The items and their corrupted copies are made up for this test.
+    short = [prose(40, f"short {seed}").replace(" ", space)[:100].strip() for seed in range(8)]
+    items, draw = short + [prose(190, seed) for seed in range(300)], random.Random(0)
+    found = items_in([with_typos(item, draw) for item in short * 100], items)
+    assert np.mean([index % 8 in some for index, some in enumerate(found)]) >= 0.95
+
+
 def test_an_instruction_that_all_items_share_does_not_propose_them_all(monkeypatch):
     verified = []
 
