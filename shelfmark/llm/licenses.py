@@ -3,6 +3,9 @@
 A candidate block is the text around words that notices always hold. It is compressed alone, and
 then with each template as a raw zstandard dictionary. Templates are ranked by the bytes that they
 save, and each winner in turn is confirmed or refused by its exact differences in wording.
+
+What a short template saves can vanish in the noise of the compressed size. So a template is also
+checked, whatever it saves, if the block holds enough of its words for a notice.
 """
 
 import difflib
@@ -122,17 +125,22 @@ class _Scanner:
                     yield first + start, first + stop, template, saved, rank, distance, changes
 
     def _winners(self, block: list[str]) -> list[tuple[int, int]]:
-        """The bytes saved and the index of each template that clearly helps, best first."""
-        data = " ".join(block).encode()
+        """The bytes saved and the index of each template that helps or may match, best first."""
+        data, held = " ".join(block).encode(), set(block)
         alone = len(self._alone.compress(data))
         savings = (alone - len(primed.compress(data)) for primed in self._primed)
         winners = [
             (saved, index)
             for index, saved in enumerate(savings)
             if saved + _REFERENCE_BYTES >= _MIN_SAVING * len(self._dictionaries[index])
+            or self._may_match(self._wordings[index], held)
         ]
         return sorted(winners, key=lambda winner: -winner[0])
 
+    def _may_match(self, wording: list[str], held: set[str]) -> bool:
+        """Each word that a block lacks costs an edit, so this refuses no notice."""
+        return sum(word not in held for word in wording) <= self._max_difference * len(wording)
+
 
 @functools.lru_cache(maxsize=1)
 def _scanner(templates: Sequence[Template], cues: Sequence[str], max_difference: float) -> _Scanner:

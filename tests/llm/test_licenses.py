@@ -24,6 +24,17 @@ def test_every_template_is_recognised_as_itself(spark, n_words):
     assert licenses_in(spark, texts, "n_differences") == expected
 
 
+@pytest.mark.parametrize(
+    ("line", "name"),
+    [("All rights reserved.", "All-Rights-Reserved"), ("Released under the MIT License.", "MIT")],
+)
+def test_short_notices_are_found_where_they_save_no_bytes(spark, data_root, line, name):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    hosts = tuples(docs.where("doc_id IN (159, 177, 240, 728)"), "doc_id", "text")
+    texts = [(doc_id, f"{text}\n{line}") for doc_id, text in hosts]
+    assert licenses_in(spark, texts) == [(doc_id, name) for doc_id in (159, 177, 240, 728)]
+
+
 def test_layout_is_ignored_and_changed_words_are_reported(spark):
     changed = TEMPLATES[0].text.replace("sell", "rent").replace("free of charge, ", "")
     notice = "\n * ".join(changed.upper().splitlines())[:-1]
