@@ -58,7 +58,9 @@ class Matching:
 
     Texts are compared in lower case, with each run of ASCII white space and punctuation as one
     space. An item leaks if some stretch of a document is within ``max_edit_share`` of its length in
-    character edits. Items under ``min_chars`` would match by chance, and are not searched.
+    character edits. Items under ``min_bytes`` of UTF-8 would match by chance so. Of those, the ones
+    with ``min_distinct_bytes`` different bytes leak through exact copies only; the rest are not
+    searched, and a warning gives their number for each block.
 
     Items are put in bands by their number of windows. Hash tables are added until, for the items
     with the fewest in each band, ``target_recall`` of the copies with the most edits allowed, at
@@ -69,9 +71,10 @@ class Matching:
 
     max_edit_share: float = 0.1
     target_recall: float = 0.97
-    min_chars: int = 24
+    min_bytes: int = 24
     longest_window: int = 64
     block_bytes: int = 1 << 20
+    min_distinct_bytes: int = 12
 
 
 def find_leaks(
@@ -222,8 +225,10 @@ class BenchmarkIndex:
         self._crowd_reaches: list[tuple[int, int]] = []
         self._distinct_crowds: dict[frozenset[int], frozenset[int]] = {}
         random = np.random.default_rng(0)
-        widths = np.where(n_chars >= max(matching.min_chars, 2), self._window_widths(), 0)
-        unhashed = []
+        is_short = self._sizes < max(matching.min_bytes, 2)
+        self._max_edits[is_short] = 0
+        widths = np.where(is_short, 0, self._window_widths())
+        unhashed = self._distinctive(np.flatnonzero(is_short).tolist())
         for width in np.unique(widths[widths > 0]).tolist():
             unhashed += self._add_tables(width, widths, random)
         if unhashed:
@@ -247,6 +252,15 @@ class BenchmarkIndex:
     def _fold(self, texts: pa.Array) -> _Folded:
         return _Folded(texts, padding=3 * (self._matching.longest_window + _SAMPLES_PER_KEY))
 
+    def _distinctive(self, items: list[int]) -> list[int]:
+        """The short items of which an exact copy is a leak. The others are reported."""
+        least = max(self._matching.min_distinct_bytes, 1)
+        kept = [item for item in items if len(set(self._texts[item].encode())) >= least]
+        if n_left_out := len(items) - len(kept):
+            message = "%d of %d benchmark items in this block are too short to be searched"
+            _log.warning(message, n_left_out, len(self._ids))
+        return kept
+
     def _window_widths(self) -> np.ndarray:
         """Each item's size, rounded down to a power of two that leaves room for edits."""
         powers = np.log2(self._sizes.clip(2) / 1.5).astype(np.int64)

@@ -179,6 +179,15 @@ def test_parts_of_items_and_very_short_items_are_no_leaks(spark):
     assert leaks(spark, [item[:half], item[half:], "yes or no"], [item, "yes or no"]) == []
 
 
+def test_short_items_are_searched_if_distinctive_and_counted_if_not(spark, caplog):
+    # The questions and their copies are made up for this test.
+    chinese, english = "一个半径正好为七米的圆的面积是多少平方米", "Who built Fort Quazzle"
+    texts = [f"前面{chinese.replace('七', '八')}后面", f"🙂 {english.upper()}?", english[:-1], "yes or no"]
+    found = leaks(spark, texts, [chinese, english, "yes or no"])
+    assert found == [(0, 0, 1, 2, 22), (1, 1, 0, 2, 24)]
+    assert "1 of 3 benchmark items" in caplog.text
+
+
 def test_a_benchmark_in_blocks_and_with_odd_rows(spark):
     items = [*enumerate(prose(20, seed) for seed in range(6)), (7, None), (8, "")]
     items += [items[0], (9, items[0][1])]
