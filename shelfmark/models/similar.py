@@ -2,9 +2,11 @@
 
 Each product draws a few of its words by weighted minimum hashing, so that alike products tend to
 draw the same ones. Sorted by those draws, a product is compared with the few beside it. That is
-repeated with new draws, so the work per product is fixed however common its words are.
+repeated with new draws, until the result for a set of probes is close to that of brute force.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,16 +17,60 @@ from shelfmark.plans.ordered import number_rows
 from shelfmark.plans.ranking import first_per_group
 from shelfmark.plans.skew import lookup_join, spread_out
 
+_log = logging.getLogger(__name__)
+
+_N_PROBES = 200
 _DRAWS_PER_SORTING = 3
 _NEIGHBOURS_EACH_SIDE = 4
 
 
-def similar_products(products: DataFrame, limit: int = 5, n_sortings: int = 12) -> DataFrame:
+def similar_products(
+    products: DataFrame, limit: int = 5, n_sortings: int = 12, target_share: float = 0.99
+) -> DataFrame:
     """For each product, the ``limit`` most alike that were found, with their exact ``similarity``.
 
-    More sortings find more of the truly nearest, at a cost in proportion.
+    The probes are the 200 products with the lowest hash of ``uniq_id``. Sortings are doubled, from
+    ``n_sortings``, until the probes' summed similarity is ``target_share`` of the best possible.
+    Once that would take as many comparisons as there are pairs, all pairs are compared instead.
     """
     vectors = _unit_vectors(products)
+    n_products = vectors.count()
+    probes = materialize(vectors.orderBy(F.xxhash64("uniq_id"), "uniq_id").limit(_N_PROBES))
+    exact = materialize(_cosines(F.broadcast(probes), vectors))
+    best, pairs, n_done = _best_sum(exact, limit), _pairs(exact).limit(0), 0
+    n_sortings = max(n_sortings, 1)
+    while 2 * _NEIGHBOURS_EACH_SIDE * n_sortings < n_products:
+        pairs = materialize(pairs.union(_candidates(vectors, n_done + 1, n_sortings)).distinct())
+        found = _best_sum(exact.select("*", *_ends()).join(pairs, pairs.columns, "semi"), limit)
+        _log.info("%d sortings: the probes reach %.2f of %.2f", n_sortings, found, best)
+        if found >= target_share * best:
+            return _nearest(vectors, pairs, limit)
+        n_done, n_sortings = n_sortings, 2 * n_sortings
+    return _nearest(vectors, _pairs(_best(_cosines(vectors, vectors), limit)).distinct(), limit)
+
+
+def _cosines(some: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The ``similarity`` of some products to every ``other`` that shares a word with them."""
+    one = some.select("id_prod", F.explode("weights").alias("word", "a"))
+    other = spread_out(vectors).select(
+        F.col("id_prod").alias("other"), F.explode("weights").alias("word", "b")
+    )
+    shared = one.join(other, "word").where("id_prod != other")
+    return shared.groupBy("id_prod", "other").agg(F.expr("sum(a * b)").alias("similarity"))
+
+
+def _best(cosines: DataFrame, limit: int) -> DataFrame:
+    # Rounding keeps the order in which the words were added up from deciding ties.
+    rounded = cosines.withColumn("rounded", F.rint(F.col("similarity") * 1e10))
+    return first_per_group(rounded, ["id_prod"], [F.desc("rounded"), "other"], limit)
+
+
+def _best_sum(cosines: DataFrame, limit: int) -> float:
+    return _best(cosines, limit).agg(F.sum("similarity")).first()[0] or 0.0
+
+
+def _nearest(vectors: DataFrame, pairs: DataFrame, limit: int) -> DataFrame:
+    """Each product's most alike among the pairs."""
     one, other = (vectors.toDF(*(f"{name}_{side}" for name in vectors.columns)) for side in "ab")
     products_of_weights = F.map_zip_with(
         "weights_a", "weights_b", lambda _, a, b: F.coalesce(a * b, F.lit(0.0))
@@ -35,8 +81,7 @@ def similar_products(products: DataFrame, limit: int = 5, n_sortings: int = 12)
         for a, b in ("ab", "ba")
     )
     scored = (
-        _candidates(vectors, n_sortings)
-        .join(one, "id_prod_a")
+        pairs.join(one, "id_prod_a")
         .join(other, "id_prod_b")
         .select("uniq_id_a", "uniq_id_b", evaluate_once(cosine).alias("similarity"))
         .where(F.col("similarity") > 0)
@@ -66,8 +111,8 @@ def _unit_vectors(products: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(vectors: DataFrame, n_sortings: int) -> DataFrame:
-    """The distinct pairs of products that lie close together in some sorting."""
+def _candidates(vectors: DataFrame, first_sorting: int, last_sorting: int) -> DataFrame:
+    """The pairs of products that lie close together in each of these sortings."""
 
     def draw(number: int) -> Column:
         def wait(entry: Column) -> Column:
@@ -80,7 +125,7 @@ def _candidates(vectors: DataFrame, n_sortings: int) -> DataFrame:
 
     drawn = materialize(
         spread_out(vectors)
-        .withColumn("sorting", F.explode(F.sequence(F.lit(1), F.lit(n_sortings))))
+        .withColumn("sorting", F.explode(F.sequence(F.lit(first_sorting), F.lit(last_sorting))))
         .withColumn("tie_breaker", F.xxhash64("id_prod", "sorting"))
         .select("sorting", *map(draw, range(_DRAWS_PER_SORTING)), "tie_breaker", "id_prod")
     )
@@ -88,9 +133,16 @@ def _candidates(vectors: DataFrame, n_sortings: int) -> DataFrame:
     position = F.col("position")
     following = F.explode(F.sequence(position + 1, position + _NEIGHBOURS_EACH_SIDE))
     near = ranked.select(following.alias("position"), F.col("id_prod").alias("other"))
+    return _pairs(near.join(ranked, "position"))
+
+
+def _pairs(rows: DataFrame) -> DataFrame:
+    return rows.select(*_ends()).where("id_prod_a < id_prod_b")
+
+
+def _ends() -> tuple[Column, Column]:
     pair = "id_prod", "other"
-    ends = F.least(*pair).alias("id_prod_a"), F.greatest(*pair).alias("id_prod_b")
-    return near.join(ranked, "position").select(*ends).where("id_prod_a < id_prod_b").distinct()
+    return F.least(*pair).alias("id_prod_a"), F.greatest(*pair).alias("id_prod_b")
 
 
 def _total(numbers: Column) -> Column:

@@ -206,6 +206,27 @@ def test_similar_products_are_nearly_the_best_and_scored_exactly(spark, request,
         assert own.similarity.is_monotonic_decreasing
 
 
+def test_similar_products_stay_nearly_the_best_in_a_larger_catalog(spark, data_root):
+    data_dir, text = str(data_root / "sf0.1"), words("concat_ws(' ', product_name, description)")
+    sql = f"""
+        WITH texts AS (SELECT uniq_id, {text} AS terms FROM {CURRENT_PRODUCTS}),
+        counts AS (
+            SELECT uniq_id, word, count(*) AS n
+            FROM (SELECT uniq_id, unnest(terms) AS word FROM texts) GROUP BY ALL),
+        weights AS (
+            SELECT *, n * ln((SELECT count(*) FROM texts) / count(*) OVER (PARTITION BY word)) AS w
+            FROM counts),
+        units AS (SELECT *, w / sqrt(sum(w * w) OVER (PARTITION BY uniq_id)) AS u FROM weights)
+        SELECT a.uniq_id, sum(a.u * b.u) AS cosine
+        FROM units a JOIN units b ON a.word = b.word AND a.uniq_id != b.uniq_id
+        WHERE a.uniq_id IN (SELECT uniq_id FROM texts ORDER BY md5(uniq_id) LIMIT 300)
+        GROUP BY a.uniq_id, b.uniq_id
+        QUALIFY row_number() OVER (PARTITION BY a.uniq_id ORDER BY cosine DESC) <= 5"""
+    asked, best = zip(*arrow_tuples(run_duckdb(data_dir, sql)), strict=True)
+    found = learning.similar_products(spark, data_dir).toPandas()
+    assert found[found.uniq_id.isin(asked)].similarity.sum() / sum(best) > 0.98
+
+
 @pytest.mark.parametrize(
     "job",
     [
