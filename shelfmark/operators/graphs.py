@@ -20,6 +20,7 @@ from shelfmark.plans.lineage import (
     materialize_and_measure,
     release,
 )
+from shelfmark.plans.ordered import number_rows
 from shelfmark.plans.skew import HotKeys, find_hot_keys, lookup_join, repeated_lookups, tiled_join
 from shelfmark.session import ROWS_PER_TASK, setting
 
@@ -121,20 +122,22 @@ def modularity_communities(
     Edges are undirected and carry a whole-number ``weight``. Each pass merges communities with
     their best neighbours and contracts them into single vertices, so the graph keeps shrinking.
     That goes on until modularity has converged to within ``tolerance``. A higher ``resolution``
-    gives smaller communities.
+    gives smaller communities. The passes move numbers in place of the vertices' names.
     """
-    graph = original = _Undirected.of(edges)
-    degrees, modularity = _degrees_and_modularity(graph, resolution)
+    names, numbered = _number_vertices(edges)
+    graph = original = _Undirected.of(numbered)
+    degrees, modularity = _degrees_and_modularity(graph, names, resolution)
     renamings = []
     while True:
         renamings.append(_merge_with_best_neighbours(graph, degrees, resolution))
-        release(degrees)
-        graph, before = graph.replaced_by(graph.renamed(renamings[-1])), modularity
-        degrees, modularity = _degrees_and_modularity(graph, resolution)
+        graph = graph.replaced_by(graph.renamed(renamings[-1]))
+        outdated, before = degrees, modularity
+        degrees, modularity = _degrees_and_modularity(graph, outdated, resolution)
+        release(outdated)
         if modularity < before and len(renamings) > 1:
             renamings.pop()
         if modularity < before + tolerance:
-            return _compose(renamings, original)
+            return _restore_names(_compose(renamings, original), names)
 
 
 @dataclass(frozen=True)
@@ -174,12 +177,12 @@ class _Undirected:
         rows = self.edges if edges is None else edges
         return lookup_join(rows, lookup, [end], row_id=other, hot=self.hubs.on(end))
 
-    def with_ends(self, values: DataFrame, name: str) -> DataFrame:
-        """The edges with a value of each ``vertex`` as ``source_<name>`` and ``target_<name>``."""
+    def with_ends(self, values: DataFrame, *names: str) -> DataFrame:
+        """The edges with values of each ``vertex`` as ``source_<name>`` and ``target_<name>``."""
         edges = self.edges
-        for end in ("source", "target"):
-            lookup = values.select(F.col("vertex").alias(end), F.col(name).alias(f"{end}_{name}"))
-            edges = self.look_up(end, lookup, edges)
+        for end in ("target", "source"):
+            own = (F.col(name).alias(f"{end}_{name}") for name in names)
+            edges = self.look_up(end, values.select(F.col("vertex").alias(end), *own), edges)
         return edges
 
     def renamed(self, renaming: DataFrame) -> DataFrame:
@@ -239,14 +242,40 @@ def _lengthen_walks(walks: DataFrame, stride: int) -> tuple[DataFrame, int]:
     return walks, stride
 
 
-def _degrees_and_modularity(graph: _Undirected, resolution: float) -> tuple[DataFrame, float]:
-    """Each vertex's share of all edge ends, and the modularity of the vertices as communities."""
+def _number_vertices(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A ``vertex`` number for each ``name``, in the same order, and the edges between numbers."""
+    edges, n_edges = materialize_and_count(edges)
+    ends = edges.select(F.explode(F.array("source", "target")).alias("name")).distinct()
+    names = materialize(number_rows(ends, [], ["name"], "vertex"))
+    numbered = edges
+    for end, other in (("source", "target"), ("target", "source")):
+        hot = find_hot_keys(edges, [end], max_rows=n_edges)
+        lookup = names.withColumnRenamed("name", end)
+        joined = lookup_join(numbered, lookup, [end], row_id=other, hot=hot)
+        numbered = joined.drop(end).withColumnRenamed("vertex", end)
+    return names, numbered
+
+
+def _restore_names(groups: DataFrame, names: DataFrame) -> DataFrame:
+    """Replace the number of each ``vertex`` and ``group`` by its name."""
+    members, n_members = materialize_and_count(groups)
+    hot = find_hot_keys(members, ["group"], max_rows=n_members)
+    labels = names.select(F.col("vertex").alias("group"), F.col("name").alias("label"))
+    named = lookup_join(members, labels, ["group"], row_id="vertex", hot=hot).join(names, "vertex")
+    return named.select(F.col("name").alias("vertex"), F.col("label").alias("group"))
+
+
+def _degrees_and_modularity(
+    graph: _Undirected, names: DataFrame, resolution: float
+) -> tuple[DataFrame, float]:
+    """Each vertex's name and share of all edge ends, and the modularity of them as communities."""
     degree, total = F.col("degree"), F.lit(graph.total_weight)
+    shares = graph.edges.groupBy(F.col("source").alias("vertex")).agg(
+        (F.sum("weight") / total).alias("degree"),
+        (F.sum(F.when(_is_loop(), F.col("weight")).otherwise(0)) / total).alias("inside"),
+    )
     degrees, measured = materialize_and_measure(
-        graph.edges.groupBy(F.col("source").alias("vertex")).agg(
-            (F.sum("weight") / total).alias("degree"),
-            (F.sum(F.when(_is_loop(), F.col("weight")).otherwise(0)) / total).alias("inside"),
-        ),
+        shares.join(names.select("vertex", "name"), "vertex"),
         modularity=F.sum(F.col("inside") - resolution * degree * degree),
     )
     return degrees, measured["modularity"] or 0.0
@@ -265,10 +294,11 @@ def _merge_with_best_neighbours(
     expected = resolution * F.col("source_degree") * F.col("target_degree")
     gain = F.col("weight") / F.lit(graph.total_weight) - expected
     # Both ends of an edge break ties alike, so the best edge around is always preferred by both.
-    tie_breaker = F.xxhash64(F.least("source", "target"), F.greatest("source", "target"))
+    names = "source_name", "target_name"
+    tie_breaker = F.xxhash64(F.least(*names), F.greatest(*names))
     preference = F.when(~_is_loop() & (gain > 0), F.struct(gain, tie_breaker, "target"))
     choices = materialize(
-        graph.with_ends(degrees, "degree")
+        graph.with_ends(degrees, "degree", "name")
         .groupBy(F.col("source").alias("vertex"))
         .agg(F.max(preference)["target"].alias("best"))
         .withColumn("best", F.coalesce("best", "vertex"))
