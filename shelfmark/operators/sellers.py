seller_rivals: hold a product back only where it pays

Symptom: seller_rivals shuffled 226 MB for 320,000 offers that take 3.6 MB on disk.
Evidence: every seller held a product back, so all pairs carried two listings through their aggregation (65 MB) and were shuffled again, with all listings, to look one up (70 MB).
Fix: a seller holds back only a crowded product that outweighs all its others together; pairs that cannot reach two products are dropped before the lookup, which reads only crowded products.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 657 -> 513 s, shuffle 2.86 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.31 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 185 -> 112 MB; at 6 GB of input CPU 1647 -> 1010 s, shuffle 17.22 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 2.28 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 336 -> 470 MB; with hot keys, at 1 GB of input CPU 546 -> 551 s, shuffle 1.40 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.33 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 151 -> 103 MB.

@@ -10,6 +10,8 @@ from shelfmark.plans.skew import find_hot_keys, lookup_join, tiled_join
 
 # Rivals who share k products meet on k(k-1)/2 pairs of them, so only short ranges are paired.
 _MAX_PAIRED_RANGE = 16
+# Meeting this few sellers on a product costs too little to be worth a lookup instead.
+_MAX_SMALL_CROWD = 16
 
 
 def usable_offers(offers: DataFrame) -> DataFrame:
@@ -73,11 +75,13 @@ def seller_rivals(offers: DataFrame) -> DataFrame:
     """
     listings = _contested_listings(offers)
     n_products, crowd = F.count("*"), F.col("product.count")
-    is_narrow = (n_products <= _MAX_PAIRED_RANGE) & (n_products**2 < F.sum(crowd) - F.max(crowd))
+    other_crowds = F.sum(crowd) - F.max(crowd)
+    is_narrow = (n_products <= _MAX_PAIRED_RANGE) & (n_products**2 < other_crowds)
+    holds_back = (F.max(crowd) > _MAX_SMALL_CROWD) & (F.max(crowd) > other_crowds)
     ranges = listings.groupBy("revendeur").agg(
         n_products.alias("n_products"),
         is_narrow.alias("is_narrow"),
-        F.max(F.struct("product", "prix")).alias("held_back"),
+        F.when(holds_back, F.max(F.struct("product", "prix"))).alias("held_back"),
     )
     ranges = ranges.where(F.col("n_products") >= 2).drop("n_products")
     listings = materialize(lookup_join(listings, ranges, ["revendeur"], row_id="product"))
@@ -110,18 +114,19 @@ def _narrow_rivals(listings: DataFrame) -> DataFrame:
 def _wide_rivals(listings: DataFrame) -> DataFrame:
     """The rivals of which at least one is not narrow.
 
-    Each seller holds back its most crowded product. Rivals still meet on all their shared products
-    but at most one, the less crowded of the two held back, which is looked up afterwards.
+    A seller holds back a product that is more crowded than all its others together. Rivals still
+    meet on all their shared products but at most one, the less crowded of those that they hold
+    back, which is looked up afterwards.
     """
     seller_a, seller_b = F.col("seller_a"), F.col("seller_b")
-    shown = listings.where(F.col("product") != F.col("held_back.product"))
+    shown = listings.where(~F.equal_null("product", "held_back.product"))
     pairs = (
         _meetings(shown.where(~F.col("is_narrow")), shown, "product")
         .where(F.col("is_narrow_b") | (seller_a < seller_b))
         .groupBy(seller_a, seller_b, "held_back_a", "held_back_b")
         .agg(*(F.count_if(holds).alias(name) for name, holds in _rivalry().items()))
     )
-    is_from_a = F.col("held_back_a.product") <= F.col("held_back_b.product")
+    is_from_a = F.col("held_back_a") == F.least("held_back_a", "held_back_b")
 
     def by_holder(if_a: str, if_b: str) -> Column:
         return F.when(is_from_a, F.col(if_a)).otherwise(F.col(if_b))
@@ -137,10 +142,12 @@ def _wide_rivals(listings: DataFrame) -> DataFrame:
     totals = {
         name: F.col(name) + F.when(holds, 1).otherwise(0) for name, holds in _rivalry().items()
     }
+    crowded = listings.where(F.col("product.count") > _MAX_SMALL_CROWD)
     # Both sides come straight from a shuffle, so adaptive execution splits a much-met seller.
     completed = (
         pairs.withColumns(unchecked)
-        .join(listings.select(*unchecked, "prix"), list(unchecked), "left")
+        .where((F.col("n_shared") >= 2) | F.isnotnull("product"))
+        .join(crowded.select(*unchecked, "prix"), list(unchecked), "left")
         .withColumns(prices)
         .withColumns(totals)
     )

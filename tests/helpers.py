@@ -21,6 +21,8 @@ AS_IF_HUGE = {
     "spark.sql.optimizer.windowGroupLimitThreshold": "2",
 }
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -88,7 +90,7 @@ def tuples(rows, *columns):
     return [tuple(row) for row in (rows.select(*columns) if columns else rows).collect()]
 
 
-def rows_made_by(rows, node_name):
+def rows_made_by(rows, node_name, metric="numOutputRows"):
     """How many rows the plan nodes with a word in their name gave, once ``rows`` is collected."""
 
     def count(node):
@@ -97,12 +99,17 @@ def rows_made_by(rows, node_name):
             return count(node.executedPlan())
         if name.endswith("QueryStage"):
             return count(node.plan())
-        own = node.metrics().apply("numOutputRows").value() if node_name in name else 0
+        own = node.metrics().apply(metric).value() if node_name in name else 0
         return own + sum(count(children.apply(index)) for index in range(children.size()))
 
     return count(rows._jdf.queryExecution().executedPlan())
 
 
+def rows_shuffled_by(rows):
+    """How many rows the plan wrote to shuffles, once ``rows`` is collected with broadcasts off."""
+    return rows_made_by(rows, "Exchange", "shuffleRecordsWritten")
+
+
 def run_duckdb(data_dir, sql):
     """The result of a query over the tables in a folder, as an Arrow table."""
     with duckdb.connect() as connection:

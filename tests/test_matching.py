@@ -11,7 +11,16 @@ from shelfmark.operators import requests
 from shelfmark.operators.relisting import match_relisted_products
 from shelfmark.operators.sellers import seller_rivals
 from shelfmark.operators.substring_search import match_searches
-from tests.helpers import assert_same_rows, frame, rows_made_by, table, tuples
+from tests.helpers import (
+    NO_BROADCASTS,
+    assert_same_rows,
+    configured,
+    frame,
+    rows_made_by,
+    rows_shuffled_by,
+    table,
+    tuples,
+)
 
 
 def test_searches_match_as_regular_expressions_do(spark, at_any_scale):
@@ -99,6 +108,43 @@ def test_narrow_and_wide_sellers_find_all_their_rivals(spark, at_any_scale):
     assert_same_rows(tuples(rivals), expected)
 
 
+def test_sellers_who_share_one_quiet_product_are_shuffled_as_a_pair_only_once(spark):
+    cells = list(map("".join, itertools.product("abc", repeat=5)))
+    offers = [(f"{cell[:n]}*{cell[n + 1 :]}", cell, 1.0) for cell in cells for n in range(5)]
+    offers += [("*aaaa", "twin", 0.5), ("a*aaa", "twin", 2.0)]
+    rows = frame(spark, "uniq_id string, revendeur string, prix double", offers)
+    with configured(spark, NO_BROADCASTS):
+        rivals = seller_rivals(rows)
+        assert tuples(rivals) == [("aaaaa", "twin", 2, 1, 1)]
+    # There are as many pairs as offers, and each offer goes to both sides of the join.
+    assert rows_shuffled_by(rivals) < 3.1 * len(offers)
+
+
+def test_rivals_are_exact_on_odd_offers_whoever_holds_a_product_back(spark, at_any_scale):
+    draw = random.Random(0)
+    names = [f"{initial}{number}" for initial in "aZ é\uffff\U0001f388" for number in range(20)]
+    crowds = {"hit": 70, "": 40, "seller": 17, "steady": 16, **{f"p{n}": 3 for n in range(90)}}
+    offers = [
+        (product, name, float(draw.randint(1, 3)))
+        for product, size in crowds.items()
+        for name in draw.sample(names, size)
+        for _ in range(draw.randint(1, 3))
+    ]
+    prices = {name: {} for name in sorted(names)}
+    for product, name, price in offers:
+        prices[name][product] = min(price, prices[name].get(product, price))
+    expected = []
+    for (a, ours), (b, theirs) in itertools.combinations(prices.items(), 2):
+        gaps = [theirs[product] - ours[product] for product in ours.keys() & theirs.keys()]
+        if len(gaps) >= 2:
+            expected.append((a, b, len(gaps), sum(g > 0 for g in gaps), sum(g < 0 for g in gaps)))
+    offers += [(None, name, 1.0) for name in names]
+    offers += [(product, name, 1.0) for product in crowds for name in (None, "")]
+    offers += [("hit", name, price) for name in names for price in (None, 0.0, -1.0)]
+    rivals = seller_rivals(frame(spark, "uniq_id string, revendeur string, prix double", offers))
+    assert_same_rows(tuples(rivals), expected)
+
+
 def test_a_search_retires_once_it_has_its_matches(spark, monkeypatch):
     n_matches, match = Counter(), requests.match_searches
 
