seller_rivals: shuffle quiet products once for both sides of the self-join

Symptom: seller_rivals wrote nearly every listing to a shuffle twice in order to pair sellers up.
Evidence: the two sides of the self-join, 14 MB each, differed only by 442 listings of narrow sellers, so Spark could not reuse the exchange.
Fix: products with few sellers are joined to themselves from one shuffle; crowded ones stay in the tiled join, which keeps narrow sellers apart.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 657 -> 513 s, shuffle 2.86 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.31 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 185 -> 112 MB; at 6 GB of input CPU 1647 -> 1010 s, shuffle 17.22 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 2.28 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 336 -> 470 MB; with hot keys, at 1 GB of input CPU 546 -> 551 s, shuffle 1.40 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.33 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 151 -> 103 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfmark.operators.products import current_products
 from shelfmark.plans.lineage import materialize
 from shelfmark.plans.ranking import first_per_group
-from shelfmark.plans.skew import find_hot_keys, lookup_join, tiled_join
+from shelfmark.plans.skew import find_hot_keys, lookup_join, shuffle_partitions, tiled_join
 
 # Rivals who share k products meet on k(k-1)/2 pairs of them, so only short ranges are paired.
 _MAX_PAIRED_RANGE = 16
@@ -120,9 +120,9 @@ def _wide_rivals(listings: DataFrame) -> DataFrame:
     """
     seller_a, seller_b = F.col("seller_a"), F.col("seller_b")
     shown = listings.where(~F.equal_null("product", "held_back.product"))
+    is_crowded = F.col("product.count") > _MAX_SMALL_CROWD
     pairs = (
-        _meetings(shown.where(~F.col("is_narrow")), shown, "product")
-        .where(F.col("is_narrow_b") | (seller_a < seller_b))
+        _wide_meetings(shown.where(~is_crowded), shown.where(is_crowded))
         .groupBy(seller_a, seller_b, "held_back_a", "held_back_b")
         .agg(*(F.count_if(holds).alias(name) for name, holds in _rivalry().items()))
     )
@@ -142,12 +142,11 @@ def _wide_rivals(listings: DataFrame) -> DataFrame:
     totals = {
         name: F.col(name) + F.when(holds, 1).otherwise(0) for name, holds in _rivalry().items()
     }
-    crowded = listings.where(F.col("product.count") > _MAX_SMALL_CROWD)
     # Both sides come straight from a shuffle, so adaptive execution splits a much-met seller.
     completed = (
         pairs.withColumns(unchecked)
         .where((F.col("n_shared") >= 2) | F.isnotnull("product"))
-        .join(crowded.select(*unchecked, "prix"), list(unchecked), "left")
+        .join(listings.where(is_crowded).select(*unchecked, "prix"), list(unchecked), "left")
         .withColumns(prices)
         .withColumns(totals)
     )
@@ -164,15 +163,30 @@ def _wide_rivals(listings: DataFrame) -> DataFrame:
     )
 
 
-def _meetings(side_a: DataFrame, side_b: DataFrame, key: str) -> DataFrame:
-    def as_side(rows: DataFrame, side: str) -> DataFrame:
-        named = rows.withColumnRenamed("revendeur", "seller")
-        return named.withColumnsRenamed({n: f"{n}_{side}" for n in named.columns if n != key})
+def _wide_meetings(quiet: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each product's pairs of sellers, once each, such that ``seller_a`` is not narrow.
+
+    A quiet product makes few pairs, so it needs no tiles and its narrow sellers may meet in vain.
+    Both sides of that join are then the same rows, and share one shuffle.
+    """
+    quiet = quiet.repartition(shuffle_partitions(quiet.sparkSession), "product")
+    on_quiet = _as_side(quiet, "a", "product").join(_as_side(quiet, "b", "product"), "product")
+    on_crowded = _meetings(crowded.where(~F.col("is_narrow")), crowded, "product")
+    a, b = (F.struct(f"is_narrow_{side}", f"seller_{side}") for side in "ab")
+    both_narrow = F.col("is_narrow_a") & F.col("is_narrow_b")
+    return on_quiet.unionByName(on_crowded).where((a < b) & ~both_narrow)
+
 
-    sides = as_side(side_a, "a"), as_side(side_b, "b")
+def _meetings(side_a: DataFrame, side_b: DataFrame, key: str) -> DataFrame:
+    sides = _as_side(side_a, "a", key), _as_side(side_b, "b", key)
     return tiled_join(*sides, [key], left_id="seller_a", right_id="seller_b")
 
 
+def _as_side(rows: DataFrame, side: str, key: str) -> DataFrame:
+    named = rows.withColumnRenamed("revendeur", "seller")
+    return named.withColumnsRenamed({n: f"{n}_{side}" for n in named.columns if n != key})
+
+
 def _contested_listings(offers: DataFrame) -> DataFrame:
     """Seller prices for products with several sellers. ``product`` sorts by how crowded it is."""
     prices = seller_prices(offers)

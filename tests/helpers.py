@@ -99,6 +99,8 @@ def rows_made_by(rows, node_name, metric="numOutputRows"):
             return count(node.executedPlan())
         if name.endswith("QueryStage"):
             return count(node.plan())
+        if name == "ReusedExchange":
+            return 0
         own = node.metrics().apply(metric).value() if node_name in name else 0
         return own + sum(count(children.apply(index)) for index in range(children.size()))
 

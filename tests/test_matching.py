@@ -120,6 +120,18 @@ def test_sellers_who_share_one_quiet_product_are_shuffled_as_a_pair_only_once(sp
     assert rows_shuffled_by(rivals) < 3.1 * len(offers)
 
 
+def test_quiet_and_crowded_products_count_for_the_same_pair_of_rivals(spark):
+    narrow = [(product, name, 2.0) for name in "ace" for product in ("quiet", "hit", "other hit")]
+    wide = [(product, name, 1.0) for name in "bd" for product in ("quiet", "hit", "other hit")]
+    wide += [(f"p{n}", name, 1.0) for name in "bd" for n in range(20)]
+    crowds = [(hit, f"{hit} {n}", 1.0) for hit in ("hit", "other hit") for n in range(20)]
+    offers = frame(spark, "uniq_id string, revendeur string, prix double", narrow + wide + crowds)
+    expected = [(a, b, 3, 0, 3) for a, b in ("ab", "ad", "cd")]
+    expected += [(a, b, 3, 3, 0) for a, b in ("bc", "be", "de")]
+    expected += [(a, b, 3, 0, 0) for a, b in ("ac", "ae", "ce")]
+    assert_same_rows(tuples(seller_rivals(offers)), [*expected, ("b", "d", 23, 0, 0)])
+
+
 def test_rivals_are_exact_on_odd_offers_whoever_holds_a_product_back(spark, at_any_scale):
     draw = random.Random(0)
     names = [f"{initial}{number}" for initial in "aZ é\uffff\U0001f388" for number in range(20)]

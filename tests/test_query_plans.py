@@ -9,7 +9,7 @@ from shelfmark.operators import quality, records, refresh
 from shelfmark.session import BROADCAST_BYTES
 from shelfmark.sources.store import TABLE_BUILDERS
 from shelfmark.sources.tables import read_table
-from tests.helpers import configured
+from tests.helpers import NO_BROADCASTS, configured
 
 
 @pytest.fixture
@@ -82,6 +82,13 @@ def test_repeats_are_found_without_shuffling_wide_rows(spark, sample_dir, plan_o
     assert not re.search("description|commentaire|body", "".join(shuffled))
 
 
+def test_both_sides_of_the_pairing_of_sellers_share_a_shuffle(spark, sample_dir, plan_of):
+    with configured(spark, NO_BROADCASTS):
+        rivals = reports.seller_rivals(spark, sample_dir)
+        assert rivals.collect()
+    assert re.search(r"ReusedExchange .*\nOutput .*is_narrow", plan_of(rivals))
+
+
 @pytest.mark.parametrize(
     "job", [querying.products_per_category, querying.offers_for_product, editing.lookup_products]
 )
