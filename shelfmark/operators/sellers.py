seller_rivals: pair sellers up by number, not by name

Symptom: seller_rivals still wrote 107 MB to shuffles and read 120 MB for 320,000 offers.
Evidence: product ids and seller names went through the self-join (27 MB read) and the aggregation of pairs (26 MB), though only 116,292 pairs need names in the end.
Fix: seller prices and sellers are stored once with numbers, the joins run on those, and names are joined to the finished pairs. No broadcast is asked for; Spark picks one for the sellers only while they are under its threshold, as they are here.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 657 -> 513 s, shuffle 2.86 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.31 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 185 -> 112 MB; at 6 GB of input CPU 1647 -> 1010 s, shuffle 17.22 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 2.28 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 336 -> 470 MB; with hot keys, at 1 GB of input CPU 546 -> 551 s, shuffle 1.40 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.33 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 151 -> 103 MB.

@@ -72,32 +72,35 @@ def seller_rivals(offers: DataFrame) -> DataFrame:
     Pairing up all sellers of a crowded product would mostly give pairs that share nothing else.
     Sellers with a few crowded products are therefore joined to each other on pairs of products,
     where only true rivals meet. The other sellers are joined to everyone on single products.
+    Sellers and products go through these joins as numbers, which are far shorter than their names.
     """
     listings = _contested_listings(offers)
-    n_products, crowd = F.count("*"), F.col("product.count")
+    n_products, crowd = F.count("*"), F.col("crowd")
     other_crowds = F.sum(crowd) - F.max(crowd)
     is_narrow = (n_products <= _MAX_PAIRED_RANGE) & (n_products**2 < other_crowds)
     holds_back = (F.max(crowd) > _MAX_SMALL_CROWD) & (F.max(crowd) > other_crowds)
     ranges = listings.groupBy("revendeur").agg(
         n_products.alias("n_products"),
         is_narrow.alias("is_narrow"),
-        F.when(holds_back, F.max(F.struct("product", "prix"))).alias("held_back"),
+        F.when(holds_back, F.max(F.struct("crowd", "product", "prix"))).alias("held_back"),
     )
-    ranges = ranges.where(F.col("n_products") >= 2).drop("n_products")
-    listings = materialize(lookup_join(listings, ranges, ["revendeur"], row_id="product"))
-    return _narrow_rivals(listings.where("is_narrow")).unionByName(_wide_rivals(listings))
+    sellers = _numbered(ranges.where(F.col("n_products") >= 2).drop("n_products"), "seller")
+    listings = lookup_join(listings, sellers, ["revendeur"], row_id="product")
+    listings = materialize(listings.drop("revendeur"))
+    rivals = _narrow_rivals(listings.where("is_narrow")).unionByName(_wide_rivals(listings))
+    return _with_names(rivals, sellers)
 
 
 def _narrow_rivals(listings: DataFrame) -> DataFrame:
-    own = listings.select("revendeur", F.struct("product", "prix").alias("listing"))
+    own = listings.select("seller", F.struct("product", "prix").alias("listing"))
     both = F.array(F.col("first.prix"), F.col("second.prix"))
     pairs = materialize(
-        own.groupBy("revendeur")
+        own.groupBy("seller")
         .agg(F.sort_array(F.collect_list("listing")).alias("range"))
         .select("*", F.posexplode("range").alias("n_before", "second"))
         .withColumn("first", F.explode(F.slice("range", 1, F.col("n_before"))))
         .withColumn("pair", F.array("first.product", "second.product"))
-        .select("revendeur", "pair", both.alias("prix"))
+        .select("seller", "pair", both.alias("prix"))
     )
     meetings = _meetings(pairs, pairs, "pair")
     totals = (
@@ -120,7 +123,7 @@ def _wide_rivals(listings: DataFrame) -> DataFrame:
     """
     seller_a, seller_b = F.col("seller_a"), F.col("seller_b")
     shown = listings.where(~F.equal_null("product", "held_back.product"))
-    is_crowded = F.col("product.count") > _MAX_SMALL_CROWD
+    is_crowded = F.col("crowd") > _MAX_SMALL_CROWD
     pairs = (
         _wide_meetings(shown.where(~is_crowded), shown.where(is_crowded))
         .groupBy(seller_a, seller_b, "held_back_a", "held_back_b")
@@ -133,7 +136,7 @@ def _wide_rivals(listings: DataFrame) -> DataFrame:
 
     unchecked = {
         "product": by_holder("held_back_a.product", "held_back_b.product"),
-        "revendeur": by_holder("seller_b", "seller_a"),
+        "seller": by_holder("seller_b", "seller_a"),
     }
     prices = {
         "prix_a": by_holder("held_back_a.prix", "prix"),
@@ -150,14 +153,21 @@ def _wide_rivals(listings: DataFrame) -> DataFrame:
         .withColumns(prices)
         .withColumns(totals)
     )
+    return completed.where(F.col("n_shared") >= 2).select(seller_a, seller_b, *_rivalry())
+
+
+def _with_names(rivals: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Replace the sellers' numbers by their names, and put each pair in the order of its names."""
+    for side in "ab":
+        names = sellers.select("seller", "revendeur").toDF(f"seller_{side}", f"name_{side}")
+        rivals = rivals.join(names, f"seller_{side}")
     sides = (
-        F.struct(F.col(f"seller_{side}").alias("name"), F.col(f"{side}_cheaper").alias("wins"))
+        F.struct(F.col(f"name_{side}").alias("name"), F.col(f"{side}_cheaper").alias("wins"))
         for side in "ab"
     )
     first, second = (F.col("sides")[index] for index in (0, 1))
     return (
-        completed.where(F.col("n_shared") >= 2)
-        .withColumn("sides", F.sort_array(F.array(*sides)))
+        rivals.withColumn("sides", F.sort_array(F.array(*sides)))
         .select(first["name"], second["name"], "n_shared", first["wins"], second["wins"])
         .toDF("seller_a", "seller_b", *_rivalry())
     )
@@ -183,18 +193,25 @@ def _meetings(side_a: DataFrame, side_b: DataFrame, key: str) -> DataFrame:
 
 
 def _as_side(rows: DataFrame, side: str, key: str) -> DataFrame:
-    named = rows.withColumnRenamed("revendeur", "seller")
-    return named.withColumnsRenamed({n: f"{n}_{side}" for n in named.columns if n != key})
+    return rows.withColumnsRenamed({n: f"{n}_{side}" for n in rows.columns if n != key})
 
 
 def _contested_listings(offers: DataFrame) -> DataFrame:
-    """Seller prices for products with several sellers. ``product`` sorts by how crowded it is."""
-    prices = seller_prices(offers)
-    crowds = prices.groupBy("uniq_id").count().where(F.col("count") > 1)
+    """Seller prices for products with a ``crowd`` of several sellers. ``product`` is a number."""
+    prices = _numbered(seller_prices(offers).drop("n_offers"), "listing")
+    crowds = (
+        prices.groupBy("uniq_id")
+        .agg(F.count("*").alias("crowd"), F.min("listing").alias("product"))
+        .where(F.col("crowd") > 1)
+    )
     hot = find_hot_keys(usable_offers(offers), ["uniq_id"])
     contested = lookup_join(prices, crowds, ["uniq_id"], row_id="revendeur", hot=hot)
-    product = F.struct("count", "uniq_id").alias("product")
-    return materialize(contested.select(product, "revendeur", "prix"))
+    return materialize(contested.select("product", "crowd", "revendeur", "prix"))
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Give each row a number of its own, and store the rows so that the numbers stay the same."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
 def _rivalry() -> dict[str, Column]:

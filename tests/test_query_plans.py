@@ -89,6 +89,14 @@ def test_both_sides_of_the_pairing_of_sellers_share_a_shuffle(spark, sample_dir,
     assert re.search(r"ReusedExchange .*\nOutput .*is_narrow", plan_of(rivals))
 
 
+def test_sellers_are_paired_up_without_shuffling_their_names(spark, sample_dir, plan_of):
+    with configured(spark, NO_BROADCASTS):
+        plan = plan_of(reports.seller_rivals(spark, sample_dir))
+    keys = "".join(re.findall(r"hashpartitioning\(.*", plan))
+    # A plan marks a bigint column with an L.
+    assert set(re.findall(r"\b(?:product|seller_a|seller_b)#\d+(L?)", keys)) == {"L"}
+
+
 @pytest.mark.parametrize(
     "job", [querying.products_per_category, querying.offers_for_product, editing.lookup_products]
 )
