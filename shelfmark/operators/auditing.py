audit_store: check links and positions in one shuffle by product

Symptom: audit_store wrote 93 MB to shuffles and read 98 MB back to check 1.1 million rows.
Evidence: reviews, questions and offers were each shuffled three times (to find orphans, to count positions and to join the counts back), and the product ids three times besides the products.
Fix: each list is shuffled once by product, as keys and flags; one sort serves a window for repeats and the join to the product ids, which are shuffled once. Hot products are spread by position, and only hot keys, whose number is bounded, are marked for broadcast.
Effect: at 1 GB of input CPU 349 -> 348 s, shuffle 1.13 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.24 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 269 -> 105 MB; at 6 GB of input CPU 837 -> 627 s, shuffle 6.92 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.78 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 419 -> 168 MB; with hot keys, at 1 GB of input CPU 332 -> 415 s, shuffle 0.84 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.36 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 315 -> 105 MB.

@@ -2,25 +2,28 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.operators.summaries import stack
-from shelfmark.plans.skew import find_hot_keys, lookup_join
+from shelfmark.plans.lineage import materialize
+from shelfmark.plans.skew import HotKeys, find_hot_keys, lookup_join, shuffle_partitions
 from shelfmark.schemas import LIST_POSITIONS, TABLE_IDS
 
 
 def find_failures(store: Mapping[str, DataFrame]) -> DataFrame:
     """One row of ``table_name, rule, row_id`` for every rule that a row breaks."""
-    known = store["produits"].select("uniq_id", F.lit(True).alias("is_known")).distinct()
 
     def failures_in(name: str) -> DataFrame:
-        rows, row_id, key = store[name], TABLE_IDS[name], ["uniq_id"]
+        # Values are judged before any shuffle, which then carries flags instead of numbers.
+        rows, row_id = store[name].withColumns(_value_rules(name)), TABLE_IDS[name]
         if name in LIST_POSITIONS:
-            key.append(LIST_POSITIONS[name])
-            rows = lookup_join(rows, known, ["uniq_id"], "left", row_id=row_id)
-        repeated, hot = _repeated_keys(store[name], key), find_hot_keys(store[name], key)
-        marked = lookup_join(rows, repeated, key, "left", row_id=row_id, hot=hot)
+            key = ["uniq_id", LIST_POSITIONS[name]]
+            entries = rows.select(row_id, *key, *_value_rules(name))
+            marked = _mark_entries(entries, store["produits"], key, row_id)
+        else:
+            repeated = _repeated_keys(rows, ["uniq_id"])
+            marked = lookup_join(rows, repeated, ["uniq_id"], "left", row_id=row_id)
         broken = F.array(*(F.when(fails, rule) for rule, fails in _rules(name).items()))
         return marked.select(
             F.lit(name).alias("table_name"),
@@ -52,19 +55,65 @@ def summarise_failures(store: Mapping[str, DataFrame], failures: DataFrame) -> D
     )
 
 
+def _mark_entries(
+    rows: DataFrame, products: DataFrame, key: Sequence[str], row_id: str
+) -> DataFrame:
+    """Mark whether each entry of a product's list ``is_repeated``, and its product ``is_known``.
+
+    One shuffle and sort by product serves both checks. The entries of a hot product do not suit
+    one task, so they are checked apart.
+    """
+    hot, none_hot = find_hot_keys(rows, ["uniq_id"]), HotKeys(["uniq_id"], {})
+    ordinary, crowded = hot.separate(rows) if hot else (rows, None)
+    marked = _mark_repeats(ordinary, key, shuffle_by=["uniq_id"])
+    marked = lookup_join(marked, _known(products), ["uniq_id"], "left", row_id=row_id, hot=none_hot)
+    if not hot:
+        return marked
+    _, hot_products = hot.separate(products)
+    return marked.unionByName(_mark_hot_entries(materialize(crowded), hot_products, key))
+
+
+def _mark_hot_entries(rows: DataFrame, hot_products: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Spread hot products by position. Only hot keys are broadcast, and their number is bounded."""
+    hot = find_hot_keys(rows, key)
+    ordinary, piled = hot.separate(rows) if hot else (rows, rows.limit(0))
+    piled = piled.join(F.broadcast(_repeated_keys(piled, key)), list(key), "left")
+    marked = _mark_repeats(ordinary, key, shuffle_by=key).unionByName(piled)
+    return marked.join(F.broadcast(_known(hot_products)), "uniq_id", "left")
+
+
+def _mark_repeats(rows: DataFrame, key: Sequence[str], shuffle_by: Sequence[str]) -> DataFrame:
+    # These rows compress well, so coalescing them by their size would overfill a task.
+    placed = rows.repartition(shuffle_partitions(rows.sparkSession), *shuffle_by)
+    product, position = key
+    n_copies = F.count_if(F.isnotnull(product) & F.isnotnull(position))
+    return placed.withColumn("is_repeated", n_copies.over(Window.partitionBy(*key)) > 1)
+
+
+def _known(products: DataFrame) -> DataFrame:
+    """The stored ids. They are counted as in ``_repeated_keys``, so that both share a shuffle."""
+    return products.groupBy("uniq_id").agg((F.count("*") > 0).alias("is_known"))
+
+
 def _repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg((F.count("*") > 1).alias("is_repeated")).where("is_repeated")
 
 
 def _rules(table: str) -> dict[str, Column]:
-    """The condition under which a row of the table fails each rule."""
+    """The condition under which a marked row of the table fails each rule."""
+    flags = {rule: F.col(rule) for rule in _value_rules(table)}
+    if table == "produits":
+        missing_id = F.coalesce("uniq_id", F.lit("")) == ""
+        return {"missing_id": missing_id, "repeated_id": F.col("is_repeated"), **flags}
+    return {"orphan": F.isnull("is_known"), "repeated_position": F.col("is_repeated"), **flags}
+
+
+def _value_rules(table: str) -> dict[str, Column]:
+    """The condition under which a row of the table fails each rule on the range of its values."""
     if table == "produits":
         return {
-            "missing_id": F.coalesce("uniq_id", F.lit("")) == "",
-            "repeated_id": F.col("is_repeated"),
             "bad_price": F.col("price") <= 0,
             "bad_count": F.least("stock", "number_of_reviews", "number_of_answered_questions") < 0,
             "bad_rating": ~F.col("average_review_rating").between(0, 5),
         }
-    rules = {"orphan": F.isnull("is_known"), "repeated_position": F.col("is_repeated")}
-    return {**rules, "bad_price": F.col("prix") <= 0} if table == "vendeurs" else rules
+    return {"bad_price": F.col("prix") <= 0} if table == "vendeurs" else {}

@@ -7,13 +7,23 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfmark.jobs import editing, loading, querying, upkeep
+from shelfmark.operators import auditing
 from shelfmark.schemas import LIST_POSITIONS, TABLE_IDS
 from shelfmark.sources import ledgers, publishing
 from shelfmark.sources.clustering import LOOKUP_KEYS
 from shelfmark.sources.run_reports import read_run_reports
 from shelfmark.sources.snapshots import read_snapshot
 from shelfmark.sources.tables import read_store, read_table
-from tests.helpers import assert_same_rows, at, rows_made_by, tuples, write_tables
+from tests.helpers import (
+    NO_BROADCASTS,
+    assert_same_rows,
+    at,
+    configured,
+    rows_made_by,
+    rows_shuffled_by,
+    tuples,
+    write_tables,
+)
 
 
 def contents(spark, *folders):
@@ -27,6 +37,33 @@ def test_every_failure_of_an_audit_is_on_record(spark, awkward_dir, tmp_path):
     assert_same_rows(tuples(failures.groupBy("table_name", "rule").count()), counted)
 
 
+def test_an_audit_shuffles_each_row_once_and_the_product_ids_once_more(spark, sample_dir):
+    store = read_store(spark, sample_dir)
+    with configured(spark, NO_BROADCASTS):
+        failures = auditing.find_failures(store)
+        assert failures.collect()
+    sizes = {name: rows.count() for name, rows in store.items()}
+    assert rows_shuffled_by(failures) <= sum(sizes.values()) + sizes["produits"]
+
+
+def test_in_an_audit_nulls_match_nothing_and_every_copy_fails(spark, tmp_path, at_any_scale):
+    products = [{"uniq_id": name} for name in ("a", "a", "hit", None, None, "")]
+    places = [("a", 0), ("a", 0), ("hit", 1), ("hit", 1), ("hit", None), ("hit", None), ("hit", 2)]
+    places += [("", None)] * 2 + [(None, 0)] * 4 + [("gone", 0)] * 4
+    offers = [{"uniq_id": name, "num_offre": position} for name, position in places]
+    offers += [{"offer_id": 99, "uniq_id": "hit", "num_offre": 3, "prix": 0.0}] * 2
+    store = read_store(spark, write_tables(tmp_path, produits=products, vendeurs=offers))
+    failing = {
+        ("produits", "missing_id"): [3, 4, 5],
+        ("produits", "repeated_id"): [0, 1],
+        ("vendeurs", "orphan"): range(9, 17),
+        ("vendeurs", "repeated_position"): [0, 1, 2, 3, 13, 14, 15, 16, 99, 99],
+        ("vendeurs", "bad_price"): [99, 99],
+    }
+    expected = [(*rule, row_id) for rule, ids in failing.items() for row_id in ids]
+    assert_same_rows(tuples(auditing.find_failures(store)), expected)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_clustered_files_are_ordered_and_level_and_hold_the_same_rows(
     spark, request, tmp_path, folder
