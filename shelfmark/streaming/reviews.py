@@ -3,7 +3,7 @@
 Reviews arrive in no order of date, so these streams set no watermark and drop nothing as late.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +17,9 @@ from shelfmark.streaming.running import for_each_batch
 ALERT_WEEKS = 4
 MIN_LOW_SCORES = 2
 
+# Longer spans make fewer but wider rows. A stream cannot resume after this has changed.
+_WINDOWS_PER_SPAN = 2 * ALERT_WEEKS
+
 
 def track_daily_scores(
     reviews: DataFrame, products: DataFrame, out_dir: str, every: str | None = None
@@ -43,16 +46,20 @@ def read_daily_scores(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def track_low_scores(reviews: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
-    """Keep each product's counts of scores and of low scores in the four weeks from each Monday."""
-    mondays = (F.date_sub(monday_of("date_clean"), 7 * weeks) for weeks in range(ALERT_WEEKS))
+    """Keep each product's counts of scores and of low scores in the four weeks from each Monday.
+
+    A span of consecutive windows shares one row of state, so a review is shuffled to one or two
+    rows, not to one for each of its windows. A batch writes the windows of the spans it changes.
+    """
+    last_start = monday_of("date_clean")
+    first_start = F.date_sub(last_start, 7 * (ALERT_WEEKS - 1))
+    spans = F.array_distinct(F.array(_span_start(first_start), _span_start(last_start)))
     windows = (
         reviews.where(F.isnotnull("note") & F.isnotnull("date_clean"))
-        .withColumn("window_start", F.explode(F.array(*mondays)))
-        .groupBy("uniq_id", "window_start")
-        .agg(
-            F.count("*").alias("n_scored"),
-            F.count_if(F.col("note").isin(*LOW_SCORES)).alias("n_low"),
-        )
+        .withColumn("span_start", F.explode(spans))
+        .groupBy("uniq_id", "span_start")
+        .agg(F.array(*map(_window_counts, range(_WINDOWS_PER_SPAN))).alias("windows"))
+        .select("uniq_id", F.inline("windows"))
     )
     # The number of low scores only grows, but their share can fall again and undo an alert. So the
     # first condition limits what is written, and the second is left to the reader.
@@ -66,6 +73,23 @@ def read_low_score_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     return _window_table(spark, out_dir).read().where(2 * F.col("n_low") >= F.col("n_scored"))
 
 
+def _span_start(monday: Column) -> Column:
+    """The start of the first window in the span of the window that starts on this Monday."""
+    week = F.floor(F.unix_date(monday) / 7).cast("int")
+    return F.date_sub(monday, 7 * F.pmod(week, _WINDOWS_PER_SPAN))
+
+
+def _window_counts(n_before: int) -> Column:
+    """The aggregates of the window that has so many others before it in its span."""
+    start = F.date_add("span_start", 7 * n_before)
+    is_inside = F.datediff("date_clean", start).between(0, 7 * ALERT_WEEKS - 1)
+    return F.struct(
+        start.alias("window_start"),
+        F.count_if(is_inside).alias("n_scored"),
+        F.count_if(is_inside & F.col("note").isin(*LOW_SCORES)).alias("n_low"),
+    )
+
+
 def _daily_table(spark: SparkSession, out_dir: str) -> IncrementalTable:
     def add_up(totals: DataFrame) -> DataFrame:
         return totals.groupBy("category", "date_clean").agg(*add_score_totals())

@@ -1,5 +1,6 @@
 """Streams reach the same tables however their input is batched, and wherever they are stopped."""
 
+import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from shelfmark.sources import appends, increments
 from shelfmark.sources.snapshots import read_snapshot
 from shelfmark.sources.tables import stream_table
 from shelfmark.streaming import offers, products
+from shelfmark.streaming.reviews import track_low_scores
 from tests.helpers import (
     arrow_table,
     arrow_tuples,
@@ -22,6 +24,7 @@ from tests.helpers import (
     run_duckdb,
     table,
     tuples,
+    write_tables,
 )
 from tests.stated_results import SQL_OF_JOB
 
@@ -173,6 +176,28 @@ def test_later_reviews_undo_an_alert(spark, tmp_path):
     assert [alerts_after(1.0, 2.0, 5.0, 5.0), alerts_after(3.0)] == [4, 0]
 
 
+def test_a_review_is_shuffled_to_at_most_two_rows_of_state(spark, tmp_path):
+    days = [at(0).date() + datetime.timedelta(days=n) for n in range(120)]
+    reviews = [{"uniq_id": str(day), "note": 1.0, "date_clean": day} for day in days]
+    deliver(tmp_path, "reviews", arrow_table("reviews", reviews))
+    query = track_low_scores(stream_table(spark, str(tmp_path), "reviews"), str(tmp_path))
+    query.awaitTermination()
+    assert len(days) <= query.lastProgress.stateOperators[0].numRowsTotal <= 2 * len(days)
+
+
+def test_alerts_count_copies_and_null_ids_on_any_day(spark, tmp_path):
+    days = [datetime.date(1970, 1, 1) + datetime.timedelta(days=n) for n in range(-120, 120)]
+    reviews = [
+        {"review_id": 1, "uniq_id": name, "note": note, "date_clean": day}
+        for day in [*days, None]
+        for name in (str(day), "", None)
+        for note in (2.0, 2.0, 4.0, None)
+    ]
+    data_dir = write_tables(tmp_path, reviews=reviews)
+    alerts = streams.stream_low_score_alerts(spark, data_dir)
+    assert assert_matches_sql(alerts, data_dir, streams_sql.LOW_SCORE_ALERTS) > 4 * len(days)
+
+
 def test_a_watched_folder_loads_each_file_once(spark, awkward, awkward_dir, tmp_path):
     exports = tmp_path / "exports"
     exports.mkdir()
