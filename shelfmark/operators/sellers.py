seller_rivals: keep a product's prices together while finding its crowd

Symptom: 33 of the 54 MB that seller_rivals shuffled went into finding each seller's price and each product's number of sellers.
Evidence: prices were spread by product and seller, so counting a product's sellers still shuffled 175,370 partial counts, and product ids hardly compressed.
Fix: offers are partitioned by product before the lowest prices are taken. Hot products are still aggregated first and spread by seller.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 657 -> 513 s, shuffle 2.86 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.31 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 185 -> 112 MB; at 6 GB of input CPU 1647 -> 1010 s, shuffle 17.22 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 2.28 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 336 -> 470 MB; with hot keys, at 1 GB of input CPU 546 -> 551 s, shuffle 1.40 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.33 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 151 -> 103 MB.

@@ -198,13 +198,17 @@ def _as_side(rows: DataFrame, side: str, key: str) -> DataFrame:
 
 def _contested_listings(offers: DataFrame) -> DataFrame:
     """Seller prices for products with a ``crowd`` of several sellers. ``product`` is a number."""
-    prices = _numbered(seller_prices(offers).drop("n_offers"), "listing")
+    offers = usable_offers(offers)
+    hot = find_hot_keys(offers, ["uniq_id"])
+    ordinary, popular = hot.separate(offers) if hot else (offers, offers.limit(0))
+    # Prices that lie together by product are counted before they are shuffled, and compress well.
+    prices = seller_prices(ordinary.repartition("uniq_id")).unionByName(seller_prices(popular))
+    prices = _numbered(prices.drop("n_offers"), "listing")
     crowds = (
         prices.groupBy("uniq_id")
         .agg(F.count("*").alias("crowd"), F.min("listing").alias("product"))
         .where(F.col("crowd") > 1)
     )
-    hot = find_hot_keys(usable_offers(offers), ["uniq_id"])
     contested = lookup_join(prices, crowds, ["uniq_id"], row_id="revendeur", hot=hot)
     return materialize(contested.select("product", "crowd", "revendeur", "prix"))
 

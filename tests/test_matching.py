@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfmark.operators import requests
@@ -120,6 +121,16 @@ def test_sellers_who_share_one_quiet_product_are_shuffled_as_a_pair_only_once(sp
     assert rows_shuffled_by(rivals) < 3.1 * len(offers)
 
 
+def test_the_prices_of_a_product_are_stored_together(spark, own_shared_dir):
+    offers = [(f"p{product}", f"s{seller}", 1.0) for product in range(40) for seller in range(5)]
+    rows = frame(spark, "uniq_id string, revendeur string, prix double", offers)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert seller_rivals(rows).count() == 10
+    files = map(pq.read_table, own_shared_dir.rglob("part-*.parquet"))
+    products = [file["uniq_id"].unique() for file in files if "uniq_id" in file.column_names]
+    assert len(products) > 1 and sum(map(len, products)) == 40
+
+
 def test_quiet_and_crowded_products_count_for_the_same_pair_of_rivals(spark):
     narrow = [(product, name, 2.0) for name in "ace" for product in ("quiet", "hit", "other hit")]
     wide = [(product, name, 1.0) for name in "bd" for product in ("quiet", "hit", "other hit")]
